@@ -1,0 +1,55 @@
+"""Placeholder player history, so that dashboards can be built before real history exists.
+
+The numbers are invented. Every row says so, the table is kept apart from gold, and no refresh
+builds it.
+"""
+
+import math
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ludomart.functions.times import date_key, each_day
+from ludomart.operators.ranking import sample_exact
+
+# The shape of an invented series: its first level, and the spread of its daily trend and noise.
+BASE_PLAYERS = range(50, 50_000)
+TREND_DEVIATION = 0.02
+NOISE_DEVIATION = 0.15
+
+
+def _uniform(label: str, *key: str) -> Column:
+    """A draw from (0, 1) that only depends on the label and key, so retried tasks agree."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(label), *key), 12) + 0.5) / 2.0**52
+
+
+def _normal(label: str, *key: str) -> Column:
+    """A standard normal draw, by the Box-Muller transform."""
+    radius = F.sqrt(-2 * F.log(_uniform(f"{label}:radius", *key)))
+    return radius * F.cos(2 * math.pi * _uniform(f"{label}:angle", *key))
+
+
+def synthetic_player_counts(
+    dim_game: DataFrame, today: date, days: int = 30, games: int | None = None, seed: int = 42
+) -> DataFrame:
+    """An invented daily count for the last `days` days, for all games or a sample of `games`."""
+    apps = dim_game.select("appid")
+    if games is not None:
+        apps = sample_exact(apps, "appid", games, seed)
+    first_day = F.lit(today - timedelta(days=days - 1))
+    series = apps.withColumns(
+        {
+            "base": BASE_PLAYERS[0] + F.floor(_uniform(f"{seed}:base", "appid") * len(BASE_PLAYERS)),
+            "growth": 1 + TREND_DEVIATION * _normal(f"{seed}:trend", "appid"),
+        }
+    ).withColumn("date", each_day(first_day, F.lit(today)))
+    level = F.col("base") * F.pow("growth", F.datediff("date", first_day))
+    noise = 1 + NOISE_DEVIATION * _normal(f"{seed}:noise", "appid", "date")
+    return series.select(
+        "appid",
+        date_key(F.col("date")).alias("date_id"),
+        "date",
+        F.greatest(F.floor(level * noise), F.lit(0)).alias("player_count"),
+        F.lit(True).alias("is_synthetic"),
+    )
