@@ -154,7 +154,7 @@ def decode_top_lists(lists: DataFrame) -> DataFrame:
     A repeated key keeps its first place and its last name. Variants sort their keys, so the body
     is read as a map, which keeps them in order.
     """
-    list_columns = lists.drop("body").columns
+    list_columns = lists.drop("body", "appid", "name").columns
     entries = F.posexplode(F.from_json("body", "map<string,variant>"))
     mentions = lists.select(*list_columns, entries.alias("index", "key", "entry")).select(
         *list_columns,

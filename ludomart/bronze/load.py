@@ -19,14 +19,23 @@ from ludomart.operators.dedupe import keep_first
 from ludomart.operators.series import distinct_days
 from ludomart.operators.shaping import union_all
 from ludomart.session import checkpoint, run_together
+from ludomart.sources import flat_files
 from ludomart.sources.export import Export
+from ludomart.sources.locations import Location
 from ludomart.sources.logs import CsvLog
 from ludomart.sources.snapshots import JsonSnapshots, MinuteDocuments, Snapshots
 from ludomart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-RAW_TABLES = ("catalog", "details", "player_counts", "reviews", "achievements", "owners")
+RAW_TABLES = {
+    "catalog": schemas.CATALOG,
+    "details": schemas.DETAILS,
+    "player_counts": schemas.PLAYER_COUNT_LOG,
+    "reviews": schemas.REVIEW_SNAPSHOTS,
+    "achievements": schemas.ACHIEVEMENT_LOG,
+    "owners": schemas.OWNER_SNAPSHOTS,
+}
 
 
 def import_export(export: Export, warehouse: Warehouse, tables: Iterable[str] = RAW_TABLES) -> None:
@@ -41,6 +50,24 @@ def import_export(export: Export, warehouse: Warehouse, tables: Iterable[str] =
     run_together(warehouse.spark, jobs)
 
 
+def adopt_files(files: Location, warehouse: Warehouse, table: str, line_ending: str = "\n") -> None:
+    """Start a raw table from the flat files of a single-machine collector, which stay untouched.
+
+    The catalog comes as dated Parquet files, the other snapshots as dated JSON arrays and the logs
+    as CSV. The order of the files becomes the order of arrival.
+    """
+    target = getattr(warehouse.raw, table)
+    columns = schemas.without(RAW_TABLES[table], "ingest_seq")
+    if isinstance(target, CsvLog):
+        scan = flat_files.read_plain_csv(files, columns, line_ending)
+        target.create(flat_files.number_in_file_order(scan, "ingest_seq"))
+    elif isinstance(target, JsonSnapshots):
+        scan = flat_files.read_json_arrays(files, columns)
+        target.create(flat_files.number_in_file_order(scan, "ingest_seq"))
+    else:
+        target.create(flat_files.read_dated_parquet(files, columns))
+
+
 def ingest_catalog(responses: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Store each day's latest complete catalog run in place of that day's snapshot."""
     runs = checkpoint(decode.catalog_runs(responses))

@@ -22,24 +22,22 @@ _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 _EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 def _utc_clock_text(instant: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch()).cast("string")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
 
 
 def parse_instant(text: Column) -> Column:
     """An ISO date and time as an instant, or null. Text without an offset is in UTC.
 
-    Nearly all rows are in UTC. They skip Spark's zone lookup, the dearest part of the cast.
+    Looking up a zone is the dearest part of Spark's cast. Nearly all rows are in UTC, so they go
+    without one if the session is in UTC too.
     """
-    clock = F.substring_index(text, "+", 1).try_cast("timestamp_ntz")
-    in_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), clock))
-    return F.when(text.rlike(_IN_UTC), in_utc).when(
-        text.rlike(_WITH_OFFSET), text.try_cast("timestamp")
-    )
+    clock = F.substring_index(text, "+", 1)
+    session_is_utc = F.current_timezone().isin("UTC", "Etc/UTC")
+    in_utc = F.when(session_is_utc, clock).otherwise(F.concat(clock, F.lit("Z")))
+    valid = F.when(text.rlike(_IN_UTC), in_utc).when(text.rlike(_WITH_OFFSET), text)
+    return valid.try_cast("timestamp")
 
 
 def parse_release_date(text: Column) -> Column:

@@ -14,6 +14,17 @@ from ludomart.operators.dimensions import Bridged, labelled_dimension, named_dim
 # Where the calendar starts when no game has a release date.
 DEFAULT_CALENDAR_START = date(2000, 1, 1)
 
+_ENTITIES = ("genre", "category", "developer", "publisher")
+_FACTS = ("fact_player_count", "fact_reviews", "fact_achievements")
+
+# Each table that refers to a dimension, the column by which it does, and the dimension.
+FOREIGN_KEYS = (
+    *((f"game_{entity}", "appid", "dim_game") for entity in _ENTITIES),
+    *((f"game_{entity}", f"{entity}_id", f"dim_{entity}") for entity in _ENTITIES),
+    *((fact, "appid", "dim_game") for fact in _FACTS),
+    *((fact, "date_id", "dim_date") for fact in _FACTS),
+)
+
 
 class GoldStep(NamedTuple):
     """Gold tables that are built together from one silver table."""

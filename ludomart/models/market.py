@@ -5,16 +5,20 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.functions.numbers import clip
 from ludomart.gold.measures import latest_reviews, player_measures
 from ludomart.models.features import is_held_out
-from ludomart.session import materialize, run_together
+from ludomart.session import checkpoint, materialize, run_together
 
 SEGMENT_FEATURES = ("audience", "burst", "attention")
 
+# Where, on the scale of ln(1 + x), the owner model may bend.
+_KNOTS = (1.5, 3.0, 4.5)
+
 
 def _log_size(name: str) -> Column:
     """ln(1 + x), with a missing or negative x read as 0."""
@@ -26,16 +30,21 @@ def estimate_owners(
     fact_player_count: DataFrame,
     fact_reviews: DataFrame,
     owner_estimates: DataFrame,
-    seed: int = 42,
 ) -> DataFrame:
     """Each game with `predicted_owners`, learned from the games that have an outside estimate.
 
-    Estimates come in a few wide bands with a floor, which trees follow better than a line does.
-    A forest also never predicts beyond the range that it has seen.
+    This is a ridge regression on a log scale, solved in one pass whatever the order of the rows.
+    Estimates have a floor, so the main measures get bends at which their slope may change, and no
+    prediction leaves the range of the estimates that were learned from.
     """
-    sizes = ["mean_players", "peak_players", "min_players", "polls", "total_reviews", "price_final"]
-    flags = [F.col("total_reviews").isNull(), F.col("is_free").eqNullSafe(True)]
-    measures = F.array(*map(_log_size, sizes), *(flag.cast("double") for flag in flags))
+    sizes = ["mean_players", "peak_players", "total_reviews", "price_final"]
+    bends = [
+        F.greatest(_log_size(name) - knot, F.lit(0))
+        for name in ("mean_players", "total_reviews")
+        for knot in _KNOTS
+    ]
+    flags = [F.isnull("polls"), F.isnull("total_reviews"), F.col("is_free").eqNullSafe(True)]
+    measures = F.array(*map(_log_size, sizes), *bends, *(flag.cast("double") for flag in flags))
     games = materialize(
         dim_game.join(player_measures(fact_player_count, "appid"), "appid", "left")
         .join(latest_reviews(fact_reviews), "appid", "left")
@@ -43,16 +52,14 @@ def estimate_owners(
         .select("appid", is_held_out("appid").alias("held_out"), "owners_mid", measures.alias("x"))
     ).withColumns({"features": array_to_vector(F.col("x")), "label": F.log1p("owners_mid")})
     training = games.where(~F.col("held_out") & F.col("owners_mid").isNotNull())
-    if training.isEmpty():
-        predicted = games.withColumn("prediction", F.lit(0.0))
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        predicted = games.withColumn("prediction", F.lit(lowest or 0.0))
     else:
-        forest = RandomForestRegressor(
-            numTrees=20, maxDepth=6, minInstancesPerNode=2, featureSubsetStrategy="0.6", seed=seed
-        )
-        predicted = forest.fit(training).transform(games)
-    return predicted.select(
-        "appid", "held_out", "owners_mid", F.expm1("prediction").alias("predicted_owners")
-    )
+        model = LinearRegression(solver="normal", regParam=0.02).fit(training)
+        predicted = model.transform(games)
+    owners = F.expm1(clip(F.col("prediction"), F.lit(lowest), F.lit(highest)))
+    return predicted.select("appid", "held_out", "owners_mid", owners.alias("predicted_owners"))
 
 
 def _standardised(games: DataFrame) -> Column:
@@ -75,7 +82,7 @@ def segment_games(
     """Each polled game in one of `segments` clusters by audience, burstiness and review volume.
 
     k-means can settle on a poor split, so the best of several starts is kept. Segments are
-    numbered from the smallest audience up.
+    numbered from the smallest audience up. With too few distinct games, each is its own segment.
     """
     audience = F.log1p("mean_players")
     games = materialize(
@@ -88,9 +95,15 @@ def segment_games(
             _log_size("total_reviews").alias("attention"),
         )
     )
-    if games.isEmpty():
-        return games.withColumn("segment", F.lit(0))
-    points = games.withColumn("features", _standardised(games))
+    some = games.select(*SEGMENT_FEATURES).distinct().take(segments + 1)
+    if len(some) <= segments:
+        own_segments = F.lit(sorted(map(list, some))).cast("array<array<double>>")
+        segment = F.array_position(own_segments, F.array(*SEGMENT_FEATURES)) - 1
+        return games.withColumn("segment", segment.cast("int"))
+    # k-means draws its starts by position, so a fixed layout makes the segments repeatable.
+    tasks = games.sparkSession.sparkContext.defaultParallelism
+    laid_out = checkpoint(games.repartition(tasks, "appid").sortWithinPartitions("appid"))
+    points = laid_out.withColumn("features", _standardised(games))
     fits = [partial(KMeans(k=segments, seed=seed, tol=0.01).fit, points) for seed in range(starts)]
     best = min(run_together(games.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]

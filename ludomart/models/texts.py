@@ -5,14 +5,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.models.features import is_held_out, with_word_counts
+from ludomart.models.features import MAX_WORDS, is_held_out, with_word_counts
 from ludomart.operators.numbering import number_rows
 from ludomart.session import materialize
 
-WORD_SLOTS = 2**16
-# Most hashed slots stay empty, and smoothing them all by 1 would drown the words of a small class.
-SMOOTHING = 0.05
-# A model holds one weight per class and slot. With very many classes each gets fewer slots.
+# A model holds one weight per class and word. With very many classes it knows fewer words.
 MAX_MODEL_WEIGHTS = 2**23
 
 
@@ -29,9 +26,9 @@ def review_sentiment(review_texts: DataFrame) -> DataFrame:
         # With one verdict or none, the words carry no information.
         scored = reviews.withColumn("probability", F.lit((positive + 1) / (examples + 2)))
     else:
-        featured = with_word_counts(reviews, "review", WORD_SLOTS)
+        featured = with_word_counts(reviews, "review", is_example)
         training = featured.where(is_example).withColumn("label", F.col("voted_up").cast("double"))
-        model = NaiveBayes(smoothing=SMOOTHING, predictionCol="").fit(training)
+        model = NaiveBayes(predictionCol="").fit(training)
         scored = model.transform(featured).withColumn(
             "probability", vector_to_array(F.col("probability"))[1]
         )
@@ -58,11 +55,11 @@ def suggest_genres(dim_game: DataFrame, game_genre: DataFrame) -> DataFrame:
     if classes < 2:
         predicted = games.withColumn("label", F.lit(0))
     else:
-        slots = max(1, min(WORD_SLOTS, MAX_MODEL_WEIGHTS // classes))
-        featured = with_word_counts(games, "short_description", slots)
+        words = max(1, min(MAX_WORDS, MAX_MODEL_WEIGHTS // classes))
+        featured = with_word_counts(games, "short_description", ~F.col("held_out"), words)
         training = examples(featured).join(labels, "genre_id")
         training = training.withColumn("share", 1 / F.size("genres"))
-        learner = NaiveBayes(smoothing=SMOOTHING, weightCol="share", probabilityCol="")
+        learner = NaiveBayes(weightCol="share", probabilityCol="")
         predicted = learner.fit(training).transform(featured)
         predicted = predicted.withColumn("label", F.col("prediction").cast("bigint"))
     return predicted.join(labels, "label", "left").select(

@@ -4,13 +4,15 @@ These are aggregates and not windows: each task reduces its own rows before the
 with a third of the table costs one row per task. Spark also prunes the columns that go unused.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
+TALLY_COUNTS = ("copies", "valid_copies")
+
 
 def _rank(order: Order) -> Column:
     # A single fixed-width rank lets Spark hash the groups; a struct makes it sort them.
@@ -19,14 +21,15 @@ def _rank(order: Order) -> Column:
 
 
 def _pick(
-    rows: DataFrame, key: Sequence[str], rank: Column, choose: Callable, extra: dict[str, Column]
+    rows: DataFrame, key: Sequence[str], rank: Column, choose: str, extra: dict[str, Column]
 ) -> DataFrame:
-    picked = {name: choose(name, "_rank") for name in rows.columns if name not in key} | extra
+    values = [name for name in rows.columns if name not in key]
+    picked = {name: F.expr(f"{choose}(`{name}`, _rank)") for name in values} | extra
     if not picked:
         return rows.distinct()
     aggregates = [column.alias(name) for name, column in picked.items()]
     chosen = rows.withColumn("_rank", rank).groupBy(*key).agg(*aggregates)
-    return chosen.select(*dict.fromkeys([*rows.columns, *extra]))
+    return chosen.selectExpr(*(f"`{name}`" for name in dict.fromkeys([*rows.columns, *extra])))
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Order, **extra: Column) -> DataFrame:
@@ -34,12 +37,12 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Order, **extra: Column
 
     Nulls sort first. The final order column should be non-null and break every tie.
     """
-    return _pick(rows, key, _rank(order), F.max_by, extra)
+    return _pick(rows, key, _rank(order), "max_by", extra)
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Order, **extra: Column) -> DataFrame:
     """Per key, the row that sorts first by `order`; see `keep_last`."""
-    return _pick(rows, key, _rank(order), F.min_by, extra)
+    return _pick(rows, key, _rank(order), "min_by", extra)
 
 
 def tally(rows: DataFrame, key: Sequence[str], order: Order, valid: Column) -> DataFrame:
@@ -49,9 +52,9 @@ def tally(rows: DataFrame, key: Sequence[str], order: Order, valid: Column) -> D
     that one pass both cleans a table and accounts for every row of it.
     """
     counts = {"copies": F.count("*"), "valid_copies": F.count("_rank")}
-    return _pick(rows, key, F.when(valid, _rank(order)), F.max_by, counts)
+    return _pick(rows, key, F.when(valid, _rank(order)), "max_by", counts)
 
 
 def survivors(tallied: DataFrame) -> DataFrame:
     """The clean rows of a `tally`."""
-    return tallied.where(F.col("valid_copies") > 0).drop("copies", "valid_copies")
+    return tallied.where(F.col("valid_copies") > 0).drop(*TALLY_COUNTS)

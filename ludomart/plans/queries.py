@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ludomart.bronze.load import import_export
 from ludomart.gold import load as gold
-from ludomart.operators.shaping import union_all
 from ludomart.plans.refresh import rebuild, refresh
 from ludomart.plans.status import describe_loads
 from ludomart.plans.tables import REPORTING_DAY, open_raw
@@ -51,12 +50,14 @@ def refresh_missing_source(
     Shows per run which tables were skipped and what each of them holds afterwards.
     """
     raw, warehouse = open_raw(spark, data_dir), Warehouse(spark)
-    runs = []
-    for run_no, lost in enumerate(["achievements", "reviews"], start=1):
-        # The scratch warehouse has no raw layer, so its datasets stand for missing sources.
-        setattr(raw, lost, getattr(warehouse.raw, lost))
-        described = describe_loads(warehouse, rebuild(raw, warehouse, today)).select(
-            F.lit(run_no).alias("run_no"), "layer", "table_name", "status", "row_count"
-        )
-        runs.append(checkpoint(described))
-    return union_all(runs)
+
+    def run(run_no: int) -> DataFrame:
+        described = describe_loads(warehouse, rebuild(raw, warehouse, today))
+        columns = ["layer", "table_name", "status", "row_count"]
+        return checkpoint(described.select(F.lit(run_no).alias("run_no"), *columns))
+
+    # The scratch warehouse has no raw layer, so a source that points there does not exist.
+    raw.achievements = warehouse.raw.achievements
+    first = run(1)
+    raw.reviews = warehouse.raw.reviews
+    return first.union(run(2))

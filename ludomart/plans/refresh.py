@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ludomart.bronze.load import load_bronze
+from ludomart.bronze.targets import TARGET_COUNT
 from ludomart.gold.load import load_gold
 from ludomart.plans.status import TableLoad
 from ludomart.silver.load import load_silver
@@ -17,11 +18,15 @@ def rebuild(raw: RawTables, warehouse: Warehouse, today: date) -> list[TableLoad
 
 
 def refresh(
-    api_responses: DataFrame, list_responses: DataFrame, warehouse: Warehouse, today: date
+    api_responses: DataFrame,
+    list_responses: DataFrame,
+    warehouse: Warehouse,
+    today: date,
+    target_count: int = TARGET_COUNT,
 ) -> list[TableLoad]:
     """Load landed responses into the raw layer, then rebuild silver and gold from it.
 
     Running it twice, or again after a stop at any stage, leaves the same tables.
     """
-    load_bronze(api_responses, list_responses, warehouse)
+    load_bronze(api_responses, list_responses, warehouse, target_count)
     return rebuild(warehouse.raw, warehouse, today)

@@ -1,10 +1,11 @@
 """Silver and gold tables by name, from either a warehouse or an export."""
 
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludomart.gold.load import steps_for
+from ludomart.gold.load import load_gold, steps_for
 from ludomart.silver.load import SILVER_TABLES, load_silver
 from ludomart.sources.export import Export
 from ludomart.sources.locations import Location
@@ -55,10 +56,17 @@ def open_tables(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY)
     return DerivedTables(open_raw(spark, data_dir), today)
 
 
-def open_stored_silver(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse whose silver tables are on storage: the given one, or else a scratch one."""
-    if (Location(spark, data_dir) / "silver").exists():
+def open_stored(
+    spark: SparkSession,
+    data_dir: str,
+    layer: Literal["silver", "gold"],
+    today: date = REPORTING_DAY,
+) -> Warehouse:
+    """A warehouse with the layer on storage: the given one, or else a scratch one built now."""
+    if (Location(spark, data_dir) / layer).exists():
         return Warehouse(spark, data_dir)
     warehouse = Warehouse(spark)
     load_silver(open_raw(spark, data_dir), warehouse)
+    if layer == "gold":
+        load_gold(warehouse, today)
     return warehouse

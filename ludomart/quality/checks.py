@@ -1,4 +1,4 @@
-"""Checks that read the silver tables and change nothing."""
+"""Checks that read the warehouse and change nothing."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,7 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.numbers import ratio, widen
+from ludomart.functions.numbers import ratio, total, widen
+from ludomart.gold.star import FOREIGN_KEYS
 from ludomart.operators.shaping import union_all
 from ludomart.plans.tables import Tables
 from ludomart.silver.load import SILVER_TABLES
@@ -66,6 +67,28 @@ def validate_silver(tables: Tables) -> DataFrame:
     return union_all(results)
 
 
+def check_links(tables: Tables) -> DataFrame:
+    """Per foreign key of the star schema: the rows `checked`, and those with a null or unknown key.
+
+    Such rows vanish from any dashboard that joins to the dimension. They are counted per key
+    before the join, so a much-polled app is a single row in it.
+    """
+
+    def check(name: str, key: str, dimension: str) -> DataFrame:
+        known = tables[dimension].select(key, F.lit(True).alias("known"))
+        keys = tables[name].groupBy(key).count().join(known, key, "left")
+        rows, is_null = F.col("count"), F.isnull(key)
+        return keys.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(dimension).alias("dimension"),
+            total(rows).alias("checked"),
+            total(F.when(is_null, rows)).alias("null_keys"),
+            total(F.when(~is_null & F.isnull("known"), rows)).alias("unknown_keys"),
+        )
+
+    return union_all(check(*link) for link in FOREIGN_KEYS)
+
+
 def field_coverage(rows: DataFrame) -> DataFrame:
     """Per column, how many rows are not null. Empty text, empty lists and zeros are filled."""
     counts = rows.agg(F.count("*").alias("row_count"), *(F.count(c).alias(c) for c in rows.columns))

@@ -1,4 +1,4 @@
-"""Account for data that never reaches silver: rejected log rows and unusable responses."""
+"""Account for data that never reaches silver: rejected rows, bad responses, stopped runs."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart import schemas
+from ludomart.bronze.load import stored_apps
 from ludomart.bronze.responses import with_outcome
+from ludomart.functions.numbers import ratio
 from ludomart.session import materialize
 from ludomart.silver.achievements import ACHIEVEMENT_KEY, parse_achievements
 from ludomart.silver.player_counts import POLL_KEY, parse_polls
@@ -43,6 +45,37 @@ def quarantined_rows(player_count_log: DataFrame, achievement_log: DataFrame) ->
     )
 
 
+def snapshot_completeness(records: DataFrame) -> DataFrame:
+    """Per snapshot: its apps, and how many of the previous snapshot's apps it lacks.
+
+    Silver reads only the newest snapshot, so the apps that a stopped run did not reach drop out of
+    the warehouse without any error.
+    """
+    seen = stored_apps(records).dropna().distinct()
+    seen_before = F.lag("snapshot_date").over(Window.partitionBy("appid").orderBy("snapshot_date"))
+    days = (
+        seen.withColumn("seen_before", seen_before)
+        .groupBy("snapshot_date", "seen_before")
+        .count()
+        .groupBy("snapshot_date")
+        .agg(
+            F.sum("count").alias("apps"),
+            F.max("seen_before").alias("closest_day"),
+            F.max_by("count", "seen_before").alias("from_closest_day"),
+        )
+    )
+    one_row_per_day = Window.orderBy("snapshot_date")
+    previous_apps = F.lag("apps").over(one_row_per_day)
+    follows = F.col("closest_day") == F.lag("snapshot_date").over(one_row_per_day)
+    kept = F.when(follows, F.col("from_closest_day")).otherwise(0)
+    return days.select(
+        "snapshot_date",
+        "apps",
+        (previous_apps - kept).alias("missing_apps"),
+        ratio(kept, previous_apps).alias("completeness"),
+    )
+
+
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Per source and outcome: responses, distinct apps and the share of the source's responses."""
     counts = (

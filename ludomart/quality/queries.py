@@ -1,9 +1,12 @@
 """Quality jobs. Those that keep a table write it to a scratch warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludomart.plans.tables import open_raw, open_stored_silver, open_tables
+from ludomart.operators.shaping import union_all
+from ludomart.plans.tables import REPORTING_DAY, open_raw, open_stored, open_tables
 from ludomart.quality import checks, losses
 from ludomart.silver.achievements import rescale_runs
 from ludomart.sources.export import Export
@@ -12,7 +15,24 @@ from ludomart.sources.warehouse import Warehouse
 
 def validate_silver_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated and null keys, bad ranges, inconsistent totals and unknown games in silver."""
-    return checks.validate_silver(open_stored_silver(spark, data_dir))
+    return checks.validate_silver(open_stored(spark, data_dir, "silver"))
+
+
+def validate_star_schema(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
+    """How many rows of each bridge and fact a join to each of its dimensions would lose."""
+    return checks.check_links(open_stored(spark, data_dir, "gold", today))
+
+
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the previous snapshot's apps each snapshot lacks, which exposes stopped runs."""
+    raw = open_raw(spark, data_dir)
+    sources = {"details": raw.details, "reviews": raw.reviews, "owners": raw.owners}
+    return union_all(
+        losses.snapshot_completeness(snapshots.read()).select(F.lit(source).alias("source"), "*")
+        for source, snapshots in sources.items()
+    )
 
 
 def silver_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

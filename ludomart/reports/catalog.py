@@ -1,4 +1,4 @@
-"""Releases, prices, tags and the dashboard cube."""
+"""Releases, platforms, prices, tags and the dashboard cube."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +40,16 @@ def release_trends(dim_game: DataFrame, dim_date: DataFrame) -> DataFrame:
     return months.withColumn("releases_to_date", F.sum("releases").over(one_row_per_month))
 
 
+def platform_support(dim_game: DataFrame) -> DataFrame:
+    """Per release year, the share of games on each platform, among those that say either way."""
+    shares = [
+        F.avg(F.col(f"on_{platform}").cast("int")).alias(f"{platform}_share")
+        for platform in ("windows", "mac", "linux")
+    ]
+    years = _with_release_year(dim_game).groupBy("release_year")
+    return years.agg(F.count("*").alias("games"), *shares)
+
+
 def price_trends(dim_game: DataFrame) -> DataFrame:
     """The range and median of prices per release year. Currencies are never mixed."""
     key = ["release_year", "currency"]

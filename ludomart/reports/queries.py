@@ -30,8 +30,16 @@ def report_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_genre_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres compared by games, review volume and pooled positive ratio."""
     tables = open_tables(spark, data_dir)
-    return ratings.genre_performance(
-        tables["dim_genre"], tables["game_genre"], tables["fact_reviews"]
+    return ratings.performance(
+        tables["dim_genre"], tables["game_genre"], tables["fact_reviews"], "genre_id"
+    )
+
+
+def report_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store features compared by games, review volume and pooled positive ratio."""
+    tables = open_tables(spark, data_dir)
+    return ratings.performance(
+        tables["dim_category"], tables["game_category"], tables["fact_reviews"], "category_id"
     )
 
 
@@ -75,6 +83,11 @@ def report_release_trends(
     return catalog.release_trends(tables["dim_game"], tables["dim_date"])
 
 
+def report_platform_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each year's releases that run on Windows, macOS and Linux."""
+    return catalog.platform_support(open_tables(spark, data_dir)["dim_game"])
+
+
 def genre_best_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated games of each genre, without favouring games with few reviews."""
     tables = open_tables(spark, data_dir)

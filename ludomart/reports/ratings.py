@@ -23,26 +23,28 @@ def _pooled(*totals: str) -> list[Column]:
     return [*sums, ratio(positive, reviews).alias("positive_ratio")]
 
 
-def genre_performance(
-    dim_genre: DataFrame, game_genre: DataFrame, fact_reviews: DataFrame
+def performance(
+    dimension: DataFrame, bridge: DataFrame, fact_reviews: DataFrame, key: str
 ) -> DataFrame:
-    """Per genre: its games, its rated games, their reviews and their pooled positive ratio."""
-    games = game_genre.join(latest_reviews(fact_reviews), "appid", "left")
-    genres = games.groupBy("genre_id").agg(
+    """Each row of a dimension with its games, its rated games and their pooled reviews.
+
+    `key` is the id column that the dimension shares with its bridge.
+    """
+    games = bridge.join(latest_reviews(fact_reviews), "appid", "left")
+    pooled = games.groupBy(key).agg(
         F.count("*").alias("games"),
         F.count_if(_is_rated()).alias("rated_games"),
         *_pooled("total_reviews", "total_positive"),
     )
-    return dim_genre.join(genres, "genre_id")
+    return dimension.join(pooled, key)
 
 
 def top_firms(
     dimension: DataFrame, bridge: DataFrame, fact_reviews: DataFrame, key: str, count: int = 25
 ) -> DataFrame:
-    """The developers or publishers whose games have the most reviews; `key` is their id column."""
-    games = bridge.join(latest_reviews(fact_reviews), "appid", "left")
-    firms = games.groupBy(key).agg(F.count("*").alias("games"), *_pooled("total_reviews"))
-    return top(dimension.join(firms, key), [F.desc("total_reviews"), key], count)
+    """The developers or publishers whose games have the most reviews."""
+    firms = performance(dimension, bridge, fact_reviews, key).drop("rated_games", "total_positive")
+    return top(firms, [F.desc("total_reviews"), key], count)
 
 
 def review_summary(fact_reviews: DataFrame) -> DataFrame:

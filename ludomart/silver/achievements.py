@@ -9,7 +9,7 @@ from ludomart import schemas
 from ludomart.functions.numbers import clip, parse_double
 from ludomart.functions.text import empty_to_null
 from ludomart.functions.times import parse_instant
-from ludomart.operators.dedupe import keep_last, survivors, tally
+from ludomart.operators.dedupe import TALLY_COUNTS, keep_last, survivors, tally
 from ludomart.operators.shaping import evaluate_once
 from ludomart.session import materialize
 
@@ -64,9 +64,7 @@ def tally_achievements(log: DataFrame) -> DataFrame:
     tallied = tally(
         parse_achievements(log), ACHIEVEMENT_KEY, ["ingest_seq"], valid=F.col("fault").isNull()
     )
-    return tallied.withColumn("percent", percent).select(
-        *schemas.ACHIEVEMENTS, "copies", "valid_copies"
-    )
+    return tallied.withColumn("percent", percent).select(*schemas.ACHIEVEMENTS, *TALLY_COUNTS)
 
 
 def clean_achievements(log: DataFrame) -> DataFrame:

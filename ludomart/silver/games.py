@@ -7,7 +7,7 @@ from ludomart import schemas
 from ludomart.functions.numbers import from_minor_units, parse_double
 from ludomart.functions.text import strip_html
 from ludomart.functions.times import parse_instant, parse_release_date
-from ludomart.operators.dedupe import keep_last, tally
+from ludomart.operators.dedupe import TALLY_COUNTS, keep_last, tally
 
 
 def is_game() -> Column:
@@ -52,8 +52,9 @@ def clean_games(snapshot: DataFrame) -> DataFrame:
 
 def tally_games(snapshot: DataFrame) -> DataFrame:
     """Like `clean_games`, as a tally that also accounts for the pages left out."""
-    tallied = tally(snapshot, ["source_appid"], page_order(), valid=is_game())
-    return flatten_pages(tallied, "copies", "valid_copies")
+    packed = snapshot.withColumn("page", F.struct(*schemas.DETAILS_PAYLOAD))
+    tallied = tally(packed, ["source_appid"], page_order(), valid=is_game())
+    return flatten_pages(tallied.select("source_appid", "page.*", *TALLY_COUNTS), *TALLY_COUNTS)
 
 
 def games_by_snapshot(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ludomart import schemas
 from ludomart.functions.numbers import is_number, parse_count
 from ludomart.functions.times import parse_instant
-from ludomart.operators.dedupe import survivors, tally
+from ludomart.operators.dedupe import TALLY_COUNTS, survivors, tally
 from ludomart.operators.shaping import evaluate_once
 
 POLL_KEY = ("appid", "fetched_at")
@@ -37,7 +37,7 @@ def valid_polls(log: DataFrame) -> DataFrame:
 def tally_player_counts(log: DataFrame) -> DataFrame:
     """Per app and instant, the valid count that arrived last, as a tally of all rows."""
     tallied = tally(parse_polls(log), POLL_KEY, ["ingest_seq"], valid=F.col("fault").isNull())
-    return tallied.select(*schemas.PLAYER_COUNTS, "copies", "valid_copies")
+    return tallied.select(*schemas.PLAYER_COUNTS, *TALLY_COUNTS)
 
 
 def clean_player_counts(log: DataFrame) -> DataFrame:

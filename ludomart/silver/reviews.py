@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ludomart import schemas
 from ludomart.functions.numbers import parse_long, ratio
 from ludomart.functions.times import from_epoch_seconds, parse_instant
-from ludomart.operators.dedupe import keep_last, survivors, tally
+from ludomart.operators.dedupe import TALLY_COUNTS, keep_last, survivors, tally
 
 FETCH_KEY = ("appid", "fetched_at")
 _COUNTS = ("total_reviews", "total_positive", "total_negative", "review_score")
@@ -38,9 +38,7 @@ def tally_reviews(records: DataFrame) -> DataFrame:
         "query_summary",
     )
     tallied = tally(fetches, FETCH_KEY, ["ingest_seq"], valid=F.col("fetched_at").isNotNull())
-    return with_review_measures(tallied).select(
-        *schemas.REVIEWS, "snapshot_date", "copies", "valid_copies"
-    )
+    return with_review_measures(tallied).select(*schemas.REVIEWS, "snapshot_date", *TALLY_COUNTS)
 
 
 def clean_reviews(records: DataFrame) -> DataFrame:

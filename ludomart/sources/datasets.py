@@ -75,7 +75,7 @@ class Dataset:
     def _load(self, folders: list[Location]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], self.schema)
-        return self._reader().load([str(folder) for folder in folders]).select(*self.schema)
+        return project(self._reader().load([str(folder) for folder in folders]), self.schema)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Group rows by partition. Rebalancing merges small partitions and splits a hot one."""

@@ -64,5 +64,5 @@ class Export:
             root / "player_count_log.parquet", schemas.PLAYER_COUNT_LOG
         )
         self.achievements = ExportedLog(root / "achievement_log.parquet", schemas.ACHIEVEMENT_LOG)
-        self.api_responses = ExportedTable(root / "api_responses.parquet", schemas.API_RESPONSES)
+        self.api_responses = ExportedLog(root / "api_responses.parquet", schemas.API_RESPONSES)
         self.list_responses = ExportedTable(root / "list_responses.parquet", schemas.LIST_RESPONSES)

@@ -1,12 +1,12 @@
-"""The files that single-machine collectors keep: plain CSV logs and dated JSON arrays.
+"""The files that single-machine collectors keep: plain CSV logs and one dated file per snapshot.
 
-Neither has a sequence column. Their order of arrival is the order of the file names and then the
+None has a sequence column. Their order of arrival is the order of the file names and then the
 place in the file.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 
 from ludomart.schemas import Schema, ddl, without
@@ -17,7 +17,7 @@ from ludomart.sources.logs import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 RECORDS_PER_JSON_ARRAY = 2_000
 
 # A snapshot's day: either ".../snapshot_date=2026-02-01/part.json" or ".../name_20260201.json".
-_DAY_IN_PATH = r"(\d{4}-\d{2}-\d{2}(?=/[^/]*$)|\d{8}(?=\.json$))"
+_DAY_IN_PATH = r"(\d{4}-\d{2}-\d{2}(?=/[^/]*$)|\d{8}(?=\.\w+$))"
 
 
 def _require(location: Location) -> None:
@@ -58,20 +58,30 @@ def write_plain_csv(log: DataFrame, location: Location) -> None:
     ordered.write.options(**CSV_WRITE_OPTIONS).csv(str(location))
 
 
-def read_json_arrays(location: Location, schema: Schema) -> DataFrame:
-    """Scan dated files that each hold one JSON array. `snapshot_date` comes from the path."""
+def _read_dated(reader: DataFrameReader, location: Location, schema: Schema) -> DataFrame:
     _require(location)
-    scan = (
-        location.spark.read.schema(ddl(without(schema, "snapshot_date")))
-        .options(multiLine=True, recursiveFileLookup=True)
-        .json(str(location))
-    )
+    reader = reader.schema(ddl(without(schema, "snapshot_date")))
+    scan = reader.option("recursiveFileLookup", True).load(str(location))
     path = F.col("_metadata.file_path")
     digits = F.replace(F.regexp_extract(path, _DAY_IN_PATH, 1), F.lit("-"))
     undated = F.raise_error(F.concat(F.lit("No snapshot date in "), path))
     return scan.withColumn("snapshot_date", F.coalesce(F.try_to_date(digits, "yyyyMMdd"), undated))
 
 
+def read_dated_parquet(location: Location, schema: Schema) -> DataFrame:
+    """Scan dated Parquet files. `snapshot_date` comes from each file's name or folder."""
+    return _read_dated(location.spark.read.format("parquet"), location, schema)
+
+
+def read_json_arrays(location: Location, schema: Schema) -> DataFrame:
+    """Scan dated files that each hold one JSON array, like `read_dated_parquet`.
+
+    A damaged file fails the read, since skipping it would silently lose all of its records.
+    """
+    reader = location.spark.read.format("json").options(multiLine=True, mode="FAILFAST")
+    return _read_dated(reader, location, schema)
+
+
 def write_json_arrays(
     snapshots: DataFrame, location: Location, records_per_file: int = RECORDS_PER_JSON_ARRAY
 ) -> None:

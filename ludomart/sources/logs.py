@@ -11,7 +11,7 @@ from ludomart.sources.arrival import note_arrivals, number_arrivals
 from ludomart.sources.datasets import Dataset
 
 # Standard CSV: quotes are doubled, backslashes are plain text and quoted line breaks are data.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True}
 
 # A file with quoted line breaks is read by one task, so files are kept short.

@@ -37,7 +37,7 @@ class Snapshots(Dataset):
     def create(self, rows: DataFrame) -> None:
         """Start the dataset with existing rows, all at once."""
         with self.location.created_at_once() as draft:
-            self._writer(self._arranged(rows)).mode("append").save(str(draft))
+            self._writer(project(rows, self.schema)).mode("append").save(str(draft))
             if "ingest_seq" in self.schema:
                 note_arrivals(draft, rows)
 
@@ -68,4 +68,4 @@ class MinuteDocuments(Dataset):
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Each row becomes a file, so the work is shared out by rows and not by bytes.
         tasks = self.spark.sparkContext.defaultParallelism
-        return project(rows, self.schema).repartition(tasks, self.partition_by)
+        return project(rows, self.schema).repartition(tasks)

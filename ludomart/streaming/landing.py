@@ -9,6 +9,8 @@ from ludomart import schemas
 from ludomart.sources.locations import Location
 from ludomart.sources.logs import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, ROWS_PER_CSV_FILE
 
+_ROWS_WORTH_A_TASK = 10_000
+
 
 class Feed(NamedTuple):
     """The schema and format in which a kind of file lands."""
@@ -36,7 +38,9 @@ def replay(rows: DataFrame, feed: Feed, folder: Location, batches: int) -> DataF
 
     This backfills a live table through the very code that keeps it current afterwards.
     """
-    rows_per_file = min(ROWS_PER_CSV_FILE, max(1, math.ceil(rows.count() / batches)))
+    rows_per_batch = math.ceil(rows.count() / batches)
+    rows_per_core = math.ceil(rows_per_batch / folder.spark.sparkContext.defaultParallelism)
+    rows_per_file = min(max(rows_per_core, _ROWS_WORTH_A_TASK), rows_per_batch, ROWS_PER_CSV_FILE)
     options = feed.write_options | {"maxRecordsPerFile": rows_per_file}
     rows.select(*feed.schema).write.format(feed.file_format).options(**options).save(str(folder))
     files = sum(name.startswith("part-") for name in folder.names())
