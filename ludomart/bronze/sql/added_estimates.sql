@@ -5,7 +5,8 @@ SELECT
     found.appid AS requested_appid,
     CASE WHEN json_type(doc, 'appid') LIKE '%BIGINT'
         THEN TRY_CAST(doc ->> 'appid' AS BIGINT) END AS appid,
-    doc ->> 'owners' AS owners,
+    CASE WHEN json_type(doc, 'owners') NOT IN ('BOOLEAN', 'ARRAY', 'OBJECT')
+        THEN doc ->> 'owners' END AS owners,
     fetched_at AS extracted_at,
     body AS payload
 FROM first_successes found

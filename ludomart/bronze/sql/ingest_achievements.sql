@@ -11,7 +11,8 @@ SELECT
     place::INT AS pos,
     appid,
     nullif(name, '') AS name,
-    nullif(item ->> 'name', '') AS achievement_name,
+    CASE WHEN json_type(item, 'name') NOT IN ('BOOLEAN', 'ARRAY', 'OBJECT')
+        THEN nullif(item ->> 'name', '') END AS achievement_name,
     CASE WHEN regexp_full_match(rate, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
         THEN rate::DOUBLE END AS percent,
     fetched_at

@@ -9,7 +9,8 @@ chosen AS (
 SELECT
     CASE WHEN json_type(app, 'appid') LIKE '%BIGINT'
         THEN TRY_CAST(app ->> 'appid' AS BIGINT) END AS appid,
-    app ->> 'name' AS name,
+    CASE WHEN json_type(app, 'name') NOT IN ('BOOLEAN', 'ARRAY', 'OBJECT')
+        THEN app ->> 'name' END AS name,
     fetched_at AS ingested_at,
     fetched_at::DATE AS snapshot_date
 FROM (

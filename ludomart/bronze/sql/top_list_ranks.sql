@@ -9,7 +9,10 @@ WITH entries AS (
         AND list_bool_and([regexp_full_match(key, '[+-]?\d+') FOR key IN json_keys(doc)])
 )
 SELECT ingest_seq, source, fetched_at, appid,
-    last(coalesce(entry ->> 'name', '') ORDER BY place) AS name,
+    last(
+        CASE WHEN json_type(entry, 'name') NOT IN ('BOOLEAN', 'ARRAY', 'OBJECT', 'NULL')
+        THEN entry ->> 'name' ELSE '' END ORDER BY place
+    ) AS name,
     (row_number() OVER (PARTITION BY ingest_seq ORDER BY min(place)))::INT AS pos
 FROM entries
 GROUP BY ingest_seq, source, fetched_at, appid

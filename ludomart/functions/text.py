@@ -14,6 +14,9 @@ WHITE_SPACE = (
 
 # What counts as a markup tag in store descriptions.
 HTML_TAG = "<[^>]+>"
+# From a "<" that is never closed to the end. Keeping it in one match stops the search from
+# scanning the rest of the text again for every later "<".
+_UNCLOSED_REST = r"(<[^>]*+\z)"
 
 
 def strip(text: Column) -> Column:
@@ -28,7 +31,7 @@ def has_text(text: Column) -> Column:
 
 def strip_html(text: Column) -> Column:
     """Delete tags and outer white space. Entities stay, and no space replaces a tag."""
-    return strip(F.regexp_replace(text, HTML_TAG, ""))
+    return strip(F.regexp_replace(text, f"{HTML_TAG}|{_UNCLOSED_REST}", "$1"))
 
 
 def empty_to_null(text: Column) -> Column:

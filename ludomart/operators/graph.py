@@ -11,6 +11,7 @@ from ludomart.operators.dedupe import keep_first, keep_last
 from ludomart.session import checkpoint, materialize
 
 ITERATIONS_PER_CHECKPOINT = 4
+TEAMS_PER_LANE = 10_000
 
 
 def _relabel(edges: DataFrame, labels: DataFrame, end: str) -> DataFrame:
@@ -46,39 +47,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final
 
 
+def _links(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The memberships by node `id`, each in one of the node's lanes, and the private teams."""
+    shared = memberships.join(nodes, "node").withColumn("private", F.lit(False))
+    private = nodes.withColumns(
+        {"team": F.col("id"), "private": F.lit(True), "weight": -F.col("own_weight")}
+    )
+    links = shared.unionByName(private, allowMissingColumns=True)
+    lane = F.pmod(F.xxhash64("team"), "lanes").alias("lane")
+    return links.select("id", lane, "lanes", "strength", "team", "private", "weight")
+
+
 def team_pagerank(memberships: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank `score` of each `node`, scaled so that the scores average 1.
 
     `memberships` has one row per `team` and `node`, with the team's `size` (at least 2) and its
     `weight`. A node hands its score to its teams and gets their totals back, less its own part.
     That part is subtracted through a private team of negative weight, so each iteration uses the
-    scores once and costs time in proportion to the memberships.
+    scores once and costs time in proportion to the memberships. A node in very many teams is
+    salted into lanes, each of which gets a copy of its score.
     """
     nodes = memberships.groupBy("node").agg(
         F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength"),
         F.sum("weight").alias("own_weight"),
+        F.ceil(F.count("*") / TEAMS_PER_LANE).alias("lanes"),
     )
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
-    shared = memberships.join(nodes, "node").select("id", "strength", "team", "weight")
-    private = nodes.select(
-        "id", "strength", F.col("id").alias("team"), (-F.col("own_weight")).alias("weight")
-    )
-    links = materialize(
-        shared.withColumn("private", F.lit(False)).union(private.withColumn("private", F.lit(True)))
-    )
-    scores = nodes.select("id", F.lit(1.0).alias("score"))
+    links = materialize(_links(memberships, nodes))
+    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    handed_in = F.sum(F.col("score") / F.col("strength")).alias("total")
+    received = (1 - damping + damping * F.sum(F.col("weight") * F.col("total"))).alias("score")
+
+    scores = nodes.select("id", "lanes", F.lit(1.0).alias("score"))
     for iteration in range(1, iterations + 1):
-        totals = (
-            links.join(scores, "id")
-            .groupBy("team", "private")
-            .agg(F.sum(F.col("score") / F.col("strength")).alias("total"))
-        )
-        received = F.sum(F.col("weight") * F.col("total"))
-        scores = (
-            links.join(totals, ["team", "private"])
-            .groupBy("id")
-            .agg((1 - damping + damping * received).alias("score"))
-        )
+        offers = links.join(scores.withColumn("lane", each_lane), ["id", "lane"])
+        totals = offers.groupBy("team", "private").agg(handed_in)
+        scores = links.join(totals, ["team", "private"]).groupBy("id", "lanes").agg(received)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
     return nodes.join(scores, "id").select("node", "score")

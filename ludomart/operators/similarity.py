@@ -8,14 +8,19 @@ then verified and unfolded into pairs of items.
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.session import materialize
 
-# Pairs of sets up to this size are matched on several tokens at once; see `_signatures`.
+# Two sets of up to this size meet on this many of their rarest tokens; longer ones meet on a part.
 SHORT_SET = 25
 SIGNATURE_TOKENS = 4
+# Long sets are cut into parts by size class, and each class is this much larger than the last.
+SIZE_CLASS_RATIO = 1.1
+
+# A longer text gets wider gaps instead of more of them, which keeps its cost linear.
+GAPS_PER_TEXT = 256
 
 # Groups are unfolded in blocks of about this many by this many items.
 BLOCK_ITEMS = 500
@@ -59,10 +64,12 @@ def _unfold(matches: DataFrame, members: DataFrame, groups: DataFrame) -> DataFr
     )
 
 
-def _with_values(candidates: DataFrame, groups: DataFrame) -> DataFrame:
-    """Distinct candidates, and each group of copies paired with itself, beside their values."""
+def _candidates(left: DataFrame, right: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs of groups that meet on a `signature`, and each group of copies with itself."""
+    met = left.withColumnRenamed("group", "other").join(right, "signature").where("group != other")
     copies = groups.where(F.col("copies") > 1).select("group", "group")
-    pairs = candidates.select("group_a", "group_b").union(copies).distinct()
+    pairs = met.select(F.least("group", "other"), F.greatest("group", "other")).union(copies)
+    pairs = pairs.toDF("group_a", "group_b").distinct()
     for side in "ab":
         named = groups.toDF(*(f"{column}_{side}" for column in groups.columns))
         pairs = pairs.join(named, f"group_{side}")
@@ -86,44 +93,64 @@ def _rarest_first(groups: DataFrame) -> DataFrame:
     )
 
 
-def _choose(rows: DataFrame, count: int) -> DataFrame:
-    """Mix into `signature` every choice of `count` among a row's first `reach` tokens."""
-    rows = rows.withColumn("at", F.lit(0))
-    for left in range(count, 0, -1):
-        places = F.sequence(F.col("at") + 1, F.col("reach").cast("int") - left + 1)
-        rows = rows.withColumn("at", F.explode(places)).withColumn(
-            "signature", F.xxhash64("signature", F.element_at("tokens", F.col("at")))
-        )
-    return rows.select("group", "signature", "size", "partner_size")
-
+def _token_signatures(groups: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """Signatures for pairs of short sets. The smaller set is the `left`, the larger the `right`.
 
-def _signatures(sets: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Signatures of which any two sets at or above the threshold share at least one.
-
-    If a set may hold at most d tokens that its partner lacks, then the first k tokens that they
-    share lie among its first d + k. A short set emits these choices of k for each size that a
-    partner can have, because knowing both sizes makes d small: candidates are then rare even when
-    every single token is common. For long sets the choices would be too many, so they use k = 1
-    and one bound for all sizes.
+    If a set may hold at most d tokens that its partner lacks, then the first `width` tokens that
+    they share lie among its first d + `width`. A set emits these choices for each size that a
+    partner can have, because knowing both sizes makes d small. Candidates are then rare even when
+    every single token is common.
     """
     size, partner_size = F.col("size"), F.col("partner_size")
     smallest, largest = F.ceil(_times(size, threshold)), F.floor(_times(size, 1 / threshold))
-    overlap = F.ceil(_times(size + partner_size, threshold / (1 + threshold)))
-    short = (
-        sets.where(size <= SHORT_SET)
+    overlap = F.ceil(_times(size + partner_size, threshold / (1 + threshold))).cast("int")
+    sizes = F.xxhash64(size + partner_size, F.abs(size - partner_size))
+    rows = (
+        _rarest_first(groups.where(F.size("value") <= SHORT_SET))
         .withColumn("partner_size", F.explode(F.sequence(smallest, largest)))
         .where((partner_size <= SHORT_SET) & (overlap >= width))
-        .withColumns(
-            {
-                "signature": F.xxhash64(size + partner_size, F.abs(size - partner_size)),
-                "reach": size - overlap + width,
-            }
+        .withColumns({"signature": sizes, "spare": size - overlap, "at": F.lit(0)})
+    )
+    for chosen in range(1, width + 1):
+        places = F.sequence(F.col("at") + 1, F.col("spare") + chosen)
+        rows = rows.withColumn("at", F.explode(places)).withColumn(
+            "signature", F.xxhash64("signature", F.element_at("tokens", F.col("at")))
         )
+    sides = {"left": size <= partner_size, "right": size >= partner_size}
+    return rows.withColumns(sides).select("group", "signature", *sides)
+
+
+def _part_signatures(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """Signatures for pairs with a long set, for which the choices of tokens would be too many.
+
+    Tokens are hashed into more than half as many parts as the two sets may have differences, so in
+    some part they differ by at most one token (Deng, Li, Wen and Feng, "An efficient partition
+    based method for exact set similarity joins", 2015). A whole part is the `left`; a part less at
+    most one token is the `right`. The size class of the larger set fixes the number of parts.
+    """
+    size, parts, token = F.size("value"), F.col("parts"), F.col("token")
+    largest = F.floor(_times(size, 1 / threshold))
+    classes = [
+        F.ceil(F.log(SIZE_CLASS_RATIO, n)) for n in (F.greatest(size, F.lit(SHORT_SET + 1)), largest)
+    ]
+    size_limit = F.ceil(F.pow(SIZE_CLASS_RATIO, "size_class"))
+    sets = (
+        groups.where(largest > SHORT_SET)
+        .withColumn("size_class", F.explode(F.sequence(*classes)))
+        .withColumn("parts", F.floor(_times(size_limit, (1 - threshold) / (1 + threshold))) + 1)
+    )
+    key = ["group", "size_class"]
+    tokens = sets.withColumn("token", F.explode("value")).select(
+        *key, F.pmod(F.xxhash64(token), parts).alias("part"), F.xxhash64(token).alias("token")
     )
-    long = sets.where(largest > SHORT_SET).withColumns(
-        {"partner_size": F.lit(None), "signature": F.lit(0), "reach": size - smallest + 1}
+    no_token = sets.select(*key, F.explode(F.sequence(F.lit(0), parts - 1)), F.lit(0))
+    rest = F.bit_xor(token).over(Window.partitionBy(*key, "part")).bitwiseXOR(token)
+    return tokens.union(no_token).select(
+        "group",
+        F.xxhash64("size_class", "part", rest).alias("signature"),
+        (token == 0).alias("left"),
+        F.lit(True).alias("right"),
     )
-    return _choose(short, width).unionByName(_choose(long, 1))
 
 
 def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -137,21 +164,12 @@ def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1) -> Da
     eligible = items.where(F.size("value") >= min_size)
     members, groups = _fold(eligible.select("item", F.sort_array("value").alias("value")))
     width = min(SIGNATURE_TOKENS, math.ceil(min_size * threshold))
-    signatures = _signatures(_rarest_first(groups), threshold, width)
-
-    def side(name: str, wrong_role: Column) -> DataFrame:
-        rows = signatures.where(~wrong_role.eqNullSafe(True)).drop("partner_size")
-        return rows.toDF(f"group_{name}", "signature", f"size_{name}")
-
-    smaller = side("a", F.col("partner_size") < F.col("size"))
-    larger = side("b", F.col("partner_size") > F.col("size"))
-    candidates = smaller.join(larger, "signature").where(
-        (F.struct("size_a", "group_a") < F.struct("size_b", "group_b"))
-        & (F.col("size_a") >= _times(F.col("size_b"), threshold))
+    signatures = _token_signatures(groups, threshold, width).union(
+        _part_signatures(groups, threshold)
     )
     either = F.size("value_a") + F.size("value_b") - F.col("shared")
     matches = (
-        _with_values(candidates, groups)
+        _candidates(signatures.where(F.col("left")), signatures.where(F.col("right")), groups)
         .withColumn("shared", F.size(F.array_intersect("value_a", "value_b")))
         .where(F.col("shared") >= _times(either, threshold))
         .withColumn("jaccard", F.col("shared") / either)
@@ -165,27 +183,22 @@ def within_one_edit(items: DataFrame) -> DataFrame:
 
     `items` has a unique `item` and a non-null text as `value`. Returns `item_a`, `item_b` and
     `distance`. Two texts are that close exactly if they agree before and after a gap, which stands
-    for one character of the first and for one or none of the second. So every candidate is a
-    match, short of a hash collision, and texts that merely start alike never meet.
+    for one character of the first and for one or none of the second. So texts that merely
+    start alike never meet, and nearly every candidate is a match.
     """
     members, groups = _fold(items.select("item", "value"))
     text, at = F.col("value"), F.col("at")
 
-    def gaps(name: str, width: int) -> DataFrame:
-        last = F.length(text) - width
-        places = groups.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last)))
-        context = F.xxhash64(at, F.substr(text, F.lit(1), at), F.substr(text, at + width + 1))
-        return places.select(F.col("group").alias(name), context.alias("signature"))
-
-    replaced = gaps("group_b", 1).withColumn("same_length", F.lit(True))
-    deleted = gaps("group_b", 0).withColumn("same_length", F.lit(False))
-    candidates = (
-        gaps("group_a", 1)
-        .join(replaced.union(deleted), "signature")
-        .where(~F.col("same_length") | (F.col("group_a") < F.col("group_b")))
-    )
+    def gaps(shorter_by: int) -> DataFrame:
+        length = F.length(text) + shorter_by
+        width = F.ceil(length / GAPS_PER_TEXT).cast("int")
+        places = F.explode(F.sequence(F.lit(0), length - 1, width))
+        context = F.xxhash64(length, at, F.left(text, at), F.right(text, length - at - width))
+        rows = groups.where(length > 0).withColumn("at", places)
+        return rows.select("group", context.alias("signature"))
+
     matches = (
-        _with_values(candidates, groups)
+        _candidates(gaps(0), gaps(0).union(gaps(1)), groups)
         .withColumn("distance", F.levenshtein("value_a", "value_b", 1))
         .where(F.col("distance") >= 0)
         .drop("value_a", "value_b")

@@ -48,6 +48,7 @@ def test_strip_html(spark):
         "<p\n> x </p>": "x",
         "<> made with <3": "<> made with <3",
         "<br>": "",
+        "<i>" + "<" * 500_000: "<" * 500_000,
         None: None,
     }
     assert_cases(spark, text.strip_html, cases)

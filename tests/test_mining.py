@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludomart.mining import bundles, lookalikes, queries, studios
-from ludomart.operators import similarity
+from ludomart.operators import graph, similarity
 from tests.builders import frame
 from tests.compare import assert_rows, sql_rows
 
@@ -51,6 +51,13 @@ def test_influence_with_large_overlapping_and_repeated_teams(spark):
     assert_rows(studios.studio_influence(games), pagerank_by_pairs(weights))
 
 
+def test_influence_of_a_publisher_that_needs_several_lanes(spark):
+    names = [f"s{n}" for n in range(2 * graph.TEAMS_PER_LANE + 1)]
+    games = frame(spark, CREDITS, [(n, [name], ["hub"]) for n, name in enumerate(names)])
+    weights = {pair: 1 for name in names for pair in permutations([name, "hub"])}
+    assert_rows(studios.studio_influence(games), pagerank_by_pairs(weights))
+
+
 def test_influence_on_the_sample(spark, sample_dir):
     weights = {(a, b): games for a, b, games in sql_rows(sample_dir, "studio_links") if a != b}
     assert_rows(queries.studio_influence(spark, sample_dir), pagerank_by_pairs(weights))
@@ -104,6 +111,15 @@ def test_name_variants_over_every_short_name(spark):
     assert_rows(lookalikes.developer_name_variants(games), expected)
 
 
+def test_one_edit_anywhere_in_a_long_text(spark):
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 2 * similarity.GAPS_PER_TEXT + 1)))
+    places = [*range(7), *range(len(text) - 7, len(text))]
+    edits = [text[:at] + new + text[at + 1 :] for at in places for new in ("", "x", text[at] + "x")]
+    items = frame(spark, "item int, value string", enumerate([text, *edits, "xx" + text[2:], ""]))
+    pairs = similarity.within_one_edit(items).where("item_a = 0")
+    assert_rows(pairs, [(0, item + 1, 1) for item in range(len(edits))])
+
+
 def test_a_category_set_exactly_at_the_threshold_counts(spark):
     baskets = [[2, 10, 5]] * 7 + [[3, 4]] * 6 + [[1]] * 337 + [[None]] * 50
     rows = [(appid, category) for appid, basket in enumerate(baskets) for category in basket]

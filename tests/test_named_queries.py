@@ -1,4 +1,4 @@
-"""Every named query against its SQL on the sample export, and on an export without any rows."""
+"""Every named query on the sample export, on an awkward one and on one without any rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,6 +7,7 @@ import pytest
 from ludomart.registry import has_sql, named_queries
 from tests.builders import write_export
 from tests.compare import assert_matches_sql
+from tests.odd_export import write_odd_export
 
 QUERIES = named_queries()
 
@@ -48,6 +49,20 @@ def sample_checks(request, spark, sample_dir):
     yield from run_ahead(request, check)
 
 
+@pytest.fixture(scope="module")
+def odd_checks(request, spark, tmp_path_factory):
+    export = write_odd_export(tmp_path_factory.mktemp("odd"))
+
+    def check(name):
+        result = QUERIES[name](spark, export)
+        if has_sql(name):
+            assert_matches_sql(result, export, name)
+        else:
+            assert result.collect()
+
+    yield from run_ahead(request, check)
+
+
 @pytest.fixture(scope="module")
 def empty_results(request, spark, tmp_path_factory):
     export = write_export(tmp_path_factory.mktemp("empty"))
@@ -59,6 +74,11 @@ def test_matches_its_sql(name, sample_checks):
     sample_checks[name].result()
 
 
+@pytest.mark.parametrize("name", list(QUERIES))
+def test_handles_odd_rows(name, odd_checks):
+    odd_checks[name].result()
+
+
 @pytest.mark.parametrize("name", list(QUERIES))
 def test_runs_without_any_rows(name, empty_results):
     assert len(empty_results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
