@@ -3,5 +3,3 @@
 Landed API responses become raw snapshots and logs (bronze), clean typed tables (silver) and a
 star schema (gold). Reports, history tables, streams and models are built on those layers.
 """
-
-__version__ = "0.1.0"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart import schemas
-from ludomart.bronze.responses import data_tests, documents, requested_entry, with_document
+from ludomart.bronze.responses import HOLDS_DATA, documents, with_document, with_requested_entry
 from ludomart.functions.documents import as_list, as_long, as_text, conform, is_object, member
 from ludomart.functions.numbers import parse_double
 from ludomart.functions.text import empty_to_null
@@ -18,8 +18,11 @@ TOP_LISTS = ("top_recent", "top_alltime")
 
 def _app_documents(responses: DataFrame, source: str) -> DataFrame:
     found = documents(responses.where(F.col("appid").isNotNull()), source)
-    has_data = data_tests().get(source, F.lit(True))
-    return found.where(has_data).withColumnRenamed("ingest_seq", "response_seq")
+    if source == "details":
+        found = with_requested_entry(found)
+    if source in HOLDS_DATA:
+        found = found.where(HOLDS_DATA[source]())
+    return found.withColumnRenamed("ingest_seq", "response_seq")
 
 
 def _payloads(found: DataFrame, payload: Column) -> DataFrame:
@@ -35,10 +38,8 @@ def _payloads(found: DataFrame, payload: Column) -> DataFrame:
 
 def decode_details(responses: DataFrame) -> DataFrame:
     """Each successful store page, whole, stamped with the requested app and the fetch time."""
-    found = evaluate_once(
-        _app_documents(responses, "details"), data=member(requested_entry(), "data")
-    )
-    return _payloads(found.where(is_object(F.col("data"))), F.to_json("data"))
+    data = F.col("entry.data")
+    return _payloads(_app_documents(responses, "details").where(is_object(data)), F.to_json(data))
 
 
 def decode_reviews(responses: DataFrame) -> DataFrame:

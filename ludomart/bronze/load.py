@@ -5,7 +5,8 @@ after a stop at any point, without doubling a row.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,10 @@ from ludomart.bronze.targets import TARGET_COUNT, select_targets
 from ludomart.functions.times import iso_text, parse_instant, utc_day
 from ludomart.operators.dedupe import keep_first
 from ludomart.operators.series import distinct_days
-from ludomart.operators.shaping import union_all
+from ludomart.operators.shaping import project, union_all
 from ludomart.session import checkpoint, run_together
 from ludomart.sources import flat_files
+from ludomart.sources.arrival import number_arrivals
 from ludomart.sources.export import Export
 from ludomart.sources.locations import Location
 from ludomart.sources.logs import CsvLog
@@ -92,28 +94,42 @@ def stored_apps(records: DataFrame) -> DataFrame:
     return records.select("snapshot_date", F.coalesce(*known).alias("appid"))
 
 
-def _resume(payloads: DataFrame, members: schemas.Schema, snapshots: JsonSnapshots) -> DataFrame:
+def response_days(responses: DataFrame) -> list[date]:
+    """The UTC days on which responses were fetched: the only snapshots that they can change."""
+    return distinct_days(responses, utc_day(F.col("fetched_at")))
+
+
+def _resume(
+    responses: DataFrame,
+    unpack: Callable[[DataFrame], DataFrame],
+    members: schemas.Schema,
+    snapshots: JsonSnapshots,
+) -> DataFrame:
     """Add each app's first success of a day, unless that day's snapshot already has the app."""
     key = ["snapshot_date", "requested_appid"]
-    first = checkpoint(keep_first(payloads, key, ["response_seq"]))
-    done = stored_apps(snapshots.read_days(distinct_days(first, "snapshot_date"))).toDF(*key)
-    new = first.join(done.distinct(), key, "left_anti")
-    return snapshots.append(decode.snapshot_records(new, members), ["response_seq"])
+    done = stored_apps(snapshots.read_days(response_days(responses))).toDF(*key).distinct()
+    new = keep_first(unpack(responses), key, ["response_seq"]).join(done, key, "left_anti")
+    numbered = number_arrivals(snapshots, new, ["response_seq"])
+    if numbered is None:
+        return snapshots.read_days([])
+    records = decode.snapshot_records(numbered, members)
+    snapshots.append(records)
+    return project(records, snapshots.schema)
 
 
 def ingest_details(responses: DataFrame, snapshots: JsonSnapshots) -> DataFrame:
     """Add store pages to the snapshots of their days."""
-    return _resume(decode.decode_details(responses), schemas.DETAILS_PAYLOAD, snapshots)
+    return _resume(responses, decode.decode_details, schemas.DETAILS_PAYLOAD, snapshots)
 
 
 def ingest_reviews(responses: DataFrame, snapshots: JsonSnapshots) -> DataFrame:
     """Add review summaries and samples to the snapshots of their days."""
-    return _resume(decode.decode_reviews(responses), schemas.REVIEWS_PAYLOAD, snapshots)
+    return _resume(responses, decode.decode_reviews, schemas.REVIEWS_PAYLOAD, snapshots)
 
 
 def ingest_owner_estimates(responses: DataFrame, snapshots: JsonSnapshots) -> DataFrame:
     """Add owner estimates to the snapshots of their days."""
-    return _resume(decode.decode_owner_estimates(responses), schemas.OWNERS_PAYLOAD, snapshots)
+    return _resume(responses, decode.decode_owner_estimates, schemas.OWNERS_PAYLOAD, snapshots)
 
 
 def _append_unseen(

@@ -1,5 +1,7 @@
 """Raw-layer jobs, run on an export. Those that write use a scratch warehouse."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,15 @@ from ludomart.plans.tables import open_raw
 from ludomart.session import scratch_folder
 from ludomart.sources import flat_files
 from ludomart.sources.export import Export
-from ludomart.sources.snapshots import JsonSnapshots
 from ludomart.sources.warehouse import Warehouse
 
 
-def _imported(spark: SparkSession, export: Export, table: str) -> JsonSnapshots:
-    warehouse = Warehouse(spark)
-    load.import_export(export, warehouse, [table])
-    return getattr(warehouse.raw, table)
+def _resumed(spark: SparkSession, data_dir: str, table: str, ingest: Callable) -> DataFrame:
+    """Ingest the landed responses on top of a copy of the snapshots that they can change."""
+    export, snapshots = Export(spark, data_dir), getattr(Warehouse(spark).raw, table)
+    responses = export.api_responses.read()
+    snapshots.create(getattr(export, table).read_days(load.response_days(responses)))
+    return ingest(responses, snapshots)
 
 
 def _extracted_at() -> Column:
@@ -45,15 +48,13 @@ def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add store pages to the dated snapshots, resuming a stopped day; the records added."""
-    export = Export(spark, data_dir)
-    added = load.ingest_details(export.api_responses.read(), _imported(spark, export, "details"))
+    added = _resumed(spark, data_dir, "details", load.ingest_details)
     return added.select("snapshot_date", "source_appid", _extracted_at(), "type", "name", "payload")
 
 
 def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add review responses to the dated snapshots, resuming a stopped day; the records added."""
-    export = Export(spark, data_dir)
-    added = load.ingest_reviews(export.api_responses.read(), _imported(spark, export, "reviews"))
+    added = _resumed(spark, data_dir, "reviews", load.ingest_reviews)
     total_reviews = as_long(member(F.try_parse_json("payload"), "query_summary.total_reviews"))
     return added.select(
         "snapshot_date",
@@ -68,9 +69,7 @@ def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_owner_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add owner estimates to the dated snapshots, resuming a stopped day; the records added."""
-    export = Export(spark, data_dir)
-    snapshots = _imported(spark, export, "owners")
-    return load.ingest_owner_estimates(export.api_responses.read(), snapshots).select(
+    return _resumed(spark, data_dir, "owners", load.ingest_owner_estimates).select(
         "snapshot_date", "requested_appid", "appid", "owners", _extracted_at(), "payload"
     )
 

@@ -1,6 +1,6 @@
 """Parse landed responses and say what came of each."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.documents import as_boolean, as_map, as_number, is_object, member
@@ -12,6 +12,14 @@ HTTP_TOO_MANY_REQUESTS = 429
 
 PROBLEM_OUTCOMES = ("error", "failed", "rate_limited")
 
+# Per source that can answer "nothing here", the test that a parsed response holds data.
+HOLDS_DATA = {
+    "details": lambda: as_boolean(F.col("entry.success")),
+    "player_counts": lambda: as_number(member(F.col("doc"), "response.result")) == 1,
+    "reviews": lambda: as_number(member(F.col("doc"), "success")) == 1,
+    "owners": lambda: F.size(as_map(F.col("doc"))) > 0,
+}
+
 
 def with_document(responses: DataFrame) -> DataFrame:
     """Add `doc`: the parsed body if the status is 200 and the whole body is one JSON object.
@@ -40,20 +48,11 @@ def documents(responses: DataFrame, *sources: str) -> DataFrame:
     return with_document(wanted).where(F.col("doc").isNotNull())
 
 
-def requested_entry() -> Column:
-    """The member of a store-page `doc` that stands under the requested app's id."""
-    return F.try_element_at(as_map(F.col("doc")), F.col("appid").cast("string"))
-
-
-def data_tests() -> dict[str, Column]:
-    """Per source that can answer "nothing here", the test that its `doc` holds data."""
-    doc = F.col("doc")
-    return {
-        "details": as_boolean(member(requested_entry(), "success")),
-        "player_counts": as_number(member(doc, "response.result")) == 1,
-        "reviews": as_number(member(doc, "success")) == 1,
-        "owners": F.size(as_map(doc)) > 0,
-    }
+def with_requested_entry(parsed: DataFrame) -> DataFrame:
+    """Add `entry`: the `success` and `data` that a store page gives under the requested app."""
+    entries = F.col("doc").try_cast("map<string,struct<success:variant,data:variant>>")
+    entry = F.try_element_at(entries, F.col("appid").cast("string"))
+    return evaluate_once(parsed, entry=F.when(F.col("source") == "details", entry))
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
@@ -64,8 +63,8 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     """
     source, status = F.col("source"), F.col("status")
     has_data = F.lit(True)
-    for name, test in data_tests().items():
-        has_data = F.when(source == name, test.eqNullSafe(True)).otherwise(has_data)
+    for name, test in HOLDS_DATA.items():
+        has_data = F.when(source == name, test().eqNullSafe(True)).otherwise(has_data)
     outcome = (
         F.when(status.isNull(), "error")
         .when((source == "achievements") & (status == HTTP_FORBIDDEN), "no_data")
@@ -73,7 +72,8 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         .when(status != HTTP_OK, "failed")
         .when(F.col("doc").isNull(), "error")
         .when(~has_data, "no_data")
-        .when((source == "details") & ~is_object(member(requested_entry(), "data")), "error")
+        .when((source == "details") & ~is_object(F.col("entry.data")), "error")
         .otherwise("ok")
     )
-    return with_document(responses).withColumn("outcome", outcome).drop("doc")
+    parsed = with_requested_entry(with_document(responses))
+    return parsed.withColumn("outcome", outcome).drop("doc", "entry")

@@ -93,9 +93,8 @@ def pending_targets(targets: DataFrame, stored: Mapping[str, DataFrame]) -> Data
     finished = union_all(
         rows.select("appid", F.lit(source).alias("source")) for source, rows in stored.items()
     )
-    done = finished.groupBy("appid").agg(
-        F.array(*(F.when(F.bool_or(F.col("source") == name), name) for name in stored)).alias("done")
-    )
+    sources = [F.when(F.bool_or(F.col("source") == source), source) for source in stored]
+    done = finished.groupBy("appid").agg(F.array(*sources).alias("done"))
     missing = F.array_except(F.lit(list(stored)), F.coalesce("done", F.array()))
     return targets.join(done, "appid", "left").select(
         F.explode(missing).alias("source"), "appid", "name"

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 # Spark's casts also accept "NaN", "inf" and "1d", so the shape is checked first.
 _NUMBER = r"^ *[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
-_WITHOUT_EXPONENT = r"^ *[+-]?[0-9]++(?:\.[0-9]*+)? *\z"
+# The usual case, which needs no further test: no exponent, and too short to overflow a double.
+_PLAIN_NUMBER = r"^ *[+-]?[0-9]{1,300}+(?:\.[0-9]*+)? *\z"
 _BELOW_ZERO = r"^ *-[0.]*+[1-9]"
 
 
@@ -16,8 +17,9 @@ def is_number(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """The text as a finite double, or null."""
-    value = F.when(is_number(text), text.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    value = text.try_cast("double")
+    is_finite = text.rlike(_PLAIN_NUMBER) | (is_number(text) & (F.abs(value) < float("inf")))
+    return F.when(is_finite, value)
 
 
 def parse_long(text: Column) -> Column:
@@ -27,7 +29,7 @@ def parse_long(text: Column) -> Column:
     """
     magnitude = F.abs(text.try_cast("double"))
     return (
-        F.when(text.rlike(_WITHOUT_EXPONENT), F.substring_index(text, ".", 1).try_cast("bigint"))
+        F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint"))
         .when(~is_number(text), None)
         .when(magnitude < 1, 0)
         .when(magnitude < 1e19, text.try_cast("decimal(38,19)").try_cast("bigint"))

@@ -26,7 +26,7 @@ def strip(text: Column) -> Column:
 
 def has_text(text: Column) -> Column:
     """Whether the text holds anything but white space; null for null."""
-    return strip(text) != ""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
 
 
 def strip_html(text: Column) -> Column:

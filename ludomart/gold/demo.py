@@ -38,12 +38,11 @@ def synthetic_player_counts(
     if games is not None:
         apps = sample_exact(apps, "appid", games, seed)
     first_day = F.lit(today - timedelta(days=days - 1))
-    series = apps.withColumns(
-        {
-            "base": BASE_PLAYERS[0] + F.floor(_uniform(f"{seed}:base", "appid") * len(BASE_PLAYERS)),
-            "growth": 1 + TREND_DEVIATION * _normal(f"{seed}:trend", "appid"),
-        }
-    ).withColumn("date", each_day(first_day, F.lit(today)))
+    base = BASE_PLAYERS.start + F.floor(_uniform(f"{seed}:base", "appid") * len(BASE_PLAYERS))
+    growth = 1 + TREND_DEVIATION * _normal(f"{seed}:trend", "appid")
+    series = apps.withColumns({"base": base, "growth": growth}).withColumn(
+        "date", each_day(first_day, F.lit(today))
+    )
     level = F.col("base") * F.pow("growth", F.datediff("date", first_day))
     noise = 1 + NOISE_DEVIATION * _normal(f"{seed}:noise", "appid", "date")
     return series.select(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from ludomart.functions.times import utc_day
 from ludomart.gold.star import as_fact
 from ludomart.operators.dedupe import keep_last, survivors
 from ludomart.operators.numbering import number_rows
+from ludomart.operators.shaping import literal_rows
 from ludomart.silver.reviews import tally_reviews
 
 
@@ -24,14 +26,16 @@ def catalog_changes(catalog: DataFrame, days: Sequence[date]) -> DataFrame:
     Each row takes part twice, as the new side of its own day and as the old side of the next, so
     one aggregation compares all snapshots without a self-join.
     """
-    calendar = F.lit(list(days)).cast("array<date>")
-    day, name, nothing = F.col("snapshot_date"), F.col("name"), F.lit(None).cast("string")
-    next_day = F.get(calendar, F.array_position(calendar, day).cast("int"))
-    sides = F.stack(F.lit(2), day, nothing, name, next_day, name, nothing)
+    calendar = literal_rows(
+        catalog.sparkSession, zip_longest(days, days[1:]), {"snapshot_date": "date", "next": "date"}
+    )
+    nothing = F.lit(None).cast("string")
+    sides = F.stack(F.lit(2), "snapshot_date", nothing, "name", "next", "name", nothing)
     compared = (
         named_apps(catalog)
+        .join(calendar, "snapshot_date")
         .select("appid", sides.alias("day", "old_name", "new_name"))
-        .where(F.col("day") > F.get(calendar, 0))
+        .where(F.col("day") > min(days, default=None))
         .groupBy(F.col("day").alias("snapshot_date"), "appid")
         .agg(F.min("old_name").alias("old_name"), F.min("new_name").alias("new_name"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ludomart import schemas
 from ludomart.operators.dedupe import keep_last
 from ludomart.operators.dimensions import explode_names
-from ludomart.operators.numbering import number_rows
+from ludomart.operators.numbering import number_and_count
 from ludomart.operators.series import differs_from_previous, distinct_days
 from ludomart.operators.shaping import literal_rows
 from ludomart.silver.games import games_by_snapshot
@@ -21,12 +21,15 @@ from ludomart.sources.tables import Table
 TRACKED_COLUMNS = ("name", "is_free", "price_final", "currency", "release_date")
 
 
-def _fold_sightings(rows: DataFrame) -> DataFrame:
-    """Fold a game's stored row and its later sightings, oldest first, into one row."""
+def _fold_sightings(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Fold each game's stored row and its later sightings, oldest first, into one row."""
+    stored_days = stored.select("appid", F.col("last_seen").alias("stored_day"))
+    is_later = F.col("stored_day").isNull() | (F.col("last_seen") > F.col("stored_day"))
+    later = sightings.join(stored_days, "appid", "left").where(is_later).drop("stored_day")
     in_order = Window.partitionBy("appid").orderBy("last_seen")
     changed = F.coalesce(differs_from_previous(TRACKED_COLUMNS, in_order).cast("int"), F.lit(0))
     return keep_last(
-        rows.withColumn("changes", F.col("changes") + changed),
+        stored.unionByName(later).withColumn("changes", F.col("changes") + changed),
         ["appid"],
         ["last_seen"],
         first_seen=F.min("first_seen"),
@@ -54,14 +57,7 @@ def upsert_games(details: Snapshots | ExportedSnapshots, games: Table, merged: T
         F.col("snapshot_date").alias("last_seen"),
         F.lit(0).cast("bigint").alias("changes"),
     )
-    games.recover()
-    if in_order:
-        stored = games.read_or_empty().select("appid", F.col("last_seen").alias("stored_day"))
-        is_news = F.col("stored_day").isNull() | (F.col("last_seen") > F.col("stored_day"))
-        news = sightings.join(stored, "appid", "left").where(is_news).drop("stored_day")
-        games.merge(news, _fold_sightings)
-    else:
-        games.overwrite(_fold_sightings(sightings))
+    games.rewrite(lambda old: _fold_sightings(old if in_order else old.limit(0), sightings))
     merged.append(literal_rows(games.spark, [(day,) for day in pending], merged.schema))
 
 
@@ -77,8 +73,9 @@ def extend_developers(records: DataFrame, developers: Table) -> None:
         .join(known, "developer_name", "left_anti")
     )
     last_id = known.agg(F.max("developer_id")).first()[0] or 0
-    numbered = number_rows(new, ["first_seen", "developer_name"], "developer_id", last_id + 1)
-    if not numbered.isEmpty():
+    order = ["first_seen", "developer_name"]
+    numbered, count = number_and_count(new, order, "developer_id", start=last_id + 1)
+    if count:
         developers.append(numbered)
 
 

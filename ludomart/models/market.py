@@ -15,6 +15,7 @@ from ludomart.models.features import is_held_out
 from ludomart.session import checkpoint, materialize, run_together
 
 SEGMENT_FEATURES = ("audience", "burst", "attention")
+_POINTS_PER_TASK = 50_000
 
 # Where, on the scale of ln(1 + x), the owner model may bend.
 _KNOTS = (1.5, 3.0, 4.5)
@@ -101,7 +102,7 @@ def segment_games(
         segment = F.array_position(own_segments, F.array(*SEGMENT_FEATURES)) - 1
         return games.withColumn("segment", segment.cast("int"))
     # k-means draws its starts by position, so a fixed layout makes the segments repeatable.
-    tasks = games.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(games.count() / _POINTS_PER_TASK)
     laid_out = checkpoint(games.repartition(tasks, "appid").sortWithinPartitions("appid"))
     points = laid_out.withColumn("features", _standardised(games))
     fits = [partial(KMeans(k=segments, seed=seed, tol=0.01).fit, points) for seed in range(starts)]

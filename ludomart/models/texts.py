@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.models.features import MAX_WORDS, is_held_out, with_word_counts
-from ludomart.operators.numbering import number_rows
+from ludomart.operators.numbering import number_and_count
 from ludomart.session import materialize
 
 # A model holds one weight per class and word. With very many classes it knows fewer words.
@@ -50,8 +50,8 @@ def suggest_genres(dim_game: DataFrame, game_genre: DataFrame) -> DataFrame:
     def examples(rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("held_out")).withColumn("genre_id", F.explode("genres"))
 
-    labels = number_rows(examples(games).select("genre_id").distinct(), ["genre_id"], "label", 0)
-    classes = labels.count()
+    known_genres = examples(games).select("genre_id").distinct()
+    labels, classes = number_and_count(known_genres, ["genre_id"], "label", start=0)
     if classes < 2:
         predicted = games.withColumn("label", F.lit(0))
     else:

@@ -18,22 +18,31 @@ def _relabel(edges: DataFrame, labels: DataFrame, end: str) -> DataFrame:
     return edges.join(labels.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Label each node with the one that draws the least lot within two steps of it.
+
+    One step would only halve a star in each pass; two steps fold it at once.
+    """
+
+    def least(offers: DataFrame) -> DataFrame:
+        return checkpoint(keep_first(offers, ["node"], [F.xxhash64(F.lit(seed), "label")]))
+
+    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+    near = ends.select("node", F.explode(F.array("a", "b")).alias("other"))
+    return least(_relabel(near, least(near.toDF("node", "label")), "other").toDF("node", "label"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the edges (`a`, `b`) a `label` that only its component shares.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Each node takes the name of the neighbour with the least hash, and the graph
-    between those names, smaller by a constant factor, is contracted in turn. Even a single long
-    chain needs only a logarithmic number of passes.
+    analysis", 2020). Each node takes the name of a leader nearby, and the graph between those
+    names, smaller by a constant factor, is contracted in turn. Even a single long chain needs only
+    a logarithmic number of passes.
     """
     contractions: list[DataFrame] = []
     while not contractions or not edges.isEmpty():
-        lot = {name: F.xxhash64(F.lit(len(contractions)), name) for name in ("a", "b", "label")}
-        offers = edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.when(lot["a"] < lot["b"], F.col("a")).otherwise(F.col("b")).alias("label"),
-        )
-        labels = checkpoint(keep_first(offers, ["node"], [lot["label"]]))
+        labels = _leaders(edges, seed=len(contractions))
         contractions.append(labels)
         contracted = _relabel(_relabel(edges, labels, "a"), labels, "b").where("a != b")
         ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]

@@ -13,10 +13,10 @@ from ludomart.session import checkpoint
 _ROW_BITS = 33
 
 
-def number_rows(
+def number_and_count(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
-) -> DataFrame:
-    """Number rows without gaps along `order`, which should be unique.
+) -> tuple[DataFrame, int]:
+    """Number rows without gaps along `order`, which should be unique, and count them.
 
     A window would pull all rows into one task. Here they are sorted into range partitions, which
     are checkpointed so that their bounds cannot move, and each partition counts on from the sizes
@@ -29,4 +29,11 @@ def number_rows(
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
     first_number = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[partition]
     number = first_number + F.col("_id").bitwiseAND(2**_ROW_BITS - 1)
-    return placed.select(number.alias(name), *rows.columns)
+    return placed.select(number.alias(name), *rows.columns), sum(sizes.values())
+
+
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+) -> DataFrame:
+    """The numbered rows of `number_and_count`."""
+    return number_and_count(rows, order, name, start)[0]

@@ -130,9 +130,8 @@ def _part_signatures(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """
     size, parts, token = F.size("value"), F.col("parts"), F.col("token")
     largest = F.floor(_times(size, 1 / threshold))
-    classes = [
-        F.ceil(F.log(SIZE_CLASS_RATIO, n)) for n in (F.greatest(size, F.lit(SHORT_SET + 1)), largest)
-    ]
+    larger_of_a_pair = [F.greatest(size, F.lit(SHORT_SET + 1)), largest]
+    classes = [F.ceil(F.log(SIZE_CLASS_RATIO, bound)) for bound in larger_of_a_pair]
     size_limit = F.ceil(F.pow(SIZE_CLASS_RATIO, "size_class"))
     sets = (
         groups.where(largest > SHORT_SET)
@@ -183,8 +182,8 @@ def within_one_edit(items: DataFrame) -> DataFrame:
 
     `items` has a unique `item` and a non-null text as `value`. Returns `item_a`, `item_b` and
     `distance`. Two texts are that close exactly if they agree before and after a gap, which stands
-    for one character of the first and for one or none of the second. So texts that merely
-    start alike never meet, and nearly every candidate is a match.
+    for one character of the first and for one or none of the second. So texts that merely start
+    alike never meet, and nearly every candidate is a match.
     """
     members, groups = _fold(items.select("item", "value"))
     text, at = F.col("value"), F.col("at")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludomart.functions.numbers import ratio, total, widen
+from ludomart.functions.numbers import ratio, total
 from ludomart.functions.times import utc_day, week_start
 from ludomart.gold.measures import latest_reviews, player_measures
 from ludomart.operators.ranking import top

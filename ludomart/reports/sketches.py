@@ -8,15 +8,16 @@ from ludomart.operators.numbering import number_rows
 from ludomart.session import materialize
 from ludomart.silver.player_counts import valid_polls
 
-# 2^14 registers give distinct counts a standard error of 0.8%.
-HLL_PRECISION = 14
+# A theta sketch keeps the 2^14 least hashes. It is exact up to that many values, has a standard
+# error of 0.8% beyond, and gives the same answer however its rows are ordered or repeated.
+THETA_PRECISION = 14
 # This size keeps a quantile within about 0.1% of its true rank.
 KLL_SIZE = 4_096
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def _estimate(sketch: Column | str) -> Column:
-    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
+    return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0))
 
 
 def log_cardinality(player_count_log: DataFrame) -> DataFrame:
@@ -31,14 +32,14 @@ def log_cardinality(player_count_log: DataFrame) -> DataFrame:
         .groupBy(week_start(utc_day(F.col("fetched_at"))).alias("period"))
         .agg(
             F.count("*").alias("valid_rows"),
-            *(F.hll_sketch_agg(item, HLL_PRECISION).alias(name) for name, item in counted.items()),
+            *(F.theta_sketch_agg(counted[name], THETA_PRECISION).alias(name) for name in counted),
         )
         .withColumn("period", F.col("period").cast("string"))
     )
     overall = weeks.agg(
         F.lit("all").alias("period"),
         F.coalesce(F.sum("valid_rows"), F.lit(0)).alias("valid_rows"),
-        *(F.hll_union_agg(name).alias(name) for name in counted),
+        *(F.theta_union_agg(name, THETA_PRECISION).alias(name) for name in counted),
     )
     return weeks.unionByName(overall).withColumns({name: _estimate(name) for name in counted})
 
@@ -63,26 +64,24 @@ def player_quantiles(game_genre: DataFrame, fact_player_count: DataFrame) -> Dat
 def audience_overlap(game_genre: DataFrame, review_texts: DataFrame) -> DataFrame:
     """For every two genres, how many people reviewed games of each and of both.
 
-    Each genre is reduced to one sketch before any pair is formed, so the pairs cost nothing per
-    author. What two genres share is their sizes less the size of their union.
+    Each genre is reduced to one sketch before any pair is formed, so no author is ever paired
+    with anything and the only pairs are the rows of the result.
     """
     authors = review_texts.select("appid", "author_id").dropna()
     sketches = (
         authors.join(materialize(game_genre.dropna(subset="genre_id")), "appid")
         .groupBy("genre_id")
-        .agg(F.hll_sketch_agg("author_id", HLL_PRECISION).alias("sketch"))
+        .agg(F.theta_sketch_agg("author_id", THETA_PRECISION).alias("sketch"))
     )
     genres = number_rows(sketches, ["genre_id"], "no")
     later = genres.toDF("no_b", "genre_b", "b").where(F.col("no_b") > 1)
     pairs = later.withColumn("no_a", F.explode(F.sequence(F.lit(1), F.col("no_b") - 1))).join(
         genres.toDF("no_a", "genre_a", "a"), "no_a"
     )
-    size_a, size_b = _estimate("a"), _estimate("b")
-    shared = F.least(size_a + size_b - _estimate(F.hll_union("a", "b")), size_a, size_b)
     return pairs.select(
         "genre_a",
         "genre_b",
-        size_a.alias("reviewers_a"),
-        size_b.alias("reviewers_b"),
-        F.greatest(shared, F.lit(0)).alias("shared_reviewers"),
+        _estimate("a").alias("reviewers_a"),
+        _estimate("b").alias("reviewers_b"),
+        _estimate(F.theta_intersection("a", "b")).alias("shared_reviewers"),
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.operators.numbering import number_rows
+from ludomart.operators.numbering import number_and_count
 from ludomart.sources.datasets import Dataset
 from ludomart.sources.locations import Location
 
@@ -32,9 +32,10 @@ def number_arrivals(dataset: Dataset, rows: DataFrame, order: Sequence[str]) ->
     The numbers are reserved before anything is written. A stop leaves a gap, never a clash.
     """
     marks = dataset.location / _MARKS
-    taken = [int(name) for name in marks.names()] or [_highest(dataset.read_or_empty())]
-    numbered = number_rows(rows, order, "ingest_seq", start=max(taken) + 1)
-    count = numbered.count()
+    taken = [int(name) for name in marks.names()]
+    if not taken:
+        taken = [_highest(dataset.read()) if dataset.exists() else 0]
+    numbered, count = number_and_count(rows, order, "ingest_seq", start=max(taken) + 1)
     if not count:
         return None
     (marks / str(max(taken) + count)).touch()

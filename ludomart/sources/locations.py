@@ -75,8 +75,7 @@ class Location:
         except Exception:
             draft.discard()
             raise
-        if not files.rename(draft._resolve()[1], path):
-            raise OSError(f"Could not rename {draft} to {self}")
+        draft.publish(self)
 
 
 class OwnFolder(Location):
@@ -87,6 +86,14 @@ class OwnFolder(Location):
         files, path = self._resolve()
         files.mkdirs(path)
 
+    def publish(self, destination: Location, part: str = "") -> None:
+        """Rename this folder, or one inside it, to a location that does not exist yet."""
+        files, source = (self / part)._resolve()
+        _, target = destination._resolve()
+        files.mkdirs(target.getParent())
+        if not files.rename(source, target):
+            raise OSError(f"Could not rename {self / part} to {destination}")
+
     def discard(self) -> None:
         """Remove the folder, its success marker first so that a remnant never looks complete."""
         for location in (self / SUCCESS_MARKER, self):

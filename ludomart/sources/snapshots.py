@@ -1,13 +1,14 @@
 """Dated snapshots: one folder per UTC day, or per minute for the featured page."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from ludomart.operators.shaping import project
 from ludomart.schemas import Schema
-from ludomart.sources.arrival import note_arrivals, number_arrivals
+from ludomart.sources.arrival import note_arrivals
 from ludomart.sources.datasets import Dataset
 from ludomart.sources.locations import Location
 
@@ -47,14 +48,19 @@ class JsonSnapshots(Snapshots):
 
     file_format = "json"
 
-    def append(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add records to the snapshots of their days, after all stored ones, and return them."""
-        numbered = number_arrivals(self, records, order)
-        if numbered is None:
-            return self._load([])
-        added = project(numbered, self.schema)
-        self._writer(added).mode("append").save(str(self.location))
-        return added
+    def append(self, records: DataFrame) -> None:
+        """Add records, numbered by `number_arrivals`, to the snapshots of their days.
+
+        Each day gets one new folder, by a rename. Spark's own append would also commit whatever a
+        killed job had left half done, and so double those records.
+        """
+        draft = self.location.new_folder("_draft")
+        try:
+            self._writer(project(records, self.schema)).mode("append").save(str(draft))
+            for day in (name for name in draft.names() if name.startswith(self.partition_by)):
+                draft.publish(self.location / day / f"batch-{uuid.uuid4().hex}", day)
+        finally:
+            draft.discard()
 
 
 class MinuteDocuments(Dataset):

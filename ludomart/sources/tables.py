@@ -1,7 +1,7 @@
 """Parquet tables that can be overwritten, appended to and merged into. One writer at a time."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, DataFrameReader
 
@@ -12,7 +12,7 @@ from ludomart.sources.locations import SUCCESS_MARKER, Location
 
 _PUBLISHED_MARKER = "_PUBLISHED"
 
-Combine = Callable[[DataFrame], DataFrame]
+Change = Callable[[DataFrame], DataFrame]
 
 
 class Table(Dataset):
@@ -42,44 +42,52 @@ class Table(Dataset):
             self._writer(self._arranged(rows)).mode("append").save(str(draft))
             (self.location / SUCCESS_MARKER).touch()
 
-    def merge(self, changes: DataFrame, combine: Combine) -> list:
-        """Upsert: store `combine(stored rows + changes)`, rewriting only the days in `changes`.
+    def rewrite(self, change: Change, partitions: Iterable[object] | None = None) -> None:
+        """Replace the stored rows, or those of some partitions, with `change(rows)`.
 
         The result is staged in full before it replaces anything, so a stop never loses stored
-        rows. If `combine` ignores repeated rows, repeating a merge changes nothing. Returns the
-        partition values that were rewritten.
+        rows. A partition for which the result has no rows stays as it is.
         """
         self.recover()
+        stored = self.read_or_empty() if partitions is None else self.read_partitions(partitions)
+        changed = self._arranged(change(stored))
+        if not stored.inputFiles():
+            self._replace_partitions(changed)
+            return
+        staged = self._staging.new_folder("rewrite")
+        changed.write.mode("append").parquet(str(staged))
+        (staged / SUCCESS_MARKER).touch()
+        self._publish(staged)
+        staged.discard()
+
+    def merge(self, rows: DataFrame, combine: Change) -> list | None:
+        """Upsert: store `combine(stored rows + rows)`. Returns the partitions rewritten, if any.
+
+        Only the days that occur in `rows` are read and rewritten. If `combine` ignores repeated
+        rows, repeating a merge changes nothing.
+        """
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return combine(stored.unionByName(rows))
+
         if not self.partition_by:
-            self._merge(self.read_or_empty(), changes, combine)
-            return []
-        changes.persist()
+            return self.rewrite(merged)
+        rows.persist()
         try:
-            days = distinct_days(changes, self.partition_by)
-            self._merge(self.read_partitions(days), changes, combine)
+            days = distinct_days(rows, self.partition_by)
+            self.rewrite(merged, days)
         finally:
-            changes.unpersist()
+            rows.unpersist()
         return days
 
     def recover(self) -> None:
-        """Finish a merge that was stopped between staging and publishing."""
+        """Finish a rewrite that was stopped between staging and publishing."""
         for name in self._staging.names():
             staged = self._staging / name
             if (staged / SUCCESS_MARKER).exists() and not (staged / _PUBLISHED_MARKER).exists():
                 self._publish(staged)
                 (staged / _PUBLISHED_MARKER).touch()
 
-    def _merge(self, stored: DataFrame, changes: DataFrame, combine: Combine) -> None:
-        merged = self._arranged(combine(stored.unionByName(changes)))
-        if not stored.inputFiles():
-            self._replace_partitions(merged)
-            return
-        staged = self._staging.new_folder("merge")
-        merged.write.mode("append").parquet(str(staged))
-        (staged / SUCCESS_MARKER).touch()
-        self._publish(staged)
-        staged.discard()
-
     def _publish(self, staged: Location) -> None:
         self._replace_partitions(self.spark.read.schema(ddl(self.schema)).parquet(str(staged)))
 

@@ -56,7 +56,7 @@ TABLES = {
     "live_player_count": Layout("live", schemas.LIVE_PLAYER_COUNT, partition_by="date_id"),
     "current_players": Layout("live", schemas.CURRENT_PLAYERS),
     "closing_counts": Layout("live", schemas.CLOSING_COUNTS, partition_by="stat_date"),
-    "genre_activity": Layout("live", schemas.GENRE_ACTIVITY, partition_by="stat_date"),
+    "genre_activity": Layout("live", schemas.GENRE_ACTIVITY),
     "review_totals": Layout("live", schemas.LIVE_REVIEW_TOTALS),
     "response_health": Layout("live", schemas.RESPONSE_HEALTH),
 }

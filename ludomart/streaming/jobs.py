@@ -23,7 +23,7 @@ from ludomart.history.increments import merge_polls
 from ludomart.operators.dedupe import keep_last
 from ludomart.silver.player_counts import valid_polls
 from ludomart.silver.reviews import with_review_measures
-from ludomart.sources.tables import Combine, Table
+from ludomart.sources.tables import Change, Table
 from ludomart.sources.warehouse import Warehouse
 
 _NEWEST = ["fetched_at", "ingest_seq"]
@@ -46,7 +46,7 @@ def _for_each_batch(
 
 
 def _merged_into(
-    stream: DataFrame, warehouse: Warehouse, name: str, combine: Combine
+    stream: DataFrame, warehouse: Warehouse, name: str, combine: Change
 ) -> DataStreamWriter:
     return _for_each_batch(stream, warehouse, name, lambda rows, table: table.merge(rows, combine))
 
@@ -74,12 +74,13 @@ def genre_activity(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def update(polls: DataFrame, totals: Table) -> None:
         days = closings.merge(polls, partial(keep_last, key=["appid", "stat_date"], order=_NEWEST))
-        totals.replace_partitions(
+        summed = (
             closings.read_partitions(days)
             .join(warehouse["game_genre"].dropna(), "appid")
             .groupBy("genre_id", "stat_date")
             .agg(F.count("*").alias("games"), total("player_count").alias("players"))
         )
+        totals.rewrite(lambda old: old.where(~F.col("stat_date").isin(days)).unionByName(summed))
 
     dated = valid_polls(log).withColumn("stat_date", utc_day(F.col("fetched_at")))
     return _for_each_batch(dated, warehouse, "genre_activity", update)

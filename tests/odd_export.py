@@ -11,7 +11,8 @@ from tests.builders import write_export
 
 APPS = [-(2**63), -5, 0, *range(1, 18), 2**63 - 1]
 DAYS = [date(2025, 12, 29), date(2026, 1, 4), date(2026, 1, 25), date(2026, 2, 1)]
-NAMES = [None, "", " ", "\x1f\xa0", "Zed", " Zed\t", "zed", "Zéd", "Ze", "ﬀ", "🎲", 'a,"b"\r\n\\', "NA"]
+NAMES = [None, "", " ", "\x1f\xa0", "Zed", " Zed\t", "zed", "Zéd", "Ze"]
+NAMES += ["ﬀ", "🎲", 'a,"b"\r\n\\', "NA"]
 NUMBERS = ["0", "1", "1", "7", "7.9", " 30 ", "1e2", "250", "-0.0", "-3", str(2**53 + 1), "1e30"]
 NUMBERS += [None, "", "NaN", "1d"]
 RELEASES = ["9 Jul, 2024", "01  FEB, 2026", "3 Feb, 2026", "29 Feb, 2025", "31 Dec, 2025", "2026"]
@@ -53,6 +54,7 @@ class Draws(random.Random):
         def labels(*ids):
             return self.some(lambda: {"id": self.choice(ids), "description": self.choice(NAMES)}, 5)
 
+        release = {"coming_soon": self.flag(), "date": self.choice(RELEASES)}
         price = {
             "final": self.pick(None, -1, 0, 1999),
             "currency": self.pick(None, "USD", "usd"),
@@ -64,7 +66,7 @@ class Draws(random.Random):
             "is_free": self.flag(),
             "required_age": self.choice(NUMBERS),
             "short_description": self.pick(*NAMES, " <b>x</b> < y <> ", "<\n>"),
-            "release_date": self.or_null({"coming_soon": self.flag(), "date": self.choice(RELEASES)}),
+            "release_date": self.or_null(release),
             "price_overview": self.or_null(price),
             "platforms": self.or_null({"windows": self.flag(), "mac": self.flag()}),
             "genres": labels(None, "", "1", "01", "10", "2"),
@@ -84,8 +86,8 @@ class Draws(random.Random):
             }
 
         fields = ["review_score", "total_positive", "total_negative", "total_reviews"]
-        summary = {field: self.choice(NUMBERS) for field in fields}
-        return {"success": 1, "query_summary": self.or_null(summary), "reviews": self.some(review, 4)}
+        summary = self.or_null({field: self.choice(NUMBERS) for field in fields})
+        return {"success": 1, "query_summary": summary, "reviews": self.some(review, 4)}
 
     def owners(self):
         return {
@@ -116,7 +118,7 @@ class Draws(random.Random):
 
     def response(self, sources, days):
         source, appid = self.choice(sources), self.or_null(self.choice(APPS))
-        body = json.dumps(self.damaged(self.body(source, appid)), ensure_ascii=self.pick(True, False))
+        body = json.dumps(self.damaged(self.body(source, appid)), ensure_ascii=bool(self.flag()))
         return {
             "source": source,
             "appid": appid,

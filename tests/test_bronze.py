@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
 from ludomart import schemas
 from ludomart.bronze import decode, load, queries, targets
@@ -87,16 +88,25 @@ def test_a_stopped_day_is_resumed(spark, warehouse):
         response("details", 2, {"2": {"success": False}}),
         details_response(2, name="first", required_age=18, is_free="yes"),
         details_response(2, name="second"),
-        details_response(1, NOON + timedelta(days=1), name="next day"),
+        details_response(1, NOON + timedelta(days=1), name="next"),
     )
     assert load.ingest_details(responses, details).count() == 2
     assert load.ingest_details(responses, details).count() == 0
     assert_rows(
         details.read().select("ingest_seq", "source_appid", "name", "required_age", "is_free"),
-        [(50, 1, "stored", None, None), (51, 2, "first", "18", None), (52, 1, "next day", None, None)],
+        [(50, 1, "stored", None, None), (51, 2, "first", "18", None), (52, 1, "next", None, None)],
     )
 
 
+def test_what_a_killed_job_left_behind_is_never_stored(spark, warehouse):
+    details = warehouse.raw.details
+    remains = Path(f"{details.location}/_temporary/0/task_0/snapshot_date={DAY_1}/part-0.json")
+    remains.parent.mkdir(parents=True)
+    remains.write_text('{"source_appid": 1}')
+    load.ingest_details(landed(spark, details_response(1)), details)
+    assert details.read().count() == 1
+
+
 def test_store_pages_keep_every_member(spark, sample_dir):
     select = "SELECT snapshot_date, appid, fetched_at, entry FROM result"
     rows = sql_rows(sample_dir, "added_details", select)
@@ -145,7 +155,8 @@ def test_a_minute_is_overwritten_and_others_stay(spark, warehouse):
 
     store = warehouse.raw.featured
     load.ingest_featured(landed(spark, featured(0, 1), featured(60, 2)), store)
-    load.ingest_featured(landed(spark, featured(90, 3), featured(70, 4), featured(0, 5, 503)), store)
+    later = landed(spark, featured(90, 3), featured(70, 4), featured(0, 5, status=503))
+    load.ingest_featured(later, store)
     assert_rows(
         store.read().select("minute_key", "payload"),
         [("20260101_1200", '{"v": 1}'), ("20260101_1201", '{"v": 4}')],

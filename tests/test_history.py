@@ -122,7 +122,8 @@ def test_a_spell_outlasts_a_failed_response_but_not_an_absence(spark):
         items = [{"id": 1, "discount_percent": discount} for discount in discounts]
         return {"status": 1, "specials": {"items": [*items, {"id": "2"}, None]}}
 
-    pages = daily_responses(spark, "featured", specials(5, 50), None, specials(9), {}, specials(None))
+    bodies = [specials(5, 50), None, specials(9), {}, specials(None)]
+    pages = daily_responses(spark, "featured", *bodies)
     spells = changes.featured_spells(decode_featured(pages))
     assert_rows(
         spells.selectExpr("appid", "day(first_at)", "day(last_at)", "sightings", "max_discount"),

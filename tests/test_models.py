@@ -158,7 +158,8 @@ def test_recommendations_find_hidden_likes_better_than_a_bestseller_list(spark,
 
 
 def test_an_author_who_reviewed_nearly_everything_gets_the_rest(spark):
-    games = frame(spark, schemas.GAMES, [{"appid": n, "genres": [("g", None)]} for n in range(1502)])
+    genres = [("g", None)]
+    games = frame(spark, schemas.GAMES, [{"appid": n, "genres": genres} for n in range(1502)])
     verdicts = [(1, n, True) for n in range(1500)] + [(2, 1500, True), (2, 1501, False)]
     rows = [{"author_id": author, "appid": app, "voted_up": up} for author, app, up in verdicts]
     offers = recommend.recommend_games(games, frame(spark, schemas.REVIEW_TEXTS, rows), count=2)

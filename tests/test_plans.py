@@ -58,7 +58,8 @@ def test_repeats_are_dropped_before_the_shuffle(spark, sample_dir):
 
 
 def test_each_genre_is_cut_to_its_best_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit.*Partial", plan(queries.genre_best_rated(spark, sample_dir)))
+    text = plan(queries.genre_best_rated(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit.*Partial", text)
 
 
 def test_a_bridge_needs_no_shuffle(spark, sample_dir):

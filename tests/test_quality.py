@@ -36,7 +36,7 @@ def test_every_rule_finds_its_violations(spark):
 
 
 def test_quarantine_gives_the_first_reason_and_the_raw_values(spark):
-    polls = [poll(1, "1"), poll(1, "2"), poll(1, "3"), poll(1, "1e19"), poll(1, "x"), poll(1, "x", "")]
+    polls = [poll(1, count) for count in ("1", "2", "3", "1e19", "x")] + [poll(1, "x", at="")]
     rates = [rate(1, "", "45%"), rate(1, "", "5"), rate(1, "a", "500")]
     rejected = losses.quarantined_rows(
         frame(spark, schemas.PLAYER_COUNT_LOG, polls), frame(spark, schemas.ACHIEVEMENT_LOG, rates)

@@ -53,7 +53,8 @@ def enlarged_dir(spark, sample_dir, tmp_path_factory):
 
     add("app_details", "added_details", "appid, fetched_at, entry", "ingest_seq", details)
     add("review_snapshots", "ingest_reviews", "source_appid, extracted_at, payload", "1", reviews)
-    counts, rates = "appid, fetched_at, player_count", "appid, fetched_at, percent, achievement_name"
+    counts = "appid, fetched_at, player_count"
+    rates = "appid, fetched_at, percent, achievement_name"
     add("player_count_log", "ingest_player_counts", counts, "response_seq", logged)
     add("achievement_log", "ingest_achievements", rates, "response_seq, pos", logged)
     return write_export(tmp_path_factory.mktemp("enlarged"), **tables)

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 from math import ceil, floor
 
 from ludomart import schemas
-from ludomart.reports import activity, audience, catalog, queries, ratings
+from ludomart.reports import activity, audience, catalog, queries, ratings, sketches
 from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, NOON, frame, page
 from tests.compare import assert_rows, sql_rows
 
@@ -90,6 +90,16 @@ def test_estimated_log_cardinality(spark, sample_dir):
         assert all(map(is_near, got[2:], wanted[2:], wanted[2:]))
 
 
+def test_repeats_and_partitioning_do_not_move_an_estimate(spark):
+    log = spark.range(0, 100_000, 1, 1).selectExpr(
+        "id AS ingest_seq", "id AS appid", "'1' AS player_count", "'2026-01-01T00:00:00' fetched_at"
+    )
+    once = max(sketches.log_cardinality(log).collect())
+    twice = max(sketches.log_cardinality(log.union(log).repartition(7)).collect())
+    assert twice.valid_rows == 2 * once.valid_rows and twice[2:] == once[2:]
+    assert is_near(once.apps, 100_000, 100_000) and is_near(once.grains, 100_000, 100_000)
+
+
 def by_genre(sample_dir, statement, column):
     select = f"SELECT appid, list({column}) FROM result WHERE {column} IS NOT NULL GROUP BY appid"
     of_app = dict(sql_rows(sample_dir, statement, select))

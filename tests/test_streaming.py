@@ -55,7 +55,7 @@ EXPECTED = {
         (2, NOON, None, None, None, None, None, False),
     ],
     "response_health": [
-        ("reviews", NOON - timedelta(minutes=minutes), 6, 2, 1, 2 / 6) for minutes in (0, 15, 30, 45)
+        ("reviews", NOON - timedelta(minutes=15 * back), 6, 2, 1, 2 / 6) for back in range(4)
     ],
 }
 
