@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from ludomart import schemas
 from ludomart.bronze.responses import HOLDS_DATA, documents, with_document, with_requested_entry
-from ludomart.functions.documents import as_list, as_long, as_text, conform, is_object, member
+from ludomart.functions.documents import (
+    is_object,
+    mark,
+    marked_member,
+    member,
+    members,
+    read_as,
+    unmark,
+)
 from ludomart.functions.numbers import parse_double
 from ludomart.functions.text import empty_to_null
 from ludomart.functions.times import iso_text, minute_key, utc_day
@@ -38,8 +46,9 @@ def _payloads(found: DataFrame, payload: Column) -> DataFrame:
 
 def decode_details(responses: DataFrame) -> DataFrame:
     """Each successful store page, whole, stamped with the requested app and the fetch time."""
-    data = F.col("entry.data")
-    return _payloads(_app_documents(responses, "details").where(is_object(data)), F.to_json(data))
+    found = _app_documents(responses, "details")
+    pages = evaluate_once(found, page=marked_member(F.col("entry"), "data"))
+    return _payloads(pages.where(is_object(F.col("page"))), unmark(F.col("page")))
 
 
 def decode_reviews(responses: DataFrame) -> DataFrame:
@@ -52,16 +61,16 @@ def decode_owner_estimates(responses: DataFrame) -> DataFrame:
     return _payloads(_app_documents(responses, "owners"), F.col("body"))
 
 
-def snapshot_records(payloads: DataFrame, members: schemas.Schema) -> DataFrame:
+def snapshot_records(payloads: DataFrame, declared: schemas.Schema) -> DataFrame:
     """Decoded payloads as snapshot records: the declared members, typed, beside the payload."""
-    parsed = evaluate_once(payloads, doc=F.try_parse_json("payload"))
-    typed = {name: conform(member(F.col("doc"), name), kind) for name, kind in members.items()}
+    typed = read_as(mark(F.col("payload")), schemas.ddl(declared))
     lineage = {
         "source_appid": F.col("requested_appid"),
         "extracted_timestamp": iso_text(F.col("extracted_at")),
         "success": F.lit(1),
     }
-    return parsed.withColumns(typed | lineage).drop("doc")
+    records = evaluate_once(payloads, typed=typed).select(*payloads.columns, "typed.*")
+    return records.withColumns(lineage)
 
 
 def decode_player_counts(responses: DataFrame) -> DataFrame:
@@ -70,31 +79,34 @@ def decode_player_counts(responses: DataFrame) -> DataFrame:
         "response_seq",
         "appid",
         empty_to_null(F.col("name")).alias("name"),
-        as_long(member(F.col("doc"), "response.player_count")).alias("player_count"),
+        member(F.col("doc"), "response.player_count", "bigint").alias("player_count"),
         "fetched_at",
     )
 
 
 def decode_achievements(responses: DataFrame) -> DataFrame:
     """One row per listed achievement, with its place in the list."""
-    listed = as_list(member(F.col("doc"), "achievementpercentages.achievements"))
+    listed = member(
+        F.col("doc"),
+        "achievementpercentages.achievements",
+        "array<struct<name:string,percent:string>>",
+    )
     elements = _app_documents(responses, "achievements").select(
         "response_seq", "appid", "name", "fetched_at", F.posexplode(listed).alias("index", "item")
     )
-    elements = elements.withColumn("percent", as_text(member(F.col("item"), "percent")))
     return elements.select(
         "response_seq",
         (F.col("index") + 1).alias("pos"),
         "appid",
         empty_to_null(F.col("name")).alias("name"),
-        empty_to_null(as_text(member(F.col("item"), "name"))).alias("achievement_name"),
-        parse_double(F.col("percent")).alias("percent"),
+        empty_to_null(F.col("item.name")).alias("achievement_name"),
+        parse_double(F.col("item.percent")).alias("percent"),
         "fetched_at",
     )
 
 
 def _listed_apps() -> Column:
-    return as_list(member(F.col("doc"), "response.apps"))
+    return member(F.col("doc"), "response.apps", "array<struct<appid:bigint,name:string>>")
 
 
 def catalog_runs(responses: DataFrame) -> DataFrame:
@@ -120,11 +132,8 @@ def decode_catalog(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Every app on the pages of the runs that `catalog_runs` chose."""
     one_run_per_day = F.broadcast(runs.select("fetched_at", "snapshot_date"))
     pages = documents(responses.join(one_run_per_day, "fetched_at"), "catalog")
-    return pages.withColumn("app", F.explode(_listed_apps())).select(
-        as_long(member(F.col("app"), "appid")).alias("appid"),
-        as_text(member(F.col("app"), "name")).alias("name"),
-        F.col("fetched_at").alias("ingested_at"),
-        "snapshot_date",
+    return pages.select(
+        F.inline(_listed_apps()), F.col("fetched_at").alias("ingested_at"), "snapshot_date"
     )
 
 
@@ -140,27 +149,26 @@ def decode_featured(list_responses: DataFrame) -> DataFrame:
 
 
 def good_top_lists(list_responses: DataFrame) -> DataFrame:
-    """The top-list responses whose body is an object keyed by app ids only."""
+    """The top-list responses whose `doc` is an object keyed by app ids only."""
 
     def is_appid(key: Column) -> Column:
         return key.rlike(r"^[+-]?[0-9]+\z") & key.try_cast("bigint").isNotNull()
 
-    lists = documents(list_responses, *TOP_LISTS).drop("doc")
-    return lists.where(F.forall(F.json_object_keys("body"), is_appid))
+    lists = documents(list_responses, *TOP_LISTS).drop("body")
+    return lists.where(F.forall(members(F.col("doc")).key, is_appid))
 
 
 def decode_top_lists(lists: DataFrame) -> DataFrame:
-    """Unpack the `body` of good lists into `appid`, `name` and the rank `pos` of each key.
+    """Unpack the `doc` of good lists into `appid`, `name` and the rank `pos` of each key.
 
-    A repeated key keeps its first place and its last name. Variants sort their keys, so the body
-    is read as a map, which keeps them in order.
+    A repeated key keeps its first place and its last name.
     """
-    list_columns = lists.drop("body", "appid", "name").columns
-    entries = F.posexplode(F.from_json("body", "map<string,variant>"))
-    mentions = lists.select(*list_columns, entries.alias("index", "key", "entry")).select(
+    list_columns = lists.drop("doc", "appid", "name").columns
+    entries = F.posexplode(members(F.col("doc")))
+    mentions = lists.select(*list_columns, entries.alias("index", "entry")).select(
         *list_columns,
-        F.col("key").try_cast("bigint").alias("appid"),
-        F.coalesce(as_text(member(F.col("entry"), "name")), F.lit("")).alias("name"),
+        F.col("entry.key").try_cast("bigint").alias("appid"),
+        F.coalesce(member(F.col("entry.value"), "name", "string"), F.lit("")).alias("name"),
         "index",
     )
     apps = keep_last(mentions, [*list_columns, "appid"], ["index"], index=F.min("index"))

@@ -102,7 +102,7 @@ def response_days(responses: DataFrame) -> list[date]:
 def _resume(
     responses: DataFrame,
     unpack: Callable[[DataFrame], DataFrame],
-    members: schemas.Schema,
+    declared: schemas.Schema,
     snapshots: JsonSnapshots,
 ) -> DataFrame:
     """Add each app's first success of a day, unless that day's snapshot already has the app."""
@@ -112,7 +112,7 @@ def _resume(
     numbered = number_arrivals(snapshots, new, ["response_seq"])
     if numbered is None:
         return snapshots.read_days([])
-    records = decode.snapshot_records(numbered, members)
+    records = decode.snapshot_records(numbered, declared)
     snapshots.append(records)
     return project(records, snapshots.schema)
 

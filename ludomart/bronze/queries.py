@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludomart import schemas
 from ludomart.bronze import load, targets
-from ludomart.functions.documents import as_long, member
+from ludomart.functions.documents import mark, member
 from ludomart.functions.numbers import parse_double, parse_long
 from ludomart.functions.times import parse_instant
 from ludomart.plans.tables import open_raw
@@ -55,7 +55,7 @@ def ingest_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add review responses to the dated snapshots, resuming a stopped day; the records added."""
     added = _resumed(spark, data_dir, "reviews", load.ingest_reviews)
-    total_reviews = as_long(member(F.try_parse_json("payload"), "query_summary.total_reviews"))
+    total_reviews = member(mark(F.col("payload")), "query_summary.total_reviews", "bigint")
     return added.select(
         "snapshot_date",
         "source_appid",

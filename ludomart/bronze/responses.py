@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.documents import as_boolean, as_map, as_number, is_object, member
+from ludomart.functions.documents import is_object, marked_member, member, members, parse_object
 from ludomart.operators.shaping import evaluate_once
 
 HTTP_OK = 200
@@ -14,31 +14,17 @@ PROBLEM_OUTCOMES = ("error", "failed", "rate_limited")
 
 # Per source that can answer "nothing here", the test that a parsed response holds data.
 HOLDS_DATA = {
-    "details": lambda: as_boolean(F.col("entry.success")),
-    "player_counts": lambda: as_number(member(F.col("doc"), "response.result")) == 1,
-    "reviews": lambda: as_number(member(F.col("doc"), "success")) == 1,
-    "owners": lambda: F.size(as_map(F.col("doc"))) > 0,
+    "details": lambda: member(F.col("entry"), "success", "boolean"),
+    "player_counts": lambda: member(F.col("doc"), "response.result", "double") == 1,
+    "reviews": lambda: member(F.col("doc"), "success", "double") == 1,
+    "owners": lambda: F.size(members(F.col("doc"))) > 0,
 }
 
 
 def with_document(responses: DataFrame) -> DataFrame:
-    """Add `doc`: the parsed body if the status is 200 and the whole body is one JSON object.
-
-    Spark's parser stops after the first value and would accept trailing junk. So the body is
-    parsed as the first element of a list whose second element must be the body's own hash.
-
-    This tells the session to accept repeated JSON keys, of which the last one counts.
-    """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = evaluate_once(
-        responses, doc=F.when(F.col("status") == HTTP_OK, F.try_parse_json(sealed))
-    )
-    is_whole = F.try_variant_get("doc", "$[1]", "bigint") == seal
-    is_an_object = F.try_variant_get("doc", "$[0]", "struct<>").isNotNull()
+    """Add `doc`: the body as a marked document, if the status is 200 and it is a JSON object."""
     return evaluate_once(
-        parsed, doc=F.when(is_whole & is_an_object, F.try_variant_get("doc", "$[0]", "variant"))
+        responses, doc=F.when(F.col("status") == HTTP_OK, parse_object(F.col("body")))
     )
 
 
@@ -49,9 +35,8 @@ def documents(responses: DataFrame, *sources: str) -> DataFrame:
 
 
 def with_requested_entry(parsed: DataFrame) -> DataFrame:
-    """Add `entry`: the `success` and `data` that a store page gives under the requested app."""
-    entries = F.col("doc").try_cast("map<string,struct<success:variant,data:variant>>")
-    entry = F.try_element_at(entries, F.col("appid").cast("string"))
+    """Add `entry`: what a store-page `doc` holds under the id of the requested app."""
+    entry = marked_member(F.col("doc"), F.col("appid").cast("string"))
     return evaluate_once(parsed, entry=F.when(F.col("source") == "details", entry))
 
 
@@ -65,6 +50,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     has_data = F.lit(True)
     for name, test in HOLDS_DATA.items():
         has_data = F.when(source == name, test().eqNullSafe(True)).otherwise(has_data)
+    has_page = is_object(marked_member(F.col("entry"), "data"))
     outcome = (
         F.when(status.isNull(), "error")
         .when((source == "achievements") & (status == HTTP_FORBIDDEN), "no_data")
@@ -72,7 +58,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         .when(status != HTTP_OK, "failed")
         .when(F.col("doc").isNull(), "error")
         .when(~has_data, "no_data")
-        .when((source == "details") & ~is_object(F.col("entry.data")), "error")
+        .when((source == "details") & ~has_page, "error")
         .otherwise("ok")
     )
     parsed = with_requested_entry(with_document(responses))

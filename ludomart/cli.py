@@ -13,24 +13,18 @@ from ludomart.bronze import load as bronze
 from ludomart.bronze.targets import TARGET_COUNT
 from ludomart.gold.demo import synthetic_player_counts
 from ludomart.gold.load import load_gold
+from ludomart.gold.star import GOLD_TABLES
 from ludomart.plans.extras import load_extras
 from ludomart.plans.refresh import refresh
 from ludomart.plans.status import describe_loads
 from ludomart.registry import named_queries
 from ludomart.session import build_session
-from ludomart.silver.load import load_silver
+from ludomart.silver.load import SILVER_TABLES, load_silver
 from ludomart.sources.export import Export
 from ludomart.sources.locations import Location, MissingSourceError
 from ludomart.sources.warehouse import Warehouse
-from ludomart.streaming import jobs, landing
-
-STREAMS = {
-    "live_player_count": (landing.POLLS, jobs.player_count_fact),
-    "current_players": (landing.POLLS, jobs.current_players),
-    "genre_activity": (landing.POLLS, jobs.genre_activity),
-    "review_totals": (landing.RESPONSES, jobs.review_totals),
-    "response_health": (landing.RESPONSES, jobs.response_health),
-}
+from ludomart.streaming.jobs import STREAMS
+from ludomart.streaming.landing import catch_up, read_landing
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -66,13 +60,14 @@ def _bronze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the clean tables from the raw layer."""
     warehouse = Warehouse(spark, args.warehouse)
-    return describe_loads(warehouse, load_silver(warehouse.raw, warehouse))
+    loads = load_silver(warehouse.raw, warehouse, args.only or SILVER_TABLES)
+    return describe_loads(warehouse, loads)
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the star schema from the clean tables."""
     warehouse = Warehouse(spark, args.warehouse)
-    return describe_loads(warehouse, load_gold(warehouse, args.today))
+    return describe_loads(warehouse, load_gold(warehouse, args.today, args.only))
 
 
 def _extras(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -91,12 +86,18 @@ def _demo(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge landing files into a live table, once or continuously."""
     feed, job = STREAMS[args.table]
-    files = landing.read_landing(feed, Location(spark, args.landing), args.files_per_batch)
+    files = read_landing(feed, Location(spark, args.landing), args.files_per_batch)
     writer = job(files, Warehouse(spark, args.warehouse))
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
-        jobs.catch_up(writer)
+        catch_up(writer)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL statement over the stored tables."""
+    Warehouse(spark, args.warehouse).create_views()
+    return spark.sql(args.statement)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -127,36 +128,38 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    def add_load(name: str, run: Command) -> argparse.ArgumentParser:
+    def on_warehouse(name: str, run: Command) -> argparse.ArgumentParser:
         command = add(name, run)
         command.add_argument("warehouse", help="the warehouse folder")
         return command
 
-    add_load("import", _import).add_argument("export", help="the folder with <table>.parquet")
+    on_warehouse("import", _import).add_argument("export", help="the folder with <table>.parquet")
 
-    adopt = add_load("adopt", _adopt)
+    adopt = on_warehouse("adopt", _adopt)
     adopt.add_argument("table", choices=bronze.RAW_TABLES)
     adopt.add_argument("files", help="a file or a folder of files")
     adopt.add_argument("--crlf", action="store_true", help="the CSV has Windows line endings")
 
-    for command in (add_load("refresh", _refresh), add_load("bronze", _bronze)):
+    for command in (on_warehouse("refresh", _refresh), on_warehouse("bronze", _bronze)):
         command.add_argument("responses", help="the folder with api_responses.parquet")
         command.add_argument("--targets", type=int, default=TARGET_COUNT, help="apps to poll next")
 
-    add_load("silver", _silver)
-    add_load("gold", _gold)
-    add_load("extras", _extras)
+    on_warehouse("silver", _silver).add_argument("--only", nargs="+", choices=SILVER_TABLES)
+    on_warehouse("gold", _gold).add_argument("--only", nargs="+", choices=GOLD_TABLES)
+    on_warehouse("extras", _extras)
 
-    demo = add_load("demo", _demo)
+    demo = on_warehouse("demo", _demo)
     demo.add_argument("--games", type=int, default=50)
     demo.add_argument("--days", type=int, default=30)
 
-    stream = add_load("stream", _stream)
+    stream = on_warehouse("stream", _stream)
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("landing", help="the folder in which files land")
     stream.add_argument("--every", help='keep running at an interval such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
 
+    on_warehouse("sql", _sql).add_argument("statement")
+
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see: ludomart list")
     query.add_argument("data", help="a warehouse or export folder")

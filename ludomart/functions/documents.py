@@ -1,74 +1,121 @@
-"""Type-checked access to JSON documents held as variants.
+"""Strict reading of JSON.
 
-A member of an unexpected type counts as absent, except that a number can be read as text. Plain
-casts are too forgiving for that: they turn "1" and true into the number 1.
+A member of an unexpected type counts as absent, except that a number can be read as text. On its
+own, `from_json` cannot do that: read as text, true and "true" look alike, and one misfit element
+spoils a whole list. So a mark is first put at the start of every string. Such a marked document
+can be taken apart level by level, and the first character of each piece tells its type.
+
+Spark's variant type keeps types too, but it decodes text in the JVM's default charset and so
+garbles names on executors that have no UTF-8 locale.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructType
+from pyspark.sql import types as T
+
+# The mark goes after every quote. After a closing one, a space is harmless.
+_MARK = " "
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is mentioned."""
+    return F.get(F.transform(F.array(value), use), 0)
+
 
-_NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
+def _without_inner_quotes(text: Column) -> Column:
+    """The same JSON with its escapes respelled so that every quote opens or closes a string."""
+    text = F.replace(text, F.lit(r"\\"), F.lit(r"\u005c"))
+    return F.replace(text, F.lit(r"\""), F.lit(r"\u0022"))
 
 
-def _is_kind(value: Column, *kinds: str) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin(*kinds)
+def mark(text: Column) -> Column:
+    """JSON text that is known to be well-formed, as a marked document."""
+    text = F.ltrim(text, F.lit(" \t\r\n"))
+    return F.replace(_without_inner_quotes(text), F.lit('"'), F.lit(f'"{_MARK}'))
 
 
-def member(value: Column, path: str) -> Column:
-    """The member at a dotted path such as "response.result"; null if there is none."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def unmark(document: Column) -> Column:
+    """A marked object or list as ordinary JSON text."""
+    return F.replace(_without_inner_quotes(document), F.lit(f'"{_MARK}'), F.lit('"'))
 
 
-def is_object(value: Column) -> Column:
-    """Whether the value is a JSON object; never null."""
-    return value.try_cast("struct<>").isNotNull()
+def is_object(document: Column) -> Column:
+    """Whether a marked document is an object; never null."""
+    return F.coalesce(F.startswith(document, F.lit("{")), F.lit(False))
 
 
-def as_map(value: Column) -> Column:
-    """The members of an object by key."""
-    return value.try_cast("map<string,variant>")
+def parse_object(text: Column) -> Column:
+    """The text as a marked document if all of it is one well-formed JSON object, else null.
 
+    Spark's parser stops after the first value and would accept trailing junk. So the text is read
+    as the start of a list that must go on with an unmarked string, which the text cannot supply.
+    """
 
-def as_list(value: Column) -> Column:
-    """The elements of a list."""
-    return value.try_cast("array<variant>")
+    def sealed_object(values: Column) -> Column:
+        first, second = F.get(values, 0), F.get(values, 1)
+        return F.when(is_object(first) & (second == "end"), first)
 
+    sealed = F.concat(F.lit("["), mark(text), F.lit(',"end"]'))
+    return _using(F.from_json(sealed, "array<string>", _STANDARD_JSON), sealed_object)
 
-def as_text(value: Column) -> Column:
-    """A string, or a number written out."""
-    return F.when(_is_kind(value, "STRING", *_NUMBER_KINDS), value.try_cast("string"))
 
+def members(document: Column) -> Column:
+    """The `key` and marked `value` of each member of an object, in order and with any repeats."""
 
-def as_number(value: Column) -> Column:
-    """An unquoted number."""
-    return F.when(_is_kind(value, *_NUMBER_KINDS), value.try_cast("double"))
+    def with_plain_key(entry: Column) -> Column:
+        return F.struct(F.substr(entry.key, F.lit(2)).alias("key"), entry.value.alias("value"))
 
+    return F.transform(F.map_entries(F.from_json(document, "map<string,string>")), with_plain_key)
 
-def as_long(value: Column) -> Column:
-    """An unquoted integer that fits 64 bits."""
-    return F.when(_is_kind(value, "BIGINT"), value.try_cast("bigint"))
 
+def _is_number(document: Column) -> Column:
+    return F.contains(F.lit("-0123456789"), F.substring(document, 1, 1))
 
-def as_boolean(value: Column) -> Column:
-    """An unquoted true or false."""
-    return F.when(_is_kind(value, "BOOLEAN"), value.try_cast("boolean"))
 
+def _read_object(document: Column, schema: T.StructType) -> Column:
+    def typed(found: Column) -> Column:
+        return F.struct(*(read_as(found[_MARK + f.name], f.dataType).alias(f.name) for f in schema))
 
-def conform(value: Column, data_type: DataType | str) -> Column:
-    """Read a value as a nested Spark type. A misfit member becomes null and its siblings stay."""
+    pieces = ", ".join(f"`{_MARK}{name}` string" for name in schema.names)
+    return F.when(is_object(document), _using(F.from_json(document, pieces), typed))
+
+
+def read_as(document: Column, data_type: T.DataType | str) -> Column:
+    """A marked document as a Spark type. A misfit member becomes null and its siblings stay."""
     match data_type:
         case str():
-            return conform(value, DataType.fromDDL(data_type))
-        case StructType():
-            fields = [conform(member(value, f.name), f.dataType).alias(f.name) for f in data_type]
-            return F.when(is_object(value), F.struct(*fields))
-        case ArrayType():
-            return F.transform(as_list(value), lambda item: conform(item, data_type.elementType))
-        case StringType():
-            return as_text(value)
-        case LongType():
-            return as_long(value)
-        case BooleanType():
-            return as_boolean(value)
+            return read_as(document, T.DataType.fromDDL(data_type))
+        case T.StructType():
+            return _read_object(document, data_type)
+        case T.ArrayType():
+            is_list = F.startswith(document, F.lit("["))
+            items = F.when(is_list, F.from_json(document, "array<string>"))
+            return F.transform(items, lambda item: read_as(item, data_type.elementType))
+        case T.StringType():
+            text = F.when(F.startswith(document, F.lit(_MARK)), F.substr(document, F.lit(2)))
+            return text.when(_is_number(document), document)
+        case T.LongType() | T.DoubleType():
+            return F.when(_is_number(document), document.try_cast(data_type.simpleString()))
+        case T.BooleanType():
+            return F.when(document == "true", True).when(document == "false", False)
     raise TypeError(f"JSON cannot be read as {data_type.simpleString()}")
+
+
+def member(document: Column, path: str, data_type: str) -> Column:
+    """The member at a dotted path such as "response.result", as a Spark type."""
+    names = path.split(".")
+    for name in reversed(names):
+        data_type = f"struct<`{name}`:{data_type}>"
+    value = read_as(document, data_type)
+    for name in names:
+        value = value[name]
+    return value
+
+
+def marked_member(document: Column, key: Column | str) -> Column:
+    """The last member under a key, still as a marked document."""
+    matching = F.filter(members(document), lambda entry: entry.key == key)
+    return F.try_element_at(matching, F.lit(-1)).value

@@ -17,6 +17,13 @@ DEFAULT_CALENDAR_START = date(2000, 1, 1)
 _ENTITIES = ("genre", "category", "developer", "publisher")
 _FACTS = ("fact_player_count", "fact_reviews", "fact_achievements")
 
+GOLD_TABLES = (
+    "dim_game",
+    *(f"{kind}_{entity}" for entity in _ENTITIES for kind in ("dim", "game")),
+    "dim_date",
+    *_FACTS,
+)
+
 # Each table that refers to a dimension, the column by which it does, and the dimension.
 FOREIGN_KEYS = (
     *((f"game_{entity}", "appid", "dim_game") for entity in _ENTITIES),

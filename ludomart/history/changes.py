@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ludomart import schemas
 from ludomart.bronze.decode import decode_top_lists, good_top_lists
 from ludomart.bronze.targets import named_apps
-from ludomart.functions.documents import as_list, as_long, as_map, member
+from ludomart.functions.documents import mark, member, members
 from ludomart.functions.numbers import ratio
 from ludomart.functions.times import utc_day
 from ludomart.gold.star import as_fact
@@ -73,14 +73,13 @@ def featured_spells(pages: DataFrame) -> DataFrame:
     difference names the run.
     """
     numbered = number_rows(pages.select("extracted_at", "payload"), ["extracted_at"], "page_no")
-    members = F.explode(as_map(F.try_parse_json("payload")))
-    sections = numbered.select("page_no", "extracted_at", members.alias("section", "content"))
-    items = sections.withColumn("item", F.explode(as_list(member(F.col("content"), "items"))))
+    items = member(F.col("value"), "items", "array<struct<id:bigint,discount_percent:bigint>>")
     sightings = (
-        items.withColumn("appid", as_long(member(F.col("item"), "id")))
-        .where(F.col("appid").isNotNull())
-        .groupBy("section", "appid", "page_no", "extracted_at")
-        .agg(F.max(as_long(member(F.col("item"), "discount_percent"))).alias("discount"))
+        numbered.select("page_no", "extracted_at", F.inline(members(mark(F.col("payload")))))
+        .select("page_no", "extracted_at", F.col("key").alias("section"), F.inline(items))
+        .where(F.col("id").isNotNull())
+        .groupBy("section", F.col("id").alias("appid"), "page_no", "extracted_at")
+        .agg(F.max("discount_percent").alias("discount"))
     )
     in_order = Window.partitionBy("section", "appid").orderBy("page_no")
     return (

@@ -4,6 +4,8 @@ The star schema is rebuilt from the newest snapshot alone, so a stopped collecti
 from it and a new name shifts its generated ids. These tables only ever grow.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,22 +63,20 @@ def upsert_games(details: Snapshots | ExportedSnapshots, games: Table, merged: T
     merged.append(literal_rows(games.spark, [(day,) for day in pending], merged.schema))
 
 
-def extend_developers(records: DataFrame, developers: Table) -> None:
-    """Append the developers that are new in these snapshots. No known name is renumbered."""
-    known = developers.read_or_empty()
-    mentions = explode_names(
-        games_by_snapshot(records), "snapshot_date", "developers", "developer_name"
-    )
+def extend_firms(records: DataFrame, firms: Table, role: Literal["developer", "publisher"]) -> None:
+    """Append the firms that are new in these snapshots. No known name is renumbered."""
+    key, name = f"{role}_id", f"{role}_name"
+    known = firms.read_or_empty()
     new = (
-        mentions.groupBy("developer_name")
+        explode_names(games_by_snapshot(records), "snapshot_date", f"{role}s", name)
+        .groupBy(name)
         .agg(F.min("snapshot_date").alias("first_seen"))
-        .join(known, "developer_name", "left_anti")
+        .join(known, name, "left_anti")
     )
-    last_id = known.agg(F.max("developer_id")).first()[0] or 0
-    order = ["first_seen", "developer_name"]
-    numbered, count = number_and_count(new, order, "developer_id", start=last_id + 1)
+    last_id = known.agg(F.max(key)).first()[0] or 0
+    numbered, count = number_and_count(new, ["first_seen", name], key, start=last_id + 1)
     if count:
-        developers.append(numbered)
+        firms.append(numbered)
 
 
 def price_history(records: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ def _fact_rows(log: DataFrame) -> DataFrame:
     return as_fact(valid_polls(log), schemas.LIVE_PLAYER_COUNT)
 
 
+def store_polls(log: DataFrame, fact: Table) -> None:
+    """Build the fact anew from a whole log, ready for later merges."""
+    fact.overwrite(_last_to_arrive(_fact_rows(log)))
+
+
 def merge_polls(log_rows: DataFrame, fact: Table) -> None:
     """Merge raw log rows into the fact. Their order, repeats and lateness make no difference."""
     fact.merge(_fact_rows(log_rows), _last_to_arrive)

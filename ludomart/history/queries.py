@@ -23,10 +23,17 @@ def upsert_dim_game(spark: SparkSession, data_dir: str) -> DataFrame:
 def stable_developer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every developer ever seen, under an id that later snapshots never change."""
     developers = Warehouse(spark).table("known_developers")
-    dimensions.extend_developers(open_raw(spark, data_dir).details.read(), developers)
+    dimensions.extend_firms(open_raw(spark, data_dir).details.read(), developers, "developer")
     return developers.read_or_empty()
 
 
+def stable_publisher_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every publisher ever seen, under an id that later snapshots never change."""
+    publishers = Warehouse(spark).table("known_publishers")
+    dimensions.extend_firms(open_raw(spark, data_dir).details.read(), publishers, "publisher")
+    return publishers.read_or_empty()
+
+
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's successive prices with the periods in which they held."""
     versions = dimensions.price_history(open_raw(spark, data_dir).details.read())
@@ -39,7 +46,7 @@ def merge_player_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = log.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
     is_new = F.col("ingest_seq") > (0 if last is None else last - (last - first) // 10)
     fact = Warehouse(spark).table("live_player_count")
-    increments.merge_polls(log.where(~is_new), fact)
+    increments.store_polls(log.where(~is_new), fact)
     return increments.merge_polls_and_report(log.where(is_new), fact)
 
 

@@ -26,6 +26,9 @@ def _updates(warehouse: Warehouse) -> dict[str, Update]:
     def rebuilt(rows: Callable[[], DataFrame]) -> Update:
         return lambda table: table.overwrite(rows())
 
+    def extended(role: str) -> Update:
+        return lambda table: dimensions.extend_firms(raw.details.read(), table, role)
+
     def game_metrics() -> DataFrame:
         inputs = ("dim_game", "fact_player_count", "fact_reviews", "fact_achievements")
         return measures.game_metrics(*(warehouse[name] for name in inputs))
@@ -47,7 +50,8 @@ def _updates(warehouse: Warehouse) -> dict[str, Update]:
         "review_history": rebuilt(lambda: changes.review_history(raw.reviews.read())),
         "price_history": rebuilt(lambda: dimensions.price_history(raw.details.read())),
         "known_games": lambda table: dimensions.upsert_games(raw.details, table, merged),
-        "known_developers": lambda table: dimensions.extend_developers(raw.details.read(), table),
+        "known_developers": extended("developer"),
+        "known_publishers": extended("publisher"),
     }
 
 

@@ -264,6 +264,7 @@ KNOWN_GAMES = {
 }
 MERGED_SNAPSHOTS = {"snapshot_date": "date"}
 KNOWN_DEVELOPERS = {**DIM_DEVELOPER, "first_seen": "date"}
+KNOWN_PUBLISHERS = {**DIM_PUBLISHER, "first_seen": "date"}
 PRICE_HISTORY = {
     "appid": "bigint",
     "version_no": "int",

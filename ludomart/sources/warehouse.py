@@ -53,6 +53,7 @@ TABLES = {
     "known_games": Layout("history", schemas.KNOWN_GAMES),
     "known_games_snapshots": Layout("history", schemas.MERGED_SNAPSHOTS),
     "known_developers": Layout("history", schemas.KNOWN_DEVELOPERS),
+    "known_publishers": Layout("history", schemas.KNOWN_PUBLISHERS),
     "live_player_count": Layout("live", schemas.LIVE_PLAYER_COUNT, partition_by="date_id"),
     "current_players": Layout("live", schemas.CURRENT_PLAYERS),
     "closing_counts": Layout("live", schemas.CLOSING_COUNTS, partition_by="stat_date"),
@@ -105,3 +106,9 @@ class Warehouse:
         """Overwrite a table and return what it now holds."""
         self.table(name).overwrite(rows)
         return self[name]
+
+    def create_views(self) -> None:
+        """Make every stored table available to Spark SQL under its name, for this session."""
+        for name in TABLES:
+            if self.table(name).exists():
+                self[name].createOrReplaceTempView(name)

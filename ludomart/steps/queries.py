@@ -102,10 +102,9 @@ def sink_csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews table after one built from all snapshots is overwritten from the newest."""
-    raw, warehouse = open_raw(spark, data_dir), Warehouse(spark)
-    warehouse.store("reviews", reviews.clean_reviews(raw.reviews.read()))
-    return warehouse.store("reviews", reviews.clean_reviews(raw.reviews.latest()))
+    """The reviews table, written in full in place of whatever it held."""
+    clean = reviews.clean_reviews(open_raw(spark, data_dir).reviews.latest())
+    return Warehouse(spark).store("reviews", clean)
 
 
 # Decoding
@@ -157,7 +156,7 @@ def decode_featured(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested app and the fetch time with which each review record is stamped."""
-    records = decode.snapshot_records(decode.decode_reviews(_responses(spark, data_dir)), {})
+    records = decode.snapshot_records(decode_reviews(spark, data_dir), {"success": "bigint"})
     return records.select("response_seq", "source_appid", "source_name", "extracted_timestamp")
 
 

@@ -25,15 +25,11 @@ from ludomart.silver.player_counts import valid_polls
 from ludomart.silver.reviews import with_review_measures
 from ludomart.sources.tables import Change, Table
 from ludomart.sources.warehouse import Warehouse
+from ludomart.streaming.landing import POLLS, RESPONSES
 
 _NEWEST = ["fetched_at", "ingest_seq"]
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has landed since the checkpoint, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
 def _for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Table], object]
 ) -> DataStreamWriter:
@@ -122,3 +118,13 @@ def response_health(
     )
     combine = partial(keep_last, key=["source", "window_start"], order=["responses"])
     return _merged_into(windows, warehouse, "response_health", combine)
+
+
+# Each live table, with the feed that it is kept from and the job that does it.
+STREAMS = {
+    "live_player_count": (POLLS, player_count_fact),
+    "current_players": (POLLS, current_players),
+    "genre_activity": (POLLS, genre_activity),
+    "review_totals": (RESPONSES, review_totals),
+    "response_health": (RESPONSES, response_health),
+}

@@ -1,15 +1,15 @@
 """Landing folders as streams, and the replay of stored rows through one."""
 
-import math
+from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from ludomart import schemas
 from ludomart.sources.locations import Location
-from ludomart.sources.logs import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, ROWS_PER_CSV_FILE
-
-_ROWS_WORTH_A_TASK = 10_000
+from ludomart.sources.logs import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 
 class Feed(NamedTuple):
@@ -33,15 +33,28 @@ def read_landing(feed: Feed, folder: Location, files_per_batch: int | None = Non
     return reader.options(**feed.read_options).load(str(folder))
 
 
-def replay(rows: DataFrame, feed: Feed, folder: Location, batches: int) -> DataFrame:
-    """Land stored rows unchanged in a new folder, and stream them in about so many batches.
+def catch_up(writer: DataStreamWriter) -> None:
+    """Process everything that has landed since the checkpoint, then stop."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(
+    rows: DataFrame,
+    feed: Feed,
+    folder: Location,
+    job: Callable[[DataFrame], DataStreamWriter],
+    batches: int = 3,
+) -> None:
+    """Backfill a live table through the very job that keeps it current afterwards.
 
-    This backfills a live table through the very code that keeps it current afterwards.
+    The stored rows land unchanged, in batches of about equal size and in their order of arrival.
+    After each batch, the job resumes from its checkpoint and catches up.
     """
-    rows_per_batch = math.ceil(rows.count() / batches)
-    rows_per_core = math.ceil(rows_per_batch / folder.spark.sparkContext.defaultParallelism)
-    rows_per_file = min(max(rows_per_core, _ROWS_WORTH_A_TASK), rows_per_batch, ROWS_PER_CSV_FILE)
-    options = feed.write_options | {"maxRecordsPerFile": rows_per_file}
-    rows.select(*feed.schema).write.format(feed.file_format).options(**options).save(str(folder))
-    files = sum(name.startswith("part-") for name in folder.names())
-    return read_landing(feed, folder, math.ceil(files / batches))
+    shares = [batch / batches for batch in range(1, batches)]
+    cuts = rows.approxQuantile("ingest_seq", shares, relativeError=0.01)
+    for after, through in pairwise([None, *map(int, cuts), None]):
+        batch = rows if after is None else rows.where(f"ingest_seq > {after}")
+        batch = batch if through is None else batch.where(f"ingest_seq <= {through}")
+        writer = batch.select(*feed.schema).write.format(feed.file_format)
+        writer.options(**feed.write_options).mode("append").save(str(folder))
+        catch_up(job(read_landing(feed, folder)))

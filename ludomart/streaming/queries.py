@@ -5,56 +5,42 @@ from pyspark.sql import DataFrame, SparkSession
 from ludomart.plans.tables import open_raw, open_tables
 from ludomart.sources.export import Export
 from ludomart.sources.warehouse import Warehouse
-from ludomart.streaming import jobs, landing
+from ludomart.streaming.jobs import STREAMS
+from ludomart.streaming.landing import POLLS, replay
 
-REPLAY_BATCHES = 3
 
-
-def _polls(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    log = open_raw(warehouse.spark, data_dir).player_counts.read()
-    return landing.replay(log, landing.POLLS, warehouse.root / "landing", REPLAY_BATCHES)
-
-
-def _responses(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    responses = Export(warehouse.spark, data_dir).api_responses.read()
-    return landing.replay(responses, landing.RESPONSES, warehouse.root / "landing", REPLAY_BATCHES)
-
-
-def _stored(warehouse: Warehouse, name: str) -> DataFrame:
-    return warehouse.table(name).read_or_empty().drop("ingest_seq")
+def _replayed(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
+    feed, job = STREAMS[table]
+    if feed is POLLS:
+        rows = open_raw(warehouse.spark, data_dir).player_counts.read()
+    else:
+        rows = Export(warehouse.spark, data_dir).api_responses.read()
+    replay(rows, feed, warehouse.root / "landing", lambda stream: job(stream, warehouse))
+    return warehouse.table(table).read_or_empty().drop("ingest_seq")
 
 
 def stream_player_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player-count fact, kept current as log files land, late corrections included."""
-    warehouse = Warehouse(spark)
-    jobs.catch_up(jobs.player_count_fact(_polls(warehouse, data_dir), warehouse))
-    return _stored(warehouse, "live_player_count")
+    return _replayed(Warehouse(spark), data_dir, "live_player_count")
 
 
 def stream_current_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board with each app's most recent player count."""
-    warehouse = Warehouse(spark)
-    jobs.catch_up(jobs.current_players(_polls(warehouse, data_dir), warehouse))
-    return _stored(warehouse, "current_players")
+    return _replayed(Warehouse(spark), data_dir, "current_players")
 
 
 def stream_genre_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily player totals per genre, from the polling stream and the stored genre bridge."""
     warehouse = Warehouse(spark)
     warehouse.table("game_genre").overwrite(open_tables(spark, data_dir)["game_genre"])
-    jobs.catch_up(jobs.genre_activity(_polls(warehouse, data_dir), warehouse))
-    return _stored(warehouse, "genre_activity")
+    return _replayed(warehouse, data_dir, "genre_activity")
 
 
 def stream_review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's review totals, kept current straight from landing responses."""
-    warehouse = Warehouse(spark)
-    jobs.catch_up(jobs.review_totals(_responses(warehouse, data_dir), warehouse))
-    return _stored(warehouse, "review_totals")
+    return _replayed(Warehouse(spark), data_dir, "review_totals")
 
 
 def stream_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and rate limits per source in one-hour windows that start every 15 minutes."""
-    warehouse = Warehouse(spark)
-    jobs.catch_up(jobs.response_health(_responses(warehouse, data_dir), warehouse))
-    return _stored(warehouse, "response_health")
+    return _replayed(Warehouse(spark), data_dir, "response_health")

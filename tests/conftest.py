@@ -14,6 +14,8 @@ def spark():
     # Collected timestamps are in the time zone of the process.
     os.environ["TZ"] = "UTC"
     time.tzset()
+    # Executors often have no UTF-8 locale, and no result may depend on one.
+    os.environ["LC_ALL"] = "C"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

@@ -1,3 +1,4 @@
+import json
 import sys
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -179,6 +180,22 @@ def test_a_member_of_the_wrong_type_is_absent(any_session):
         '{"n":"1","t":true,"b":1,"list":{}}': (None, None, None, None),
         '{"n":1.5,"t":1.5,"b":"true","list":[]}': (None, "1.5", None, ()),
         '{"n":9223372036854775808,"t":{"a":1}}': (None, None, None, None),
+        '{"t":" true","list":["{}",{"id":"[é]"}]}': (None, " true", None, (None, ("[é]",))),
         "[1]": None,
     }
-    assert_cases(any_session, lambda body: documents.conform(F.parse_json(body), kind), cases)
+    assert_cases(any_session, lambda body: documents.read_as(documents.mark(body), kind), cases)
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(-1e9, 1e9) | st.text('u"\\ {é🎲\n'),
+    lambda inner: st.lists(inner) | st.dictionaries(st.text(' "\\é'), inner),
+    max_leaves=8,
+)
+
+
+@few_examples
+@given(st.lists(JSON_VALUES, min_size=20), st.booleans())
+def test_marking_changes_no_document(spark, values, ascii_only):
+    bodies = [json.dumps({"a": value}, ensure_ascii=ascii_only, indent=1) for value in values]
+    results = apply(spark, lambda body: documents.unmark(documents.parse_object(body)), bodies)
+    assert [json.loads(result)["a"] for result in results] == values

@@ -39,7 +39,7 @@ def test_merging_snapshot_by_snapshot_equals_merging_all(spark, warehouse, sampl
     for day in [*days, days[1]]:
         details.replace_partitions(source.read_days([day]))
         dimensions.upsert_games(details, games, merged)
-        dimensions.extend_developers(details.read_days([day]), developers)
+        dimensions.extend_firms(details.read_days([day]), developers, "developer")
     assert_rows(merged.read(), zip(days))
     assert_matches_sql(games.read(), sample_dir, "upsert_dim_game")
     assert_matches_sql(developers.read(), sample_dir, "stable_developer_ids")

@@ -47,7 +47,7 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
 
 def test_each_value_is_parsed_once(spark, sample_dir):
     export = Export(spark, sample_dir)
-    assert plan(decode_details(export.api_responses.read())).count("parseJson") == 1
+    assert plan(decode_details(export.api_responses.read())).count(',"end"]') == 1
     assert plan(queries.player_spikes(spark, sample_dir)).count("substring_index(fetched_at") == 1
 
 

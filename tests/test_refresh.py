@@ -10,6 +10,7 @@ import pytest
 from ludomart import schemas
 from ludomart.bronze.load import import_export
 from ludomart.cli import main
+from ludomart.gold.star import GOLD_TABLES
 from ludomart.plans import queries
 from ludomart.plans.refresh import rebuild
 from ludomart.silver.load import SILVER_TABLES
@@ -95,7 +96,7 @@ def test_a_restarted_refresh_loses_and_doubles_nothing(spark, refreshed, enlarge
         assert getattr(refreshed.raw, name).read().count() == expected
     for name in SILVER_TABLES:
         assert_matches_sql(refreshed[name], enlarged_dir, f"silver_{name}")
-    for (name,) in sql_rows(enlarged_dir, "load_gold", "SELECT table_name FROM result"):
+    for name in GOLD_TABLES:
         assert_matches_sql(refreshed[name], enlarged_dir, name)
     assert refreshed["targets"].count() == 600
 
@@ -125,6 +126,17 @@ def test_a_first_refresh_needs_only_responses(spark, warehouse, tmp_path, capsys
     assert capsys.readouterr().out.count("skipped") == 15
 
 
+def test_single_tables_can_be_built_and_queried(spark, warehouse, tmp_path, capsys):
+    export = write_export(tmp_path / "export", app_details=[page(1, developers=["Zed", "Acme"])])
+    run("import", warehouse.root, export)
+    run("silver", warehouse.root, "--only", "games")
+    run("gold", warehouse.root, "--only", "game_developer")
+    assert (warehouse.root / "silver").names() == ["games"]
+    assert (warehouse.root / "gold").names() == ["dim_developer", "game_developer"]
+    run("sql", warehouse.root, "SELECT developer_name FROM dim_developer WHERE developer_id = 2")
+    assert "Zed" in capsys.readouterr().out
+
+
 def test_a_missing_table_is_an_error_message(spark, tmp_path, capsys):
     assert run("query", "silver_games", tmp_path) == 1
     assert "app_details.parquet" in capsys.readouterr().err

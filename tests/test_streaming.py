@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ludomart import schemas
-from ludomart.cli import STREAMS, main
+from ludomart.cli import main
 from ludomart.sources.tables import Table
+from ludomart.streaming.jobs import STREAMS
 from tests.builders import DAY_1, DAY_2, NOON, frame, poll, response
 from tests.compare import assert_rows
 
