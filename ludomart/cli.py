@@ -24,7 +24,7 @@ from ludomart.sources.export import Export
 from ludomart.sources.locations import Location, MissingSourceError
 from ludomart.sources.warehouse import Warehouse
 from ludomart.streaming.jobs import STREAMS
-from ludomart.streaming.landing import catch_up, read_landing
+from ludomart.streaming.landing import read_landing
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -88,10 +88,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     feed, job = STREAMS[args.table]
     files = read_landing(feed, Location(spark, args.landing), args.files_per_batch)
     writer = job(files, Warehouse(spark, args.warehouse))
-    if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        catch_up(writer)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -1,15 +1,18 @@
 """Landing folders as streams, and the replay of stored rows through one."""
 
+import uuid
 from collections.abc import Callable
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ludomart import schemas
 from ludomart.sources.locations import Location
-from ludomart.sources.logs import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from ludomart.sources.logs import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, ROWS_PER_CSV_FILE
+
+_ROWS_WORTH_A_TASK = 10_000
 
 
 class Feed(NamedTuple):
@@ -26,16 +29,24 @@ RESPONSES = Feed(schemas.API_RESPONSES, "parquet", {}, {})
 
 
 def read_landing(feed: Feed, folder: Location, files_per_batch: int | None = None) -> DataFrame:
-    """The files in a folder, present and future, as a stream with the feed's declared schema."""
+    """The files under a folder, present and future, as a stream with a declared schema."""
     reader = folder.spark.readStream.format(feed.file_format).schema(schemas.ddl(feed.schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**feed.read_options).load(str(folder))
+    return reader.options(**feed.read_options, recursiveFileLookup=True).load(str(folder))
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has landed since the checkpoint, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def _write_batches(rows: DataFrame, feed: Feed, folder: Location, batches: int) -> list[str]:
+    """Write rows into folders of about equal size by order of arrival, and name them in order."""
+    cuts = rows.approxQuantile("ingest_seq", [n / batches for n in range(1, batches)], 0.01)
+    batch = sum(((F.col("ingest_seq") > cut).cast("int") for cut in cuts), F.lit(0))
+    # A file is read by one task, so a batch needs a file for each core.
+    files = batches * folder.spark.sparkContext.defaultParallelism
+    rows_per_file = min(max(rows.count() // files, _ROWS_WORTH_A_TASK), ROWS_PER_CSV_FILE)
+    writer = rows.select(*feed.schema, batch.alias("batch")).write.format(feed.file_format)
+    writer = writer.options(**feed.write_options).option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("batch").mode("append").save(str(folder))
+    return [f"batch={n}" for n in range(batches) if (folder / f"batch={n}").exists()]
 
 
 def replay(
@@ -47,14 +58,16 @@ def replay(
 ) -> None:
     """Backfill a live table through the very job that keeps it current afterwards.
 
-    The stored rows land unchanged, in batches of about equal size and in their order of arrival.
-    After each batch, the job resumes from its checkpoint and catches up.
+    The stored rows land unchanged and in their order of arrival, one batch after the other, while
+    the job is running.
     """
-    shares = [batch / batches for batch in range(1, batches)]
-    cuts = rows.approxQuantile("ingest_seq", shares, relativeError=0.01)
-    for after, through in pairwise([None, *map(int, cuts), None]):
-        batch = rows if after is None else rows.where(f"ingest_seq > {after}")
-        batch = batch if through is None else batch.where(f"ingest_seq <= {through}")
-        writer = batch.select(*feed.schema).write.format(feed.file_format)
-        writer.options(**feed.write_options).mode("append").save(str(folder))
-        catch_up(job(read_landing(feed, folder)))
+    waiting = folder.new_folder("_waiting")
+    names = _write_batches(rows, feed, waiting, batches)
+    query = job(read_landing(feed, folder)).start()
+    try:
+        for name in names:
+            waiting.publish(folder / f"replay-{uuid.uuid4().hex}", name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+        waiting.discard()
