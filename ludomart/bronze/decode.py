@@ -25,6 +25,7 @@ TOP_LISTS = ("top_recent", "top_alltime")
 
 
 def _app_documents(responses: DataFrame, source: str) -> DataFrame:
+    """The parsed responses of a per-app source that name their app and hold data."""
     found = documents(responses.where(F.col("appid").isNotNull()), source)
     if source == "details":
         found = with_requested_entry(found)
@@ -74,7 +75,7 @@ def snapshot_records(payloads: DataFrame, declared: schemas.Schema) -> DataFrame
 
 
 def decode_player_counts(responses: DataFrame) -> DataFrame:
-    """One row per answered poll. Repeats and odd counts stay, since silver judges them."""
+    """One row per answered poll. Repeats and odd counts stay, since cleaning is left to silver."""
     return _app_documents(responses, "player_counts").select(
         "response_seq",
         "appid",
@@ -105,10 +106,6 @@ def decode_achievements(responses: DataFrame) -> DataFrame:
     )
 
 
-def _listed_apps() -> Column:
-    return member(F.col("doc"), "response.apps", "array<struct<appid:bigint,name:string>>")
-
-
 def catalog_runs(responses: DataFrame) -> DataFrame:
     """Per UTC day: its number of `failed_runs`, and the start and size of its latest good run.
 
@@ -116,9 +113,10 @@ def catalog_runs(responses: DataFrame) -> DataFrame:
     a page missing would look as if thousands of apps had been delisted.
     """
     pages = with_document(responses.where(F.col("source") == "catalog"))
+    apps_on_page = F.array_size(member(F.col("doc"), "response.apps", "array<string>"))
     runs = pages.groupBy("fetched_at").agg(
         F.bool_and(F.col("doc").isNotNull()).alias("good"),
-        F.coalesce(F.sum(F.array_size(_listed_apps())), F.lit(0)).alias("apps"),
+        F.coalesce(F.sum(apps_on_page), F.lit(0)).alias("apps"),
     )
     good_start = F.when(F.col("good"), F.col("fetched_at"))
     return runs.groupBy(utc_day(F.col("fetched_at")).alias("snapshot_date")).agg(
@@ -132,9 +130,8 @@ def decode_catalog(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Every app on the pages of the runs that `catalog_runs` chose."""
     one_run_per_day = F.broadcast(runs.select("fetched_at", "snapshot_date"))
     pages = documents(responses.join(one_run_per_day, "fetched_at"), "catalog")
-    return pages.select(
-        F.inline(_listed_apps()), F.col("fetched_at").alias("ingested_at"), "snapshot_date"
-    )
+    apps = member(F.col("doc"), "response.apps", "array<struct<appid:bigint,name:string>>")
+    return pages.select(F.inline(apps), F.col("fetched_at").alias("ingested_at"), "snapshot_date")
 
 
 def decode_featured(list_responses: DataFrame) -> DataFrame:

@@ -47,7 +47,9 @@ def import_export(export: Export, warehouse: Warehouse, tables: Iterable[str] =
         source, target = getattr(export, name), getattr(warehouse.raw, name)
         if not source.exists():
             logger.warning("Not importing %s: %s does not exist", name, source.location)
-        elif not target.exists():
+        elif target.exists():
+            logger.warning("Not importing %s: the warehouse already has it", name)
+        else:
             jobs.append(partial(target.create, source.read()))
     run_together(warehouse.spark, jobs)
 
@@ -71,7 +73,10 @@ def adopt_files(files: Location, warehouse: Warehouse, table: str, line_ending:
 
 
 def ingest_catalog(responses: DataFrame, snapshots: Snapshots) -> DataFrame:
-    """Store each day's latest complete catalog run in place of that day's snapshot."""
+    """Store each day's latest complete catalog run in place of that day's snapshot.
+
+    All pages of a run must be among the responses of the same load.
+    """
     runs = checkpoint(decode.catalog_runs(responses))
     days = runs.select("snapshot_date", "apps", "failed_runs").collect()
     for day, apps, failed_runs in days:

@@ -9,6 +9,7 @@ from ludomart import schemas
 from ludomart.cli import main
 from ludomart.sources.tables import Table
 from ludomart.streaming.jobs import STREAMS
+from ludomart.streaming.landing import POLLS, replay
 from tests.builders import DAY_1, DAY_2, NOON, frame, poll, response
 from tests.compare import assert_rows
 
@@ -61,6 +62,18 @@ EXPECTED = {
 }
 
 
+def test_a_replay_lands_every_row_once_and_in_order(spark, folder):
+    rows = frame(spark, POLLS.schema, [poll(1, "1")] * 300).repartition(4)
+    batches = []
+
+    def note(batch, _):
+        batches.append(sorted(row.ingest_seq for row in batch.collect()))
+
+    replay(rows, POLLS, folder / "landing", lambda stream: stream.writeStream.foreachBatch(note))
+    assert len(batches) == 3
+    assert [seq for batch in batches for seq in batch] == list(range(1, 301))
+
+
 @pytest.mark.parametrize("table", STREAMS)
 def test_late_rows_and_a_replayed_batch(spark, warehouse, folder, monkeypatch, table):
     feed, _ = STREAMS[table]
