@@ -102,7 +102,8 @@ def response_health(
     """Keep `response_health`: problems and throttling per source in sliding windows.
 
     Counts cannot be merged twice without doubling, so they run in Spark's checkpointed state, one
-    small row per source and window. A count only grows, so the larger of two is the newer.
+    small row per source and window. A count only grows, so the larger of two is the newer. Spark
+    keeps one state store per shuffle partition, so this job is best first started with few.
     """
     windows = (
         with_outcome(responses)
