@@ -56,6 +56,20 @@ class Location:
         files, path = self._resolve()
         files.createNewFile(path)
 
+    def uri(self) -> str:
+        """The full path, with the scheme and authority of its file system."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toString()
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        files, path = self._resolve()
+        stream = files.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def new_folder(self, prefix: str) -> OwnFolder:
         """Make a uniquely named folder inside this one."""
         return OwnFolder(self, prefix)
