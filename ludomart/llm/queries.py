@@ -1,9 +1,10 @@
 """Each training-data operator, with its production settings, over a whole table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludomart.llm import cube_mixing, quality_ledger
+from ludomart.llm import cube_mixing, personal_data, quality_ledger
+from ludomart.llm.near_duplicates import near_duplicate_classes
 from ludomart.llm.token_counts import count_tokens, tokenizer_file
 from ludomart.llm.vector_packing import pack_examples
 
@@ -37,6 +38,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its recognised personal data by kind, a digest of that, and all its spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.with_spans(docs.select("doc_id"), personal_data.find_personal_data(docs))
+    recognised = F.filter("spans", lambda span: ~span["discovered"])
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def listing(spans: Column) -> Column:
+        by_kind = F.concat(*(of_kind(spans, each.kind) for each in personal_data.RECOGNISERS))
+        parts = F.transform(by_kind, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return found.select(
+        "row.doc_id",
+        *(
+            F.size(of_kind(recognised, each.kind)).cast("long").alias(f"n_{each.kind}")
+            for each in personal_data.RECOGNISERS
+            if each.conclusive
+        ),
+        F.sha2(listing(recognised), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document go into a mix whose sources weigh 5, 2, 1, 5, and so on."""
     plan = cube_mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
@@ -56,3 +83,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies once all are packed, without the ids themselves."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of exact and near copies, and whether it is the one to keep."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
