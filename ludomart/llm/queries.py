@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart.llm import cube_mixing, personal_data, quality_ledger
+from ludomart.llm.language_spans import fit_languages, label_languages
 from ludomart.llm.near_duplicates import near_duplicate_classes
+from ludomart.llm.neighbours import build_index, nearest_neighbours
+from ludomart.llm.style_tree import extract_main_text
 from ludomart.llm.token_counts import count_tokens, tokenizer_file
 from ludomart.llm.vector_packing import pack_examples
 
+NEIGHBOURS = 20
+QUERY_STRIDE = 20
+FOLDS, HELD_OUT_FOLD = 4, 2
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 END_ID = 2
@@ -20,6 +26,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its site's template."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 found among all others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return nearest_neighbours(build_index(vectors), queries, NEIGHBOURS)
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds the context limit."""
     docs = read_table(spark, data_dir, "documents")
@@ -38,6 +57,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language and language spans of every document, learned from three folds of four."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+    return label_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "spans"
+    )
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its recognised personal data by kind, a digest of that, and all its spans."""
     docs = read_table(spark, data_dir, "documents")
