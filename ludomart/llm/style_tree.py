@@ -121,7 +121,7 @@ class _WeighedPage:
         self.weights, weighted = Counter(), Counter()
         for node in reversed(nodes):
             known = site.nodes.get(node.key) or SiteNode(1.0, 1.0, chars[node])
-            if known.content < site.threshold:
+            if known.content < site.threshold and not (node.in_content and self.headlines[node]):
                 self.noisy_texts.add(node)
             else:
                 unlinked = prose[node] / chars[node] if chars[node] else 1
@@ -236,20 +236,20 @@ def site_trees(
     """One row per `site`, with its template's `nodes` and its noise `threshold`.
 
     The template is what occurs on `template_share` of the pages, so it has at most a hundred times
-    the nodes of a mean page by default. The threshold is `noise_ratio` of the site's mean
-    importance, so that a site which consists of copies of one page keeps its article.
+    the nodes of a mean page by default. The threshold is `noise_ratio` of the importance of the
+    node with the most changing text, so that a site of copies of one page keeps its article.
     """
     nodes = materialize(nodes)
     roots = materialize(nodes.where("node = site").select("site", F.col("pages").alias("all_pages")))
-    mass = F.col("chars") * F.col("pages")
-    mean = F.coalesce(F.try_divide(F.sum(mass * F.col("content")), F.sum(mass)), F.lit(0))
+    changing_text = F.col("chars") * F.col("pages") * F.col("content")
+    yardstick = F.max(F.struct(changing_text, "content"))["content"]
     return (
         nodes.join(roots, "site")
         .where(F.col("pages") >= template_share * F.col("all_pages"))
         .groupBy("site")
         .agg(
             F.collect_list(F.struct("node", "presentation", "content", "chars")).alias("nodes"),
-            F.round(noise_ratio * mean, 6).alias("threshold"),
+            (noise_ratio * yardstick).alias("threshold"),
         )
     )
 
