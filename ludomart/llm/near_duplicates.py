@@ -4,10 +4,10 @@ No pairs are ever written out. Equal multisets are reduced to one text first. Te
 band are dealt into blocks around a hub, the most central text that they share a band with, and each
 block is verified in one task. That alone joins a group of copies of any size in linear time.
 Buckets that still hold several classes are then searched tile by tile, so no candidate is dropped.
+That search is quadratic in a crowd of near misses, but it compares small sketches, in many tasks,
+and sends a text on to be verified only where a match is all but certain.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from ludomart.llm.bag_minhash import shingle_bags, signatures
 from ludomart.llm.columns import or_empty
+from ludomart.llm.parity_sketches import may_match, sketch
 from ludomart.llm.tasks import Batches, map_batches, runs, slices, whole_groups
 from ludomart.operators.graph import connected_components
 from ludomart.session import materialize
 
 _SLICE_BYTES = 1 << 18
 _SLOT_BYTES = 2
-_DEVIATIONS = 5
 
 
 @dataclass(frozen=True)
@@ -46,12 +46,6 @@ class Settings:
     def slots(self) -> int:
         return self.bands * self.rows
 
-    @property
-    def least_agreement(self) -> float:
-        """Signatures that agree in fewer slots are five standard deviations short of a match."""
-        expected = self.slots * self.threshold
-        return expected - _DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
-
 
 def sign_texts(texts: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Per row of (`id`, `text`): the `digest`, `size` and `signature` of its shingle multiset."""
@@ -161,28 +155,31 @@ def _verify_blocks(blocks: DataFrame, texts: DataFrame, settings: Settings) -> D
     return _verify(seats, texts, settings)
 
 
-def _suspects(tile: pa.RecordBatch, settings: Settings) -> Iterator[tuple[int, int]]:
-    """Each row of a tile with every other block in which its signature has a likely match."""
-    labels, blocks = tile["label"].to_numpy(), tile["block"].to_numpy()
+def _sketch_texts(texts: DataFrame, settings: Settings) -> DataFrame:
+    def sketches(batches: Batches) -> Batches:
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            sets = shingle_bags(batch["text"], settings.shingle_words).as_sets()
+            sizes, bits = list(map(len, sets)), list(map(sketch, sets))
+            yield pa.record_batch({"id": batch["id"], "size": sizes, "sketch": bits})
+
+    return map_batches(texts, sketches, "id long, size long, sketch binary")
+
+
+def _suspects(tile: pa.RecordBatch, threshold: float) -> set[tuple[int, int]]:
+    """Each row of a tile with every other block in which its sketch may have a match."""
+    labels, blocks, sizes = (tile[name].to_numpy() for name in ("label", "block", "size"))
     asks = tile["asks"].to_numpy(zero_copy_only=False)
-    slots = np.frombuffer(b"".join(tile["signature"].to_pylist()), "<u2").reshape(len(tile), -1)
-    asked = np.flatnonzero(~asks)
-    names, block_numbers = np.unique(blocks, return_inverse=True)
-    visits = np.zeros((len(tile), len(names)), bool)
-    for row in np.flatnonzero(asks):
-        others = asked[(labels[asked] != labels[row]) & (blocks[asked] != blocks[row])]
-        agreement = (slots[others] == slots[row]).sum(axis=1, dtype=np.uint16)
-        if len(others := others[agreement >= settings.least_agreement]):
-            visits[row, block_numbers[others]] = visits[others, block_numbers[row]] = True
-    rows, visited = visits.nonzero()
-    return zip(rows.tolist(), names[visited].tolist())
-
-
-def _remaining_seats(members: DataFrame, signed: DataFrame, settings: Settings) -> DataFrame:
+    unknown = asks[:, None] & ~asks & (labels[:, None] != labels) & (blocks[:, None] != blocks)
+    passing = may_match(tile["sketch"].to_pylist(), sizes, unknown, threshold)
+    rows, partners = np.nonzero(passing | passing.T)
+    return set(zip(rows.tolist(), blocks[partners].tolist()))
+
+
+def _remaining_seats(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """Seat together the texts that share a bucket but no block or label, and may well match.
 
     `members` has `bucket`, `id`, `block` and `label`. In each bucket, the texts outside its largest
-    class are held against all, in a grid of tiles, by signature only.
+    class are held against all, in a grid of tiles, by sketch only.
     """
     classes = members.groupBy("bucket", "label").agg(
         F.count("*").alias("texts"), F.min("block").alias("low"), F.max("block").alias("high")
@@ -209,18 +206,20 @@ def _remaining_seats(members: DataFrame, signed: DataFrame, settings: Settings)
             found = [
                 (start + row, other)
                 for start, end in runs(batch["tile"].to_numpy())
-                for row, other in _suspects(batch.slice(start, end - start), settings)
+                for row, other in _suspects(batch.slice(start, end - start), settings.threshold)
             ]
             if found:
                 rows, others = map(pa.array, zip(*found))
-                yield batch.select(["id", "label", "block"]).take(rows).append_column("other", others)
+                seated = batch.select(["id", "label", "block"]).take(rows)
+                yield seated.append_column("other", others)
 
     is_outside = F.col("label") != F.col("largest")
     own_cells = F.when(is_outside, F.concat(cells(True), cells(False))).otherwise(cells(False))
     grid = (
         members.join(materialize(mixed.where("height > 0 AND spans_blocks")), "bucket")
-        .join(signed.select("id", "signature"), "id")
-        .select("id", "label", "block", "signature", F.inline(own_cells))
+        .drop("size")
+        .join(_sketch_texts(texts, settings), "id")
+        .select("id", "label", "block", "size", "sketch", F.inline(own_cells))
     )
     suspects = map_batches(_by_tile(grid), search, "id long, label long, block long, other long")
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
@@ -251,19 +250,19 @@ def near_duplicate_classes(
     rows = docs.select(F.col(key).cast("long").alias("id"), or_empty(text).alias("text"))
     all_signed = materialize(sign_texts(rows, settings))
     signed = all_signed.where("id IS NOT NULL")
-    originals = materialize(signed.groupBy("digest").agg(F.min("id").alias("id")))
-    distinct = materialize(signed.join(originals, ["digest", "id"], "left_semi").drop("digest"))
+    equal_bags = signed.groupBy("digest", "size", "signature")
+    distinct = materialize(equal_bags.agg(F.min("id").alias("id")))
 
     members = materialize(_shared_buckets(distinct, settings))
     blocks = materialize(_blocks(members, settings))
     texts = materialize(rows.join(blocks, "id", "left_semi").distinct())
     in_blocks = materialize(_verify_blocks(blocks, texts, settings))
-    first_labels = materialize(in_blocks.groupBy("label").agg(F.min("merged")))
+    first_labels = in_blocks.groupBy("label").agg(F.min("merged"))
     labelled = _mapped(blocks.withColumn("label", F.col("id")), "label", first_labels)
-    seats = _remaining_seats(members.join(labelled, "id"), distinct, settings)
+    seats = _remaining_seats(members.join(labelled, "id"), texts, settings)
     across_blocks = _verify(seats, texts, settings)
 
-    copies = signed.select("digest", F.col("id").alias("copy")).join(originals, "digest")
+    copies = signed.select("digest", F.col("id").alias("copy")).join(distinct, "digest")
     links = in_blocks.union(across_blocks).union(copies.select("copy", "id")).toDF("a", "b")
     components = materialize(connected_components(materialize(links.where("a != b"))))
     least = materialize(components.groupBy("label").agg(F.min("node").alias("least")))

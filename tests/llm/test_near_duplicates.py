@@ -9,6 +9,7 @@ import pytest
 
 from ludomart.llm.bag_minhash import Bags, scramble, shingle_bags, signatures
 from ludomart.llm.near_duplicates import Settings, drop_near_duplicates, near_duplicate_classes
+from ludomart.llm.parity_sketches import may_match, sketch
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 
@@ -60,7 +61,9 @@ def test_bags_count_shingles_wherever_a_text_lies_in_its_batch():
 )
 def test_signatures_estimate_weighted_jaccard_without_bias(weights):
     trials, length, weights = 150, 64, np.array(weights)
-    shingles = scramble(np.arange(trials * weights.shape[1], dtype=np.uint64)).reshape(trials, 1, -1)
+    shingles = scramble(np.arange(trials * weights.shape[1], dtype=np.uint64)).reshape(
+        trials, 1, -1
+    )
     shingles, counts = np.broadcast_arrays(shingles, weights)
     held = counts > 0
     signed = signatures(Bags(shingles[held], counts[held], held.sum(axis=2).ravel()), length)
@@ -70,6 +73,16 @@ def test_signatures_estimate_weighted_jaccard_without_bias(weights):
     assert estimates.var() == pytest.approx(similarity * (1 - similarity) / length, rel=0.4)
 
 
+def test_parity_sketches_pass_every_match_and_few_near_misses():
+    texts = [" ".join(edited(words(1, 250 + n % 20), n % 9, n)) for n in range(80)]
+    sets = shingle_bags(pa.array(texts), 5).as_sets()
+    sizes, everything = np.array(list(map(len, sets))), np.ones((80, 80), bool)
+    overlaps = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    similarity = overlaps / (sizes[:, None] + sizes - overlaps)
+    passing = may_match(list(map(sketch, sets)), sizes, everything, 0.8)
+    assert passing[similarity >= 0.8].all() and passing[similarity < 0.78].mean() < 0.01
+
+
 def test_classes_equal_brute_force_when_groups_span_many_blocks(spark):
     family, chain, passage = words(1, 120), [words(2, 100)], prose(3, 60)
     for step in range(12):
