@@ -45,7 +45,8 @@ _WORST_SCORE, _RULED_OUT = -8.0, -1e4
 @cache
 def _alphabet() -> tuple[np.ndarray, np.ndarray]:
     """For every code point, its script and its lower case (0 outside words)."""
-    chars = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+    chars = codes.tobytes().decode("utf-32-le", "surrogatepass")
     scripts, folded = np.zeros(len(chars), np.uint8), np.zeros(len(chars), np.uint32)
     classes = [r"\p{M}", r"\p{L}", *(rf"[\p{{L}}&&\p{{Script={name}}}]" for name in SCRIPTS)]
     for script, members in enumerate(classes, _MARK):
@@ -188,7 +189,8 @@ def _label(texts: list[str], model: LanguageModel, penalty: float) -> dict[str,
         cells = owners * len(scores) + labels
         firsts = np.flatnonzero(np.diff(cells, prepend=-1))
         lasts = np.append(firsts[1:], len(cells)) - 1
-        votes = np.bincount(cells, minlength=len(texts) * len(scores)).reshape(len(texts), -1)[worded]
+        votes = np.bincount(cells, minlength=len(texts) * len(scores))
+        votes = votes.reshape(len(texts), -1)[worded]
         winners[worded] = votes.argmax(axis=1)
         first_words = (np.cumsum(words.per_text) - words.per_text)[worded]
         evidence = np.add.reduceat(scores * (labels == winners[owners]), first_words, axis=1)
@@ -227,7 +229,7 @@ def label_languages(
 
     def label(batches: Batches) -> Batches:
         # Texts of like length go through the Viterbi pass together.
-        by_length = (batch.take(pc.sort_indices(pc.binary_length(batch["text"]))) for batch in batches)
+        by_length = (b.take(pc.sort_indices(pc.binary_length(b["text"]))) for b in batches)
         for part in slices(by_length, "text", _SLICE_BYTES):
             labelled = _label(part["text"].to_pylist(), shared.value, switch_penalty)
             yield pa.record_batch({"key": part["key"]} | labelled)

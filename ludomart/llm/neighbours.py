@@ -51,7 +51,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
 def _sample(rows: DataFrame, total: int, size: int) -> DataFrame:
     """At most `size` rows by hash. They are thinned first, so that little reaches the last task."""
     lot = F.xxhash64("id")
-    return rows.where(F.pmod(lot, F.lit(max(total, 1))) < 2 * size).orderBy(lot, "vector").limit(size)
+    thinned = rows.where(F.pmod(lot, F.lit(max(total, 1))) < 2 * size)
+    return thinned.orderBy(lot, "vector").limit(size)
 
 
 def build_index(
@@ -183,7 +184,11 @@ def _search(index: TreeIndex, queries: DataFrame, k: int, visits: int, cell_rows
         .agg(best)
         .select("id", F.posexplode("hits").alias("place", "hit"))
         .selectExpr(
-            "id AS query_id", "place + 1 AS rank", "hit.id", "0 - hit.shortfall AS score", "hit.leaf"
+            "id AS query_id",
+            "place + 1 AS rank",
+            "hit.id",
+            "0 - hit.shortfall AS score",
+            "hit.leaf",
         )
     )
 

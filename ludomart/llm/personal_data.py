@@ -159,7 +159,8 @@ def find_mentions(texts: DataFrame, recognisers: Sequence[Recogniser] = RECOGNIS
     """
     text = F.col("text")
     each = F.array(*(_matches(text, recogniser) for recogniser in (*recognisers, _IDENTIFIER)))
-    return texts.where(text.rlike("[0-9@]")).select("key", F.inline(F.flatten(F.array_compact(each))))
+    mentions = F.inline(F.flatten(F.array_compact(each)))
+    return texts.where(text.rlike("[0-9@]")).select("key", mentions)
 
 
 def _count_uses(texts: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -178,7 +179,8 @@ def _count_uses(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     contexts = places.select(F.explode(F.array(*keys)).alias("pattern"))
     wanted, uses = patterns.select("pattern"), F.count("*").alias("uses")
     if wanted.count() <= BROADCAST_PATTERNS:
-        return contexts.join(F.broadcast(wanted), "pattern", "left_semi").groupBy("pattern").agg(uses)
+        matching = contexts.join(F.broadcast(wanted), "pattern", "left_semi")
+        return matching.groupBy("pattern").agg(uses)
     return contexts.groupBy("pattern").agg(uses).join(wanted, "pattern", "left_semi")
 
 
@@ -193,8 +195,8 @@ def _trusted_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) -
         (F.sum("votes") / (F.col("fillers") + 1)).cast("double").alias("confidence"),
         F.sum("support").alias("support"),
     )
-    is_trusted = (F.col("confidence") >= settings.confidence) & (F.col("support") >= settings.support)
-    return scored.where(is_trusted).drop("fillers")
+    supported = scored.where(F.col("support") >= settings.support)
+    return supported.where(F.col("confidence") >= settings.confidence).drop("fillers")
 
 
 def _exact(number: Column) -> Column:
@@ -320,6 +322,6 @@ def redact(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "
 
     last_end = F.coalesce(F.array_max(F.col("spans")["end"]), F.lit(0))
     head = or_empty(F.array_join(F.transform("spans", replaced), ""))
-    clean = F.when(last_end == 0, original).otherwise(F.concat(head, F.substr(original, last_end + 1)))
+    clean = F.concat(head, F.substr(original, last_end + 1))
     columns = [(clean if name == text else F.col("row")[name]).alias(name) for name in docs.columns]
     return with_spans(docs, spans, key).select(*columns)

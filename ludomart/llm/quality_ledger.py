@@ -170,7 +170,8 @@ def ablations(
     so shows rules that are redundant. The ledger is first reduced to one row per pattern of bits.
     """
     bits = F.col("failure_bits")
-    patterns = entries.groupBy(bits).agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"))
+    amounts = F.count("*").alias("docs"), F.sum("n_words").alias("words")
+    patterns = entries.groupBy(bits).agg(*amounts)
     trials = [
         F.struct(
             F.lit(policy.version).alias("policy_version"),

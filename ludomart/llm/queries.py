@@ -33,7 +33,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth embedding, the 20 found among all others with the largest inner product."""
+    """For every twentieth embedding, the 20 others found with the largest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
     return nearest_neighbours(build_index(vectors), queries, NEIGHBOURS)
@@ -108,7 +108,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies once all are packed, without the ids themselves."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 

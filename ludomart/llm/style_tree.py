@@ -28,6 +28,7 @@ _LINK_LIST_SHARE = 0.7
 _CONTENT_BONUS, _HEADLINE_BONUS = 3, 3
 _PARTS_OF_PROSE = frozenset("blockquote dd dl figure li ol p pre ul".split())
 _SLICE_BYTES = 1 << 21
+_HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _DIGITS = re.compile("[0-9]+")
 
 
@@ -191,7 +192,7 @@ def main_text(html: str, root_key: int = 0, site: SiteTree = SiteTree()) -> str:
 
 def _site(url: str) -> Column:
     """A non-negative hash of the host, which is also the key of the site's root; null without."""
-    host = F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    host = F.lower(F.regexp_extract(url, _HOST, 1))
     return F.when(host != "", F.shiftrightunsigned(F.xxhash64(host), 1)).alias("site")
 
 
@@ -240,7 +241,7 @@ def site_trees(
     node with the most changing text, so that a site of copies of one page keeps its article.
     """
     nodes = materialize(nodes)
-    roots = materialize(nodes.where("node = site").select("site", F.col("pages").alias("all_pages")))
+    roots = materialize(nodes.where("node = site").selectExpr("site", "pages AS all_pages"))
     changing_text = F.col("chars") * F.col("pages") * F.col("content")
     yardstick = F.max(F.struct(changing_text, "content"))["content"]
     return (

@@ -287,7 +287,7 @@ class CompiledTokenizer:
 
         spelled = {token: symbols(token) for token in model["vocab"]}
         ids = {spelled[token]: number for token, number in model["vocab"].items()}
-        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         ranks = {(spelled[left], spelled[right]): i for i, (left, right) in enumerate(merges)}
         self.markers = {}
         for i, token in enumerate(spec["added_tokens"]):
@@ -324,7 +324,7 @@ class CompiledTokenizer:
             if not unicodedata.is_normalized("NFC", joined):
                 joined = _PLAIN_TEXT.sub(self._composed, joined)
             # The only capital whose lower case is two characters.
-            joined = joined.replace("İ", "i̇")
+            joined = joined.replace("İ", "i\u0307")
         given = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.intp)
         if not (kinds := self.kinds.take(given)).all():
             self._learn(given[kinds == UNKNOWN])
@@ -335,9 +335,11 @@ class CompiledTokenizer:
         marks[specials] = given[specials] - (_EDGE_CODE + 1) + _FIRST_SPECIAL
 
         encoded = np.frombuffer(codes.tobytes().decode("utf-32-le").encode(), np.uint8)
+        # A character of several bytes keeps its mark on the last of them.
         leading = np.flatnonzero(encoded & 0xC0 == 0x80) - 1
         owners = leading - np.arange(len(leading))
-        symbols, kinds = encoded + np.insert(marks, owners, 0), np.insert(kinds, owners, kinds[owners])
+        symbols = encoded + np.insert(marks, owners, 0)
+        kinds = np.insert(kinds, owners, kinds[owners])
         edges = kinds == EDGE
         kept = np.flatnonzero(~(edges | (kinds == SPACE)) if self.folds else ~edges)
         return symbols.take(kept), np.searchsorted(kept, np.flatnonzero(edges))

@@ -132,7 +132,8 @@ def decode_text(response: Message, entity: bytes) -> str:
     elif coding != "identity":
         raise MalformedRecord("unsupported content encoding")
     marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if entity.startswith(mark)]
-    declared = _CHARSET.findall((response.get("content-type") or "").encode() + b" " + entity[:1024])
+    content_type = (response.get("content-type") or "").encode()
+    declared = _CHARSET.findall(content_type) + _CHARSET.findall(entity[:1024])
     for charset in marked + [name.decode() for name in declared]:
         try:
             # The round trip removes the lone surrogates that a few codecs let through.

@@ -39,7 +39,9 @@ def test_an_excess_is_shared_again_until_no_target_is_above_its_cap(spark):
 
 def test_a_hot_source_is_flown_in_lanes_and_lands_on_its_target(spark):
     sources = ["hot", "hot", "hot", "other", None]
-    rows = [(n, "w " * (n * 37 % 101) if n % 50 else None, None, sources[n % 5]) for n in range(900)]
+    rows = [
+        (n, "w " * (n * 37 % 101) if n % 50 else None, None, sources[n % 5]) for n in range(900)
+    ]
     rows += [(900, "w " * 1000, None, "hot"), (901, None, None, "wordless")]
     docs = documents(spark, rows)
     planned = plan_mix(docs, (5, 2, 1), docs_per_lane=60)

@@ -15,13 +15,17 @@ SYLLABLES = {"aa": "ka lo mi tu", "bb": "sch ein ung ber", "cc": "да ни ро
 
 def speak(language, count, seed=0):
     generator = random.Random(seed)
-    return " ".join("".join(generator.choices(SYLLABLES[language].split(), k=2)) for _ in range(count))
+    return " ".join(
+        "".join(generator.choices(SYLLABLES[language].split(), k=2)) for _ in range(count)
+    )
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, speak(name, 100, n), name) for n, name in enumerate([*SYLLABLES] * 3)]
-    return fit_languages(documents(spark, [*rows, (9, "x", None), (10, None, "dd"), (11, "12", "ee")]))
+    return fit_languages(
+        documents(spark, [*rows, (9, "x", None), (10, None, "dd"), (11, "12", "ee")])
+    )
 
 
 def test_viterbi_finds_the_best_of_all_labellings():
@@ -42,14 +46,16 @@ def test_mixed_text_gets_spans_and_one_stray_word_does_not(spark, model):
     parts = [f"{speak('aa', 8)} schein {speak('aa', 7)}", speak("bb", 7).upper(), "дани"]
     text = "🎲 " + ". ".join(parts)
     [row] = label_languages(documents(spark, [(1, text)]), model).collect()
-    assert [(text[start:end], name) for start, end, name in row.spans] == list(zip(parts, SYLLABLES))
+    assert [(text[start:end], name) for start, end, name in row.spans] == list(
+        zip(parts, SYLLABLES)
+    )
     assert (row.language, row.score) == ("aa", pytest.approx(16 / 24))
 
 
 def test_odd_repeated_and_long_rows(spark, model):
     assert model.languages == list(SYLLABLES)
     cases = [
-        *((text, "und", 0.0) for text in (None, "", " 12 ½ ́ 🎲")),
+        *((text, "und", 0.0) for text in (None, "", " 12 ½ \u0301 🎲")),
         *[("жэюя", "cc", 1.0)] * 2,
         ("日本語", "aa", 1 / 3),
         (speak("bb", 50_000), "bb", 1.0),

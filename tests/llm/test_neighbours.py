@@ -24,14 +24,17 @@ def recall_of(found, vectors, k):
     for query, rows in by_query.items():
         assert [row.rank for row in rows] == list(range(1, k + 1))
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
-        best = [n for n in np.argsort(-(vectors @ vectors[query]).round(9), kind="stable") if n != query]
+        best = [
+            n for n in np.argsort(-(vectors @ vectors[query]).round(9), kind="stable") if n != query
+        ]
         hits += len({row.vec_id for row in rows}.intersection(best[:k]))
     return hits / (k * len(by_query))
 
 
 def clustered(count):
     random = np.random.default_rng(0)
-    vectors = random.normal(size=(30, 16))[np.arange(count) % 30] + random.normal(0, 0.3, (count, 16))
+    vectors = random.normal(size=(30, 16))[np.arange(count) % 30]
+    vectors += random.normal(0, 0.3, (count, 16))
     return (vectors * random.uniform(0.5, 2, (count, 1))).astype(np.float32).astype(float)
 
 
@@ -59,7 +62,14 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_key(spark):
     rows = embeddings(spark, [*usable, *enumerate(unusable, 10)])
     assert_rows(
         nearest_neighbours(build_index(rows), rows, 5).drop("leaf_visits"),
-        [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (2, 1, 3, 3.0), (2, 2, 1, 2.0), (3, 1, 2, 3.0), (3, 2, 1, 2.0)],
+        [
+            (1, 1, 2, 2.0),
+            (1, 2, 3, 2.0),
+            (2, 1, 3, 3.0),
+            (2, 2, 1, 2.0),
+            (3, 1, 2, 3.0),
+            (3, 2, 1, 2.0),
+        ],
     )
 
 

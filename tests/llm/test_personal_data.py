@@ -49,9 +49,13 @@ def test_running_totals(spark):
 
 def test_recognised_spans_equal_brute_force(spark):
     generator = random.Random(2)
-    pieces = [*"a@.-+ (🎲\n07", "255", "256", "0001", "1.2.3", "a@b.c", "4111 1111 1111 1111", "+1 555"]
+    pieces = [
+        *"a@.-+ (🎲\n07", "255", "256", "0001", "1.2.3", "a@b.c", "4111 1111 1111 1111", "+1 555"
+    ]
     texts = ["".join(generator.choices(pieces, k=n % 25)) for n in range(1500)]
-    rows = [*enumerate([*texts, *ODD_TEXTS, "a@b.c_d@e.f", "1.1.1.1 " * 3000]), *[(None, "a@b.c")] * 2]
+    rows = [
+        *enumerate([*texts, *ODD_TEXTS, "a@b.c_d@e.f", "1.1.1.1 " * 3000]), *[(None, "a@b.c")] * 2
+    ]
     expected = {(key, *span) for key, text in rows for span in brute_force_spans(text)}
     assert {kind for _, kind, _, _ in expected} == set(FORMS)
 
@@ -73,12 +77,16 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers(spark, monkeypatch, br
     decoys = [f"the 10.0.0.{n} and the cat and the dog" for n in range(5)] + ["the AB123456"]
     decoys += ["seen at 10.1.1.1"] * 20 + ["seen at XY987654", "call me on 2026-01-05"]
     spans = find_personal_data(documents(spark, enumerate(texts + decoys))).where("discovered")
-    found = [(row.kind, (texts + decoys)[row.doc_id][row.start : row.end]) for row in spans.collect()]
+    found = [
+        (row.kind, (texts + decoys)[row.doc_id][row.start : row.end]) for row in spans.collect()
+    ]
     assert sorted(found) == [("phone", number) for number in sorted([*local, "0800/12345"] * 2)]
 
 
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
-    rows = [(1, "🎲 0123456789 end"), (1, "🎲 0123456789 end"), (2, "clean"), (3, None), (None, "abcd")]
+    rows = [
+        (1, "🎲 0123456789 end"), (1, "🎲 0123456789 end"), (2, "clean"), (3, None), (None, "abcd")
+    ]
     spans = [(1, "ip", 2, 8), (1, "card", 3, 5), (1, "phone", 6, 10), (1, "email", 10, 12)]
     schema = "doc_id long, kind string, start int, end int, discovered boolean"
     cleaned = [*[(1, "🎲 [IP][EMAIL] end")] * 2, (2, "clean"), (3, None), (None, "[IP]")]

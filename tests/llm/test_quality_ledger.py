@@ -63,7 +63,9 @@ def test_policies_and_ablations_need_only_the_bits(spark):
     warning, other_warning = quality.SOME_REPEATS.mask, quality.SOME_SYMBOLS.mask
     bits = [0, short, short | shouting, shouting, shouting, warning, warning | other_warning]
     entries = frame(spark, "failure_bits long, n_words long", [(value, 10) for value in bits])
-    assert_rows(quality.apply_policy(entries).where("kept"), [(0, 10, True, 2), (warning, 10, True, 2)])
+    assert_rows(
+        quality.apply_policy(entries).where("kept"), [(0, 10, True, 2), (warning, 10, True, 2)]
+    )
     assert quality.apply_policy(entries, quality.BASE_POLICY).where("kept").count() == 5
     assert_rows(
         quality.ablations(entries, [quality.CURRENT_POLICY]).where("failing > 0"),

@@ -62,12 +62,16 @@ def test_neighbours_reach_their_recall(spark, sample_dir):
 def test_token_counts_are_those_of_the_library(spark, sample_dir, texts, token_ids):
     assert_rows(
         queries.token_counts(spark, sample_dir),
-        [(key, len(texts[key].encode()), len(ids), len(ids) > 2048) for key, ids in token_ids.items()],
+        [
+            (key, len(texts[key].encode()), len(ids), len(ids) > 2048)
+            for key, ids in token_ids.items()
+        ],
     )
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, sample_dir, texts):
-    rows, labels = queries.quality_verdicts(spark, sample_dir).collect(), column(sample_dir, "labels", "quality")
+    rows = queries.quality_verdicts(spark, sample_dir).collect()
+    labels = column(sample_dir, "labels", "quality")
     assert_rows([row[:6] for row in rows], [(key, *measured(text)) for key, text in texts.items()])
     for row in rows:
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
@@ -104,7 +108,9 @@ def test_each_source_comes_near_its_target(spark, sample_dir, texts):
     targets = {row.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(sum(len(text.split()) for text in texts.values()))
     for source, target in targets.items():
-        assert sum(row.taken for row in rows if row.source == source) == pytest.approx(target, rel=0.02)
+        assert sum(row.taken for row in rows if row.source == source) == pytest.approx(
+            target, rel=0.02
+        )
 
 
 def test_packed_pieces_cover_every_document(spark, sample_dir, token_ids):

@@ -35,15 +35,33 @@ def hintless_page(seed):
         ("", ""),
         ("just  text", "just text"),
         ("<p>a<b>b</b>\n&amp;&nbsp;&#233;<br>c<p>1 < 2 &lt;p&gt;", "ab & é c 1 < 2 <p>"),
-        ('<title>t</title><script>x="</p>"</script><style>p{}</style><p title="a>b">c<!-- <p>d', "c"),
+        (
+            '<title>t</title><script>x="</p>"</script><style>p{}</style><p title="a>b">c<!-- <p>d',
+            "c",
+        ),
         ("<nav>n</nav><article></article><footer>f</footer>", ""),
         ("<header><h1>site</h1></header><article><header><h1>a</h1></header><p>b</article>", "a b"),
-        ('<form><div class="has-sidebar"><h1>a</h1><p>b b b b</div><aside>s</aside></form>', "a b b b b"),
-        ('<article><p>a<div class="ad-slot">x</div><p hidden>x<p>b<button>x</button></article>', "a b"),
+        (
+            '<form><div class="has-sidebar"><h1>a</h1><p>b b b b</div><aside>s</aside></form>',
+            "a b b b b",
+        ),
+        (
+            '<article><p>a<div class="ad-slot">x</div><p hidden>x<p>b<button>x</button></article>',
+            "a b",
+        ),
         ('<main><p>a</p><div id="comments"><article><p>x x x x x</article></div></main>', "a"),
-        ('<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table><h2 id="menu">f', "a b c d e f"),
-        ("<div><h1>a</h1></div><div><section><p>b b<p>c</section><section><p>d</section></div>", "a b b c d"),
-        ('<article><p>a <a href="x">link</a><p><a href="x">only link</a></article>', "a link only link"),
+        (
+            '<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table><h2 id="menu">f',
+            "a b c d e f",
+        ),
+        (
+            "<div><h1>a</h1></div><div><section><p>b b<p>c</section><section><p>d</section></div>",
+            "a b b c d",
+        ),
+        (
+            '<article><p>a <a href="x">link</a><p><a href="x">only link</a></article>',
+            "a link only link",
+        ),
         (f"<article><p>a</p><ul>{LINKS}</ul></article>", "a"),
     ],
 )
@@ -59,7 +77,9 @@ def test_broken_markup_takes_linear_time(junk):
 def test_the_site_tree_removes_template_that_the_markup_does_not_declare(spark):
     rows = [(n, f"https://Site.example/{n}", hintless_page(n)) for n in range(1, 25)]
     assert main_text(rows[0][2]) != article(1)[1]
-    assert_rows(extract_main_text(pages(spark, rows)), [(n, url, article(n)[1]) for n, url, _ in rows])
+    assert_rows(
+        extract_main_text(pages(spark, rows)), [(n, url, article(n)[1]) for n, url, _ in rows]
+    )
 
 
 def test_importance_is_entropy(spark):
@@ -73,7 +93,12 @@ def test_copies_common_lines_and_odd_rows_keep_their_text(spark):
     html, text = article(3)
     rows = [(1, "http://copies.example/", f"<div>{html}</div>", text)] * 5
     rows += [
-        (n, "http://lines.example/", f"<article>{article(n)[0]}<p>Licensed.", f"{article(n)[1]} Licensed.")
+        (
+            n,
+            "http://lines.example/",
+            f"<article>{article(n)[0]}<p>Licensed.",
+            f"{article(n)[1]} Licensed.",
+        )
         for n in range(10, 20)
     ]
     rows += [(None, None, html, text), (2, "no url", None, ""), (3, "http://lines.example", "", "")]

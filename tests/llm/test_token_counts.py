@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 # Deliberately awkward fragments, made up for the test.
 FRAGMENTS = [
-    *"'stdm aAİΣß1²٣!>\n\t\0\x1c\x85\xa0 ̸😀",
+    *"'stdm aAİΣß1²٣!>\n\t\0\x1c\x85\xa0 \u0338😀",
     *("re", "ll", "  ", "é", "日本", "한", "</w>", "the", "a" * 20),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]

@@ -47,7 +47,9 @@ def placed_tokens(pieces):
 def test_the_dot_product_pairs_examples_whose_demands_complement_each_other():
     lengths, losses = np.array([50] * 8), np.array([45] * 4 + [5] * 4)
     placed = list(place(lengths, losses, Limits(100, 8, 50)))
-    assert [(p.sequence, p.loss_tokens) for p in placed] == [(n // 2, [45, 5][n % 2]) for n in range(8)]
+    assert [(p.sequence, p.loss_tokens) for p in placed] == [
+        (n // 2, [45, 5][n % 2]) for n in range(8)
+    ]
 
 
 def test_gaps_are_filled_only_on_request():
@@ -63,7 +65,9 @@ def test_every_token_of_odd_repeated_and_long_rows_is_placed_once(spark, encode)
     limits = Limits(512, 16, 512)
     pieces = pack(documents(spark, rows), limits, fill_gaps_from=8, pieces_per_lane=300).collect()
     assert placed_tokens(pieces) == Counter(
-        (key, at, token, True) for key, text in rows for at, token in enumerate([*encode(text), END])
+        (key, at, token, True)
+        for key, text in rows
+        for at, token in enumerate([*encode(text), END])
     )
     assert np.mean(sequence_lengths(pieces, limits)) > 0.98 * limits.tokens
 
@@ -72,7 +76,8 @@ def test_instruction_examples_stay_whole_under_all_three_limits(spark, encode):
     # The prompts and answers are made up for the test.
     rows = [(n, prose(n, n % 17) if n % 9 else None, prose(-n, n % 7)) for n in range(200)]
     rows.append((200, prose(1, 90), prose(2, 60)))
-    examples, limits = frame(spark, "doc_id long, ask string, text string", rows), Limits(200, 4, 60)
+    examples = frame(spark, "doc_id long, ask string, text string", rows)
+    limits = Limits(200, 4, 60)
     packed = pack(examples, limits, prompt="ask")
     pieces = packed.collect()
     assert placed_tokens(pieces) == Counter(

@@ -18,7 +18,10 @@ from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpus import with_clashes
 
-PAGE = '<title>Café</title><meta name=a content="b"><script>x</script><p>One &amp; <a href="/2">two</a><p>3'
+PAGE = (
+    '<title>Café</title><meta name=a content="b"><script>x</script>'
+    '<p>One &amp; <a href="/2">two</a><p>3'
+)
 
 
 def sha1(content):
@@ -69,7 +72,7 @@ CASES = {
     "plain text": (response(b"a <b>\n", "Content-Type: text/plain"), "a <b>\n", None),
     "header charset": (response(b"\xe9", "content-type: text/html; charset=latin-1"), "é", None),
     "meta charset": (response(b"<meta charset='koi8-r'>\xc4"), "д", None),
-    "unknown charset": (response(b"\xff", "Content-Type: text/html;charset=hex"), "�", None),
+    "unknown charset": (response(b"\xff", "Content-Type: text/html;charset=hex"), "\ufffd", None),
     "byte order mark": (response("é".encode("utf-16")), "é", None),
     "chunked and zipped": (
         response(CHUNKED, "Transfer-Encoding: chunked", "Content-Encoding: gzip", payload=ZIPPED),
@@ -77,7 +80,9 @@ CASES = {
         None,
     ),
     "image": (response(b"\x89PNG", "Content-Type: image/png"), None, None),
-    "not zipped": (response(b"\xff\xff", "Content-Encoding: gzip"), None, "broken content encoding"),
+    "not zipped": (
+        response(b"\xff\xff", "Content-Encoding: gzip"), None, "broken content encoding"
+    ),
     "other payload": (response(b"a", payload=b"b"), "a", "payload digest differs"),
     "cut": (response(b"ab")[:-1], "a", "truncated; block digest differs; payload digest differs"),
 }
@@ -95,7 +100,9 @@ def test_payloads(case):
 def test_odd_rows(spark):
     page = response(b"a")
     sources = [None, b"", b"WARC/1.0\r\n\r\n", response(b"", kind="request")]
-    records = frame(spark, "path int, record binary", [*enumerate(sources), (None, page), (None, page)])
+    records = frame(
+        spark, "path int, record binary", [*enumerate(sources), (None, page), (None, page)]
+    )
     derived = [(None, *row) for row in derive_from_record(page)] * 2
     problems = enumerate(["not WARC", "not WARC", "no content length"])
     unreadable = [(key, *[None] * 7, problem, None) for key, problem in problems]
