@@ -1,11 +1,11 @@
 """What the models share: a fixed hold-out and bag-of-words features."""
 
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOLD_OUT_EVERY = 5
-MAX_WORDS = 2**17
+WORD_FEATURES = 2**17
 
 # A word, or a single Han character or symbol, since those are written without spaces.
 _TOKEN = r"[\p{IsHan}\p{So}]|[\p{L}\p{M}\p{N}&&[^\p{IsHan}]]+"
@@ -16,15 +16,12 @@ def is_held_out(key: str) -> Column:
     return F.col(key) % HOLD_OUT_EVERY == 0
 
 
-def with_word_counts(
-    rows: DataFrame, text: str, is_example: Column, max_words: int = MAX_WORDS
-) -> DataFrame:
-    """Add `features`: how often the whole text has each of the examples' most common words.
+def with_word_counts(rows: DataFrame, text: str) -> DataFrame:
+    """Add `features`: the counts of all lower-cased words of the whole text.
 
-    Words are lower-cased. Every text ends on an empty word, so the vocabulary is never empty.
+    Words are hashed into a space of fixed size, so none is dropped and no vocabulary is gathered.
     """
     tokenizer = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=_TOKEN, gaps=False)
     worded = tokenizer.transform(rows.withColumn("_text", F.coalesce(text, F.lit(""))))
-    worded = worded.withColumn("_words", F.array_append("_words", ""))
-    counter = CountVectorizer(inputCol="_words", outputCol="features", vocabSize=max_words)
-    return counter.fit(worded.where(is_example)).transform(worded).drop("_text", "_words")
+    counter = HashingTF(inputCol="_words", outputCol="features", numFeatures=WORD_FEATURES)
+    return counter.transform(worded).drop("_text", "_words")

@@ -5,12 +5,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.models.features import MAX_WORDS, is_held_out, with_word_counts
+from ludomart.models.features import is_held_out, with_word_counts
 from ludomart.operators.numbering import number_and_count
 from ludomart.session import materialize
 
-# A model holds one weight per class and word. With very many classes it knows fewer words.
-MAX_MODEL_WEIGHTS = 2**23
+# Most hashed features stay empty, and adding a whole word to each would drown a small class.
+SMOOTHING = 0.01
 
 
 def review_sentiment(review_texts: DataFrame) -> DataFrame:
@@ -26,9 +26,9 @@ def review_sentiment(review_texts: DataFrame) -> DataFrame:
         # With one verdict or none, the words carry no information.
         scored = reviews.withColumn("probability", F.lit((positive + 1) / (examples + 2)))
     else:
-        featured = with_word_counts(reviews, "review", is_example)
+        featured = with_word_counts(reviews, "review")
         training = featured.where(is_example).withColumn("label", F.col("voted_up").cast("double"))
-        model = NaiveBayes(predictionCol="").fit(training)
+        model = NaiveBayes(smoothing=SMOOTHING, predictionCol="").fit(training)
         scored = model.transform(featured).withColumn(
             "probability", vector_to_array(F.col("probability"))[1]
         )
@@ -38,7 +38,8 @@ def review_sentiment(review_texts: DataFrame) -> DataFrame:
 def suggest_genres(dim_game: DataFrame, game_genre: DataFrame) -> DataFrame:
     """Each game with the genre that its description suggests, whether it lists any or not.
 
-    A game with several genres is an example of each of them, at a share of the weight.
+    A game with several genres is an example of each of them, at a share of the weight. A genre is
+    judged by the words of all the other genres, so that a rare one is estimated as well as any.
     """
     genres = game_genre.dropna().groupBy("appid").agg(F.collect_list("genre_id").alias("genres"))
     games = materialize(
@@ -55,11 +56,12 @@ def suggest_genres(dim_game: DataFrame, game_genre: DataFrame) -> DataFrame:
     if classes < 2:
         predicted = games.withColumn("label", F.lit(0))
     else:
-        words = max(1, min(MAX_WORDS, MAX_MODEL_WEIGHTS // classes))
-        featured = with_word_counts(games, "short_description", ~F.col("held_out"), words)
+        featured = with_word_counts(games, "short_description")
         training = examples(featured).join(labels, "genre_id")
         training = training.withColumn("share", 1 / F.size("genres"))
-        learner = NaiveBayes(weightCol="share", probabilityCol="")
+        learner = NaiveBayes(
+            modelType="complement", smoothing=SMOOTHING, weightCol="share", probabilityCol=""
+        )
         predicted = learner.fit(training).transform(featured)
         predicted = predicted.withColumn("label", F.col("prediction").cast("bigint"))
     return predicted.join(labels, "label", "left").select(

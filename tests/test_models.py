@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludomart import schemas
-from ludomart.models import forecast, market, queries, recommend, texts
+from ludomart.models import features, forecast, market, queries, recommend, texts
 from ludomart.plans.tables import open_tables
 from ludomart.session import materialize
 from ludomart.silver.owners import clean_owner_estimates
@@ -48,6 +48,12 @@ def test_sentiment_ignores_case_and_held_out_verdicts(spark):
     assert chance[1] == chance[3] > chance[4] == chance[6] > chance[2] >= chance[7]
 
 
+def test_every_word_of_a_huge_vocabulary_is_counted(spark):
+    count = 3 * features.WORD_FEATURES
+    text = frame(spark, "text string", [(" ".join(f"w{n}" for n in range(count)),)])
+    assert features.with_word_counts(text, "text").first().features.values.sum() == count
+
+
 def test_suggested_genres_beat_the_most_common_one(spark, sample_dir):
     genres = {pair for pair in sql_rows(sample_dir, "game_genre") if pair[1] is not None}
     [(most_common, _)] = Counter(genre for appid, genre in genres if appid % 5).most_common(1)
