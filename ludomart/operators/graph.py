@@ -1,13 +1,14 @@
 """Graph algorithms on DataFrames.
 
-Nodes are linked by belonging to the same team. A team of n stands for n * (n - 1) / 2 links, and
-none of these algorithms writes those links out.
+Nodes are linked by belonging to the same team. A team of n stands for n * (n - 1) / 2 links. Only
+`count_teammates` ever lists some of them, and it shares that work out in blocks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.operators.dedupe import keep_first, keep_last
+from ludomart.operators.joins import join_in_blocks
 from ludomart.session import checkpoint, materialize
 
 ITERATIONS_PER_CHECKPOINT = 4
@@ -102,7 +103,8 @@ def count_teammates(memberships: DataFrame) -> DataFrame:
 
     Two things keep big teams from producing all their pairs. A node's largest team is counted by
     its size, and only its other teams are searched. And nodes with the same set of teams, told by
-    a 128-bit fingerprint, are handled once, as a class.
+    a 128-bit fingerprint, are handled once, as a class. The pairs of classes that remain in a big
+    team are formed in blocks, by many tasks.
     """
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(salt), "team")) for salt in (1, 2)))
     nodes = materialize(
@@ -113,10 +115,9 @@ def count_teammates(memberships: DataFrame) -> DataFrame:
     classes = materialize(keep_first(nodes, ["kind"], ["node"], members=F.count("*")))
     seats = materialize(memberships.select("team", "node").join(classes, "node"))
     others = seats.select("team", F.col("kind").alias("other"), "members")
+    guests = seats.where(F.col("team") != F.col("home")).select("team", "kind", "home")
     met_elsewhere = (
-        seats.where(F.col("team") != F.col("home"))
-        .select("team", "kind", "home")
-        .join(others, "team")
+        join_in_blocks(guests, others, "team")
         .select("kind", F.col("home").alias("team"), "other", "members")
         .join(others, ["team", "other"], "left_anti")
         .distinct()

@@ -11,11 +11,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludomart.operators.joins import join_in_blocks
+from ludomart.operators.shaping import union_all
 from ludomart.session import materialize
 
 # Two sets of up to this size meet on this many of their rarest tokens; longer ones meet on a part.
 SHORT_SET = 25
 SIGNATURE_TOKENS = 4
+# A signature that more sets share takes in one more token.
+CROWDED_SIGNATURE = 16
 # Long sets are cut into parts by size class, and each class is this much larger than the last.
 SIZE_CLASS_RATIO = 1.1
 
@@ -66,7 +70,9 @@ def _unfold(matches: DataFrame, members: DataFrame, groups: DataFrame) -> DataFr
 
 def _candidates(left: DataFrame, right: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs of groups that meet on a `signature`, and each group of copies with itself."""
-    met = left.withColumnRenamed("group", "other").join(right, "signature").where("group != other")
+    left, right = (side.select("signature", "group") for side in (left, right))
+    met = join_in_blocks(left.toDF("signature", "other"), right, "signature")
+    met = met.where("group != other")
     copies = groups.where(F.col("copies") > 1).select("group", "group")
     pairs = met.select(F.least("group", "other"), F.greatest("group", "other")).union(copies)
     pairs = pairs.toDF("group_a", "group_b").distinct()
@@ -98,26 +104,37 @@ def _token_signatures(groups: DataFrame, threshold: Fraction, width: int) -> Dat
 
     If a set may hold at most d tokens that its partner lacks, then the first `width` tokens that
     they share lie among its first d + `width`. A set emits these choices for each size that a
-    partner can have, because knowing both sizes makes d small. Candidates are then rare even when
-    every single token is common.
+    partner can have, because knowing both sizes makes d small. The same holds for any greater
+    width, so a signature that many sets share is lengthened, for all of them alike, until few do.
+    Candidates are then rare even when every single token is common.
     """
     size, partner_size = F.col("size"), F.col("partner_size")
     smallest, largest = F.ceil(_times(size, threshold)), F.floor(_times(size, 1 / threshold))
     overlap = F.ceil(_times(size + partner_size, threshold / (1 + threshold))).cast("int")
     sizes = F.xxhash64(size + partner_size, F.abs(size - partner_size))
     rows = (
-        _rarest_first(groups.where(F.size("value") <= SHORT_SET))
+        materialize(_rarest_first(groups.where(F.size("value") <= SHORT_SET)))
         .withColumn("partner_size", F.explode(F.sequence(smallest, largest)))
         .where((partner_size <= SHORT_SET) & (overlap >= width))
         .withColumns({"signature": sizes, "spare": size - overlap, "at": F.lit(0)})
     )
-    for chosen in range(1, width + 1):
+    sides = {"left": size <= partner_size, "right": size >= partner_size}
+    rows = rows.withColumns(sides | {"overlap": overlap})
+    finished = []
+    for chosen in range(1, SHORT_SET + 1):
         places = F.sequence(F.col("at") + 1, F.col("spare") + chosen)
         rows = rows.withColumn("at", F.explode(places)).withColumn(
             "signature", F.xxhash64("signature", F.element_at("tokens", F.col("at")))
         )
-    sides = {"left": size <= partner_size, "right": size >= partner_size}
-    return rows.withColumns(sides).select("group", "signature", *sides)
+        if chosen < width:
+            continue
+        shared_by = rows.where(F.col("overlap") > chosen).groupBy("signature").count()
+        crowded = materialize(shared_by.where(F.col("count") > CROWDED_SIGNATURE).drop("count"))
+        finished.append(rows.join(crowded, "signature", "left_anti"))
+        if crowded.isEmpty():
+            break
+        rows = materialize(rows.join(crowded, "signature", "left_semi"))
+    return union_all(part.select("group", "signature", *sides) for part in finished)
 
 
 def _part_signatures(groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -163,8 +180,8 @@ def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1) -> Da
     eligible = items.where(F.size("value") >= min_size)
     members, groups = _fold(eligible.select("item", F.sort_array("value").alias("value")))
     width = min(SIGNATURE_TOKENS, math.ceil(min_size * threshold))
-    signatures = _token_signatures(groups, threshold, width).union(
-        _part_signatures(groups, threshold)
+    signatures = materialize(
+        _token_signatures(groups, threshold, width).union(_part_signatures(groups, threshold))
     )
     either = F.size("value_a") + F.size("value_b") - F.col("shared")
     matches = (

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludomart.mining import bundles, lookalikes, queries, studios
-from ludomart.operators import graph, similarity
+from ludomart.operators import graph, joins, similarity
 from tests.builders import frame
 from tests.compare import assert_rows, sql_rows
 
@@ -41,7 +41,9 @@ def test_groups_follow_a_long_chain_and_a_hub(spark):
     )
 
 
-def test_influence_with_large_overlapping_and_repeated_teams(spark):
+@pytest.mark.parametrize("block_rows", [joins.BLOCK_ROWS, 7])
+def test_influence_with_large_overlapping_and_repeated_teams(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(joins, "BLOCK_ROWS", block_rows)
     generator = random.Random(3)
     names = [f"s{n}" for n in range(120)]
     teams = [names[:60], names[:60], names[30:90], ["alone"]]
@@ -81,6 +83,30 @@ def test_similar_sets_misses_no_pair(spark, threshold, min_size):
     assert_rows(similarity.similar_sets(items, threshold, min_size), expected)
 
 
+def test_crowded_signatures_are_lengthened_and_lose_no_pair(spark, monkeypatch):
+    generator, met = random.Random(6), []
+    sets = [set(generator.sample(range(18), generator.randint(8, 10))) for _ in range(700)]
+    items = frame(spark, "item int, value array<int>", enumerate(map(list, sets)))
+    expected = [
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if len(a & b) >= 4 * len(a ^ b)
+    ]
+
+    def counted_join(*arguments):
+        met.append(joins.join_in_blocks(*arguments))
+        return met[-1]
+
+    monkeypatch.setattr(similarity, "join_in_blocks", counted_join)
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 5)
+    for crowd in (len(sets), 2):
+        monkeypatch.setattr(similarity, "CROWDED_SIGNATURE", crowd)
+        pairs = similarity.similar_sets(items, Fraction(4, 5), 5)
+        assert_rows(pairs.select("item_a", "item_b"), expected)
+    short, lengthened = (rows.where("group != other").count() for rows in met)
+    assert lengthened < short / 3
+
+
 def test_a_crowd_of_copies_gives_each_pair_once(spark):
     copies = similarity.BLOCK_ITEMS + 100
     tags = [list("abcde")] * copies + [list("fedcba")] * copies + [list("vwxyz")]
