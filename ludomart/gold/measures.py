@@ -11,13 +11,17 @@ from ludomart import schemas
 from ludomart.functions.times import utc_day
 from ludomart.operators.dedupe import keep_last
 
+_MORE_THAN_ANY_MICROS = 10**18
+
 
 def player_measures(fact_player_count: DataFrame, *key: str) -> DataFrame:
     """Per key: the number of polls, and the least, peak, mean and latest count.
 
     `peak_at` is when the peak was first reached.
     """
-    highest_then_earliest = F.struct("player_count", -F.unix_micros("fetched_at"))
+    # One decimal ranks by count and then by time. A struct would make Spark sort the whole fact.
+    scaled_count = F.col("player_count").cast("decimal(19,0)") * _MORE_THAN_ANY_MICROS
+    highest_then_earliest = scaled_count - F.unix_micros("fetched_at")
     return fact_player_count.groupBy(*key).agg(
         F.count("*").alias("polls"),
         F.min("player_count").alias("min_players"),

@@ -90,11 +90,14 @@ def catalog_cube(dim_game: DataFrame, game_genre: DataFrame, fact_reviews: DataF
     """
     reviews = F.when(F.col("total_reviews") > 0, widen(F.col("total_reviews")))
     games = _with_release_year(dim_game).join(latest_reviews(fact_reviews), "appid", "left")
-    games = games.select("appid", "release_year", "is_free", reviews.alias("reviews"))
-    by_genre = games.join(game_genre.dropna(subset="genre_id"), "appid", "left")
+    genres = game_genre.groupBy("appid").agg(F.collect_list("genre_id").alias("genres"))
+    no_genre = F.array(F.lit(None).cast("string"))
+    own_genres = F.when(F.size("genres") > 0, F.col("genres")).otherwise(no_genre)
+    entries = F.posexplode(F.concat(no_genre, own_genres)).alias("entry", "genre_id")
     cells = (
-        by_genre.withColumn("level", F.lit(0))
-        .unionByName(games.withColumn("level", F.lit(4)), allowMissingColumns=True)
+        games.join(genres, "appid", "left")
+        .select("release_year", "is_free", reviews.alias("reviews"), entries)
+        .withColumn("level", F.when(F.col("entry") == 0, 4).otherwise(0))
         .groupBy("level", "genre_id", "release_year", "is_free")
         .agg(F.count("*").alias("games"), F.sum("reviews").alias("reviews"))
     )

@@ -24,17 +24,18 @@ def _pooled(*totals: str) -> list[Column]:
 
 
 def performance(
-    dimension: DataFrame, bridge: DataFrame, fact_reviews: DataFrame, key: str
+    dimension: DataFrame, bridge: DataFrame, fact_reviews: DataFrame, key: str, *extra: Column
 ) -> DataFrame:
     """Each row of a dimension with its games, its rated games and their pooled reviews.
 
-    `key` is the id column that the dimension shares with its bridge.
+    `key` is the id column that the dimension shares with its bridge; `extra` are more aggregates.
     """
     games = bridge.join(latest_reviews(fact_reviews), "appid", "left")
     pooled = games.groupBy(key).agg(
         F.count("*").alias("games"),
         F.count_if(_is_rated()).alias("rated_games"),
         *_pooled("total_reviews", "total_positive"),
+        *extra,
     )
     return dimension.join(pooled, key)
 
@@ -42,9 +43,14 @@ def performance(
 def top_firms(
     dimension: DataFrame, bridge: DataFrame, fact_reviews: DataFrame, key: str, count: int = 25
 ) -> DataFrame:
-    """The developers or publishers whose games have the most reviews."""
-    firms = performance(dimension, bridge, fact_reviews, key).drop("rated_games", "total_positive")
-    return top(firms, [F.desc("total_reviews"), key], count)
+    """The developers or publishers whose games have the most reviews.
+
+    They are ranked by the exact sum, which is shown as null if it exceeds 64 bits.
+    """
+    exact = F.sum(widen(_if_rated("total_reviews"))).alias("exact_reviews")
+    firms = performance(dimension, bridge, fact_reviews, key, exact)
+    ranked = top(firms, [F.desc("exact_reviews"), key], count)
+    return ranked.drop("rated_games", "total_positive", "exact_reviews")
 
 
 def review_summary(fact_reviews: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from math import ceil, floor
 
 from ludomart import schemas
+from ludomart.gold.measures import player_measures
 from ludomart.reports import activity, audience, catalog, queries, ratings, sketches
 from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, NOON, frame, page
 from tests.compare import assert_rows, sql_rows
@@ -33,6 +34,21 @@ def test_many_reviews_beat_a_perfect_few(spark):
     assert_rows(best.select("pos", "name"), [(1, "many"), (2, "few")])
 
 
+def test_a_firm_whose_total_overflows_still_ranks_first(spark):
+    firms = frame(spark, schemas.DIM_PUBLISHER, [(1, "unrated"), (2, "small"), (3, "huge")])
+    bridge = frame(spark, schemas.GAME_PUBLISHER, [(1, 1), (2, 2), (3, 3), (4, 3)])
+    totals = [(2, NOON, 5, 1), (3, NOON, 2**63 - 1, 1), (4, NOON, 2**63 - 1, 1)]
+    ranked = ratings.top_firms(firms, bridge, frame(spark, schemas.REVIEWS, totals), "publisher_id")
+    assert_rows(
+        ranked.select("pos", "publisher_id", "total_reviews"), [(1, 3, None), (2, 2, 5), (3, 1, 0)]
+    )
+
+
+def test_the_peak_is_dated_by_its_first_poll_even_for_the_largest_counts(spark):
+    fact = polls(spark, (1, -9000, 2**63 - 2), (1, 1, 2**63 - 1), (1, 0, 2**63 - 1))
+    assert_rows(player_measures(fact, "appid").select("peak_at"), [(NOON,)])
+
+
 def test_the_cube_counts_a_game_once_across_genres(spark):
     games = frame(spark, schemas.DIM_GAME, [(1,), (2,)])
     bridge = frame(spark, schemas.GAME_GENRE, [(1, "a"), (1, "b"), (1, None)])
