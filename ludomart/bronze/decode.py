@@ -5,20 +5,14 @@ from pyspark.sql import functions as F
 
 from ludomart import schemas
 from ludomart.bronze.responses import HOLDS_DATA, documents, with_document, with_requested_entry
-from ludomart.functions.documents import (
-    is_object,
-    mark,
-    marked_member,
-    member,
-    members,
-    read_as,
-    unmark,
-)
+from ludomart.functions.documents import is_object, mark, member, members, read_as, unmark
 from ludomart.functions.numbers import parse_double
 from ludomart.functions.text import empty_to_null
-from ludomart.functions.times import iso_text, minute_key, utc_day
+from ludomart.functions.times import iso_text, minute_key, parse_instant, utc_day
 from ludomart.operators.dedupe import keep_last
 from ludomart.operators.shaping import evaluate_once
+from ludomart.sources.export import Export
+from ludomart.sources.warehouse import RawTables
 
 # The ranked lists, in the order in which they are chained.
 TOP_LISTS = ("top_recent", "top_alltime")
@@ -41,37 +35,40 @@ def _payloads(found: DataFrame, payload: Column) -> DataFrame:
         F.col("appid").alias("requested_appid"),
         F.col("name").alias("source_name"),
         F.col("fetched_at").alias("extracted_at"),
-        payload.alias("payload"),
+        payload,
     )
 
 
 def decode_details(responses: DataFrame) -> DataFrame:
-    """Each successful store page, whole, stamped with the requested app and the fetch time."""
-    found = _app_documents(responses, "details")
-    pages = evaluate_once(found, page=marked_member(F.col("entry"), "data"))
-    return _payloads(pages.where(is_object(F.col("page"))), unmark(F.col("page")))
+    """Each successful store page, whole and still `marked`, with the requested app and the time."""
+    found, page = _app_documents(responses, "details"), F.col("entry.data")
+    return _payloads(found.where(is_object(page)), page.alias("marked"))
 
 
 def decode_reviews(responses: DataFrame) -> DataFrame:
     """Each successful review response, whole, stamped like a store page."""
-    return _payloads(_app_documents(responses, "reviews"), F.col("body"))
+    return _payloads(_app_documents(responses, "reviews"), F.col("body").alias("payload"))
 
 
 def decode_owner_estimates(responses: DataFrame) -> DataFrame:
     """Each non-empty owner estimate, whole, stamped like a store page."""
-    return _payloads(_app_documents(responses, "owners"), F.col("body"))
+    return _payloads(_app_documents(responses, "owners"), F.col("body").alias("payload"))
 
 
 def snapshot_records(payloads: DataFrame, declared: schemas.Schema) -> DataFrame:
     """Decoded payloads as snapshot records: the declared members, typed, beside the payload."""
-    typed = read_as(mark(F.col("payload")), schemas.ddl(declared))
+    if "marked" in payloads.columns:
+        payloads = payloads.withColumn("payload", unmark(F.col("marked")))
+    else:
+        payloads = payloads.withColumn("marked", mark(F.col("payload")))
+    typed = read_as(F.col("marked"), schemas.ddl(declared))
     lineage = {
         "source_appid": F.col("requested_appid"),
         "extracted_timestamp": iso_text(F.col("extracted_at")),
         "success": F.lit(1),
     }
     records = evaluate_once(payloads, typed=typed).select(*payloads.columns, "typed.*")
-    return records.withColumns(lineage)
+    return records.withColumns(lineage).drop("marked")
 
 
 def decode_player_counts(responses: DataFrame) -> DataFrame:
@@ -145,6 +142,14 @@ def decode_featured(list_responses: DataFrame) -> DataFrame:
     return keep_last(pages, ["minute_key"], ["response_seq"])
 
 
+def featured_pages(raw: RawTables) -> DataFrame:
+    """The featured history of a warehouse, or that which an export's responses would give."""
+    if isinstance(raw, Export):
+        return decode_featured(raw.list_responses.read())
+    extracted_at = parse_instant(F.col("extracted_timestamp")).alias("extracted_at")
+    return raw.featured.read().select("minute_key", "response_seq", extracted_at, "payload")
+
+
 def good_top_lists(list_responses: DataFrame) -> DataFrame:
     """The top-list responses whose `doc` is an object keyed by app ids only."""
 

@@ -5,39 +5,49 @@ after a stop at any point, without doubling a row.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart import schemas
 from ludomart.bronze import decode
+from ludomart.bronze.catalog import ingest_catalog
 from ludomart.bronze.targets import TARGET_COUNT, select_targets
 from ludomart.functions.times import iso_text, parse_instant, utc_day
 from ludomart.operators.dedupe import keep_first
 from ludomart.operators.series import distinct_days
 from ludomart.operators.shaping import project, union_all
-from ludomart.session import checkpoint, run_together
-from ludomart.sources import flat_files
+from ludomart.schemas import RAW_TABLES
+from ludomart.session import materialize, run_together
 from ludomart.sources.arrival import number_arrivals
 from ludomart.sources.export import Export
-from ludomart.sources.locations import Location
 from ludomart.sources.logs import CsvLog
-from ludomart.sources.snapshots import JsonSnapshots, MinuteDocuments, Snapshots
+from ludomart.sources.snapshots import JsonSnapshots, MinuteDocuments
+from ludomart.sources.tables import Table
 from ludomart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-RAW_TABLES = {
-    "catalog": schemas.CATALOG,
-    "details": schemas.DETAILS,
-    "player_counts": schemas.PLAYER_COUNT_LOG,
-    "reviews": schemas.REVIEW_SNAPSHOTS,
-    "achievements": schemas.ACHIEVEMENT_LOG,
-    "owners": schemas.OWNER_SNAPSHOTS,
-}
+
+class Extent(NamedTuple):
+    """The days and sequence numbers of a source's responses, which bound what they can change."""
+
+    days: Sequence[date] = ()
+    first: int = 1
+    last: int = 0
+
+
+def extents(responses: DataFrame) -> dict[str, Extent]:
+    """The extent of every source, from one pass over the responses without their bodies."""
+    days = F.sort_array(F.collect_set(utc_day(F.col("fetched_at"))))
+    known = responses.where(F.col("source").isin(*RAW_TABLES))
+    found = known.groupBy("source").agg(days, F.min("ingest_seq"), F.max("ingest_seq")).collect()
+    return defaultdict(Extent, {source: Extent(*bounds) for source, *bounds in found})
 
 
 def import_export(export: Export, warehouse: Warehouse, tables: Iterable[str] = RAW_TABLES) -> None:
@@ -54,42 +64,6 @@ def import_export(export: Export, warehouse: Warehouse, tables: Iterable[str] =
     run_together(warehouse.spark, jobs)
 
 
-def adopt_files(files: Location, warehouse: Warehouse, table: str, line_ending: str = "\n") -> None:
-    """Start a raw table from the flat files of a single-machine collector, which stay untouched.
-
-    The catalog comes as dated Parquet files, the other snapshots as dated JSON arrays and the logs
-    as CSV. The order of the files becomes the order of arrival.
-    """
-    target = getattr(warehouse.raw, table)
-    columns = schemas.without(RAW_TABLES[table], "ingest_seq")
-    if isinstance(target, CsvLog):
-        scan = flat_files.read_plain_csv(files, columns, line_ending)
-        target.create(flat_files.number_in_file_order(scan, "ingest_seq"))
-    elif isinstance(target, JsonSnapshots):
-        scan = flat_files.read_json_arrays(files, columns)
-        target.create(flat_files.number_in_file_order(scan, "ingest_seq"))
-    else:
-        target.create(flat_files.read_dated_parquet(files, columns))
-
-
-def ingest_catalog(responses: DataFrame, snapshots: Snapshots) -> DataFrame:
-    """Store each day's latest complete catalog run in place of that day's snapshot.
-
-    All pages of a run must be among the responses of the same load.
-    """
-    runs = checkpoint(decode.catalog_runs(responses))
-    days = runs.select("snapshot_date", "apps", "failed_runs").collect()
-    for day, apps, failed_runs in days:
-        if failed_runs:
-            logger.warning("Left out %d failed catalog run(s) of %s", failed_runs, day)
-        if apps == 0:
-            snapshots.clear_partition(day)
-    written = [day.snapshot_date for day in days if day.apps]
-    if written:
-        snapshots.replace_partitions(decode.decode_catalog(responses, runs))
-    return snapshots.read_days(written)
-
-
 def stored_apps(records: DataFrame) -> DataFrame:
     """The `appid` that each snapshot record answers for, with its `snapshot_date`.
 
@@ -99,21 +73,13 @@ def stored_apps(records: DataFrame) -> DataFrame:
     return records.select("snapshot_date", F.coalesce(*known).alias("appid"))
 
 
-def response_days(responses: DataFrame) -> list[date]:
-    """The UTC days on which responses were fetched: the only snapshots that they can change."""
-    return distinct_days(responses, utc_day(F.col("fetched_at")))
-
-
 def _resume(
-    responses: DataFrame,
-    unpack: Callable[[DataFrame], DataFrame],
-    declared: schemas.Schema,
-    snapshots: JsonSnapshots,
+    payloads: DataFrame, declared: schemas.Schema, snapshots: JsonSnapshots, extent: Extent
 ) -> DataFrame:
     """Add each app's first success of a day, unless that day's snapshot already has the app."""
     key = ["snapshot_date", "requested_appid"]
-    done = stored_apps(snapshots.read_days(response_days(responses))).toDF(*key).distinct()
-    new = keep_first(unpack(responses), key, ["response_seq"]).join(done, key, "left_anti")
+    done = stored_apps(snapshots.read_days(extent.days)).toDF(*key).distinct()
+    new = keep_first(payloads, key, ["response_seq"]).join(done, key, "left_anti")
     numbered = number_arrivals(snapshots, new, ["response_seq"])
     if numbered is None:
         return snapshots.read_days([])
@@ -122,51 +88,92 @@ def _resume(
     return project(records, snapshots.schema)
 
 
-def ingest_details(responses: DataFrame, snapshots: JsonSnapshots) -> DataFrame:
+def ingest_details(
+    responses: DataFrame, snapshots: JsonSnapshots, extent: Extent | None = None
+) -> DataFrame:
     """Add store pages to the snapshots of their days."""
-    return _resume(responses, decode.decode_details, schemas.DETAILS_PAYLOAD, snapshots)
+    payloads, extent = decode.decode_details(responses), extent or extents(responses)["details"]
+    return _resume(payloads, schemas.DETAILS_PAYLOAD, snapshots, extent)
 
 
-def ingest_reviews(responses: DataFrame, snapshots: JsonSnapshots) -> DataFrame:
+def ingest_reviews(
+    responses: DataFrame, snapshots: JsonSnapshots, extent: Extent | None = None
+) -> DataFrame:
     """Add review summaries and samples to the snapshots of their days."""
-    return _resume(responses, decode.decode_reviews, schemas.REVIEWS_PAYLOAD, snapshots)
+    payloads, extent = decode.decode_reviews(responses), extent or extents(responses)["reviews"]
+    return _resume(payloads, schemas.REVIEWS_PAYLOAD, snapshots, extent)
 
 
-def ingest_owner_estimates(responses: DataFrame, snapshots: JsonSnapshots) -> DataFrame:
+def ingest_owner_estimates(
+    responses: DataFrame, snapshots: JsonSnapshots, extent: Extent | None = None
+) -> DataFrame:
     """Add owner estimates to the snapshots of their days."""
-    return _resume(responses, decode.decode_owner_estimates, schemas.OWNERS_PAYLOAD, snapshots)
+    payloads = decode.decode_owner_estimates(responses)
+    extent = extent or extents(responses)["owners"]
+    return _resume(payloads, schemas.OWNERS_PAYLOAD, snapshots, extent)
 
 
 def _append_unseen(
-    responses: DataFrame, decoded: DataFrame, order: Sequence[str], log: CsvLog
+    decoded: DataFrame, order: Sequence[str], log: CsvLog, extent: Extent
 ) -> DataFrame:
     """Append the rows of responses that the log lacks, reading only appends that overlap them."""
-    first, last = responses.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
-    if first is not None:
-        seen = log.read_from_responses(first, last).select("response_seq").distinct()
-        decoded = decoded.join(seen, "response_seq", "left_anti")
-    return log.append(decoded.withColumn("fetched_at", iso_text(F.col("fetched_at"))), order)
+    seen = log.read_from_responses(extent.first, extent.last).select("response_seq").distinct()
+    new = decoded.join(seen, "response_seq", "left_anti")
+    # Numbering reads its input twice, which would decode every body twice.
+    return log.append(materialize(new.withColumn("fetched_at", iso_text(new.fetched_at))), order)
 
 
-def ingest_player_counts(responses: DataFrame, log: CsvLog) -> DataFrame:
+def ingest_player_counts(
+    responses: DataFrame, log: CsvLog, extent: Extent | None = None
+) -> DataFrame:
     """Append answered polls to the player-count log."""
-    return _append_unseen(responses, decode.decode_player_counts(responses), ["response_seq"], log)
+    extent = extent or extents(responses)["player_counts"]
+    return _append_unseen(decode.decode_player_counts(responses), ["response_seq"], log, extent)
 
 
-def ingest_achievements(responses: DataFrame, log: CsvLog) -> DataFrame:
+def ingest_achievements(
+    responses: DataFrame, log: CsvLog, extent: Extent | None = None
+) -> DataFrame:
     """Append one row per listed achievement to the achievement log."""
     decoded = decode.decode_achievements(responses)
-    return _append_unseen(responses, decoded, ["response_seq", "pos"], log)
+    extent = extent or extents(responses)["achievements"]
+    return _append_unseen(decoded, ["response_seq", "pos"], log, extent)
+
+
+SNAPSHOT_FEEDS = {
+    "details": ingest_details,
+    "reviews": ingest_reviews,
+    "owners": ingest_owner_estimates,
+}
+LOG_FEEDS = {"player_counts": ingest_player_counts, "achievements": ingest_achievements}
 
 
 def ingest_featured(list_responses: DataFrame, store: MinuteDocuments) -> DataFrame:
-    """Store the featured page once per minute, replacing what those minutes held."""
+    """Store the featured page once per minute, unless the minute holds a later delivery.
+
+    A page that was adopted from a file has no number, and gives way to one fetched no earlier.
+    """
     pages = decode.decode_featured(list_responses)
+    if store.exists():
+        stored = store.read_partitions(distinct_days(pages, "minute_key")).select(
+            "minute_key",
+            F.col("response_seq").alias("stored_seq"),
+            parse_instant(F.col("extracted_timestamp")).alias("stored_at"),
+        )
+        wins = "coalesce(response_seq >= stored_seq, extracted_at >= stored_at, true)"
+        winners = pages.join(stored, "minute_key", "left").where(wins)
+        pages = materialize(winners.select(pages.columns))
     stamped = pages.withColumn("extracted_timestamp", iso_text(F.col("extracted_at")))
     store.replace_partitions(stamped)
     return stamped
 
 
+def ingest_top_lists(list_responses: DataFrame, lists: Table) -> None:
+    """Keep every top-list response, failed ones included, once."""
+    landed = list_responses.where(F.col("source").isin(*decode.TOP_LISTS))
+    lists.overwrite(lists.read_or_empty().unionByName(project(landed, lists.schema)).distinct())
+
+
 def _rows_per_day(feed: str, rows: DataFrame, day: Column) -> DataFrame:
     days = rows.groupBy(F.lit(feed).alias("feed"), day.alias("fetch_date"))
     return days.agg(F.count("*").alias("rows_written"))
@@ -180,29 +187,29 @@ def load_bronze(
 ) -> DataFrame:
     """Ingest all seven feeds and choose the next targets. Returns rows written per feed and day.
 
-    The catalog goes first because the targets are drawn from its newest snapshot.
+    The feeds run side by side. The targets wait for the catalog, as they are drawn from it.
     """
-    raw = warehouse.raw
-    catalog = ingest_catalog(api_responses, raw.catalog)
-
-    def choose_targets() -> None:
-        if not raw.catalog.exists():
+    raw, bounds = warehouse.raw, extents(api_responses)
+    snapshot_day, log_day = F.col("snapshot_date"), utc_day(parse_instant(F.col("fetched_at")))
+
+    def catalog_and_targets() -> DataFrame:
+        catalog = partial(ingest_catalog, api_responses, raw)
+        lists = partial(ingest_top_lists, list_responses, raw.top_lists)
+        written, _ = run_together(warehouse.spark, [catalog, lists])
+        if raw.catalog.exists():
+            targets = select_targets(raw.catalog.latest(), raw.top_lists.read(), target_count)
+            warehouse.table("targets").overwrite(targets)
+        else:
             logger.warning("Chose no targets: there is no catalog yet")
-            return
-        targets = select_targets(raw.catalog.latest(), list_responses, target_count)
-        warehouse.table("targets").overwrite(targets)
-
-    snapshot_day = F.col("snapshot_date")
-    log_day = utc_day(parse_instant(F.col("fetched_at")))
-    feeds = [
-        ("details", ingest_details, api_responses, snapshot_day),
-        ("player_counts", ingest_player_counts, api_responses, log_day),
-        ("reviews", ingest_reviews, api_responses, snapshot_day),
-        ("achievements", ingest_achievements, api_responses, log_day),
-        ("owners", ingest_owner_estimates, api_responses, snapshot_day),
-        ("featured", ingest_featured, list_responses, utc_day(F.col("extracted_at"))),
-    ]
-    jobs = [partial(ingest, landed, getattr(raw, feed)) for feed, ingest, landed, _ in feeds]
-    *written, _ = run_together(warehouse.spark, [*jobs, choose_targets])
-    counts = [_rows_per_day(feed, rows, day) for (feed, _, _, day), rows in zip(feeds, written)]
-    return union_all([_rows_per_day("catalog", catalog, snapshot_day), *counts])
+        return _rows_per_day("catalog", written, snapshot_day)
+
+    def featured() -> DataFrame:
+        written = ingest_featured(list_responses, raw.featured)
+        return _rows_per_day("featured", written, utc_day(F.col("extracted_at")))
+
+    def per_app(feed: str, ingest: Callable[..., DataFrame]) -> DataFrame:
+        written = ingest(api_responses, getattr(raw, feed), bounds[feed])
+        return _rows_per_day(feed, written, log_day if feed in LOG_FEEDS else snapshot_day)
+
+    others = [partial(per_app, *feed) for feed in (SNAPSHOT_FEEDS | LOG_FEEDS).items()]
+    return union_all(run_together(warehouse.spark, [catalog_and_targets, featured, *others]))

@@ -1,12 +1,11 @@
 """Raw-layer jobs, run on an export. Those that write use a scratch warehouse."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart import schemas
 from ludomart.bronze import load, targets
+from ludomart.bronze.trials import added_records
 from ludomart.functions.documents import mark, member
 from ludomart.functions.numbers import parse_double, parse_long
 from ludomart.functions.times import parse_instant
@@ -17,14 +16,6 @@ from ludomart.sources.export import Export
 from ludomart.sources.warehouse import Warehouse
 
 
-def _resumed(spark: SparkSession, data_dir: str, table: str, ingest: Callable) -> DataFrame:
-    """Ingest the landed responses on top of a copy of the snapshots that they can change."""
-    export, snapshots = Export(spark, data_dir), getattr(Warehouse(spark).raw, table)
-    responses = export.api_responses.read()
-    snapshots.create(getattr(export, table).read_days(load.response_days(responses)))
-    return ingest(responses, snapshots)
-
-
 def _extracted_at() -> Column:
     return parse_instant(F.col("extracted_timestamp")).alias("extracted_at")
 
@@ -43,18 +34,18 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble catalog pages into one snapshot per day, from complete runs only."""
     responses = Export(spark, data_dir).api_responses.read()
-    return load.ingest_catalog(responses, Warehouse(spark).raw.catalog)
+    return load.ingest_catalog(responses, Warehouse(spark).raw)
 
 
 def ingest_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add store pages to the dated snapshots, resuming a stopped day; the records added."""
-    added = _resumed(spark, data_dir, "details", load.ingest_details)
+    added = added_records(Export(spark, data_dir), "details")
     return added.select("snapshot_date", "source_appid", _extracted_at(), "type", "name", "payload")
 
 
 def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add review responses to the dated snapshots, resuming a stopped day; the records added."""
-    added = _resumed(spark, data_dir, "reviews", load.ingest_reviews)
+    added = added_records(Export(spark, data_dir), "reviews")
     total_reviews = member(mark(F.col("payload")), "query_summary.total_reviews", "bigint")
     return added.select(
         "snapshot_date",
@@ -69,7 +60,7 @@ def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_owner_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add owner estimates to the dated snapshots, resuming a stopped day; the records added."""
-    return _resumed(spark, data_dir, "owners", load.ingest_owner_estimates).select(
+    return added_records(Export(spark, data_dir), "owners").select(
         "snapshot_date", "requested_appid", "appid", "owners", _extracted_at(), "payload"
     )
 
@@ -101,14 +92,14 @@ def ingest_featured(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 600 apps to poll: popular ones first, then a repeatable sample of the catalog."""
-    export = Export(spark, data_dir)
-    return targets.select_targets(export.catalog.latest(), export.list_responses.read())
+    raw = open_raw(spark, data_dir)
+    return targets.select_targets(raw.catalog.latest(), raw.top_lists.read())
 
 
 def popular_quota(spark: SparkSession, data_dir: str, count: int = 150) -> DataFrame:
     """The popular part of a small run of `count` targets, in which the quota cuts the lists."""
-    export = Export(spark, data_dir)
-    return targets.popular_apps(export.catalog.latest(), export.list_responses.read(), count)
+    raw = open_raw(spark, data_dir)
+    return targets.popular_apps(raw.catalog.latest(), raw.top_lists.read(), count)
 
 
 def pending_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,4 +119,4 @@ def import_csv_log(spark: SparkSession, data_dir: str) -> DataFrame:
     files = scratch_folder(spark, "csv") / "achievements"
     log = open_raw(spark, data_dir).achievements.read()
     flat_files.write_plain_csv(log.select("ingest_seq", *columns), files)
-    return flat_files.number_in_file_order(flat_files.read_plain_csv(files, columns), "record_no")
+    return flat_files.read_plain_csv(files, columns, "record_no")

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.documents import is_object, marked_member, member, members, parse_object
+from ludomart.functions.documents import (
+    is_object,
+    marked_member,
+    marked_members,
+    member,
+    members,
+    parse_object,
+)
 from ludomart.operators.shaping import evaluate_once
 
 HTTP_OK = 200
@@ -14,7 +21,7 @@ PROBLEM_OUTCOMES = ("error", "failed", "rate_limited")
 
 # Per source that can answer "nothing here", the test that a parsed response holds data.
 HOLDS_DATA = {
-    "details": lambda: member(F.col("entry"), "success", "boolean"),
+    "details": lambda: F.col("entry.success") == "true",
     "player_counts": lambda: member(F.col("doc"), "response.result", "double") == 1,
     "reviews": lambda: member(F.col("doc"), "success", "double") == 1,
     "owners": lambda: F.size(members(F.col("doc"))) > 0,
@@ -35,8 +42,9 @@ def documents(responses: DataFrame, *sources: str) -> DataFrame:
 
 
 def with_requested_entry(parsed: DataFrame) -> DataFrame:
-    """Add `entry`: what a store-page `doc` holds under the id of the requested app."""
-    entry = marked_member(F.col("doc"), F.col("appid").cast("string"))
+    """Add `entry`: the marked `success` and `data` that a store page has for the requested app."""
+    requested = marked_member(F.col("doc"), F.col("appid").cast("string"))
+    entry = marked_members(requested, "success", "data")
     return evaluate_once(parsed, entry=F.when(F.col("source") == "details", entry))
 
 
@@ -50,7 +58,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     has_data = F.lit(True)
     for name, test in HOLDS_DATA.items():
         has_data = F.when(source == name, test().eqNullSafe(True)).otherwise(has_data)
-    has_page = is_object(marked_member(F.col("entry"), "data"))
+    has_page = is_object(F.col("entry.data"))
     outcome = (
         F.when(status.isNull(), "error")
         .when((source == "achievements") & (status == HTTP_FORBIDDEN), "no_data")

@@ -1,6 +1,7 @@
 SELECT feed, instant::DATE AS fetch_date, count(*) AS rows_written
 FROM (
-    SELECT 'catalog' AS feed, ingested_at AS instant FROM ingest_catalog
+    SELECT 'catalog' AS feed, ingested_at AS instant
+    FROM ingest_catalog SEMI JOIN replaced_catalog_days USING (snapshot_date)
     UNION ALL SELECT 'details', fetched_at FROM added_details
     UNION ALL SELECT 'player_counts', fetched_at FROM ingest_player_counts
     UNION ALL SELECT 'reviews', extracted_at FROM ingest_reviews

@@ -10,14 +10,16 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.bronze import load as bronze
+from ludomart.bronze.adoption import adopt_files
 from ludomart.bronze.targets import TARGET_COUNT
-from ludomart.gold.demo import synthetic_player_counts
 from ludomart.gold.load import load_gold
 from ludomart.gold.star import GOLD_TABLES
+from ludomart.plans.change_feed import refresh_batch
 from ludomart.plans.extras import load_extras
 from ludomart.plans.refresh import refresh
 from ludomart.plans.status import describe_loads
 from ludomart.registry import named_queries
+from ludomart.schemas import RAW_TABLES
 from ludomart.session import build_session
 from ludomart.silver.load import SILVER_TABLES, load_silver
 from ludomart.sources.export import Export
@@ -40,14 +42,15 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start one raw table from a plain CSV log or from dated JSON or Parquet files."""
-    files, warehouse = Location(spark, args.files), Warehouse(spark, args.warehouse)
-    bronze.adopt_files(files, warehouse, args.table, "\r\n" if args.crlf else "\n")
+    """Add to a raw table what is new in a collector's CSV, JSON or Parquet files."""
+    adopt_files(Location(spark, args.files), Warehouse(spark, args.warehouse), args.table)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run bronze, silver and gold in order."""
     warehouse = Warehouse(spark, args.warehouse)
+    if args.batch is not None:
+        return refresh_batch(args.batch, *_landed(spark, args), warehouse, args.today, args.targets)
     loads = refresh(*_landed(spark, args), warehouse, args.today, args.targets)
     return describe_loads(warehouse, loads)
 
@@ -76,13 +79,6 @@ def _extras(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return describe_loads(warehouse, load_extras(warehouse))
 
 
-def _demo(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write invented, flagged player history for building dashboards."""
-    warehouse = Warehouse(spark, args.warehouse)
-    rows = synthetic_player_counts(warehouse["dim_game"], args.today, args.days, args.games)
-    return warehouse.store("fact_player_count_demo", rows)
-
-
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge landing files into a live table, once or continuously."""
     feed, job = STREAMS[args.table]
@@ -134,11 +130,12 @@ def build_parser() -> argparse.ArgumentParser:
     on_warehouse("import", _import).add_argument("export", help="the folder with <table>.parquet")
 
     adopt = on_warehouse("adopt", _adopt)
-    adopt.add_argument("table", choices=bronze.RAW_TABLES)
+    adopt.add_argument("table", choices=[*RAW_TABLES, "featured"])
     adopt.add_argument("files", help="a file or a folder of files")
-    adopt.add_argument("--crlf", action="store_true", help="the CSV has Windows line endings")
 
-    for command in (on_warehouse("refresh", _refresh), on_warehouse("bronze", _bronze)):
+    whole = on_warehouse("refresh", _refresh)
+    whole.add_argument("--batch", type=int, help="publish the changes to gold under this batch id")
+    for command in (whole, on_warehouse("bronze", _bronze)):
         command.add_argument("responses", help="the folder with api_responses.parquet")
         command.add_argument("--targets", type=int, default=TARGET_COUNT, help="apps to poll next")
 
@@ -146,10 +143,6 @@ def build_parser() -> argparse.ArgumentParser:
     on_warehouse("gold", _gold).add_argument("--only", nargs="+", choices=GOLD_TABLES)
     on_warehouse("extras", _extras)
 
-    demo = on_warehouse("demo", _demo)
-    demo.add_argument("--games", type=int, default=50)
-    demo.add_argument("--days", type=int, default=30)
-
     stream = on_warehouse("stream", _stream)
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("landing", help="the folder in which files land")

@@ -4,6 +4,7 @@ A member of an unexpected type counts as absent, except that a number can be rea
 own, `from_json` cannot do that: read as text, true and "true" look alike, and one misfit element
 spoils a whole list. So a mark is first put at the start of every string. Such a marked document
 can be taken apart level by level, and the first character of each piece tells its type.
+Numbers that a double could round are marked too: they travel as strings that start with `#`.
 
 Spark's variant type keeps types too, but it decodes text in the JVM's default charset and so
 garbles names on executors that have no UTF-8 locale.
@@ -17,6 +18,13 @@ from pyspark.sql import types as T
 
 # The mark goes after every quote. After a closing one, a space is harmless.
 _MARK = " "
+_NUMBER_MARK = "#"
+# Passes over strings and short integers up to the next other number, unless that stands as a key.
+_UP_TO_LONG_NUMBER = (
+    r'\G((?:"[^"]*+"|[^"0-9-]++|-?+[0-9]{1,18}+(?![0-9.eE]))*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)"
+)
+_MISFIT = "misfit"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -34,12 +42,14 @@ def _without_inner_quotes(text: Column) -> Column:
 def mark(text: Column) -> Column:
     """JSON text that is known to be well-formed, as a marked document."""
     text = F.ltrim(text, F.lit(" \t\r\n"))
-    return F.replace(_without_inner_quotes(text), F.lit('"'), F.lit(f'"{_MARK}'))
+    text = F.replace(_without_inner_quotes(text), F.lit('"'), F.lit(f'"{_MARK}'))
+    return F.regexp_replace(text, _UP_TO_LONG_NUMBER, f'$1"{_NUMBER_MARK}$2"')
 
 
 def unmark(document: Column) -> Column:
     """A marked object or list as ordinary JSON text."""
-    return F.replace(_without_inner_quotes(document), F.lit(f'"{_MARK}'), F.lit('"'))
+    text = F.regexp_replace(_without_inner_quotes(document), f'"{_NUMBER_MARK}([^"]*+)"', "$1")
+    return F.replace(text, F.lit(f'"{_MARK}'), F.lit('"'))
 
 
 def is_object(document: Column) -> Column:
@@ -47,19 +57,28 @@ def is_object(document: Column) -> Column:
     return F.coalesce(F.startswith(document, F.lit("{")), F.lit(False))
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a marked document if all of it is one well-formed JSON object, else null.
+def parse_values(text: Column) -> Column:
+    """The marked documents in a text that is well-formed JSON values between commas, else null.
 
     Spark's parser stops after the first value and would accept trailing junk. So the text is read
     as the start of a list that must go on with an unmarked string, which the text cannot supply.
     """
 
-    def sealed_object(values: Column) -> Column:
-        first, second = F.get(values, 0), F.get(values, 1)
-        return F.when(is_object(first) & (second == "end"), first)
+    def unsealed(values: Column) -> Column:
+        is_sealed = F.try_element_at(values, F.lit(-1)) == "end"
+        return F.when(is_sealed, F.slice(values, 1, F.size(values) - 1))
 
     sealed = F.concat(F.lit("["), mark(text), F.lit(',"end"]'))
-    return _using(F.from_json(sealed, "array<string>", _STANDARD_JSON), sealed_object)
+    return _using(F.from_json(sealed, "array<string>", _STANDARD_JSON), unsealed)
+
+
+def parse_object(text: Column) -> Column:
+    """The text as a marked document if all of it is one well-formed JSON object, else null."""
+
+    def only_object(values: Column) -> Column:
+        return F.when((F.size(values) == 1) & is_object(F.get(values, 0)), F.get(values, 0))
+
+    return _using(parse_values(text), only_object)
 
 
 def members(document: Column) -> Column:
@@ -71,39 +90,109 @@ def members(document: Column) -> Column:
     return F.transform(F.map_entries(F.from_json(document, "map<string,string>")), with_plain_key)
 
 
+def distinct_members(document: Column) -> Column:
+    """The `members` by key, with only the last of a repeated key."""
+
+    def placed(entry: Column, place: Column) -> Column:
+        return F.struct(entry.key.alias("key"), place.alias("place"), entry.alias("entry"))
+
+    def last_of_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, i: ~one.key.eqNullSafe(F.get(ordered, i + 1).key))
+
+    return _using(F.sort_array(F.transform(members(document), placed)), last_of_each).entry
+
+
+def elements(document: Column) -> Column:
+    """The marked elements of a list; null for any other document."""
+    return F.when(F.startswith(document, F.lit("[")), F.from_json(document, "array<string>"))
+
+
 def _is_number(document: Column) -> Column:
-    return F.contains(F.lit("-0123456789"), F.substring(document, 1, 1))
+    return F.contains(F.lit(f"{_NUMBER_MARK}-0123456789"), F.substring(document, 1, 1))
 
 
-def _read_object(document: Column, schema: T.StructType) -> Column:
-    def typed(found: Column) -> Column:
-        return F.struct(*(read_as(found[_MARK + f.name], f.dataType).alias(f.name) for f in schema))
+def json_type(document: Column) -> Column:
+    """Whether a marked document is an object, array, string, number, boolean or null."""
+    kind = F.when(document.isNull(), "null").when(_is_number(document), "number")
+    for start, name in (("{", "object"), ("[", "array"), (_MARK, "string")):
+        kind = kind.when(F.startswith(document, F.lit(start)), name)
+    return kind.otherwise("boolean")
 
-    pieces = ", ".join(f"`{_MARK}{name}` string" for name in schema.names)
-    return F.when(is_object(document), _using(F.from_json(document, pieces), typed))
 
+def _pieces_type(data_type: T.DataType) -> str:
+    """The same objects and lists, with marked keys and a marked document in place of each value."""
+    match data_type:
+        case T.StructType():
+            fields = (f"`{_MARK}{f.name}`:{_pieces_type(f.dataType)}" for f in data_type)
+            return f"struct<{','.join(fields)}>"
+        case T.ArrayType():
+            return f"array<{_pieces_type(data_type.elementType)}>"
+    return "string"
 
-def read_as(document: Column, data_type: T.DataType | str) -> Column:
-    """A marked document as a Spark type. A misfit member becomes null and its siblings stay."""
+
+def _pieces_by_level(document: Column, data_type: T.DataType) -> Column:
     match data_type:
-        case str():
-            return read_as(document, T.DataType.fromDDL(data_type))
         case T.StructType():
-            return _read_object(document, data_type)
+            inner = {_MARK + field.name: field.dataType for field in data_type}
+
+            def deeper(found: Column) -> Column:
+                return F.struct(*(_pieces_by_level(found[k], t).alias(k) for k, t in inner.items()))
+
+            level = F.from_json(document, ", ".join(f"`{key}` string" for key in inner))
+            is_flat = all(_pieces_type(kind) == "string" for kind in inner.values())
+            return F.when(is_object(document), level if is_flat else _using(level, deeper))
+        case T.ArrayType(elementType=item_type):
+            return F.transform(elements(document), lambda item: _pieces_by_level(item, item_type))
+    return document
+
+
+def _pieces(document: Column, data_type: T.DataType) -> Column:
+    """A document in the shape of `_pieces_type`, from a single parse if it has that shape.
+
+    Only a document with an object or list in the wrong place is taken apart level by level.
+    """
+    shape, by_level = _pieces_type(data_type), _pieces_by_level(document, data_type)
+    if not isinstance(data_type, T.StructType) or shape.count("<") == 1:
+        return by_level
+
+    def unless_misfit(found: Column) -> Column:
+        return F.when(found[_MISFIT].isNull(), found.dropFields(_MISFIT)).otherwise(by_level)
+
+    options = {"columnNameOfCorruptRecord": _MISFIT}
+    at_once = F.from_json(document, f"{shape[:-1]},{_MISFIT}:string>", options)
+    return F.when(is_object(document), _using(at_once, unless_misfit))
+
+
+def _typed(pieces: Column, data_type: T.DataType) -> Column:
+    match data_type:
+        case T.StructType():
+            fields = (_typed(pieces[_MARK + f.name], f.dataType).alias(f.name) for f in data_type)
+            return F.when(pieces.isNotNull(), F.struct(*fields))
         case T.ArrayType():
-            is_list = F.startswith(document, F.lit("["))
-            items = F.when(is_list, F.from_json(document, "array<string>"))
-            return F.transform(items, lambda item: read_as(item, data_type.elementType))
+            return F.transform(pieces, lambda item: _typed(item, data_type.elementType))
         case T.StringType():
-            text = F.when(F.startswith(document, F.lit(_MARK)), F.substr(document, F.lit(2)))
-            return text.when(_is_number(document), document)
-        case T.LongType() | T.DoubleType():
-            return F.when(_is_number(document), document.try_cast(data_type.simpleString()))
+            is_marked = F.substring(pieces, 1, 1).isin(_MARK, _NUMBER_MARK)
+            return F.when(is_marked, F.substr(pieces, F.lit(2))).when(_is_number(pieces), pieces)
+        case T.IntegerType() | T.LongType() | T.DoubleType():
+            number = F.ltrim(pieces, F.lit(_NUMBER_MARK)).try_cast(data_type.simpleString())
+            return F.when(_is_number(pieces), number)
         case T.BooleanType():
-            return F.when(document == "true", True).when(document == "false", False)
+            return F.when(pieces == "true", True).when(pieces == "false", False)
     raise TypeError(f"JSON cannot be read as {data_type.simpleString()}")
 
 
+def read_as(document: Column, data_type: str) -> Column:
+    """A marked document as a Spark type. A misfit member becomes null and its siblings stay."""
+    wanted = T.DataType.fromDDL(data_type)
+    return _using(_pieces(document, wanted), lambda pieces: _typed(pieces, wanted))
+
+
+def marked_members(document: Column, *keys: str) -> Column:
+    """Some members of an object as a struct of marked documents."""
+    found = _pieces(document, T.StructType([T.StructField(key, T.StringType()) for key in keys]))
+    return found.cast(f"struct<{','.join(f'`{key}`:string' for key in keys)}>")
+
+
 def member(document: Column, path: str, data_type: str) -> Column:
     """The member at a dotted path such as "response.result", as a Spark type."""
     names = path.split(".")

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludomart.gold import demo, measures
+from ludomart.gold import measures
 from ludomart.gold.load import load_gold, steps_for
-from ludomart.plans.tables import REPORTING_DAY, open_raw, open_tables
+from ludomart.plans.tables import REPORTING_DAY, open_featured, open_raw, open_tables
 from ludomart.silver.load import build_silver_table
 from ludomart.sources.warehouse import Warehouse
 
@@ -102,9 +102,6 @@ def daily_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark).store("daily_player_stats", days)
 
 
-def synthetic_backfill(
-    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
-) -> DataFrame:
-    """Thirty days of flagged placeholder counts for every game, stored apart from gold."""
-    rows = demo.synthetic_player_counts(open_tables(spark, data_dir)["dim_game"], today)
-    return Warehouse(spark).store("fact_player_count_demo", rows)
+def fact_featured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which app stood where on the featured page, when, and at what price and discount."""
+    return Warehouse(spark).store("fact_featured", open_featured(spark, data_dir))

@@ -4,6 +4,7 @@ The star schema is rebuilt from the newest snapshot alone, so a stopped collecti
 from it and a new name shifts its generated ids. These tables only ever grow.
 """
 
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +14,7 @@ from ludomart import schemas
 from ludomart.operators.dedupe import keep_last
 from ludomart.operators.dimensions import explode_names
 from ludomart.operators.numbering import number_and_count
-from ludomart.operators.series import differs_from_previous, distinct_days
+from ludomart.operators.series import differs_from_previous
 from ludomart.operators.shaping import literal_rows
 from ludomart.silver.games import games_by_snapshot
 from ludomart.sources.export import ExportedSnapshots
@@ -39,28 +40,43 @@ def _fold_sightings(stored: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
-def upsert_games(details: Snapshots | ExportedSnapshots, games: Table, merged: Table) -> None:
-    """Merge every snapshot that `merged` does not list into `games`, then list it there.
+def _continues(stored: DataFrame, sightings: DataFrame, first_day: date) -> bool:
+    """Whether sightings from `first_day` on only add to what the stored rows were folded from."""
+    latest = stored.agg(F.max("last_seen")).first()[0]
+    if latest != first_day:
+        return latest is None or latest < first_day
+    values = ["appid", *TRACKED_COLUMNS, "last_seen"]
+    folded = stored.where(F.col("last_seen") == latest).select(*values)
+    return folded.subtract(sightings.select(*values)).isEmpty()
 
-    Any number of snapshots takes one pass. Sightings no newer than a game's stored row are passed
-    over, so a stop between the two writes merges nothing twice. A snapshot that turns up behind
-    merged ones would change the order of events, so the table is then folded anew from all.
-    """
-    done = distinct_days(merged.read_or_empty(), "snapshot_date")
-    pending = [day for day in details.days() if day not in done]
-    if not pending:
-        return
-    in_order = not done or pending[0] > done[-1]
-    records = details.read_days(pending) if in_order else details.read()
-    sightings = games_by_snapshot(records).select(
+
+def _sightings(records: DataFrame) -> DataFrame:
+    return games_by_snapshot(records).select(
         "appid",
         *TRACKED_COLUMNS,
         F.col("snapshot_date").alias("first_seen"),
         F.col("snapshot_date").alias("last_seen"),
         F.lit(0).cast("bigint").alias("changes"),
     )
-    games.rewrite(lambda old: _fold_sightings(old if in_order else old.limit(0), sightings))
-    merged.append(literal_rows(games.spark, [(day,) for day in pending], merged.schema))
+
+
+def upsert_games(details: Snapshots | ExportedSnapshots, games: Table, merged: Table) -> None:
+    """Merge every snapshot that is new or has grown into `games`, then list it in `merged`.
+
+    Any number of snapshots takes one pass. Sightings no newer than a game's stored row are passed
+    over, so a stop between the two writes merges nothing twice, and a resumed day adds just its
+    further games. Records that turn up behind merged ones would change the order of events, so the
+    table is then folded anew from all snapshots.
+    """
+    done = set(map(tuple, merged.read_or_empty().collect()))
+    pending = dict(sorted(details.versions().items() - done))
+    if not pending:
+        return
+    stored, sightings = games.read_or_empty(), _sightings(details.read_days(pending))
+    if not _continues(stored, sightings, min(pending)):
+        stored, sightings = stored.limit(0), _sightings(details.read())
+    games.overwrite(_fold_sightings(stored, sightings))
+    merged.append(literal_rows(games.spark, pending.items(), merged.schema))
 
 
 def extend_firms(records: DataFrame, firms: Table, role: Literal["developer", "publisher"]) -> None:

@@ -32,7 +32,6 @@ def merge_polls(log_rows: DataFrame, fact: Table) -> None:
 
 def merge_polls_and_report(log_rows: DataFrame, fact: Table) -> DataFrame:
     """Like `merge_polls`, and return one row for each poll that was inserted or changed."""
-    fact.recover()
     incoming = materialize(_last_to_arrive(_fact_rows(log_rows)))
     stored = fact.read_partitions(distinct_days(incoming, "date_id")).select(
         *POLL_KEY, F.col("player_count").alias("old_count"), F.col("ingest_seq").alias("old_seq")

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart import schemas
-from ludomart.bronze.decode import decode_featured
+from ludomart.bronze.decode import featured_pages
 from ludomart.history import changes, dimensions, increments
 from ludomart.plans.tables import open_raw
 from ludomart.sources import flat_files
-from ludomart.sources.export import Export
 from ludomart.sources.warehouse import Warehouse
 
 
@@ -58,12 +57,12 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_list_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily top lists as ranks, with each app's move since the list before."""
-    return changes.top_list_moves(Export(spark, data_dir).list_responses.read())
+    return changes.top_list_moves(open_raw(spark, data_dir).top_lists.read())
 
 
 def featured_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which each app stood in a section of the featured page."""
-    return changes.featured_spells(decode_featured(Export(spark, data_dir).list_responses.read()))
+    return changes.featured_spells(featured_pages(open_raw(spark, data_dir)))
 
 
 def review_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ludomart.bronze.decode import featured_pages
 from ludomart.gold import measures
+from ludomart.gold.featured import fact_featured
 from ludomart.history import changes, dimensions
 from ludomart.plans.status import TableLoad, skipped
 from ludomart.quality.losses import quarantined_rows
@@ -45,6 +47,7 @@ def _updates(warehouse: Warehouse) -> dict[str, Update]:
         "review_texts": rebuilt(lambda: review_texts(raw.reviews.read())),
         "rescaled_achievements": rebuilt(lambda: rescale_runs(raw.achievements.read()).rows),
         "quarantine": rebuilt(quarantine),
+        "fact_featured": rebuilt(lambda: fact_featured(featured_pages(raw))),
         "fact_game_metrics": rebuilt(game_metrics),
         "daily_player_stats": rebuilt(daily_player_stats),
         "review_history": rebuilt(lambda: changes.review_history(raw.reviews.read())),

@@ -1,12 +1,14 @@
 """Whole-layer runs on an export. Each builds a scratch warehouse and reports on it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart.bronze.load import import_export
+from ludomart.functions.times import utc_day
 from ludomart.gold import load as gold
+from ludomart.plans.change_feed import refresh_batch
 from ludomart.plans.refresh import rebuild, refresh
 from ludomart.plans.status import describe_loads
 from ludomart.plans.tables import REPORTING_DAY, open_raw
@@ -24,6 +26,18 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, today: date = REPORTIN
     return describe_loads(warehouse, loads).select("layer", "table_name", "row_count")
 
 
+def gold_change_feed(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+    """Load the responses before today, then the rest; what each batch changed in gold."""
+    export, warehouse = Export(spark, data_dir), Warehouse(spark)
+    import_export(export, warehouse)
+    is_earlier = utc_day(F.col("fetched_at")) < today
+    batches = {1: (is_earlier, today - timedelta(days=1)), 2: (~is_earlier, today)}
+    for batch_id, (in_batch, day) in batches.items():
+        api, lists = export.api_responses.read(), export.list_responses.read()
+        refresh_batch(batch_id, api.where(in_batch), lists.where(in_batch), warehouse, day)
+    return warehouse["load_audit"].drop("dwh_load_timestamp")
+
+
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four clean tables from JSON snapshots and CSV logs; where every row went."""
     warehouse = Warehouse(spark)

@@ -5,6 +5,9 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ludomart.bronze.decode import featured_pages
+from ludomart.bronze.load import ingest_featured
+from ludomart.gold.featured import fact_featured
 from ludomart.gold.load import load_gold, steps_for
 from ludomart.silver.load import SILVER_TABLES, load_silver
 from ludomart.sources.export import Export
@@ -49,6 +52,15 @@ def open_raw(spark: SparkSession, data_dir: str) -> RawTables:
     return Export(spark, data_dir)
 
 
+def open_featured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The promotion fact of the stored featured pages. Those of an export are stored first."""
+    raw = open_raw(spark, data_dir)
+    if isinstance(raw, Export):
+        responses, raw = raw.list_responses.read(), Warehouse(spark).raw
+        ingest_featured(responses, raw.featured)
+    return fact_featured(featured_pages(raw))
+
+
 def open_tables(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> Tables:
     """The stored tables of a refreshed warehouse, or else tables derived from the raw data."""
     if (Location(spark, data_dir) / "gold").exists():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludomart.operators.shaping import union_all
 from ludomart.plans.tables import REPORTING_DAY, open_raw, open_stored, open_tables
-from ludomart.quality import checks, losses
+from ludomart.quality import checks, losses, payloads
 from ludomart.silver.achievements import rescale_runs
 from ludomart.sources.export import Export
 from ludomart.sources.warehouse import Warehouse
@@ -60,3 +60,9 @@ def rescale_achievement_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed responses of each source were ok, empty, rate limited, failed or broken."""
     return losses.response_outcomes(Export(spark, data_dir).api_responses.read())
+
+
+def profile_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member and type in the raw JSON of each feed, day by day."""
+    export = Export(spark, data_dir)
+    return payloads.profile_payloads(export.api_responses.read(), export.list_responses.read())

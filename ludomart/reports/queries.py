@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludomart.plans.tables import REPORTING_DAY, open_raw, open_tables
+from ludomart.plans.tables import REPORTING_DAY, open_featured, open_raw, open_tables
 from ludomart.reports import achievements, activity, audience, catalog, ratings, sketches
+from ludomart.reports.promotions import featured_genres
 from ludomart.silver.games import game_pages
 from ludomart.silver.owners import clean_owner_estimates
 from ludomart.silver.reviews import review_texts
@@ -27,6 +28,12 @@ def report_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_featured_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, the genres that fill each section of the featured page, and their discounts."""
+    tables, featured = open_tables(spark, data_dir), open_featured(spark, data_dir)
+    return featured_genres(featured, tables["dim_genre"], tables["game_genre"])
+
+
 def report_genre_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres compared by games, review volume and pooled positive ratio."""
     tables = open_tables(spark, data_dir)

@@ -98,6 +98,15 @@ ACHIEVEMENT_LOG = {
     "percent": "string",
     "fetched_at": "string",
 }
+RAW_TABLES = {
+    "catalog": CATALOG,
+    "details": DETAILS,
+    "player_counts": PLAYER_COUNT_LOG,
+    "reviews": REVIEW_SNAPSHOTS,
+    "achievements": ACHIEVEMENT_LOG,
+    "owners": OWNER_SNAPSHOTS,
+}
+CATALOG_PAGES = {**LIST_RESPONSES, "snapshot_date": "date"}
 FEATURED = {
     "minute_key": "string",
     "response_seq": "bigint",
@@ -216,6 +225,33 @@ FACT_ACHIEVEMENTS = {
     "fetched_at": "timestamp",
     "percent": "double",
 }
+GOLD_KEYS = {
+    "dim_game": ["appid"],
+    "dim_genre": ["genre_id"],
+    "game_genre": ["appid", "genre_id"],
+    "dim_category": ["category_id"],
+    "game_category": ["appid", "category_id"],
+    "dim_developer": ["developer_id"],
+    "game_developer": ["appid", "developer_id"],
+    "dim_publisher": ["publisher_id"],
+    "game_publisher": ["appid", "publisher_id"],
+    "dim_date": ["date_id"],
+    "fact_player_count": ["appid", "fetched_at"],
+    "fact_reviews": ["appid", "fetched_at"],
+    "fact_achievements": ["appid", "achievement_name", "fetched_at"],
+}
+FACT_FEATURED = {
+    "minute_key": "string",
+    "section": "string",
+    "pos": "int",
+    "appid": "bigint",
+    "date_id": "int",
+    "extracted_at": "timestamp",
+    "name": "string",
+    "discount_percent": "bigint",
+    "price_final": "double",
+    "currency": "string",
+}
 FACT_GAME_METRICS = {
     "appid": "bigint",
     "name": "string",
@@ -240,12 +276,19 @@ DAILY_PLAYER_STATS = {
     "peak_at": "timestamp",
     "last_players": "bigint",
 }
-DEMO_PLAYER_COUNT = {
-    "appid": "bigint",
-    "date_id": "int",
-    "date": "date",
-    "player_count": "bigint",
-    "is_synthetic": "boolean",
+
+# The change feed. A change has these columns and then those of its gold table.
+
+CHANGE = {"dwh_batch_id": "int", "dwh_load_timestamp": "timestamp", "action": "string"}
+LOAD_AUDIT = {
+    "dwh_batch_id": "int",
+    "table_name": "string",
+    "inserted": "bigint",
+    "updated": "bigint",
+    "deleted": "bigint",
+    "unchanged": "bigint",
+    "row_count": "bigint",
+    "dwh_load_timestamp": "timestamp",
 }
 
 # Tables that accumulate over snapshots.
@@ -262,7 +305,7 @@ KNOWN_GAMES = {
     "last_seen": "date",
     "changes": "bigint",
 }
-MERGED_SNAPSHOTS = {"snapshot_date": "date"}
+MERGED_SNAPSHOTS = {"snapshot_date": "date", "version": "string"}
 KNOWN_DEVELOPERS = {**DIM_DEVELOPER, "first_seen": "date"}
 KNOWN_PUBLISHERS = {**DIM_PUBLISHER, "first_seen": "date"}
 PRICE_HISTORY = {
@@ -290,4 +333,5 @@ RESPONSE_HEALTH = {
     "problems": "bigint",
     "throttled": "bigint",
     "problem_share": "double",
+    "window_date": "date",
 }

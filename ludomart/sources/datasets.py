@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ludomart.operators.shaping import literal_rows, project
 from ludomart.schemas import Schema, ddl
@@ -20,6 +20,7 @@ class Dataset:
         self.location = location
         self.schema = schema
         self.partition_by = partition_by
+        self.levels = [partition_by] if partition_by else []
 
     @property
     def spark(self) -> SparkSession:
@@ -37,7 +38,7 @@ class Dataset:
     def read(self) -> DataFrame:
         """All rows, in the declared columns and their order."""
         self.require()
-        return self._load([self.location])
+        return self.read_or_empty()
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the dataset does not exist yet."""
@@ -56,26 +57,29 @@ class Dataset:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in the rows and keep all others."""
-        self._replace_partitions(self._arranged(rows))
+        writer = self._writer(self._arranged(rows)).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(str(self.location))
+        (self.location / SUCCESS_MARKER).touch()
 
     def clear_partition(self, value: object) -> None:
         """Store a partition as present but empty, which no write of rows can express."""
-        nothing = self._load([]).drop(self.partition_by)
-        nothing.write.format(self.file_format).mode("overwrite").save(str(self._partition(value)))
+        self._write_nothing(self._partition(value))
+
+    def _write_nothing(self, folder: Location) -> None:
+        nothing = self._load([]).drop(*self.levels)
+        nothing.write.format(self.file_format).mode("overwrite").save(str(folder))
 
     def _partition(self, value: object) -> Location:
         return self.location / f"{self.partition_by}={value}"
 
-    def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.format(self.file_format).schema(ddl(self.schema))
-        if self.partition_by:
-            reader = reader.option("basePath", str(self.location))
-        return reader.options(**self.read_options)
-
-    def _load(self, folders: list[Location]) -> DataFrame:
+    def _load(self, folders: list[Location], root: Location | None = None) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], self.schema)
-        return project(self._reader().load([str(folder) for folder in folders]), self.schema)
+        reader = self.spark.read.format(self.file_format).schema(ddl(self.schema))
+        if self.partition_by:
+            reader = reader.option("basePath", str(root or self.location))
+        scan = reader.options(**self.read_options).load([str(folder) for folder in folders])
+        return project(scan, self.schema)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Group rows by partition. Rebalancing merges small partitions and splits a hot one."""
@@ -85,9 +89,4 @@ class Dataset:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).options(**self.write_options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
-
-    def _replace_partitions(self, arranged: DataFrame) -> None:
-        writer = self._writer(arranged).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(str(self.location))
-        (self.location / SUCCESS_MARKER).touch()
+        return writer.partitionBy(*self.levels) if self.levels else writer

@@ -11,10 +11,6 @@ from ludomart.operators.series import distinct_days
 from ludomart.sources.datasets import Dataset
 from ludomart.sources.locations import Location
 
-# A single Parquet file of this size has too few row groups to keep the cores busy, yet enough rows
-# for parsing to cost more than a shuffle.
-_POORLY_SPLIT_BYTES = range(512 * 1024, 32 * 1024 * 1024)
-
 
 class ExportedTable(Dataset):
     """One Parquet file, or a folder of them."""
@@ -23,16 +19,6 @@ class ExportedTable(Dataset):
         return self.location.exists()
 
 
-class ExportedLog(ExportedTable):
-    """A table of unparsed rows in arrival order."""
-
-    def read(self) -> DataFrame:
-        rows = super().read()
-        if (self.location.file_size() or 0) in _POORLY_SPLIT_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, "ingest_seq")
-        return rows
-
-
 class ExportedSnapshots(ExportedTable):
     """A table that holds all dated snapshots of a source."""
 
@@ -40,6 +26,11 @@ class ExportedSnapshots(ExportedTable):
         """The days that have a snapshot, oldest first."""
         return distinct_days(self.read(), "snapshot_date")
 
+    def versions(self) -> dict[date, str]:
+        """Per day, a text that changes whenever the snapshot gains records."""
+        days = self.read().groupBy("snapshot_date").agg(F.max("ingest_seq").cast("string"))
+        return dict(days.collect())
+
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The snapshots of some days. The filter reaches the scan."""
         return self.read().where(F.col("snapshot_date").isin(*days))
@@ -60,9 +51,10 @@ class Export:
             root / "review_snapshots.parquet", schemas.REVIEW_SNAPSHOTS
         )
         self.owners = ExportedSnapshots(root / "owner_estimates.parquet", schemas.OWNER_SNAPSHOTS)
-        self.player_counts = ExportedLog(
+        self.player_counts = ExportedTable(
             root / "player_count_log.parquet", schemas.PLAYER_COUNT_LOG
         )
-        self.achievements = ExportedLog(root / "achievement_log.parquet", schemas.ACHIEVEMENT_LOG)
-        self.api_responses = ExportedLog(root / "api_responses.parquet", schemas.API_RESPONSES)
+        self.achievements = ExportedTable(root / "achievement_log.parquet", schemas.ACHIEVEMENT_LOG)
+        self.api_responses = ExportedTable(root / "api_responses.parquet", schemas.API_RESPONSES)
         self.list_responses = ExportedTable(root / "list_responses.parquet", schemas.LIST_RESPONSES)
+        self.top_lists = self.list_responses

@@ -5,19 +5,27 @@ place in the file.
 """
 
 import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.functions.delimited import csv_fields, csv_header, without_return
+from ludomart.functions.documents import is_object, parse_values, read_as
+from ludomart.operators.numbering import number_rows
+from ludomart.operators.shaping import evaluate_once
 from ludomart.schemas import Schema, ddl, without
 from ludomart.session import materialize
 from ludomart.sources.locations import Location, MissingSourceError
-from ludomart.sources.logs import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from ludomart.sources.logs import CSV_WRITE_OPTIONS
+from ludomart.sources.records import ARRAY_ELEMENTS, CSV_ROWS, split_records
 
 RECORDS_PER_JSON_ARRAY = 2_000
+FILE_ORDER = ("file_name", "file_end")
 
 # A snapshot's day: either ".../snapshot_date=2026-02-01/part.json" or ".../name_20260201.json".
 _DAY_IN_PATH = r"(\d{4}-\d{2}-\d{2}(?=/[^/]*$)|\d{8}(?=\.\w+$))"
+_MINUTE_IN_PATH = r"(\d{8}_\d{4})\.\w+$"
 
 
 def _require(location: Location) -> None:
@@ -25,31 +33,47 @@ def _require(location: Location) -> None:
         raise MissingSourceError(f"There are no files at {location}")
 
 
-def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a scan 1 to N by file name and place in the file, without sorting them.
+def _fail(message: str, path: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{message} "), path))
 
-    Each file must be read by one task, as multi-line CSV and JSON are. Its rows then get
-    consecutive ids, and only one offset per file is needed to line the files up.
+
+def _snapshot_date(path: Column) -> Column:
+    digits = F.replace(F.regexp_extract(path, _DAY_IN_PATH, 1), F.lit("-"))
+    return F.coalesce(F.try_to_date(digits, "yyyyMMdd"), _fail("No snapshot date in", path))
+
+
+def visible_files(location: Location) -> list[Location]:
+    """A file itself, or the files in a folder by name, without the hidden ones."""
+    _require(location)
+    if location.is_file():
+        return [location]
+    return [location / name for name in location.names() if not name.startswith(("_", "."))]
+
+
+def read_csv_rows(
+    files: Sequence[Location], schema: Schema, skip: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The whole records of CSV files beyond the bytes in `skip`, with their `FILE_ORDER`.
+
+    LF and CRLF both end a record, and a large file is read by many tasks. A header that is not
+    the schema's raises `ValueError`.
     """
-    placed = materialize(
-        scan.withColumns(
-            {"_file": F.col("_metadata.file_path"), "_id": F.monotonically_increasing_id()}
-        )
-    )
-    files = placed.groupBy("_file").agg(F.count("*").alias("rows"), F.max("_id").alias("last_id"))
-    offsets = files.select(
-        "_file", (F.sum("rows").over(Window.orderBy("_file")) - F.col("last_id")).alias("_offset")
-    )
-    return placed.join(materialize(offsets), "_file").select(
-        (F.col("_id") + F.col("_offset")).alias(name), *scan.columns
+    records, expected = split_records(files, CSV_ROWS, skip).where("whole"), ",".join(schema)
+    headers = records.where("start = 0").select("file", csv_header(F.col("text")).alias("header"))
+    if misfit := headers.where(F.col("header") != expected).first():
+        raise ValueError(f"The header of {misfit.file} is {misfit.header!r}, not {expected!r}")
+    rows = records.where((F.col("start") > 0) & (without_return(F.col("text")) != ""))
+    return evaluate_once(rows, fields=csv_fields(F.col("text"), schema)).select(
+        *(F.col("fields")[name].try_cast(kind).alias(name) for name, kind in schema.items()),
+        F.col("name").alias("file_name"),
+        F.col("end").alias("file_end"),
     )
 
 
-def read_plain_csv(location: Location, schema: Schema, line_ending: str = "\n") -> DataFrame:
-    """Scan a CSV file, or a folder of them, whose headers must match the schema."""
+def read_plain_csv(location: Location, schema: Schema, number: str) -> DataFrame:
+    """A CSV file, or a folder of them, with its rows numbered 1 to N in file order."""
     _require(location)
-    options = CSV_READ_OPTIONS | {"lineSep": line_ending, "enforceSchema": False}
-    return location.spark.read.schema(ddl(schema)).options(**options).csv(str(location))
+    return number_rows(read_csv_rows([location], schema), FILE_ORDER, number).drop(*FILE_ORDER)
 
 
 def write_plain_csv(log: DataFrame, location: Location) -> None:
@@ -58,28 +82,64 @@ def write_plain_csv(log: DataFrame, location: Location) -> None:
     ordered.write.options(**CSV_WRITE_OPTIONS).csv(str(location))
 
 
-def _read_dated(reader: DataFrameReader, location: Location, schema: Schema) -> DataFrame:
+def read_dated_parquet(location: Location, schema: Schema) -> DataFrame:
+    """Scan dated Parquet files. `snapshot_date` comes from each file's name or folder."""
     _require(location)
-    reader = reader.schema(ddl(without(schema, "snapshot_date")))
-    scan = reader.option("recursiveFileLookup", True).load(str(location))
-    path = F.col("_metadata.file_path")
-    digits = F.replace(F.regexp_extract(path, _DAY_IN_PATH, 1), F.lit("-"))
-    undated = F.raise_error(F.concat(F.lit("No snapshot date in "), path))
-    return scan.withColumn("snapshot_date", F.coalesce(F.try_to_date(digits, "yyyyMMdd"), undated))
+    reader = location.spark.read.schema(ddl(without(schema, "snapshot_date")))
+    scan = reader.option("recursiveFileLookup", True).parquet(str(location))
+    return scan.withColumn("snapshot_date", _snapshot_date(F.col("_metadata.file_path")))
 
 
-def read_dated_parquet(location: Location, schema: Schema) -> DataFrame:
-    """Scan dated Parquet files. `snapshot_date` comes from each file's name or folder."""
-    return _read_dated(location.spark.read.format("parquet"), location, schema)
+def read_minute_files(location: Location) -> DataFrame:
+    """Each small `file` as a `payload`, with the `minute_key` from its name."""
+    _require(location)
+    scan = location.spark.read.text(str(location), wholetext=True, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    minute = F.regexp_extract(path, _MINUTE_IN_PATH, 1)
+    minute = F.when(minute != "", minute).otherwise(_fail("No minute in", path))
+    return scan.select(path, minute, "value").toDF("file", "minute_key", "payload")
 
 
-def read_json_arrays(location: Location, schema: Schema) -> DataFrame:
-    """Scan dated files that each hold one JSON array, like `read_dated_parquet`.
+def _array_elements(location: Location) -> DataFrame:
+    """Each `marked` object of dated files that hold one JSON array, by `file`, `start` and `index`.
 
     A damaged file fails the read, since skipping it would silently lose all of its records.
     """
-    reader = location.spark.read.format("json").options(multiLine=True, mode="FAILFAST")
-    return _read_dated(reader, location, schema)
+    _require(location)
+    text = F.col("text")
+    runs = split_records([location], ARRAY_ELEMENTS).where(text.rlike(r"\S"))
+    shapes = runs.groupBy("file").agg(
+        (F.min_by(text.rlike(r"^\s*\["), "end") & (F.max_by("depth", "end") == 0)).alias("is_array")
+    )
+    if damaged := shapes.where("NOT is_array").first():
+        raise ValueError(f"There is no whole JSON array in {damaged.file}")
+    listed = runs.withColumn("text", F.btrim(text, F.lit("[], \t\r\n"))).where(text != "")
+    values = F.col("values")
+    checked = F.when(F.forall(values, is_object), values)
+    objects = checked.otherwise(_fail("There is no whole JSON array of objects in", F.col("file")))
+    return evaluate_once(listed, values=parse_values(text)).select(
+        *("file", F.col("name").alias("source_file"), "start"),
+        _snapshot_date(F.col("file")).alias("snapshot_date"),
+        F.posexplode(objects).alias("index", "marked"),
+    )
+
+
+def read_array_elements(location: Location) -> DataFrame:
+    """Each `marked` object of dated JSON arrays, with its day, `source_file` and `record_no`.
+
+    An array that is spread over lines is read by many tasks.
+    """
+    numbered = number_rows(materialize(_array_elements(location)), ["file", "start", "index"], "n")
+    firsts = materialize(numbered.groupBy("file").agg(F.min("n").alias("first")))
+    return numbered.join(firsts, "file").selectExpr(
+        "snapshot_date", "source_file", "n - first + 1 AS record_no", "marked"
+    )
+
+
+def read_json_arrays(location: Location, schema: Schema) -> DataFrame:
+    """Scan dated files that each hold one JSON array. A mistyped member is null."""
+    typed = read_as(F.col("marked"), ddl(without(schema, "snapshot_date")))
+    return evaluate_once(_array_elements(location), typed=typed).select("typed.*", "snapshot_date")
 
 
 def write_json_arrays(

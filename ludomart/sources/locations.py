@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -30,6 +31,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -38,6 +43,10 @@ class Location:
         files, path = self._resolve()
         return files.exists(path)
 
+    def is_file(self) -> bool:
+        files, path = self._resolve()
+        return files.isFile(path)
+
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         files, path = self._resolve()
@@ -45,11 +54,17 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in files.listStatus(path))
 
-    def file_size(self) -> int | None:
-        """The length of this file in bytes; None for a folder."""
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that match a pattern, relative to the folder."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        files, path = Location(self.spark, f"{literal}/{pattern}")._resolve()
+        found = (status.getPath().toString().split("/") for status in files.globStatus(path) or [])
+        return sorted("/".join(parts[-1 - pattern.count("/") :]) for parts in found)
+
+    def file_size(self) -> int:
+        """The length of this file in bytes."""
         files, path = self._resolve()
-        status = files.getFileStatus(path)
-        return status.getLen() if status.isFile() else None
+        return files.getFileStatus(path).getLen()
 
     def touch(self) -> None:
         """Create an empty file, and its parent folders, unless it exists."""
@@ -70,6 +85,15 @@ class Location:
         finally:
             stream.close()
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        files, path = self._resolve()
+        stream = files.open(path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def new_folder(self, prefix: str) -> OwnFolder:
         """Make a uniquely named folder inside this one."""
         return OwnFolder(self, prefix)

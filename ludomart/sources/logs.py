@@ -1,17 +1,18 @@
 """Append-only CSV logs."""
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.functions.delimited import CSV_DIALECT
 from ludomart.sources.arrival import note_arrivals, number_arrivals
 from ludomart.sources.datasets import Dataset
 
-# Standard CSV: quotes are doubled, backslashes are plain text and quoted line breaks are data.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+_DIALECT = {**CSV_DIALECT, "header": True, "lineSep": "\n"}
 CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True}
 
 # A file with quoted line breaks is read by one task, so files are kept short.
@@ -25,10 +26,11 @@ CSV_WRITE_OPTIONS = {
 }
 
 _BATCH_NAME = re.compile(r"responses_(-?\d+)_(-?\d+)_\w+")
+_FOLLOWED, _PROGRESS_FILE = "followed_", "_progress.json"
 
 
 class CsvLog(Dataset):
-    """A log with one folder per append, named after the range of responses that it came from."""
+    """A log with one folder per append, named after where its rows came from."""
 
     file_format = "csv"
     read_options = {**CSV_READ_OPTIONS, "recursiveFileLookup": True}
@@ -50,14 +52,33 @@ class CsvLog(Dataset):
             [self.location / b[0] for b in batches if int(b[1]) <= last and first <= int(b[2])]
         )
 
-    def append(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add rows after all stored ones and return them. A stopped append adds none of them."""
+    def _followed(self) -> list[str]:
+        return [name for name in self.location.names() if name.startswith(_FOLLOWED)]
+
+    def progress(self) -> dict[str, int]:
+        """How many bytes of each of a collector's files the log holds, by file name."""
+        for latest in self._followed()[-1:]:
+            return json.loads((self.location / latest / _PROGRESS_FILE).read_bytes())
+        return {}
+
+    def append(
+        self, rows: DataFrame, order: Sequence[str], progress: Mapping[str, int] | None = None
+    ) -> DataFrame:
+        """Add rows after all stored ones and return them. A stopped append adds none of them.
+
+        Rows from a collector's files come with the `progress` that holds once they are added.
+        """
         numbered = number_arrivals(self, rows, order)
         if numbered is None:
             return self._load([])
-        first, last = numbered.agg(F.min("response_seq"), F.max("response_seq")).first()
+        if progress:
+            name = f"{_FOLLOWED}{len(self._followed()):012}"
+        else:
+            first, last = numbered.agg(F.min("response_seq"), F.max("response_seq")).first()
+            name = f"responses_{first}_{last}_{uuid.uuid4().hex}"
         added = self._arranged(numbered)
-        batch = self.location / f"responses_{first}_{last}_{uuid.uuid4().hex}"
-        with batch.created_at_once() as draft:
+        with (self.location / name).created_at_once() as draft:
             self._writer(added).mode("append").save(str(draft))
+            if progress:
+                (draft / _PROGRESS_FILE).write_bytes(json.dumps(progress).encode())
         return added

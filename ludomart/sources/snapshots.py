@@ -1,5 +1,6 @@
 """Dated snapshots: one folder per UTC day, or per minute for the featured page."""
 
+import hashlib
 import uuid
 from collections.abc import Iterable
 from datetime import date
@@ -12,6 +13,8 @@ from ludomart.sources.arrival import note_arrivals
 from ludomart.sources.datasets import Dataset
 from ludomart.sources.locations import Location
 
+_WITHDRAWN_MARKER = "_WITHDRAWN"
+
 
 class Snapshots(Dataset):
     """Parquet snapshots, each of which is written whole."""
@@ -22,11 +25,27 @@ class Snapshots(Dataset):
     def exists(self) -> bool:
         return super().exists() or bool(self.partitions())
 
+    def partitions(self) -> list[str]:
+        markers = self.location.glob(f"{self.partition_by}=*/{_WITHDRAWN_MARKER}")
+        withdrawn = {marker.split("/")[0].partition("=")[2] for marker in markers}
+        return [day for day in super().partitions() if day not in withdrawn]
+
+    def withdraw(self, day: date) -> None:
+        """Let a day count as having no snapshot, until it is written again."""
+        if str(day) in self.partitions():
+            self.clear_partition(day)
+            (self._partition(day) / _WITHDRAWN_MARKER).touch()
+
     def days(self) -> list[date]:
         """The days that have a snapshot, oldest first."""
         self.require()
         return [date.fromisoformat(value) for value in self.partitions()]
 
+    def versions(self) -> dict[date, str]:
+        """Per day, a text that changes with every write to the snapshot. Only names are read."""
+        listings = {day: " ".join(self._partition(day).names()) for day in self.days()}
+        return {day: hashlib.sha256(names.encode()).hexdigest() for day, names in listings.items()}
+
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The snapshots of some days."""
         return self.read_partitions(days)

@@ -1,22 +1,35 @@
-"""Parquet tables that can be overwritten, appended to and merged into. One writer at a time."""
+"""Parquet tables that can be overwritten, appended to and merged into. One writer at a time.
+
+All rows lie in partition folders, even those of a table that has only one. Every write can then be
+Spark's dynamic overwrite, which stages its files in full and swaps them in by renaming folders. A
+write that fails leaves the table as it was, and a write may read the table that it replaces.
+"""
 
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ludomart.operators.series import distinct_days
-from ludomart.schemas import Schema, ddl
+from ludomart.operators.shaping import project, union_all
+from ludomart.schemas import Schema
 from ludomart.sources.datasets import Dataset
 from ludomart.sources.locations import SUCCESS_MARKER, Location
 
-_PUBLISHED_MARKER = "_PUBLISHED"
+BUCKETS_SETTING = "spark.ludomart.buckets"
+DEFAULT_BUCKETS = 4
+
+_BUCKETS_MARKER = "_BUCKETS_"
+_OUTDATED_MARKER = "_OUTDATED"
+_RECOVERED_MARKER = "_RECOVERED"
+_SPARK_STAGING = ".spark-staging-"
 
 Change = Callable[[DataFrame], DataFrame]
+FolderTest = Callable[[str], bool]
 
 
 class Table(Dataset):
-    """A Parquet table, optionally partitioned by day or stored in the order of a column."""
+    """A Parquet table, optionally partitioned by day, hashed into buckets or sorted by a column."""
 
     def __init__(
         self,
@@ -24,76 +37,102 @@ class Table(Dataset):
         schema: Schema,
         partition_by: str | None = None,
         sort_by: str | None = None,
+        bucket_by: str | None = None,
     ):
         super().__init__(location, schema, partition_by)
         self.sort_by = sort_by
-        self._staging = Location(location.spark, f"{location}.staged")
+        self.bucket_by = bucket_by
+        if bucket_by or not partition_by:
+            self.levels.append("bucket")
+
+    def read_or_empty(self) -> DataFrame:
+        return self._read_folders(lambda _: True)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. After a stop it counts as missing until it is written again."""
-        writer = self._writer(self._arranged(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(str(self.location))
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        return self._read_folders(self._in_partitions(values))
+
+    def overwrite(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
+        """Replace the whole table, or the named partitions, with the rows."""
+        self.recover()
+        is_replaced = None if partitions is None else self._in_partitions(partitions)
+        old = [self.location / name for name in filter(is_replaced, self._folders(self.location))]
+        for folder in old:
+            (folder / _OUTDATED_MARKER).touch()
+        self.replace_partitions(rows)
+        # A folder that still has its marker got no new rows.
+        for folder in old:
+            if (folder / _OUTDATED_MARKER).exists():
+                self._write_nothing(folder)
 
     def append(self, rows: DataFrame) -> None:
         """Add all of the rows to an unpartitioned table or, if the job is stopped, none."""
-        if self.partition_by:
+        if self.partition_by or self.bucket_by:
             raise ValueError("A partitioned table takes new rows through merge()")
-        with (self.location / f"batch-{uuid.uuid4().hex}").created_at_once() as draft:
-            self._writer(self._arranged(rows)).mode("append").save(str(draft))
+        with (self.location / f"bucket=added-{uuid.uuid4().hex}").created_at_once() as draft:
+            project(rows, self.schema).write.mode("append").parquet(str(draft))
             (self.location / SUCCESS_MARKER).touch()
 
-    def rewrite(self, change: Change, partitions: Iterable[object] | None = None) -> None:
-        """Replace the stored rows, or those of some partitions, with `change(rows)`.
+    def merge(self, rows: DataFrame, combine: Change) -> list:
+        """Upsert: store `combine(stored rows + rows)`. Returns the partitions touched, if any.
 
-        The result is staged in full before it replaces anything, so a stop never loses stored
-        rows. A partition for which the result has no rows stays as it is.
+        Only the days and buckets that occur in `rows` are read and written. If `combine` ignores
+        repeated rows, repeating a merge changes nothing.
         """
         self.recover()
-        stored = self.read_or_empty() if partitions is None else self.read_partitions(partitions)
-        changed = self._arranged(change(stored))
-        if not stored.inputFiles():
-            self._replace_partitions(changed)
-            return
-        staged = self._staging.new_folder("rewrite")
-        changed.write.mode("append").parquet(str(staged))
-        (staged / SUCCESS_MARKER).touch()
-        self._publish(staged)
-        staged.discard()
-
-    def merge(self, rows: DataFrame, combine: Change) -> list | None:
-        """Upsert: store `combine(stored rows + rows)`. Returns the partitions rewritten, if any.
-
-        Only the days that occur in `rows` are read and rewritten. If `combine` ignores repeated
-        rows, repeating a merge changes nothing.
-        """
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return combine(stored.unionByName(rows))
-
-        if not self.partition_by:
-            return self.rewrite(merged)
-        rows.persist()
+        rows = project(rows, self.schema).persist()
         try:
-            days = distinct_days(rows, self.partition_by)
-            self.rewrite(merged, days)
+            places = self._bucketed(rows).select(*self.levels).distinct().collect()
+            touched = {"/".join(map("{}={}".format, self.levels, place)) for place in places}
+            stored = self._read_folders(touched.__contains__)
+            self.replace_partitions(combine(stored.unionByName(rows)))
         finally:
             rows.unpersist()
-        return days
+        return sorted({place[0] for place in places}) if self.partition_by else []
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped between staging and publishing."""
-        for name in self._staging.names():
-            staged = self._staging / name
-            if (staged / SUCCESS_MARKER).exists() and not (staged / _PUBLISHED_MARKER).exists():
-                self._publish(staged)
-                (staged / _PUBLISHED_MARKER).touch()
-
-    def _publish(self, staged: Location) -> None:
-        self._replace_partitions(self.spark.read.schema(ddl(self.schema)).parquet(str(staged)))
-
-    def _reader(self) -> DataFrameReader:
-        return super()._reader().option("recursiveFileLookup", not self.partition_by)
+        """Finish a write that was stopped while its staged folders were being swapped in."""
+        for stage in self._unfinished_swaps():
+            staged = [stage / name for name in self._folders(stage)]
+            self.replace_partitions(self._load(staged, stage))
+            (stage / _RECOVERED_MARKER).touch()
+
+    def _unfinished_swaps(self) -> list[Location]:
+        complete = self.location.glob(f"{_SPARK_STAGING}*/{SUCCESS_MARKER}")
+        stages = [self.location / marker.split("/")[0] for marker in complete]
+        return [stage for stage in stages if not (stage / _RECOVERED_MARKER).exists()]
+
+    def _folders(self, root: Location) -> list[str]:
+        return root.glob("/".join(f"{level}=*" for level in self.levels))
+
+    def _in_partitions(self, values: Iterable[object]) -> FolderTest:
+        names = {f"{self.partition_by}={value}" for value in values}
+        return lambda folder: folder.split("/")[0] in names
+
+    def _read_folders(self, is_wanted: FolderTest) -> DataFrame:
+        """Read some folders, preferring those that a stopped swap has left in its stage."""
+        parts, taken = [], set()
+        for root in [*self._unfinished_swaps(), self.location]:
+            names = [name for name in self._folders(root) if is_wanted(name) and name not in taken]
+            parts.append(self._load([root / name for name in names], root))
+            taken.update(names)
+        return union_all(parts)
+
+    def _buckets(self) -> int:
+        """The number of buckets, taken from the session once and then kept with the table."""
+        for marker in self.location.glob(f"{_BUCKETS_MARKER}*"):
+            return int(marker.removeprefix(_BUCKETS_MARKER))
+        count = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        (self.location / f"{_BUCKETS_MARKER}{count}").touch()
+        return count
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        # Spark would drop a constant from the sort order and then sort by that constant alone.
+        column, count = self.bucket_by or self.sort_by, self._buckets() if self.bucket_by else 1
+        bucket = F.pmod(F.xxhash64(column), F.lit(count)) if column else F.lit(0)
+        return rows.withColumn("bucket", bucket) if "bucket" in self.levels else rows
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        rows = super()._arranged(rows)
-        return rows.orderBy(self.sort_by) if self.sort_by else rows
+        rows = self._bucketed(project(rows, self.schema))
+        if self.sort_by:
+            return rows.orderBy(*self.levels, self.sort_by)
+        return rows.hint("rebalance", *self.levels) if self.partition_by or self.bucket_by else rows

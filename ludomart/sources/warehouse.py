@@ -20,6 +20,7 @@ class Layout(NamedTuple):
     schema: schemas.Schema
     partition_by: str | None = None
     sort_by: str | None = None
+    bucket_by: str | None = None
 
 
 TABLES = {
@@ -45,26 +46,28 @@ TABLES = {
     "fact_player_count": Layout("gold", schemas.FACT_PLAYER_COUNT, partition_by="date_id"),
     "fact_reviews": Layout("gold", schemas.FACT_REVIEWS),
     "fact_achievements": Layout("gold", schemas.FACT_ACHIEVEMENTS, partition_by="date_id"),
+    "fact_featured": Layout("gold", schemas.FACT_FEATURED),
     "fact_game_metrics": Layout("gold", schemas.FACT_GAME_METRICS),
     "daily_player_stats": Layout("gold", schemas.DAILY_PLAYER_STATS),
-    "fact_player_count_demo": Layout("demo", schemas.DEMO_PLAYER_COUNT),
+    "load_audit": Layout("changes", schemas.LOAD_AUDIT),
     "review_history": Layout("history", schemas.REVIEW_HISTORY),
     "price_history": Layout("history", schemas.PRICE_HISTORY),
     "known_games": Layout("history", schemas.KNOWN_GAMES),
     "known_games_snapshots": Layout("history", schemas.MERGED_SNAPSHOTS),
     "known_developers": Layout("history", schemas.KNOWN_DEVELOPERS),
     "known_publishers": Layout("history", schemas.KNOWN_PUBLISHERS),
-    "live_player_count": Layout("live", schemas.LIVE_PLAYER_COUNT, partition_by="date_id"),
-    "current_players": Layout("live", schemas.CURRENT_PLAYERS),
-    "closing_counts": Layout("live", schemas.CLOSING_COUNTS, partition_by="stat_date"),
-    "genre_activity": Layout("live", schemas.GENRE_ACTIVITY),
-    "review_totals": Layout("live", schemas.LIVE_REVIEW_TOTALS),
-    "response_health": Layout("live", schemas.RESPONSE_HEALTH),
+    "live_player_count": Layout("live", schemas.LIVE_PLAYER_COUNT, "date_id", bucket_by="appid"),
+    "current_players": Layout("live", schemas.CURRENT_PLAYERS, bucket_by="appid"),
+    "closing_counts": Layout("live", schemas.CLOSING_COUNTS, "stat_date", bucket_by="appid"),
+    "genre_activity": Layout("live", schemas.GENRE_ACTIVITY, partition_by="stat_date"),
+    "review_totals": Layout("live", schemas.LIVE_REVIEW_TOTALS, bucket_by="appid"),
+    "response_health": Layout("live", schemas.RESPONSE_HEALTH, partition_by="window_date"),
 }
 
-# What a raw row keeps of the response that it was decoded from. Imported rows have nulls here.
+# What a raw row keeps of the response or file that it came from. Imported rows have nulls here.
 _RESPONSE = {"response_seq": "bigint"}
-_WHOLE_RESPONSE = {**_RESPONSE, "requested_appid": "bigint", "payload": "string"}
+_FILE_PLACE = {"source_file": "string", "record_no": "bigint"}
+_WHOLE_RESPONSE = {**_RESPONSE, **_FILE_PLACE, "requested_appid": "bigint", "payload": "string"}
 
 
 class RawLayer:
@@ -80,6 +83,9 @@ class RawLayer:
             root / "achievements", schemas.ACHIEVEMENT_LOG | _RESPONSE | {"pos": "int"}
         )
         self.featured = MinuteDocuments(root / "featured", schemas.FEATURED)
+        self.top_lists = Table(root / "top_lists", schemas.LIST_RESPONSES)
+        self.catalog_pages = Table(root / "catalog_pages", schemas.CATALOG_PAGES, "snapshot_date")
+        self.imported_catalog = Snapshots(root / "imported_catalog", schemas.CATALOG)
 
 
 RawTables = RawLayer | Export
@@ -96,7 +102,12 @@ class Warehouse:
     def table(self, name: str) -> Table:
         layout = TABLES[name]
         location = self.root / layout.layer / name
-        return Table(location, layout.schema, layout.partition_by, layout.sort_by)
+        return Table(location, layout.schema, layout.partition_by, layout.sort_by, layout.bucket_by)
+
+    def change_log(self, name: str) -> Table:
+        """The published changes of a gold table, one partition per batch."""
+        schema = schemas.CHANGE | TABLES[name].schema
+        return Table(self.root / "changes" / name, schema, "dwh_batch_id")
 
     def __getitem__(self, name: str) -> DataFrame:
         """The rows of a stored table."""

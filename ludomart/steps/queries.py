@@ -40,7 +40,7 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Export(spark, data_dir).list_responses.read()
+    return open_raw(spark, data_dir).top_lists.read()
 
 
 # Storage
@@ -74,10 +74,10 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_parquet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All catalog snapshots once the landed runs have replaced their days and left the others."""
-    catalog = _imported(spark, data_dir, "catalog").catalog
-    load.ingest_catalog(_responses(spark, data_dir), catalog)
-    return catalog.read()
+    """All catalog snapshots once newer landed runs have replaced their days and left the rest."""
+    raw = _imported(spark, data_dir, "catalog")
+    load.ingest_catalog(_responses(spark, data_dir), raw)
+    return raw.catalog.read()
 
 
 def sink_json_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def sink_json_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_minute_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response and the size of the featured page that is stored for each minute."""
     featured = Warehouse(spark).raw.featured
-    load.ingest_featured(_lists(spark, data_dir), featured)
+    load.ingest_featured(Export(spark, data_dir).list_responses.read(), featured)
     return featured.read().select("minute_key", "response_seq", F.length("payload").alias("size"))
 
 
@@ -102,9 +102,10 @@ def sink_csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews table, written in full in place of whatever it held."""
-    clean = reviews.clean_reviews(open_raw(spark, data_dir).reviews.latest())
-    return Warehouse(spark).store("reviews", clean)
+    """The reviews table once the newest snapshot has replaced what the oldest one gave."""
+    snapshots, warehouse = open_raw(spark, data_dir).reviews, Warehouse(spark)
+    warehouse.store("reviews", reviews.clean_reviews(snapshots.read_days(snapshots.days()[:1])))
+    return warehouse.store("reviews", reviews.clean_reviews(snapshots.latest()))
 
 
 # Decoding
@@ -151,7 +152,7 @@ def decode_owner_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_featured(spark: SparkSession, data_dir: str) -> DataFrame:
     """The featured page of each minute, whole."""
-    return decode.decode_featured(_lists(spark, data_dir))
+    return decode.featured_pages(open_raw(spark, data_dir))
 
 
 def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,16 +217,16 @@ def semi_join_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return known.select("appid", "name", "place.*")
 
 
-def limit_quota(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The popular pool of a full run."""
+def limit_quota(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
+    """The popular pool of a run of `count` targets, which is so small that its quota binds."""
     catalog = open_raw(spark, data_dir).catalog.latest()
-    return targets.popular_apps(catalog, _lists(spark, data_dir), targets.TARGET_COUNT)
+    return targets.popular_apps(catalog, _lists(spark, data_dir), count)
 
 
 def anti_join_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apps left for the random pool once the popular ones are chosen."""
     catalog = open_raw(spark, data_dir).catalog.latest()
-    return targets.unchosen_apps(catalog, limit_quota(spark, data_dir))
+    return targets.unchosen_apps(catalog, limit_quota(spark, data_dir, targets.TARGET_COUNT))
 
 
 def union_pools(spark: SparkSession, data_dir: str, count: int = 150) -> DataFrame:

@@ -1 +1 @@
-SELECT * FROM eligible_apps ANTI JOIN limit_quota USING (appid)
+SELECT * FROM eligible_apps ANTI JOIN (SELECT * FROM popular_apps WHERE pos <= 240) USING (appid)

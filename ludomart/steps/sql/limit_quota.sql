@@ -1 +1 @@
-SELECT * FROM popular_apps WHERE pos <= 240
+SELECT * FROM popular_apps WHERE pos <= 20

@@ -1,11 +1,5 @@
-SELECT * FROM ingest_catalog
+SELECT * FROM ingest_catalog SEMI JOIN replaced_catalog_days USING (snapshot_date)
 UNION ALL
 SELECT appid, name, make_timestamp(epoch_us(ingested_at)), snapshot_date
 FROM app_catalog
-WHERE snapshot_date NOT IN (
-    SELECT fetched_at::DATE
-    FROM judged_responses
-    WHERE source = 'catalog'
-    GROUP BY fetched_at
-    HAVING bool_and(outcome = 'ok')
-)
+ANTI JOIN replaced_catalog_days USING (snapshot_date)

@@ -76,7 +76,7 @@ def genre_activity(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             .groupBy("genre_id", "stat_date")
             .agg(F.count("*").alias("games"), total("player_count").alias("players"))
         )
-        totals.rewrite(lambda old: old.where(~F.col("stat_date").isin(days)).unionByName(summed))
+        totals.overwrite(summed, days)
 
     dated = valid_polls(log).withColumn("stat_date", utc_day(F.col("fetched_at")))
     return _for_each_batch(dated, warehouse, "genre_activity", update)
@@ -114,6 +114,7 @@ def response_health(
             F.count_if(F.col("status") == HTTP_TOO_MANY_REQUESTS).alias("throttled"),
         )
         .withColumn("window_start", F.col("window.start"))
+        .withColumn("window_date", utc_day(F.col("window_start")))
         .withColumn("problem_share", F.col("problems") / F.col("responses"))
         .select(*schemas.RESPONSE_HEALTH)
     )

@@ -6,34 +6,74 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from ludomart import schemas
+from ludomart.functions.delimited import csv_fields, csv_header, csv_records, without_return
+from ludomart.operators.shaping import evaluate_once
 from ludomart.sources.locations import Location
-from ludomart.sources.logs import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, ROWS_PER_CSV_FILE
+from ludomart.sources.logs import CSV_WRITE_OPTIONS
 
+ROWS_PER_LANDING_FILE = 250_000
 _ROWS_WORTH_A_TASK = 10_000
 
+# A poll file is a numbered log, a part of the warehouse's own raw log, or a collector's own file.
+_NUMBERED = ",".join(schemas.PLAYER_COUNT_LOG)
+_RAW_LOG = f"{_NUMBERED},response_seq"
+_UNNUMBERED = _NUMBERED.removeprefix("ingest_seq,")
+
+# An unnumbered row is numbered by its file's age in milliseconds since 2025 and then by its place.
+_EPOCH_MILLIS = 1_735_689_600_000
+_PLACES_PER_FILE = 2**22
+
 
 class Feed(NamedTuple):
-    """The schema and format in which a kind of file lands."""
+    """The schema and format in which a kind of file lands, and how a folder of them is read."""
 
     schema: schemas.Schema
     file_format: str
-    read_options: dict[str, object]
+    read: Callable[[DataStreamReader, str], DataFrame]
     write_options: dict[str, object]
 
 
-POLLS = Feed(schemas.PLAYER_COUNT_LOG, "csv", CSV_READ_OPTIONS, CSV_WRITE_OPTIONS)
-RESPONSES = Feed(schemas.API_RESPONSES, "parquet", {}, {})
+def _read_polls(reader: DataStreamReader, folder: str) -> DataFrame:
+    """Read each file by its own header and line ends. Any other header fails the stream.
+
+    Spark's CSV source applies one layout to all files, and silently misreads the others.
+    """
+    header = csv_header(F.substring_index("value", "\n", 1))
+    complaint = F.concat(F.lit("Unknown header in "), "_metadata.file_path", F.lit(": "), header)
+    written = F.unix_millis("_metadata.file_modification_time") - _EPOCH_MILLIS
+    first_number = F.when(header == _UNNUMBERED, written * _PLACES_PER_FILE).when(
+        ~header.isin(_NUMBERED, _RAW_LOG), F.raise_error(complaint)
+    )
+    files = reader.text(folder, wholetext=True).select("value", first_number.alias("first_number"))
+    records = files.select("first_number", F.posexplode(csv_records(F.col("value"))))
+    rows = records.where((F.col("pos") > 0) & (without_return(F.col("col")) != ""))
+    numbered = F.concat_ws(",", F.col("first_number") + F.col("pos"), "col")
+    return evaluate_once(rows, row=csv_fields(numbered, schemas.PLAYER_COUNT_LOG)).select(
+        *(F.col("row")[n].try_cast(kind).alias(n) for n, kind in schemas.PLAYER_COUNT_LOG.items())
+    )
+
+
+def _read_responses(reader: DataStreamReader, folder: str) -> DataFrame:
+    return reader.schema(schemas.ddl(schemas.API_RESPONSES)).parquet(folder)
+
+
+POLLS = Feed(schemas.PLAYER_COUNT_LOG, "csv", _read_polls, CSV_WRITE_OPTIONS)
+RESPONSES = Feed(schemas.API_RESPONSES, "parquet", _read_responses, {})
 
 
 def read_landing(feed: Feed, folder: Location, files_per_batch: int | None = None) -> DataFrame:
-    """The files under a folder, present and future, as a stream with a declared schema."""
-    reader = folder.spark.readStream.format(feed.file_format).schema(schemas.ddl(feed.schema))
+    """The files under a folder, present and future, as a stream with a declared schema.
+
+    A file must land complete, and a poll file must fit in a task. A log that keeps growing is
+    followed into the raw layer instead, whose `player_counts` folder is then the one to stream.
+    """
+    reader = folder.spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**feed.read_options, recursiveFileLookup=True).load(str(folder))
+    return feed.read(reader, str(folder))
 
 
 def _write_batches(rows: DataFrame, feed: Feed, folder: Location, batches: int) -> list[str]:
@@ -42,7 +82,7 @@ def _write_batches(rows: DataFrame, feed: Feed, folder: Location, batches: int)
     batch = sum(((F.col("ingest_seq") > cut).cast("int") for cut in cuts), F.lit(0))
     # A file is read by one task, so a batch needs a file for each core.
     files = batches * folder.spark.sparkContext.defaultParallelism
-    rows_per_file = min(max(rows.count() // files, _ROWS_WORTH_A_TASK), ROWS_PER_CSV_FILE)
+    rows_per_file = min(max(rows.count() // files, _ROWS_WORTH_A_TASK), ROWS_PER_LANDING_FILE)
     writer = rows.select(*feed.schema, batch.alias("batch")).write.format(feed.file_format)
     writer = writer.options(**feed.write_options).option("maxRecordsPerFile", rows_per_file)
     writer.partitionBy("batch").mode("append").save(str(folder))

@@ -16,7 +16,7 @@ def _replayed(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
     else:
         rows = Export(warehouse.spark, data_dir).api_responses.read()
     replay(rows, feed, warehouse.root / "landing", lambda stream: job(stream, warehouse))
-    return warehouse.table(table).read_or_empty().drop("ingest_seq")
+    return warehouse.table(table).read_or_empty().drop("ingest_seq", "window_date")
 
 
 def stream_player_counts(spark: SparkSession, data_dir: str) -> DataFrame:

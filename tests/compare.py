@@ -1,10 +1,13 @@
 """Compare Spark results with expected rows and with DuckDB."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from ludomart.registry import duckdb_sql
 
@@ -48,6 +51,28 @@ def assert_rows(actual, expected):
     assert len(actual) == len(expected), (actual[len(expected) :][:3], expected[len(actual) :][:3])
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recording_writes(record):
+    """Hand `record` every frame that is written or checkpointed; a result's plan hides those."""
+
+    def recorded(method):
+        def run(self, *arguments, **options):
+            record(self._df if isinstance(self, DataFrameWriter) else self)
+            return method(self, *arguments, **options)
+
+        return run
+
+    actions = [(DataFrameWriter, "save"), (DataFrameWriter, "parquet"), (DataFrame, "checkpoint")]
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name in actions:
+            patch.setattr(owner, name, recorded(getattr(owner, name)))
+        yield
+
+
 def connect(data_dir):
     """DuckDB with a view for each table of an export."""
     connection = duckdb.connect()

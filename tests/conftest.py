@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from ludomart.sources.locations import Location
 from ludomart.sources.warehouse import Warehouse
+from tests.compare import physical_plan, recording_writes
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +63,11 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(spark):
+    """The physical plan of everything that the test writes or checkpoints."""
+    plans = []
+    with recording_writes(lambda rows: plans.append(physical_plan(rows))):
+        yield plans

@@ -7,6 +7,8 @@ from pathlib import Path
 from ludomart import schemas
 from ludomart.bronze import decode, load, queries, targets
 from ludomart.bronze.responses import with_outcome
+from ludomart.sources.export import Export
+from ludomart.sources.warehouse import Warehouse
 from tests.builders import (
     DAY_1,
     DAY_2,
@@ -33,6 +35,7 @@ def catalog_page(hours, *appids, status=200):
 
 def test_outcomes(spark):
     not_objects = [None, "", "[]", "1", "{", "{} x", "{}{}", "{},1", "{}]", "{'a':1}", '{"a":NaN}']
+    not_objects += ["{1.5:1}", '{"a":01.5}', '{"a":1.}', '{"a":1.5.5}', '{"a":1e}']
     cases = [
         (response("details", 1, "{}", status=None), "error"),
         (response("achievements", 1, "{}", status=403), "no_data"),
@@ -70,7 +73,7 @@ def test_catalog_runs_are_all_or_nothing(spark, warehouse, caplog):
         catalog_page(24, 5, status=None),
         catalog_page(72),
     )
-    load.ingest_catalog(responses, catalog)
+    load.ingest_catalog(responses, warehouse.raw)
     assert_rows(
         catalog.read().select("appid", "snapshot_date"),
         [(2, DAY_1), (2, DAY_1), (9, DAY_2), (9, DAY_3)],
@@ -79,6 +82,44 @@ def test_catalog_runs_are_all_or_nothing(spark, warehouse, caplog):
     assert caplog.text.count("failed catalog run") == 2
 
 
+def test_late_and_repeated_pages_never_erase_or_roll_back_a_catalog(spark, warehouse):
+    raw = warehouse.raw
+    raw.catalog.create(frame(spark, schemas.CATALOG, [(9, "old", NOON, DAY_1)]))
+    pages = [catalog_page(0), catalog_page(-1, 1), catalog_page(1, 2), catalog_page(1)]
+    pages += [catalog_page(1, status=500), catalog_page(24, 3), catalog_page(24, status=500)]
+    for place, latest_app in [(0, 9), (1, 9), (2, 2), (3, 2), (1, 2), (4, 9), (5, 3), (6, 9)]:
+        load.ingest_catalog(landed(spark, pages[place] | {"ingest_seq": place}), raw)
+        assert_rows(raw.catalog.latest().select("appid"), [(latest_app,)])
+
+
+def test_split_reordered_and_repeated_loads_give_the_same_raw_layer(spark, sample_dir, tmp_path):
+    export = Export(spark, sample_dir)
+    api, lists = export.api_responses.read(), export.list_responses.read()
+
+    def raw_layer(name, conditions):
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        for condition in conditions:
+            load.load_bronze(api.where(condition), lists.where(condition), warehouse)
+        raw = warehouse.raw
+        logs = [log.read().drop("ingest_seq") for log in (raw.player_counts, raw.achievements)]
+        apps = [load.stored_apps(getattr(raw, feed).read()) for feed in load.SNAPSHOT_FEEDS]
+        whole = [table.read() for table in (raw.catalog, raw.featured, raw.top_lists)]
+        return [*whole, *logs, *apps, warehouse["targets"]]
+
+    split = raw_layer("split", [f"ingest_seq % 2 = {rest}" for rest in (1, 0, 1)])
+    for piecemeal, at_once in zip(split, raw_layer("whole", ["true"])):
+        assert_rows(piecemeal, at_once)
+
+
+def test_numbers_in_a_store_page_are_never_rounded(spark, warehouse):
+    data = '{"a":12345678901234567890.5,"b":[1e400,-0.10],"c":"1.50 \\"#","required_age":1.50}'
+    body = '{"1": {"success": true, "data": %s}}' % data
+    responses = landed(spark, response("details", 1, body))
+    [row] = load.ingest_details(responses, warehouse.raw.details).collect()
+    assert json.loads(row.payload, parse_float=tuple) == json.loads(data, parse_float=tuple)
+    assert row.required_age == "1.50"
+
+
 def test_a_stopped_day_is_resumed(spark, warehouse):
     details = warehouse.raw.details
     details.create(frame(spark, schemas.DETAILS, [page(1, name="stored", ingest_seq=50)]))
@@ -163,6 +204,13 @@ def test_a_minute_is_overwritten_and_others_stay(spark, warehouse):
     )
 
 
+def test_an_older_featured_page_never_wins(spark, warehouse):
+    older, newer = (response("featured", None, {"v": n}, ingest_seq=n) for n in (1, 2))
+    for delivery in (older, newer, older):
+        load.ingest_featured(landed(spark, delivery), warehouse.raw.featured)
+    assert_rows(warehouse.raw.featured.read().select("response_seq"), [(2,)])
+
+
 def test_a_repeated_list_key_keeps_its_first_place_and_last_name(spark):
     lists = landed(
         spark,

@@ -1,11 +1,8 @@
-import statistics
-from collections import defaultdict
-from datetime import date, timedelta
-from itertools import pairwise
-from math import log
-
-from ludomart.gold import demo, star
-from tests.builders import frame
+from datetime import date
+
+from ludomart.gold import star
+from ludomart.gold.featured import fact_featured
+from tests.builders import NOON, frame
 from tests.compare import assert_rows
 
 TODAY = date(2024, 3, 2)
@@ -26,27 +23,12 @@ def test_the_calendar_without_a_past_release(spark):
     assert calendar(spark, date(2024, 3, 3)) == []
 
 
-def test_placeholder_history_has_the_stated_shape(spark):
-    games = spark.range(1000).toDF("appid")
-    series = defaultdict(list)
-    for row in sorted(demo.synthetic_player_counts(games, TODAY).collect()):
-        assert row.is_synthetic and row.date_id == int(f"{row.date:%Y%m%d}")
-        assert row.date == TODAY - timedelta(days=29 - len(series[row.appid]))
-        series[row.appid].append(row.player_count)
-    assert len(series) == 1000 and {len(counts) for counts in series.values()} == {30}
-
-    daily = [log(b / a) for counts in series.values() for a, b in pairwise(counts)]
-    monthly = [log(counts[-1] / counts[0]) for counts in series.values()]
-    assert 23_000 < statistics.mean(counts[0] for counts in series.values()) < 27_000
-    # Two noisy days differ by 0.15 * sqrt(2); 29 days of trend add 29 * 0.02 to that.
-    assert 0.20 < statistics.stdev(daily) < 0.23
-    assert 0.57 < statistics.stdev(monthly) < 0.67
-
-
-def test_placeholder_history_is_repeatable(spark):
-    def generate(partitions):
-        games = spark.range(0, 200, 1, partitions).toDF("appid")
-        return demo.synthetic_player_counts(games, TODAY, days=3, games=50).collect()
-
-    assert len(generate(1)) == 150
-    assert_rows(generate(1), generate(5))
+def test_featured_items_keep_their_places_and_the_last_of_a_repeated_section_counts(spark):
+    items = '[7, {"id": "8"}, {"id": 9, "final_price": 749, "discount_percent": 1.5}, {"id": 9}]'
+    payload = '{"a": {"items": [{"id": 1}]}, "b": {"items": {"id": 2}}, "a": {"items": %s}}' % items
+    schema = "minute_key string, extracted_at timestamp, payload string"
+    fact = fact_featured(frame(spark, schema, [("20260101_1200", NOON, payload)]))
+    assert_rows(
+        fact.select("section", "pos", "appid", "discount_percent", "price_final"),
+        [("a", 3, 9, None, 7.49), ("a", 4, 9, None, None)],
+    )

@@ -4,8 +4,10 @@ import pytest
 
 from ludomart import schemas
 from ludomart.bronze.decode import decode_featured
+from ludomart.bronze.load import ingest_details
 from ludomart.history import changes, dimensions, increments
 from ludomart.sources.export import Export
+from ludomart.sources.warehouse import Warehouse
 from tests.builders import (
     DAY_1,
     DAY_2,
@@ -40,7 +42,7 @@ def test_merging_snapshot_by_snapshot_equals_merging_all(spark, warehouse, sampl
         details.replace_partitions(source.read_days([day]))
         dimensions.upsert_games(details, games, merged)
         dimensions.extend_firms(details.read_days([day]), developers, "developer")
-    assert_rows(merged.read(), zip(days))
+    assert_rows(merged.read().select("snapshot_date").distinct(), zip(days))
     assert_matches_sql(games.read(), sample_dir, "upsert_dim_game")
     assert_matches_sql(developers.read(), sample_dir, "stable_developer_ids")
 
@@ -59,6 +61,24 @@ def test_a_stop_before_the_snapshots_are_recorded_counts_no_change_twice(warehou
     assert_rows(games.read().select("appid", "name", "changes"), [(1, None, 1), (2, None, 0)])
 
 
+def test_a_resumed_snapshot_is_merged_too(spark, warehouse, sample_dir):
+    export, details, fresh = Export(spark, sample_dir), warehouse.raw.details, Warehouse(spark)
+    details.create(export.details.read())
+    dimensions.upsert_games(details, *known_games(warehouse))
+    ingest_details(export.api_responses.read(), details)
+    for target in (warehouse, fresh):
+        dimensions.upsert_games(details, *known_games(target))
+    assert_rows(warehouse["known_games"], fresh["known_games"])
+
+
+def test_a_later_record_on_a_merged_day_can_take_a_change_back(warehouse):
+    games, merged = known_games(warehouse)
+    pages = [page(1, DAY_1, name="a"), page(1, DAY_2, name="b"), page(1, DAY_2, name="a")]
+    for delivered in (pages[:2], pages[1:]):
+        dimensions.upsert_games(add_pages(warehouse, *delivered), games, merged)
+    assert_rows(games.read().select("name", "last_seen", "changes"), [("a", DAY_2, 0)])
+
+
 def test_a_late_snapshot_takes_its_place_in_the_order(warehouse):
     games, merged = known_games(warehouse)
     for pages in ([page(1, DAY_1, name="a"), page(1, DAY_3, name="a")], [page(1, DAY_2, name="b")]):

@@ -1,12 +1,13 @@
 """Every named query on the sample export, on an awkward one and on one without any rows."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ludomart.registry import has_sql, named_queries
 from tests.builders import write_export
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan, recording_writes
 from tests.odd_export import write_odd_export
 
 QUERIES = named_queries()
@@ -15,6 +16,7 @@ QUERIES = named_queries()
 ROWS_WITHOUT_INPUT = {
     "refresh_warehouse": 17,
     "refresh_missing_source": 34,
+    "gold_change_feed": 26,
     "load_silver": 4,
     "load_metrics": 4,
     "load_gold": 13,
@@ -40,13 +42,21 @@ def run_ahead(request, check):
 
 @pytest.fixture(scope="module")
 def sample_checks(request, spark, sample_dir):
+    context, plans = spark.sparkContext, defaultdict(list)
+
     def check(name):
+        context.setLocalProperty("query", name)
         result = QUERIES[name](spark, sample_dir)
         assert_matches_sql(result, sample_dir, name)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        text = "".join([*plans.pop(name, []), physical_plan(result)])
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in text]
 
-    yield from run_ahead(request, check)
+    def record(rows):
+        if name := context.getLocalProperty("query"):
+            plans[name].append(physical_plan(rows))
+
+    with recording_writes(record):
+        yield from run_ahead(request, check)
 
 
 @pytest.fixture(scope="module")

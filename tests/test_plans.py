@@ -1,16 +1,22 @@
 """Properties of the physical plans that matter at scale and that no result shows."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ludomart.bronze.decode import decode_details
+from ludomart.gold.measures import player_measures
+from ludomart.operators import joins
 from ludomart.operators.dimensions import labelled_dimension, named_dimension
 from ludomart.plans.tables import open_tables
 from ludomart.reports import queries, sketches
 from ludomart.session import materialize
 from ludomart.sources.export import Export
+from tests.compare import assert_rows
+from tests.compare import physical_plan as plan
 
 
 @pytest.fixture(autouse=True)
@@ -31,10 +37,6 @@ def large_cluster(configure):
     )
 
 
-def plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def a_third_is_zero():
     return F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
 
@@ -80,3 +82,26 @@ def test_an_app_with_a_third_of_the_polls_is_split(spark, large_cluster):
     quantiles = sketches.player_quantiles(bridge.distinct(), fact)
     assert quantiles.collect()[0].polls == 90_000
     assert "skew=true" in plan(quantiles)
+
+
+def test_the_player_fact_is_never_sorted_for_its_peaks(spark, sample_dir):
+    fact = open_tables(spark, sample_dir)["fact_player_count"]
+    assert "SortAggregate" not in plan(player_measures(fact, "appid"))
+
+
+def test_the_cube_reads_each_input_once(spark, sample_dir):
+    assert plan(queries.catalog_cube(spark, sample_dir)).count("FileScan") == 3
+
+
+def test_a_log_of_any_size_is_read_without_a_shuffle(spark, sample_dir):
+    larger = Export(spark, str(Path(sample_dir).with_name("sf0.1")))
+    assert "Exchange" not in plan(larger.player_counts.read())
+
+
+def test_the_pairs_of_a_crowded_key_come_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 20)
+    rows = spark.range(600).select(a_third_is_zero().alias("key"), "id")
+    pairs = joins.join_in_blocks(rows, rows.toDF("key", "other"), "key")
+    placed = pairs.withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:3] for row in placed], rows.join(rows.toDF("key", "other"), "key"))
+    assert max(Counter(row.task for row in placed).values()) < len(placed) / 3

@@ -13,6 +13,7 @@ from ludomart.cli import main
 from ludomart.gold.star import GOLD_TABLES
 from ludomart.plans import queries
 from ludomart.plans.refresh import rebuild
+from ludomart.registry import named_queries
 from ludomart.silver.load import SILVER_TABLES
 from ludomart.sources.export import Export
 from ludomart.sources.logs import CsvLog
@@ -112,11 +113,17 @@ def test_extras_and_reports_on_a_stored_warehouse(spark, refreshed, enlarged_dir
     assert_matches_sql(spark.read.parquet(str(output)), enlarged_dir, "report_genre_popularity")
 
 
-def test_placeholder_history_stays_out_of_gold(refreshed):
-    gold = (refreshed.root / "gold").names()
-    assert run("demo", refreshed.root) == 0
-    assert refreshed["fact_player_count_demo"].count() == 50 * 30
-    assert (refreshed.root / "gold").names() == gold
+@pytest.mark.parametrize("name", ["top_list_moves", "featured_spells", "fact_featured"])
+def test_list_histories_are_read_from_a_warehouse(spark, refreshed, sample_dir, name):
+    assert_matches_sql(named_queries()[name](spark, str(refreshed.root)), sample_dir, name)
+
+
+def test_targets_are_chosen_from_a_warehouse(spark, refreshed):
+    root, targets = str(refreshed.root), refreshed["targets"]
+    assert_rows(named_queries()["select_targets"](spark, root), targets)
+    assert_rows(
+        named_queries()["popular_quota"](spark, root), targets.where("pos <= 60").drop("pool")
+    )
 
 
 def test_a_first_refresh_needs_only_responses(spark, warehouse, tmp_path, capsys):

@@ -1,6 +1,9 @@
+import codecs
 import csv
+import io
 import json
 import random
+import shutil
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,11 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludomart import schemas, session
-from ludomart.bronze.load import adopt_files
+from ludomart.bronze.adoption import adopt_files
+from ludomart.bronze.decode import featured_pages
 from ludomart.operators.dedupe import keep_last
 from ludomart.sources import flat_files
-from ludomart.sources.locations import MissingSourceError
-from ludomart.sources.tables import Table
+from ludomart.sources.locations import MissingSourceError, OwnFolder
+from ludomart.sources.tables import BUCKETS_SETTING, Table
 from tests.builders import DAY_1, DAY_2, NOON, frame, page, poll, review_record
 from tests.compare import assert_rows
 
@@ -115,25 +119,42 @@ def test_a_merge_leaves_other_days_alone(spark, folder):
     assert table.merge(changes, newest_version) == [2, 3]
     assert_rows(table.read(), [(1, 1, 1), (2, 2, 5), (3, 2, 2), (4, 3, 1)])
     assert files_under(table.location / "day=1") == untouched
-    assert not files_under(folder / "t.staged")
+    assert [name for name in table.location.names() if name[0] == "."] == []
+
+
+def test_a_merge_writes_once_and_only_its_own_bucket(spark, folder, configure, written_plans):
+    table = Table(folder / "t", VERSIONS, partition_by="day", bucket_by="key")
+    configure({BUCKETS_SETTING: 5})
+    table.merge(frame(spark, VERSIONS, [(key, 1, 1) for key in range(50)]), newest_version)
+    before = files_under(table.location)
+    configure({BUCKETS_SETTING: 7})
+    written_plans.clear()
+    table.merge(frame(spark, VERSIONS, [(9, 1, 2)]), newest_version)
+    assert len(written_plans) == 1
+    assert len(before) == 5 and len(before.items() - files_under(table.location).items()) == 1
+    assert_rows(table.read(), [(key, 1, 1 + (key == 9)) for key in range(50)])
 
 
 @pytest.mark.parametrize("partition_by", ["day", None])
-def test_a_merge_stopped_while_publishing_loses_nothing(spark, folder, monkeypatch, partition_by):
-    table = Table(folder / "t", VERSIONS, partition_by)
-    table.merge(frame(spark, VERSIONS, [(1, 1, 1), (2, 1, 1)]), newest_version)
+def test_a_failed_overwrite_leaves_the_old_table(spark, folder, partition_by):
+    table, rows = Table(folder / "t", VERSIONS, partition_by), [(1, 1, 1), (2, 2, 1)]
+    table.overwrite(frame(spark, VERSIONS, rows))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        table.overwrite(failing(table.read()))
+    assert_rows(table.read(), rows)
 
-    def lose_the_old_rows_and_stop(staged):
-        table.overwrite(frame(spark, VERSIONS, []))
-        raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(table, "_publish", lose_the_old_rows_and_stop)
-        table.merge(frame(spark, VERSIONS, [(2, 1, 2)]), newest_version)
+def test_a_stop_during_the_swap_loses_nothing(spark, folder, tmp_path):
+    table = Table(folder / "t", VERSIONS, "day")
+    table.overwrite(frame(spark, VERSIONS, [(1, 1, 2), (3, 3, 1)]))
+    # What Spark leaves when it has swapped day 1, removed the old day 2 and not reached day 3.
+    Table(folder / "new", VERSIONS, "day").overwrite(frame(spark, VERSIONS, [(2, 2, 2), (3, 3, 2)]))
+    shutil.copytree(tmp_path / "new", tmp_path / "t" / ".spark-staging-1")
 
-    for key in (3, 4):
-        table.merge(frame(spark, VERSIONS, [(key, 1, 1)]), newest_version)
-    assert_rows(table.read(), [(1, 1, 1), (2, 1, 2), (3, 1, 1), (4, 1, 1)])
+    assert_rows(table.read(), [(1, 1, 2), (2, 2, 2), (3, 3, 2)])
+    for key in (4, 5):
+        table.merge(frame(spark, VERSIONS, [(key, 2, 1)]), newest_version)
+    assert_rows(table.read(), [(1, 1, 2), (2, 2, 2), (3, 3, 2), (4, 2, 1), (5, 2, 1)])
 
 
 def test_a_stopped_append_adds_nothing(spark, folder):
@@ -154,13 +175,62 @@ def test_adopted_csv_files_keep_their_order(warehouse, folder, tmp_path, line_en
             writer = csv.writer(file, lineterminator=line_ending)
             writer.writerow(["appid", "name", "player_count", "fetched_at"])
             writer.writerows([place, names[place], 1, "t"] for place in places)
-    adopt_files(folder / "old", warehouse, "player_counts", line_ending)
+    adopt_files(folder / "old", warehouse, "player_counts")
     assert_rows(
         warehouse.raw.player_counts.read().select("ingest_seq", "appid", "name", "fetched_at"),
         [(place + 1, place, name, "t") for place, name in enumerate(names)],
     )
 
 
+def csv_bytes(names):
+    text = io.StringIO(newline="")
+    rows = [["appid", "name", "player_count", "fetched_at"]]
+    csv.writer(text).writerows(rows + [[n, name, 1, name] for n, name in enumerate(names)])
+    return text.getvalue().encode()
+
+
+def test_one_csv_file_is_read_by_many_tasks(folder, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 1500})
+    names = [*awkward_texts(1000), "many\n" * 500]
+    (tmp_path / "log.csv").write_bytes(codecs.BOM_UTF8 + csv_bytes(names))
+    columns = schemas.without(schemas.PLAYER_COUNT_LOG, "ingest_seq")
+    tracker = folder.spark.sparkContext.statusTracker()
+    folder.spark.sparkContext.setLocalProperty("spark.jobGroup.id", "one file")
+    rows = flat_files.read_plain_csv(folder / "log.csv", columns, "n")
+    folder.spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(rows, [(n + 1, n, name, "1", name) for n, name in enumerate(names)])
+    first_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup("one file")))
+    assert tracker.getStageInfo(first_job.stageIds[0]).numTasks > 10
+
+
+def test_a_growing_file_is_followed_through_cuts_and_stops(
+    warehouse, folder, tmp_path, monkeypatch
+):
+    names, log = [*awkward_texts(30), "cut\nhere 🎲"], warehouse.raw.player_counts
+    content = csv_bytes(names)
+
+    def deliver(size):
+        (tmp_path / "a log+1.csv").write_bytes(content[:size])
+        adopt_files(folder / "a log+1.csv", warehouse, "player_counts")
+
+    def stop(*_):
+        raise InterruptedError
+
+    deliver(9)
+    deliver(content.index(b"here"))
+    assert log.read().count() == 30
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(OwnFolder, "publish", stop)
+        deliver(len(content))
+    deliver(len(content))
+    stored = files_under(log.location)
+    deliver(len(content))
+    assert files_under(log.location) == stored
+    assert [(row.appid, row.name) for row in sorted(log.read().collect())] == list(enumerate(names))
+    with pytest.raises(ValueError, match="shorter"):
+        deliver(50)
+
+
 def test_a_csv_with_other_columns_is_refused(warehouse, folder, tmp_path):
     (tmp_path / "log.csv").write_text("name,appid,player_count,fetched_at\na,1,2,t\n")
     with pytest.raises(Exception, match="header"):
@@ -186,11 +256,36 @@ def test_adopted_snapshots_take_their_day_from_the_file_name(warehouse, folder,
     assert_rows(warehouse.raw.catalog.latest(), [(7, "a", NOON, DAY_2)])
 
 
-def test_a_cut_off_json_array_fails_the_adoption(warehouse, folder, tmp_path):
-    # The damage is made up for the test.
-    (tmp_path / "pages_20260101.json").write_text('[{"source_appid": 7}, {"source_ap')
-    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+def test_adopted_records_stay_whole_and_are_added_once(warehouse, folder, tmp_path):
+    first = '{"source_appid":1,"name":"a [","price_overview":[],"other":[1e400,0.10]}'
+    second, details = '{"source_appid":"x","genres":[5,{"id":2}]}', warehouse.raw.details
+    for records in ([first], [first, second, second], [first, second, second]):
+        (tmp_path / "pages_20260101.json").write_text("[" + ",\n".join(records) + "]")
+        adopt_files(folder / "pages_20260101.json", warehouse, "details")
+    assert_rows(
+        details.read().select("record_no", "source_appid", "price_overview", "genres", "payload"),
+        [
+            (1, 1, None, None, first),
+            *((n, None, None, [None, ("2", None)], second) for n in (2, 3)),
+        ],
+    )
+
+
+def test_featured_files_are_adopted_by_their_minute(warehouse, folder, tmp_path):
+    content = json.dumps({"specials": {"items": []}, "extracted_timestamp": str(NOON)}, indent=2)
+    (tmp_path / "featured_20260101_1200.json").write_text(content)
+    for _ in range(2):
+        adopt_files(folder / "featured_20260101_1200.json", warehouse, "featured")
+    assert_rows(featured_pages(warehouse.raw), [("20260101_1200", None, NOON, content)])
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize("content", ['[{"a": 7}, {"b', '[\n{"a": 7},\n', '[{"a" 7}]', '{"a": 7}'])
+def test_a_damaged_json_array_fails_the_adoption(warehouse, folder, tmp_path, content):
+    (tmp_path / "pages_20260101.json").write_text(content)
+    with pytest.raises(Exception, match="no whole JSON array"):
         adopt_files(folder / "pages_20260101.json", warehouse, "details")
+    assert not warehouse.raw.details.exists()
 
 
 def test_json_array_files_stay_small(spark, folder):

@@ -1,11 +1,15 @@
 """Live tables must not depend on batch boundaries, batch order or restarts."""
 
+import os
+import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ludomart import schemas
+from ludomart.bronze.adoption import adopt_files
 from ludomart.cli import main
 from ludomart.sources.tables import Table
 from ludomart.streaming.jobs import STREAMS
@@ -96,4 +100,52 @@ def test_late_rows_and_a_replayed_batch(spark, warehouse, folder, monkeypatch, t
         patch.setattr(Table, "merge", stop_before_the_batch_is_committed)
         land_and_stream(second)
     land_and_stream(third)
-    assert_rows(warehouse[table].drop("ingest_seq"), EXPECTED[table])
+    assert_rows(warehouse[table].drop("ingest_seq", "window_date"), EXPECTED[table])
+
+
+@pytest.mark.parametrize("table", STREAMS)
+def test_a_batch_of_one_row_rewrites_one_folder(spark, warehouse, folder, table):
+    feed, _ = STREAMS[table]
+    warehouse.store("game_genre", frame(spark, schemas.GAME_GENRE, [(1, "a")]))
+
+    def files_after(apps, times):
+        if feed is POLLS:
+            rows = [poll(appid, "1", str(at)) for appid in apps for at in times]
+        else:
+            rows = [response("reviews", appid, summary(1), at=at) for appid in apps for at in times]
+        writer = frame(spark, feed.schema, rows).coalesce(1).write.format(feed.file_format)
+        writer.options(**feed.write_options).mode("append").save(str(folder / "landing"))
+        main(["stream", str(warehouse.root), table, str(folder / "landing")])
+        return set(Path(str(warehouse.table(table).location)).rglob("part-*"))
+
+    before = files_after(range(20), [NOON, NEXT_NOON])
+    assert len(before) > len(before - files_after([1], [NOON])) == 1
+
+
+def test_poll_files_are_read_by_their_own_headers_and_line_ends(warehouse, tmp_path):
+    landing, header = tmp_path / "landing", "appid,name,player_count,fetched_at"
+    files = {
+        "crlf.csv": f"ingest_seq,{header}\r\n1,1,a,5,{NOON}\r\n",
+        "z.csv": f'{header}\n2,"b,\nc",6,{NOON}\n2,b,7,{NOON}\n3,c,1,{NOON}',
+        "correction.csv": f"{header}\n3,c,8,{NOON}\n",
+    }
+    landing.mkdir()
+    for age, (name, content) in zip((30, 20, 10), files.items()):
+        (landing / name).write_bytes(content.encode())
+        os.utime(landing / name, (time.time() - age,) * 2)
+    command = ["stream", str(warehouse.root), "current_players", str(landing)]
+    main(command)
+    counts = warehouse["current_players"].select("appid", "player_count")
+    assert_rows(counts, [(1, 5), (2, 7), (3, 8)])
+
+    (landing / "swapped.csv").write_text("appid,ingest_seq,name,player_count,fetched_at\n4,9,d,1,t")
+    with pytest.raises(StreamingQueryException, match="Unknown header in .*swapped.csv"):
+        main(command)
+
+
+def test_followed_records_reach_the_poll_streams(warehouse, folder, tmp_path):
+    (tmp_path / "log.csv").write_text(f"appid,name,player_count,fetched_at\n1,a,5,{NOON}\n")
+    adopt_files(folder / "log.csv", warehouse, "player_counts")
+    raw_log = warehouse.raw.player_counts.location
+    main(["stream", str(warehouse.root), "current_players", str(raw_log)])
+    assert_rows(warehouse["current_players"], [(1, NOON, 5, NOON, 1)])
