@@ -24,7 +24,10 @@ class Role(Enum):
     FURNITURE = auto()
 
 
-# Without a class or id, these are running text and belong to the node around them.
+SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+
+# Without a class or id, these are running text and belong to the node around them. Only a
+# subheading that opens a box is a node, since a caption that never changes gives the box away.
 _TEXT_TAGS = frozenset(
     "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre tbody tfoot thead".split()
 )
@@ -83,12 +86,16 @@ class Node:
 
 
 class Block(NamedTuple):
-    """A line of text, of which about `link_chars` characters are links."""
+    """A line of text, of which about `link_chars` characters are links, and its `tag`."""
 
     node: Node
     text: str
     link_chars: int
-    is_headline: bool
+    tag: str
+
+    @property
+    def is_headline(self) -> bool:
+        return self.tag == "h1"
 
 
 @lru_cache(maxsize=4096)
@@ -122,29 +129,33 @@ class Outline:
         self._stack = [("", self.nodes[0])]
         self._open, self._siblings = Counter(), Counter()
         self._parts, self._link_chars = [], 0
-        in_link = False
+        self._link_depth = 0
         for name, attributes, text in scan(html):
             if name in ("a", "/a"):
-                in_link = name == "a" and "href" in attributes.lower()
+                opens_link = name == "a" and "href" in attributes.lower()
+                self._link_depth = len(self._stack) if opens_link else 0
             if name[:1] == "/":
                 self._end(name[1:])
             elif name[:1] not in "#" and name not in ("html", "head", "body"):
                 self._start(name, attributes)
             if text:
                 self._parts.append(text)
-                self._link_chars += in_link * len(text)
+                self._link_chars += len(text) if self._link_depth else 0
         self._flush()
 
     def _flush(self) -> None:
         if self._parts:
             if text := block_text(self._parts):
-                links = min(self._link_chars, len(text))
-                self.blocks.append(Block(self._stack[-1][1], text, links, self._open["h1"] > 0))
+                tag, node = self._stack[-1]
+                self.blocks.append(Block(node, text, min(self._link_chars, len(text)), tag))
             self._parts, self._link_chars = [], 0
 
     def _pop(self) -> str:
         tag, _ = self._stack.pop()
         self._open[tag] -= 1
+        # A link that is never closed ends with the element around it.
+        if len(self._stack) < self._link_depth:
+            self._link_depth = 0
         return tag
 
     def _end(self, tag: str) -> None:
@@ -165,7 +176,8 @@ class Outline:
         parent.style.append(label)
         if tag in _VOID_TAGS or (tag not in BLOCK_TAGS and attributes.endswith("/")):
             return
-        if label not in _TEXT_TAGS or role is not Role.PLAIN:
+        is_caption = tag in SUBHEADINGS and len(parent.style) == 1
+        if label not in _TEXT_TAGS or role is not Role.PLAIN or is_caption:
             self._siblings[parent, label] += tag not in _TEXT_TAGS
             path = f"{label}[{min(self._siblings[parent, label], _LAST_ORDINAL)}]"
             in_content = parent.in_content or role in (Role.CONTENT, Role.ARTICLE, Role.MAIN)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.llm.columns import or_empty
-from ludomart.llm.page_outline import Block, Node, Outline, Role, stable_hash
+from ludomart.llm.page_outline import SUBHEADINGS, Block, Node, Outline, Role, stable_hash
 from ludomart.llm.tasks import Batches, map_batches, slices
 from ludomart.session import materialize
 
@@ -26,6 +26,7 @@ TEMPLATE_SHARE = 0.01
 _ATTENUATION = 0.9
 _LINK_LIST_SHARE = 0.7
 _CONTENT_BONUS, _HEADLINE_BONUS = 3, 3
+_LEAD_LINES = 4
 _PARTS_OF_PROSE = frozenset("blockquote dd dl figure li ol p pre ul".split())
 _SLICE_BYTES = 1 << 21
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
@@ -80,6 +81,16 @@ def _headlines(nodes: list[Node], blocks: list[Block]) -> Counter:
     return _upwards(nodes, Counter(block.node for block in blocks if block.is_headline))
 
 
+def _holders(nodes: list[Node], blocks: list[Block]) -> dict[Node, Node]:
+    """Whose prose each node's text is. A branch of a single line is a paragraph of its parent."""
+    lines, holders = _upwards(nodes, Counter(block.node for block in blocks)), {}
+    for node in nodes:
+        is_paragraph = lines[node] == 1 and node.parent and node.parent.parent
+        is_paragraph = is_paragraph and node.role not in (Role.ARTICLE, Role.MAIN)
+        holders[node] = holders[node.parent] if is_paragraph else node
+    return holders
+
+
 def _unfurnished(page: Outline) -> tuple[list[Node], list[Block]]:
     """The page without what its markup declares as furniture.
 
@@ -87,13 +98,15 @@ def _unfurnished(page: Outline) -> tuple[list[Node], list[Block]]:
     """
     prose = _upwards(page.nodes, _sum_blocks(page.blocks, links=False))
     mains = _upwards(page.nodes, Counter(node for node in page.nodes if node.role is Role.MAIN))
+    contents = _upwards(page.nodes, Counter(node for node in page.nodes if node.in_content))
     headlines = _headlines(page.nodes, page.blocks)
 
     def is_furniture(node: Node) -> bool:
         if node.role is Role.HEADER:
             return not (mains[node] or node.in_content and headlines[node])
         if node.role is Role.SUSPECT:
-            return not (mains[node] or headlines[node] and 2 * prose[node] > prose[page.nodes[0]])
+            wraps = headlines[node] or node.tag == "form" and contents[node] and not node.in_content
+            return not (mains[node] or wraps and 2 * prose[node] > prose[page.nodes[0]])
         return node.role is Role.FURNITURE and not mains[node]
 
     nodes = _without(page.nodes, set(filter(is_furniture, page.nodes)))
@@ -116,6 +129,7 @@ class _WeighedPage:
     def __init__(self, page: Outline, site: SiteTree):
         self.nodes, self.blocks = nodes, blocks = _unfurnished(page)
         self.headlines = _headlines(nodes, blocks)
+        self.holders = _holders(nodes, blocks)
         chars, prose = _sum_blocks(blocks, links=True), _sum_blocks(blocks, links=False)
         all_chars, all_prose = _upwards(nodes, chars), _upwards(nodes, prose)
         self.noisy_branches, self.noisy_texts = set(), set()
@@ -135,12 +149,11 @@ class _WeighedPage:
                     self.noisy_branches.add(node)
 
     def heaviest(self) -> Node:
-        """The node that holds the most important prose. A lone line counts for its parent."""
-        lines = _upwards(self.nodes, Counter(block.node for block in self.blocks))
+        """The node that holds the most important prose."""
         scores = self.weights.copy()
-        for node in self.nodes[1:]:
-            if lines[node] == 1 and not node.style and node.parent.parent:
-                scores[node.parent] += self.weights[node]
+        for node, holder in self.holders.items():
+            if holder is not node:
+                scores[holder] += self.weights[node]
 
         def score(node: Node) -> float:
             bonus = _CONTENT_BONUS**node.in_content * _HEADLINE_BONUS ** bool(self.headlines[node])
@@ -148,22 +161,49 @@ class _WeighedPage:
 
         return max(reversed(self.nodes), key=score)
 
+    def _under_heading(self, core: Node) -> Node:
+        """The nearest branch around the core that has an important heading among its own lines."""
+        headings = (block.node for block in self.blocks if block.tag in ("h1", *SUBHEADINGS))
+        titled = {self.holders[node] for node in headings if self.weights[node]}
+        return next((node for node in _path(core)[:-1] if node in titled), core)
+
     def main_branch(self, core: Node) -> Node:
         """The article around the core, or else the core with the prose that it is a part of."""
         for node in _path(core):
             if node.role is Role.ARTICLE:
                 return node
         prose = _upwards(self.nodes, self.weights)
+        noise = _upwards(self.nodes, Counter(self.noisy_branches))
         alike = Counter((node.parent, node.label) for node in self.nodes if prose[node])
-        node = core
+        node = core if self.headlines[core] else self._under_heading(core)
         while (parent := node.parent) and node.role is not Role.MAIN:
-            is_section = alike[parent, node.label] > 1 and node.label not in ("div", "td", "tr")
-            is_inset = parent.parent and not self.headlines[node] and self.weights[parent]
-            if not (is_section or is_inset or node.tag in _PARTS_OF_PROSE):
+            is_part = parent.parent and not self.headlines[node]
+            is_pure = parent.in_content or not noise[parent]
+            # Bare boxes are alike by chance, so they are sections only where no template is near.
+            is_named = node.label not in ("div", "td", "tr")
+            could_be_section = is_named or node.label == "div" and is_part and is_pure
+            is_section = could_be_section and alike[parent, node.label] > 1
+            if not (is_section or is_part and self.weights[parent] or node.tag in _PARTS_OF_PROSE):
                 break
             node = parent
         return node
 
+    def captioned_boxes(self) -> set[Node]:
+        """The boxes whose text may change but which open with the same heading on every page."""
+        return {node.parent for node in self.noisy_texts if node.tag in SUBHEADINGS}
+
+    def threads(self, core: Node) -> set[Node]:
+        """The boxes after the core's last line that consist of further boxes, as comments do."""
+        own = [place for place, block in enumerate(self.blocks) if self.holders[block.node] is core]
+        end = own[-1] + 1 if own else len(self.blocks)
+        begun = _upwards(self.nodes, Counter(block.node for block in self.blocks[:end]))
+        chars, boxed = _upwards(self.nodes, _sum_blocks(self.blocks[end:], links=True)), Counter()
+        for node, count in chars.items():
+            if node.tag in ("div", "article") and not begun[node.parent]:
+                boxed[node.parent] += count
+        sections = {node.label for node in _path(core)} - {"div"}
+        return {n for n, count in boxed.items() if 2 * count > chars[n] and n.label not in sections}
+
 
 def _path(node: Node | None) -> list[Node]:
     """A node and its ancestors."""
@@ -178,7 +218,8 @@ def main_text(html: str, root_key: int = 0, site: SiteTree = SiteTree()) -> str:
     """Remove a page's unimportant branches, and give the main one from its headline onwards."""
     page = _WeighedPage(Outline(html, root_key), site)
     core = page.heaviest()
-    important = _without(page.nodes, page.noisy_branches.difference(_path(core)))
+    noise = page.noisy_branches | page.captioned_boxes() | page.threads(core)
+    important = _without(page.nodes, noise.difference(_path(core)))
     blocks = _blocks_in(page.blocks, [node for node in important if node not in page.noisy_texts])
     outside = set(_without(page.nodes, {page.main_branch(core)}))
     inside = [place for place, block in enumerate(blocks) if block.node not in outside]
@@ -186,7 +227,8 @@ def main_text(html: str, root_key: int = 0, site: SiteTree = SiteTree()) -> str:
         return ""
     first = inside[0]
     if not any(blocks[place].is_headline for place in inside):
-        first = max((place for place in range(first) if blocks[place].is_headline), default=first)
+        nearby = range(max(first - _LEAD_LINES, 0), first)
+        first = max((place for place in nearby if blocks[place].is_headline), default=first)
     return " ".join(block.text for block in blocks[first : inside[-1] + 1])
 
 

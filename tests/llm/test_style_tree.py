@@ -1,5 +1,8 @@
 """All pages here, the broken ones included, are made up for the tests."""
 
+import random
+from itertools import product
+
 import pytest
 
 from ludomart.llm.style_tree import extract_main_text, main_text, site_nodes
@@ -63,6 +66,7 @@ def hintless_page(seed):
             "a link only link",
         ),
         (f"<article><p>a</p><ul>{LINKS}</ul></article>", "a"),
+        ('<div><a href="x">never closed</div><div><p>a<p>b</div>', "a b"),
     ],
 )
 def test_a_page_on_its_own(html, text):
@@ -82,11 +86,57 @@ def test_the_site_tree_removes_template_that_the_markup_does_not_declare(spark):
     )
 
 
+FRAMES = [
+    "<header>{name}</header><nav>{menu}</nav><div role=alert>{notice}</div><main><article>{body}"
+    "</article><section id=comments>{thread}</section></main><aside>{teaser}</aside>",
+    "<div id=top>{name}{menu}</div><div class=cookieBar>{notice}</div><div class=wrap>"
+    "<div class=post>{body}</div><div class=comments>{thread}</div><div id=side>{teaser}</div>",
+    "<div class=a>{name}</div>{menu}<div class=b><div class=c>{teaser}</div><div class=d>{body}"
+    "</div><div class=e>{thread}</div></div><div class=f>{notice}</div>",
+    "<div>{name}{menu}</div><div>{notice}</div><div>{body}<div>{thread}</div></div>",
+    "<table><tr><td colspan=2>{name}<tr><td>{menu}{teaser}<td>{body}<tr><td>{thread}<td>{notice}",
+    "<form><div>{name}{menu}</div><article>{body}</article><div>{thread}</div>{notice}</form>",
+    "{menu}<main>{body}<div><h3>Your say</h3>{teaser}{teaser}</div></main><div>{notice}</div>",
+]
+BODIES = [
+    "<h1>{}</h1><p>{}</p><h2>{}</h2><ul><li>{}</li></ul><blockquote>{}</blockquote>",
+    "<p>{}<p>{}<div class=z><a href=/x>Buy now</a></div><p>{}<p>{}<p>{}",
+    "<h2>{}</h2>{}<br><br>{}<br><br>{}<br><br>{}",
+    "<div>{}</div><div><p>{}</p></div><div><p>{}</p></div><div>{}</div><div><p>{}</p></div>",
+    "<h1>{}</h1><div class=y><p>{}<p>{}</div><div class=z>Buy</div><div class=y><p>{}<p>{}</div>",
+    "<div class=t><h1>{}</h1></div><div class=u><p>{}<p>{}</div><div class=v><p>{}<p>{}</div>",
+    "<div><p>{}<p>{}</div><div><p>{}<p>{}<p>{}</div>",
+    "<h2>{}</h2><div class=u><p>{}<p>{}<table><tr><td>{}<td>{}</table></div>",
+]
+
+
+def test_many_layouts(spark):
+    generator, rows = random.Random(0), []
+
+    def line(least, most):
+        return prose(generator.random(), generator.randint(least, most))
+
+    for site, (layout, body) in enumerate(product(FRAMES, BODIES)):
+        template = {"name": "<h1>Site</h1>", "menu": f"<ul>{LINKS}</ul>", "notice": line(20, 60)}
+        for page in range(6):
+            blocks = [line(3, 8), *(line(10, 120) for _ in range(4))]
+            thread = "".join(f"<div><b>{line(1, 2)}</b><p>{line(5, 60)}</div>" for _ in range(page))
+            own = {
+                "body": body.format(*blocks), "thread": thread, "teaser": f"<p>{line(10, 30)}</p>"
+            }
+            rows.append(
+                (page, f"//{site}.example", layout.format(**template, **own), " ".join(blocks))
+            )
+    extracted = {row[:2]: row.text for row in extract_main_text(pages(spark, rows)).collect()}
+    assert [row[:2] for row in rows if extracted[row[:2]] != row[3]] == []
+
+
 def test_importance_is_entropy(spark):
     bodies = ["<p>a", "<p>b", "<h2>c", "<h2>d"]
     rows = [(1, "//x.example", f"<div>same</div><section>{body}</section>") for body in bodies]
     nodes = site_nodes(pages(spark, rows)).select("pages", "presentation", "content", "chars")
-    assert_rows(nodes, [(4, 0.0, 1.0, 0.0), (4, 0.0, 0.138647, 4.0), (4, 0.5, 1.0, 1.0)])
+    root, template, caption = (4, 0.0, 1.0, 0.0), (4, 0.0, 0.138647, 4.0), (2, 0.0, 1.0, 1.0)
+    assert_rows(nodes, [root, template, (4, 0.5, 1.0, 0.5), caption])
 
 
 def test_copies_common_lines_and_odd_rows_keep_their_text(spark):
