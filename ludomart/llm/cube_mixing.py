@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.llm.columns import WORD, or_empty
+from ludomart.llm.lookups import lookup_side
 from ludomart.llm.tasks import ship_library
 from ludomart.operators.numbering import number_rows
 from ludomart.session import materialize
@@ -205,7 +206,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFram
     copies = plan.groupBy(F.col(key).alias("planned")).agg(F.round(F.avg("copies")).alias("copies"))
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"))
     return (
-        rows.join(materialize(copies.where("copies > 0")), F.expr("key <=> planned"))
+        rows.join(lookup_side(copies.where("copies > 0")), F.expr("key <=> planned"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
         .select("row.*")
     )

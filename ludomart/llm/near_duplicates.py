@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ludomart.llm.bag_minhash import shingle_bags, signatures
 from ludomart.llm.columns import or_empty
+from ludomart.llm.lookups import lookup_side
 from ludomart.llm.parity_sketches import may_match, sketch
 from ludomart.llm.tasks import Batches, map_batches, runs, slices, whole_groups
 from ludomart.operators.graph import connected_components
@@ -76,7 +77,7 @@ def _shared_buckets(distinct: DataFrame, settings: Settings) -> DataFrame:
     ]
     banded = distinct.select("id", "size", F.explode(F.array(*keys)).alias("bucket"))
     crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return banded.join(materialize(crowds), "bucket")
+    return banded.join(lookup_side(crowds), "bucket")
 
 
 def _blocks(members: DataFrame, settings: Settings) -> DataFrame:
@@ -144,7 +145,7 @@ def _verify(seats: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame
             )
             yield pa.record_batch({"label": labels, "merged": merged}).filter(labels != merged)
 
-    seated = _by_tile(seats.join(texts, "id"), F.desc("leads"), "id")
+    seated = _by_tile(texts.join(lookup_side(seats), "id"), F.desc("leads"), "id")
     return map_batches(seated, verify, "label long, merged long")
 
 
@@ -251,18 +252,19 @@ def near_duplicate_classes(
     all_signed = materialize(sign_texts(rows, settings))
     signed = all_signed.where("id IS NOT NULL")
     equal_bags = signed.groupBy("digest", "size", "signature")
-    distinct = materialize(equal_bags.agg(F.min("id").alias("id")))
+    distinct = materialize(equal_bags.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
     members = materialize(_shared_buckets(distinct, settings))
     blocks = materialize(_blocks(members, settings))
-    texts = materialize(rows.join(blocks, "id", "left_semi").distinct())
+    texts = materialize(rows.join(lookup_side(blocks.select("id")), "id", "left_semi").distinct())
     in_blocks = materialize(_verify_blocks(blocks, texts, settings))
     first_labels = in_blocks.groupBy("label").agg(F.min("merged"))
     labelled = _mapped(blocks.withColumn("label", F.col("id")), "label", first_labels)
     seats = _remaining_seats(members.join(labelled, "id"), texts, settings)
     across_blocks = _verify(seats, texts, settings)
 
-    copies = signed.select("digest", F.col("id").alias("copy")).join(distinct, "digest")
+    copied = lookup_side(distinct.where("copies > 1").select("digest", "id"))
+    copies = signed.select("digest", F.col("id").alias("copy")).join(copied, "digest")
     links = in_blocks.union(across_blocks).union(copies.select("copy", "id")).toDF("a", "b")
     components = materialize(connected_components(materialize(links.where("a != b"))))
     least = materialize(components.groupBy("label").agg(F.min("node").alias("least")))
@@ -281,7 +283,7 @@ def drop_near_duplicates(
     classes = near_duplicate_classes(docs, settings, key, text).toDF("id", "class_id")
     rows = docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("id"))
     standing = classes.where("id IS NOT NULL").groupBy("id", "class_id").count()
-    contested = materialize(standing.where("id != class_id OR count > 1"))
+    contested = lookup_side(standing.where("id != class_id OR count > 1"))
     kept = rows.join(contested, "id", "left_anti")
     repeated = contested.where("id = class_id")
     if not repeated.isEmpty():

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.llm.columns import bind, or_empty, running_totals
+from ludomart.llm.lookups import lookup_side
 from ludomart.session import materialize
 
 CONTEXT_WIDTHS = (1, 2, 3)
@@ -304,7 +305,7 @@ def with_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id") -> DataFr
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"))
-    joined = rows.join(materialize(listed), F.expr("key <=> owner"), "left")
+    joined = rows.join(lookup_side(listed), F.expr("key <=> owner"), "left")
     return joined.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ludomart.llm import lookups
 from ludomart.llm.bag_minhash import Bags, scramble, shingle_bags, signatures
 from ludomart.llm.near_duplicates import Settings, drop_near_duplicates, near_duplicate_classes
 from ludomart.llm.parity_sketches import may_match, sketch
@@ -98,7 +99,11 @@ def test_classes_equal_brute_force_when_groups_span_many_blocks(spark):
     assert_rows(classes, enumerate(brute_force_classes(texts)))
 
 
-def test_one_unchanged_row_of_each_class_stays(spark):
+def test_one_unchanged_row_of_each_class_stays_when_nothing_can_be_broadcast(
+    spark, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", -1)
     text, other = prose(1, 100), prose(2, 100)
     staying = [(2, text), (3, other), (7, None), (None, text), (None, text)]
     docs = documents(spark, [*staying, (5, f"{text} more"), (3, other), (4, other), (8, " ")])
