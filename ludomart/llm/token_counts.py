@@ -1,20 +1,31 @@
-"""Exact token counts from a tokenizer that is compiled into finite-state transducers."""
+"""Exact token counts from a tokenizer that is compiled into finite-state transducers.
+
+A long text is cut into chunks at arbitrary places, and any task may take any chunk without knowing
+the state in which it is entered. A blank after a word leads to the start state from every state.
+So a chunk's whole state map is three things: its `head` up to the first such blank, whose effect
+depends on the entry state; the `tokens` emitted after that; and its `tail`, the unfinished input
+that stands for the exit state. A prefix scan over a text's maps gives each head its entry state.
+"""
 
 import json
 import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludomart.llm.columns import or_empty
 from ludomart.llm.tasks import Batches, map_batches, slices
-from ludomart.llm.transducers import compiled, keeps_spaces
+from ludomart.llm.transducers import PIECE_BOUNDARY, compiled, keeps_spaces
 
 SLICE_BYTES = 1 << 22
+CHUNK_CHARS = 1 << 15
+
+_UP_TO_LAST_BOUNDARY = re.compile(f"(?s).*(?={PIECE_BOUNDARY.pattern})")
+_DOCUMENT = ("key", "digest", "n_bytes")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -32,25 +43,88 @@ def share_tokenizer(spark: SparkSession, path: str | Path) -> Broadcast:
     return spark.sparkContext.broadcast(definition)
 
 
+def _transduce(rows: DataFrame, definition: Broadcast) -> DataFrame:
+    """Replace each row's `text` by the `tokens` that it emits from the start state."""
+
+    def count(batches: Batches) -> Batches:
+        machine = compiled(definition.value)
+        for batch in slices(batches, "text", SLICE_BYTES):
+            tokens = pa.array(machine.count(batch["text"].to_pylist()))
+            yield batch.drop_columns("text").append_column("tokens", tokens)
+
+    others = [" ".join(column) for column in rows.drop("text").dtypes]
+    return map_batches(rows, count, ", ".join([*others, "tokens long"]))
+
+
+def _three_parts(chunk: str) -> tuple[str, str, str | None]:
+    """A chunk's head, body and tail. One that never reaches the start state is all head."""
+    if not (first := PIECE_BOUNDARY.search(chunk)):
+        return chunk, "", None
+    last = _UP_TO_LAST_BOUNDARY.match(chunk).end()
+    return chunk[: first.start()], chunk[first.start() : last], chunk[last:]
+
+
+def _state_maps(chunks: DataFrame, definition: Broadcast) -> DataFrame:
+    def summarise(batches: Batches) -> Batches:
+        machine = compiled(definition.value)
+        for batch in slices(batches, "text", SLICE_BYTES):
+            heads, bodies, tails = zip(*map(_three_parts, batch["text"].to_pylist()))
+            place = {name: batch[name] for name in (*_DOCUMENT, "chunk")}
+            ends = {"head": pa.array(heads), "tail": pa.array(tails, pa.string())}
+            yield pa.record_batch(place | ends | {"tokens": machine.count(bodies)})
+
+    place = f"key {chunks.dtypes[0][1]}, digest long, n_bytes long, chunk int"
+    return map_batches(chunks, summarise, f"{place}, head string, tail string, tokens long")
+
+
+def _count_in_chunks(rows: DataFrame, definition: Broadcast, chunk_chars: int) -> DataFrame:
+    # An empty last chunk takes in the final tail.
+    cut = F.array_append(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}+"), 0), "")
+    chunks = rows.withColumn("digest", F.xxhash64("text")).select(
+        *_DOCUMENT, F.posexplode(cut).alias("chunk", "text")
+    )
+    maps = _state_maps(chunks.repartition("key", "digest", "chunk"), definition)
+
+    # A seam is a tail and the heads after it: what is read from one start state to the next.
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("chunk")
+    seam = F.count("tail").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    read = F.struct("chunk", F.concat_ws("", F.lag("tail").over(in_order), "head").alias("text"))
+    seams = (
+        maps.groupBy(*maps.columns)
+        .agg(F.count("*").alias("repeats"))
+        .withColumns({"seam": seam, "read": read})
+        .groupBy(*_DOCUMENT, "repeats", "seam")
+        .agg(
+            F.sum("tokens").alias("inner"),
+            F.array_join(F.sort_array(F.collect_list("read"))["text"], "").alias("text"),
+        )
+    )
+    return (
+        _transduce(seams, definition)
+        .groupBy(*_DOCUMENT, "repeats")
+        .agg(F.sum(F.col("inner") + F.col("tokens")).alias("tokens"))
+        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+        .select("key", "n_bytes", "tokens")
+    )
+
+
 def count_tokens(
-    docs: DataFrame, tokenizer: str | Path, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    tokenizer: str | Path,
+    key: str = "doc_id",
+    text: str = "text",
+    chunk_chars: int = CHUNK_CHARS,
 ) -> DataFrame:
     """One row per input row, repeated ones included: its key, `n_bytes` (UTF-8) and `n_tokens`.
 
     `tokenizer` is a `tokenizers` JSON file. The counts are that library's without added special
     tokens, truncation or padding; a special string inside a text is one token. Null and empty
-    texts count 0, and a null key is passed on. Long texts are counted whole, window by window.
-    Nothing is shuffled.
+    texts count 0, and a null key is passed on. Long texts are counted whole, and `chunk_chars`
+    changes no count. A text that fits one chunk has no maps to compose, and is not shuffled.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
     rows = docs.select(F.col(key).alias("key"), or_empty(text).alias("text"))
-
-    def count(batches: Batches) -> Batches:
-        machine = compiled(definition.value)
-        for batch in slices(batches, "text", SLICE_BYTES):
-            n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
-            n_tokens = machine.count(batch["text"].to_pylist())
-            yield pa.record_batch({"key": batch["key"], "n_bytes": n_bytes, "n_tokens": n_tokens})
-
-    schema = f"key {rows.dtypes[0][1]}, n_bytes long, n_tokens long"
-    return map_batches(rows, count, schema).withColumnRenamed("key", key)
+    rows = rows.withColumn("n_bytes", F.octet_length("text").cast("long"))
+    fits = F.col("n_bytes") <= chunk_chars
+    chunked = _count_in_chunks(rows.where(~fits), definition, chunk_chars)
+    return _transduce(rows.where(fits), definition).union(chunked).toDF(key, "n_bytes", "n_tokens")

@@ -22,6 +22,9 @@ from ludomart.llm.tasks import ranges
 WINDOW_CHARS = 1 << 18
 CACHED_TRANSITIONS = 1 << 21
 
+# Here both transducers are in their start state, whatever came before.
+PIECE_BOUNDARY = re.compile(r"(?<=\S)[ \n]")
+
 # The two supported front ends of a tokenizer file. The first keeps white space and joins a blank
 # to the piece after it; the second folds case, drops white space and splits numbers into digits.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -36,7 +39,6 @@ _SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
 # Surrogates occur in no text, so they can stand for the edge of a text and for special tokens.
 _EDGE_CODE = 0xD800
 _PLAIN_TEXT = re.compile("[^\ud800-\udfff]+")
-_PIECE_BOUNDARY = re.compile(r"(?<=\S)[ \n]")
 
 # A symbol of the merger is a byte, a byte that ends its piece, or a special token.
 _ENDS_PIECE, _FIRST_SPECIAL, _SYMBOL_BITS = 256, 512, 10
@@ -372,7 +374,7 @@ def _windows(texts: Sequence[str]) -> Iterator[tuple[list[int], list[str]]]:
     owners, window, room = [], [], WINDOW_CHARS
     for owner, text in enumerate(texts):
         start = 0
-        while cut := _PIECE_BOUNDARY.search(text, start + room):
+        while cut := PIECE_BOUNDARY.search(text, start + room):
             yield [*owners, owner], [*window, text[start : cut.start()]]
             owners, window, room, start = [], [], WINDOW_CHARS, cut.start()
         owners.append(owner)

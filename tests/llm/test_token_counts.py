@@ -79,3 +79,12 @@ def test_odd_repeated_and_long_rows_are_each_counted(spark):
     expected = [(key, len((t or "").encode()), len(library.encode(t or "").ids)) for key, t in rows]
     assert_rows(count_tokens(documents(spark, rows), path), expected)
     assert count_tokens(documents(spark, []), path).isEmpty()
+
+
+@pytest.mark.parametrize(("name", "chunk_chars"), [("word_bpe_49k", 3), ("byte_bpe_50k", 11)])
+def test_chunks_that_are_cut_anywhere_compose_to_the_same_count(spark, name, chunk_chars):
+    path = tokenizer_file(f"{name}.json")
+    library = Tokenizer.from_file(str(path))
+    rows = [(n % 50 or None, text) for n, text in enumerate(awkward_texts(300) * 2)]
+    counts = count_tokens(documents(spark, rows), path, chunk_chars=chunk_chars)
+    assert_rows(counts, [(key, len(t.encode()), len(library.encode(t).ids)) for key, t in rows])
