@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ludomart.llm import queries
+from ludomart.llm.__main__ import main
 from ludomart.llm.token_counts import tokenizer_file
 from ludomart.llm.vector_packing import Limits
 from ludomart.session import materialize
@@ -130,6 +131,11 @@ def test_duplicate_classes_equal_brute_force(spark, sample_dir, texts):
     assert_rows(queries.duplicate_classes(spark, sample_dir), expected)
 
 
+def test_a_job_runs_from_the_command_line(spark, sample_dir, texts, tmp_path):
+    main(["quality_verdicts", sample_dir, str(tmp_path / "out")])
+    assert pq.read_table(tmp_path / "out").num_rows == len(texts)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     private = f"{prose(1, 99)} nobody@mail.example"
     rows = [(n, prose(n, 100), "en", "ab"[n % 2], 0) for n in range(100, 113)]
