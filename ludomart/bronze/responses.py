@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.documents import (
-    is_object,
-    marked_member,
-    marked_members,
-    member,
-    members,
-    parse_object,
-)
+from ludomart.functions.documents import is_object, marked_entry, member, members, parse_object
 from ludomart.operators.shaping import evaluate_once
 
 HTTP_OK = 200
@@ -43,8 +36,7 @@ def documents(responses: DataFrame, *sources: str) -> DataFrame:
 
 def with_requested_entry(parsed: DataFrame) -> DataFrame:
     """Add `entry`: the marked `success` and `data` that a store page has for the requested app."""
-    requested = marked_member(F.col("doc"), F.col("appid").cast("string"))
-    entry = marked_members(requested, "success", "data")
+    entry = marked_entry(F.col("doc"), F.col("appid").cast("string"), "success", "data")
     return evaluate_once(parsed, entry=F.when(F.col("source") == "details", entry))
 
 

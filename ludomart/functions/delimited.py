@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 CSV_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
+_RECORD = r'(?:[^"\n]+|"[^"]*"?)++'
 
 
 def without_return(record: Column) -> Column:

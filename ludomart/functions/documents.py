@@ -21,7 +21,7 @@ _MARK = " "
 _NUMBER_MARK = "#"
 # Passes over strings and short integers up to the next other number, unless that stands as a key.
 _UP_TO_LONG_NUMBER = (
-    r'\G((?:"[^"]*+"|[^"0-9-]++|-?+[0-9]{1,18}+(?![0-9.eE]))*+)'
+    r'\G((?:"[^"]*"|[^"0-9-]+|-?+[0-9]{1,18}+(?![0-9.eE]))*+)'
     r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)"
 )
 _MISFIT = "misfit"
@@ -39,16 +39,23 @@ def _without_inner_quotes(text: Column) -> Column:
     return F.replace(text, F.lit(r"\""), F.lit(r"\u0022"))
 
 
+def _with_marked_numbers(text: Column) -> Column:
+    marked = F.regexp_replace(text, _UP_TO_LONG_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike("[0-9](?:[.eE][0-9+-]|[0-9]{18})"), marked).otherwise(text)
+
+
 def mark(text: Column) -> Column:
     """JSON text that is known to be well-formed, as a marked document."""
     text = F.ltrim(text, F.lit(" \t\r\n"))
     text = F.replace(_without_inner_quotes(text), F.lit('"'), F.lit(f'"{_MARK}'))
-    return F.regexp_replace(text, _UP_TO_LONG_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return _using(text, _with_marked_numbers)
 
 
 def unmark(document: Column) -> Column:
     """A marked object or list as ordinary JSON text."""
-    text = F.regexp_replace(_without_inner_quotes(document), f'"{_NUMBER_MARK}([^"]*+)"', "$1")
+    text, opening = _without_inner_quotes(document), f'"{_NUMBER_MARK}'
+    with_numbers = F.regexp_replace(text, f'{opening}([^"]*)"', "$1")
+    text = F.when(document.contains(opening), with_numbers).otherwise(text)
     return F.replace(text, F.lit(f'"{_MARK}'), F.lit('"'))
 
 
@@ -187,12 +194,6 @@ def read_as(document: Column, data_type: str) -> Column:
     return _using(_pieces(document, wanted), lambda pieces: _typed(pieces, wanted))
 
 
-def marked_members(document: Column, *keys: str) -> Column:
-    """Some members of an object as a struct of marked documents."""
-    found = _pieces(document, T.StructType([T.StructField(key, T.StringType()) for key in keys]))
-    return found.cast(f"struct<{','.join(f'`{key}`:string' for key in keys)}>")
-
-
 def member(document: Column, path: str, data_type: str) -> Column:
     """The member at a dotted path such as "response.result", as a Spark type."""
     names = path.split(".")
@@ -204,7 +205,18 @@ def member(document: Column, path: str, data_type: str) -> Column:
     return value
 
 
-def marked_member(document: Column, key: Column | str) -> Column:
-    """The last member under a key, still as a marked document."""
-    matching = F.filter(members(document), lambda entry: entry.key == key)
-    return F.try_element_at(matching, F.lit(-1)).value
+def marked_entry(document: Column, key: Column, *names: str) -> Column:
+    """Of the last object under a key, the named members as a struct of marked documents.
+
+    It takes one parse if all of the document's members are objects.
+    """
+
+    def last(entries: Column, wanted: Column) -> Column:
+        return F.try_element_at(F.filter(entries, lambda one: one.key == wanted), F.lit(-1)).value
+
+    shape = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    objects = F.map_entries(F.from_json(document, f"map<string,{_pieces_type(shape)}>"))
+    entry = F.coalesce(
+        last(objects, F.concat(F.lit(_MARK), key)), _pieces(last(members(document), key), shape)
+    )
+    return entry.cast(f"struct<{','.join(f'`{name}`:string' for name in names)}>")

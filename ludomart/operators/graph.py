@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ludomart.operators.dedupe import keep_first, keep_last
 from ludomart.operators.joins import join_in_blocks
-from ludomart.session import checkpoint, materialize
+from ludomart.session import checkpoint, materialize, release
 
 ITERATIONS_PER_CHECKPOINT = 4
 TEAMS_PER_LANE = 10_000
@@ -47,7 +47,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contractions.append(labels)
         contracted = _relabel(_relabel(edges, labels, "a"), labels, "b").where("a != b")
         ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-        edges = materialize(contracted.select(*ends).distinct())
+        spent, edges = edges, materialize(contracted.select(*ends).distinct())
+        if len(contractions) > 1:
+            release(spent)
 
     final = contractions.pop()
     for labels in reversed(contractions):

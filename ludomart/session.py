@@ -1,14 +1,17 @@
 """The Spark session, shared scratch space and ways to cut lineage that survive executor loss."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ludomart.sources.locations import Location
+from ludomart.sources.locations import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -16,6 +19,7 @@ CONCURRENT_JOBS = 8
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,6 +27,8 @@ SETTINGS = {
 
 Result = TypeVar("Result")
 
+_scratch_tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -43,6 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ludomart-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -69,9 +76,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     adaptive execution needs in order to split a skewed partition; it cannot split one that meets
     an aggregate in the same stage.
     """
-    path = str(scratch_folder(rows.sparkSession, "table"))
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.mode("append").parquet(str(folder))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    _scratch_tables[stored] = folder
+    return stored
+
+
+def release(rows: DataFrame) -> None:
+    """Free the space of a frame that `materialize` gave and that no plan needs any more.
+
+    Any other frame is left alone.
+    """
+    if folder := _scratch_tables.pop(rows, None):
+        folder.discard()
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -46,7 +46,9 @@ class Table(Dataset):
             self.levels.append("bucket")
 
     def read_or_empty(self) -> DataFrame:
-        return self._read_folders(lambda _: True)
+        if self._unfinished_swaps():
+            return self._read_folders(lambda _: True)
+        return super().read_or_empty()
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         return self._read_folders(self._in_partitions(values))

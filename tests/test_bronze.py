@@ -54,6 +54,7 @@ def test_outcomes(spark):
         (response("details", None, {"1": {"success": True, "data": {}}}), "no_data"),
         (response("details", 1, {"1": {"success": True, "data": []}}), "error"),
         (response("details", 1, {"0": 5, "1": {"success": True, "data": {}}}), "ok"),
+        (response("details", 1, '{"1": {"success": true, "data": {}}, "1": 5}'), "no_data"),
     ]
     judged = with_outcome(landed(spark, *(row for row, _ in cases)))
     assert_rows(judged.select("ingest_seq", "outcome"), enumerate((o for _, o in cases), 1))

@@ -53,6 +53,15 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert str(session.scratch_folder(spark, "test")).startswith(session.shared_folder(spark))
 
 
+def test_only_a_scratch_table_can_be_released(spark):
+    stored = session.materialize(spark.range(1, numPartitions=1))
+    [file] = (Path(name.removeprefix("file:")) for name in stored.inputFiles())
+    session.release(stored.select("id"))
+    assert file.exists()
+    session.release(stored)
+    assert not file.exists()
+
+
 @pytest.mark.parametrize("name", ["catalog", "details", "player_counts", "featured"])
 def test_a_missing_source_is_named(warehouse, name):
     with pytest.raises(MissingSourceError, match=f"bronze/{name}"):
