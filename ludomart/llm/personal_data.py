@@ -5,6 +5,7 @@ other over the graph of their co-occurrences, and trusted patterns bring in iden
 no recogniser knows (after Agichtein and Gravano, "Snowball", 2000). All of it is Spark SQL.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -156,12 +157,13 @@ def find_mentions(texts: DataFrame, recognisers: Sequence[Recogniser] = RECOGNIS
     """The seeds, and the identifiers of null `kind`, in the rows of (`key`, `text`).
 
     Only texts with a digit or an at sign can hold either. A mention's `instance` is a hash, so the
-    values themselves reach no scratch table.
+    values themselves reach no scratch table, and its `digest` is a hash of the whole text.
     """
     text = F.col("text")
     each = F.array(*(_matches(text, recogniser) for recogniser in (*recognisers, _IDENTIFIER)))
     mentions = F.inline(F.flatten(F.array_compact(each)))
-    return texts.where(text.rlike("[0-9@]")).select("key", mentions)
+    searched = texts.where(text.rlike("[0-9@]")).withColumn("digest", F.xxhash64(text))
+    return searched.select("key", "digest", mentions)
 
 
 def _count_uses(texts: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -260,17 +262,18 @@ def find_personal_data(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """One row per span: the key, `kind`, `start`, `end`, `discovered` and `confidence`.
+    """One row per span: the key, `digest`, `kind`, `start`, `end`, `discovered` and `confidence`.
 
     Places are code points from 0, and the end is exclusive. All conclusive matches are reported,
     even where two kinds overlap. A discovered identifier is reported wherever it occurs, unless it
     overlaps one of those. Null and empty texts have no spans, and long ones are searched whole.
-    Rows that share a key, the null key included, are one document whose spans are reported once.
+    Texts that share a key, the null key included, are told apart by their `digest`, so a hot key
+    is spread over tasks. The spans of a repeated row are reported once.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     mentions = materialize(find_mentions(texts, recognisers))
     _, vouched = bootstrap(texts, mentions, settings)
-    columns = ("key", "kind", "start", "end", (~F.col("conclusive")).alias("discovered"))
+    columns = ("key", "digest", "kind", "start", "end", (~F.col("conclusive")).alias("discovered"))
     certain = mentions.where("conclusive").select(*columns, F.lit(1.0).alias("confidence"))
     identifiers = mentions.where("kind IS NULL").drop("kind").join(vouched, "instance")
     spans = certain.union(identifiers.select(*columns, F.col("confidence").cast("double")))
@@ -278,7 +281,7 @@ def find_personal_data(
     def of_certain(place: str) -> Column:
         return F.when(~F.col("discovered"), F.col(place))
 
-    document = Window.partitionBy("key")
+    document = Window.partitionBy("key", "digest")
     covered_to = F.max(of_certain("end")).over(document.orderBy("start"))
     next_start = F.min(of_certain("start")).over(document.orderBy(F.desc("start")))
     overlaps = (covered_to > F.col("start")) | (next_start < F.col("end"))
@@ -291,38 +294,56 @@ def find_personal_data(
     )
 
 
-def with_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Each input row as the struct `row`, beside the array of its `spans` in text order.
+def with_spans(
+    docs: DataFrame,
+    spans: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    carried: Sequence[str] = ("*",),
+) -> DataFrame:
+    """The `carried` columns of each row as the struct `row`, beside its `spans` in text order.
 
-    A span's `after` is where the spans before it end.
+    A span's `after` is where the spans before it end. A text that has changed since its spans were
+    found has none.
     """
-    earlier = Window.partitionBy(key).orderBy("start", "end", "kind")
+    earlier = Window.partitionBy(key, "digest").orderBy("start", "end", "kind")
     after = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     span = F.struct("start", "end", "kind", "discovered", "after")
     listed = (
         spans.withColumn("after", F.coalesce(after, F.lit(0)))
-        .groupBy(F.col(key).alias("owner"))
+        .groupBy(F.col(key).alias("owner"), F.col("digest").alias("found_in"))
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"))
-    joined = rows.join(lookup_side(listed), F.expr("key <=> owner"), "left")
+    rows = docs.select(F.struct(*carried), key, F.xxhash64(text)).toDF("row", "key", "digest")
+    joined = rows.join(lookup_side(listed), F.expr("key <=> owner AND digest = found_in"), "left")
     return joined.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def _with_placeholders(text: Column, spans: Column) -> Column:
+    """The text is cut as UTF-32, since in UTF-8 every place would be sought from the start."""
+
+    def rewritten(wide: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
+
+        def replaced(span: Column) -> Column:
+            before = between(span["after"], span["start"])
+            placeholder = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= span["after"], F.concat(before, placeholder))
+
+        rest = between(F.array_max(spans["end"]), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, replaced), ""), rest)
+
+    return F.when(F.size(spans) > 0, bind(F.encode(text, "UTF-32"), rewritten)).otherwise(text)
+
+
 def redact(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """All rows, with each span replaced by its kind, as in `[EMAIL]`. Other text is unchanged.
 
-    Overlapping spans become one placeholder, that of the first. A null text stays null.
+    `spans` must have been found in these very texts. Overlapping ones become one placeholder, that
+    of the first. A null text stays null, and a long one takes linear time.
     """
-    original = F.col("row")[text]
-
-    def replaced(span: Column) -> Column:
-        before = F.substring(original, span["after"] + 1, span["start"] - span["after"])
-        placeholder = F.format_string("[%s]", F.upper(span["kind"]))
-        return F.when(span["start"] >= span["after"], F.concat(before, placeholder))
-
-    last_end = F.coalesce(F.array_max(F.col("spans")["end"]), F.lit(0))
-    head = or_empty(F.array_join(F.transform("spans", replaced), ""))
-    clean = F.concat(head, F.substr(original, last_end + 1))
+    clean = _with_placeholders(F.col("row")[text], F.col("spans"))
     columns = [(clean if name == text else F.col("row")[name]).alias(name) for name in docs.columns]
-    return with_spans(docs, spans, key).select(*columns)
+    return with_spans(docs, spans, key, text).select(*columns)

@@ -69,7 +69,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its recognised personal data by kind, a digest of that, and all its spans."""
     docs = read_table(spark, data_dir, "documents")
-    found = personal_data.with_spans(docs.select("doc_id"), personal_data.find_personal_data(docs))
+    all_spans = personal_data.find_personal_data(docs)
+    found = personal_data.with_spans(docs, all_spans, carried=["doc_id"])
     recognised = F.filter("spans", lambda span: ~span["discovered"])
 
     def of_kind(spans: Column, kind: str) -> Column:

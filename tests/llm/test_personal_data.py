@@ -90,5 +90,20 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     spans = [(1, "ip", 2, 8), (1, "card", 3, 5), (1, "phone", 6, 10), (1, "email", 10, 12)]
     schema = "doc_id long, kind string, start int, end int, discovered boolean"
     cleaned = [*[(1, "🎲 [IP][EMAIL] end")] * 2, (2, "clean"), (3, None), (None, "[IP]")]
-    redacted = redact(documents(spark, rows), frame(spark, schema, [*spans, (None, "ip", 0, 4)]))
-    assert_rows(redacted, documents(spark, cleaned))
+    texts = dict(rows)
+    listed = [(texts[span[0]], *span) for span in [*spans, (None, "ip", 0, 4)]]
+    found = frame(spark, f"text string, {schema}", listed).withColumn("digest", F.xxhash64("text"))
+    assert_rows(redact(documents(spark, rows), found), documents(spark, cleaned))
+
+
+def test_texts_that_share_a_key_are_each_redacted_by_their_own_spans(spark):
+    cases = [
+        ("a@b.example wrote", "[EMAIL] wrote"),
+        ("nothing private in here", "nothing private in here"),
+        ("\ufeffé at 10.0.0.1\ufeff\ufffe🎲", "\ufeffé at [IP]\ufeff\ufffe🎲"),
+        (f"{'é' * 40} a@b.example " * 20_000, f"{'é' * 40} [EMAIL] " * 20_000),
+        (None, None),
+    ]
+    docs = documents(spark, [(key, text) for key in (1, None) for text, _ in cases])
+    redacted = redact(docs, find_personal_data(docs)).select("doc_id", "text")
+    assert_rows(redacted, [(key, clean) for key in (1, None) for _, clean in cases])
