@@ -28,32 +28,57 @@ DOCS_PER_LANE = 4096
 LANDING_SIZE = 14
 _SETTLED = 1e-9
 _WORD_SLACK = 0.02
+_OUTSIZED = 3
 
 
 def _undecided(chances: np.ndarray) -> np.ndarray:
     return np.flatnonzero((chances > 0) & (chances < 1))
 
 
+def _step(now: np.ndarray, direction: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move each row of chances along its direction, forwards or backwards, until one is 0 or 1.
+
+    The odds of the two ways leave the expectation of every chance unchanged.
+    """
+    with np.errstate(divide="ignore"):
+        forwards = (np.where(direction > 0, 1 - now, now) / abs(direction)).min(axis=1)
+        backwards = (np.where(direction > 0, now, 1 - now) / abs(direction)).min(axis=1)
+    goes_forwards = random.random(len(now)) * (forwards + backwards) < backwards
+    moved = now + np.where(goes_forwards, forwards, -backwards)[:, None] * direction
+    return np.where(abs(moved - moved.round()) < _SETTLED, moved.round(), moved)
+
+
+def _settle_outsized(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Settle the documents far above the mean size while all others can still make up for them.
+
+    The longest, the longer half of the rest and its shorter half step as if they were a trio.
+    """
+    chances, by_size = chances.copy(), np.argsort(-sizes, kind="stable")
+    while len(undecided := by_size[_undecided(chances[by_size])]) > LANDING_SIZE:
+        own = sizes[undecided]
+        if own[0] <= _OUTSIZED * own.mean():
+            break
+        parts = np.digitize(np.arange(len(own)), [1, len(own) // 2])
+        direction = np.cross(np.bincount(parts, own), np.bincount(parts))[parts]
+        chances[undecided] = _step(chances[None, undecided], direction[None], random)[0]
+    return chances
+
+
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """The flight phase: settle all but `LANDING_SIZE` chances and keep both totals.
 
-    Two constraints on three documents leave a null space of one direction. Each trio steps along
-    it, forwards or backwards, until a chance reaches 0 or 1, with odds that leave the expectation
-    of every chance unchanged. Disjoint trios step at the same time.
+    Two constraints on three documents leave a null space of one direction, along which the trio
+    steps. Disjoint trios step at the same time.
     """
-    chances = chances.copy()
+    chances = _settle_outsized(chances, sizes, random)
     while len(undecided := _undecided(chances)) > LANDING_SIZE:
         count = min(len(undecided) // 3, len(undecided) - LANDING_SIZE)
         trios = undecided[: 3 * count].reshape(count, 3)
         direction = np.cross(sizes[trios], np.ones(3))
         direction[~direction.any(axis=1)] = (1, -1, 0)
-        now = chances[trios]
-        with np.errstate(divide="ignore"):
-            forwards = (np.where(direction > 0, 1 - now, now) / abs(direction)).min(axis=1)
-            backwards = (np.where(direction > 0, now, 1 - now) / abs(direction)).min(axis=1)
-        goes_forwards = random.random(count) * (forwards + backwards) < backwards
-        moved = now + np.where(goes_forwards, forwards, -backwards)[:, None] * direction
-        chances[trios] = np.where(abs(moved - moved.round()) < _SETTLED, moved.round(), moved)
+        chances[trios] = _step(chances[trios], direction, random)
     return chances
 
 
@@ -88,6 +113,10 @@ def _settle_lane(seed: Sequence[int], lane: pa.Table) -> pa.Table:
     return lane.set_column(lane.column_names.index("chance"), "chance", pa.array(chances))
 
 
+def _digest(key: str, source: str, text: str) -> Column:
+    return F.xxhash64(key, source, or_empty(text)).alias("digest")
+
+
 def _weight(weights: Weights) -> Column:
     if isinstance(weights, Mapping):
         source = F.col("source")
@@ -135,10 +164,11 @@ def plan_mix(
     sources in code-point order. Null is a source of its own and comes last.
 
     Returns one row per input row, repeated ones included: the key, `source`, `size` in words (0
-    for a null text), `source_size`, `target`, `copies` (at most `max_epochs`) and `taken` words.
-    Documents are never cut, so a source can miss its target by about half its longest document,
-    though it is usually within a few words. A source without words gives nothing, and an empty
-    table an empty plan. Draws depend on the seed and the rows, not on their partitioning.
+    for a null text), `source_size`, `target`, `copies` (at most `max_epochs`), `taken` words and a
+    `digest` of its key, source and text. Documents are never cut, so a source that one document
+    dominates can miss its target by half of it; others come within a few words. A source without
+    words gives nothing, and an empty table an empty plan. Draws depend on the seed and the rows,
+    not on their partitioning.
 
     A source is flown in lanes of about `docs_per_lane`, and what these leave undecided is flown
     again in fewer lanes until one lane lands it. Texts are read once and never shuffled.
@@ -147,14 +177,15 @@ def plan_mix(
         raise ValueError(f"A lane must hold at least {2 * LANDING_SIZE} documents")
     ship_library(docs.sparkSession)
     size = F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
-    sizes = materialize(docs.select(key, source, size).toDF("key", "source", "size"))
+    measured = docs.select(key, source, size, _digest(key, source, text))
+    sizes = materialize(measured.toDF("key", "source", "size", "digest"))
     targets = materialize(source_targets(sizes, weights, max_epochs))
     epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     units = (
         _with_lots(sizes)
         .join(targets.withColumnRenamed("source", "named"), F.expr("source <=> named"))
         .select(
-            *("key", "source", "size", "source_size", "target", "rank", "lot"),
+            *("key", "source", "size", "source_size", "target", "digest", "rank", "lot"),
             F.floor(epochs).alias("certain"),
             (epochs - F.floor(epochs)).alias("chance"),
             F.ceil(F.col("documents") / docs_per_lane).alias("lanes"),
@@ -178,6 +209,7 @@ def plan_mix(
         *("source", "size", "source_size", "target"),
         copies.alias("copies"),
         (copies * F.col("size")).alias("taken"),
+        "digest",
     )
 
 
@@ -185,7 +217,7 @@ def _with_lots(sizes: DataFrame) -> DataFrame:
     """Give each row a hash that differs even between repeats, so that these spread over lanes."""
     repeats = sizes.groupBy(*sizes.columns).count()
     numbered = repeats.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
-    return numbered.select(*sizes.columns, F.xxhash64("key", "size", "repeat").alias("lot"))
+    return numbered.select(*sizes.columns, F.xxhash64("digest", "repeat").alias("lot"))
 
 
 def _settle(units: DataFrame, seed: Sequence[int]) -> DataFrame:
@@ -197,16 +229,27 @@ def _settle(units: DataFrame, seed: Sequence[int]) -> DataFrame:
     return laned.groupBy("rank", "lane").applyInArrow(settle, schema)
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFrame:
+def apply_mix(
+    docs: DataFrame,
+    plan: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
     """Each document, unchanged, as many times as the plan takes it.
 
-    Rows that share a key, the null key included, cannot be told apart here. Each of them is taken
-    their mean number of times, rounded.
+    Rows meet their plan by its `digest`, so keys may be null or repeated. Rows with equal key,
+    source and text are together taken as often as planned: all equally often, and the one that
+    sorts first for the remainder.
     """
-    copies = plan.groupBy(F.col(key).alias("planned")).agg(F.round(F.avg("copies")).alias("copies"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"))
-    return (
-        rows.join(lookup_side(copies.where("copies > 0")), F.expr("key <=> planned"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .select("row.*")
-    )
+    rows = docs.select(F.struct("*").alias("row"), _digest(key, source, text))
+    planned = materialize(plan.select("digest", F.col("copies").cast("int")))
+    bounds = F.min("copies").alias("least"), F.max("copies").alias("most")
+    wanted = lookup_side(planned.groupBy("digest").agg(*bounds).where("most > 0"))
+    taken = rows.join(wanted, "digest")
+    mixed = taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("least")))).select("row")
+    if not wanted.where("most > least").isEmpty():
+        first = F.min_by("row", F.to_json("row")).alias("row")
+        uneven = materialize(taken.where("most > least").groupBy("digest", "least").agg(first))
+        mixed = mixed.union(planned.join(uneven, "digest").where("copies > least").select("row"))
+    return mixed.select("row.*")

@@ -29,6 +29,14 @@ def test_landing_misses_far_less_than_independent_draws():
     assert abs(samples.sum(axis=1) - 150).mean() < 2
 
 
+def test_short_documents_make_up_for_a_giant_whose_chance_stays_fair():
+    random = np.random.default_rng(2)
+    sizes, chances = np.append(20_000, random.lognormal(5, 1, 600).round()), np.full(601, 0.4)
+    samples = np.array([land(fly(chances, sizes, random), sizes, random) for _ in range(60)])
+    assert abs((samples - chances) @ sizes).max() < 0.01 * chances @ sizes
+    assert samples[:, 0].mean() == pytest.approx(0.4, abs=0.15)
+
+
 def test_an_excess_is_shared_again_until_no_target_is_above_its_cap(spark):
     sizes = frame(spark, "source string, size long", [("B", 10), ("a", 150), ("é", 840), (None, 0)])
     targets = source_targets(sizes, (5, 2, 1), max_epochs=3).select("source", "target")
@@ -68,5 +76,16 @@ def test_repeated_rows_are_planned_one_by_one(spark):
     assert_rows(plan, [("x", 1, 20), ("x", 2, 20), ("y", 0, 20), ("y", 1, 20)])
 
 
+def test_rows_with_null_and_repeated_keys_are_taken_as_planned(spark):
+    rows = [(1, "a b", None, "x")] * 45 + [(None, "w " * n, None, "xy"[n % 2]) for n in range(40)]
+    docs = documents(spark, rows)
+    plan, planned = plan_mix(docs, (3, 1)), Counter()
+    for row in plan.collect():
+        planned[row.doc_id, row.source, row.size] += row.copies
+    mixed = apply_mix(docs, plan).collect()
+    assert planned[1, "x", 2] % 45
+    assert Counter((row.doc_id, row.source, len(row.text.split())) for row in mixed) == planned
+
+
 def test_an_empty_table_gives_an_empty_plan(spark):
     assert plan_mix(documents(spark, []), (1,)).isEmpty()
