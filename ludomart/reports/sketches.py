@@ -65,7 +65,8 @@ def audience_overlap(game_genre: DataFrame, review_texts: DataFrame) -> DataFram
     """For every two genres, how many people reviewed games of each and of both.
 
     Each genre is reduced to one sketch before any pair is formed, so no author is ever paired
-    with anything and the only pairs are the rows of the result.
+    with anything and the only pairs are the rows of the result. These are spread over tasks by
+    their later genre.
     """
     authors = review_texts.select("appid", "author_id").dropna()
     sketches = (
@@ -73,8 +74,9 @@ def audience_overlap(game_genre: DataFrame, review_texts: DataFrame) -> DataFram
         .groupBy("genre_id")
         .agg(F.theta_sketch_agg("author_id", THETA_PRECISION).alias("sketch"))
     )
-    genres = number_rows(sketches, ["genre_id"], "no")
-    later = genres.toDF("no_b", "genre_b", "b").where(F.col("no_b") > 1)
+    genres = materialize(number_rows(sketches, ["genre_id"], "no"))
+    tasks = int(genres.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    later = genres.toDF("no_b", "genre_b", "b").where(F.col("no_b") > 1).repartition(tasks, "no_b")
     pairs = later.withColumn("no_a", F.explode(F.sequence(F.lit(1), F.col("no_b") - 1))).join(
         genres.toDF("no_a", "genre_a", "a"), "no_a"
     )
