@@ -4,6 +4,7 @@ A text is the multiset of its shingles. Two signatures agree in a slot with prob
 weighted Jaccard similarity: the sum of the smaller counts over the sum of the larger ones.
 """
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -173,6 +174,26 @@ def _single_weights(texts: np.ndarray, bags: Bags, horizons: np.ndarray) -> list
     return [np.concatenate(column) for column in zip(*leaves)]
 
 
+def _points(
+    text: np.ndarray, point: np.ndarray, seed: np.ndarray, horizons: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Follow processes of rate 1 to their horizons, and yield the text, time and bits of points.
+
+    The n-th bits of a process follow from its seed and n alone, so a text of few shingles takes
+    its many points in growing strides, and gets the same ones as it would one by one.
+    """
+    made = 0
+    while len(inside := np.flatnonzero(point <= horizons.take(text))):
+        text, point, seed = text.take(inside), point.take(inside), seed.take(inside)
+        turns = np.arange(made, made + 1 + made // 3, dtype=np.uint64)
+        bits = scramble(seed + turns[:, None] * np.uint64(_GAMMA))
+        times = np.vstack([point, -np.log(_uniform(bits))])
+        for turn in range(len(turns)):
+            times[turn + 1] += times[turn]
+        yield text, times[:-1], bits
+        point, made = times[-1], made + len(turns)
+
+
 def signatures(bags: Bags, length: int) -> np.ndarray:
     """Per text, 16 bits that identify the earliest point in each of `length` slots.
 
@@ -183,14 +204,10 @@ def signatures(bags: Bags, length: int) -> np.ndarray:
     horizons = length * (np.log(length) + 2) / bags.totals(bags.counts)
     texts = np.repeat(np.arange(len(bags.sizes)), bags.sizes)
     while len(texts):
-        text, point, draw = _single_weights(texts, bags, horizons)
-        while len(inside := np.flatnonzero(point <= horizons.take(text))):
-            text, point, draw = text.take(inside), point.take(inside), draw.take(inside)
-            slot = (scramble(~draw) >> np.uint64(32)).view(np.int64) * length >> 32
-            np.minimum.at(earliest.reshape(-1), text * length + slot, point)
-            draw = scramble(draw)
-            point -= np.log(_uniform(draw))
-        again = np.flatnonzero(np.isinf(earliest).any(axis=1).take(texts))
+        for text, times, bits in _points(*_single_weights(texts, bags, horizons), horizons):
+            slots = (bits.view(np.int64) & 0xFFFFFFFF) * length >> 32
+            np.minimum.at(earliest.reshape(-1), (text * length + slots).ravel(), times.ravel())
+        again = np.flatnonzero((earliest.max(axis=1) > horizons).take(texts))
         bags = bags._replace(shingles=bags.shingles[again], counts=bags.counts[again])
         texts, horizons = texts[again], horizons * 1.5
     return scramble(earliest.view(np.uint64)).astype("<u2")

@@ -74,6 +74,20 @@ def test_signatures_estimate_weighted_jaccard_without_bias(weights):
     assert estimates.var() == pytest.approx(similarity * (1 - similarity) / length, rel=0.4)
 
 
+def test_a_signature_depends_only_on_its_own_text():
+    texts = ["", "one", prose(1, 6), prose(2, 40), prose(3, 5000), "ha " * 300]
+    together = signatures(shingle_bags(pa.array(texts), 5), 160)
+    alone = [signatures(shingle_bags(pa.array([text]), 5), 160)[0] for text in texts]
+    assert (together == alone).all()
+
+
+def test_each_slot_of_a_union_comes_from_one_of_its_parts():
+    shingles = scramble(np.arange(40, dtype=np.uint64))
+    bags = Bags(np.tile(shingles, 2), np.ones(80, np.int64), np.array([1, 39, 40]))
+    single, others, union = signatures(bags, 640)
+    assert ((union == single) | (union == others)).all() and (union == single).any()
+
+
 def test_parity_sketches_pass_every_match_and_few_near_misses():
     texts = [" ".join(edited(words(1, 250 + n % 20), n % 9, n)) for n in range(80)]
     sets = shingle_bags(pa.array(texts), 5).as_sets()
