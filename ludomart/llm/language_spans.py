@@ -36,6 +36,7 @@ _FEATURE_BITS = 17
 _FEATURES = 1 << _FEATURE_BITS
 _SCATTER = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 1 << 19
+_WORDS_PER_CUT, _CUT_REACH = 256, 12
 _LEAST_SCRIPT_SHARE = 0.01
 _BACKGROUND_SHARE = 0.01
 # No single word counts more against a language than the first, unless its script rules it out.
@@ -153,11 +154,37 @@ def fit_languages(docs: DataFrame, text: str = "text", language: str = "lang") -
     return LanguageModel(table["language"].to_pylist(), weights, writes | ~writes.any(axis=0))
 
 
+def _cut_where_certain(
+    scores: np.ndarray, lengths: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut long texts where every best labelling has the same language, and pin it on both sides.
+
+    Going outwards from a cut, add up that language's lead over each word's best other one. If the
+    sum never falls a penalty behind and ends a penalty ahead, in both directions, then a labelling
+    with another language at the cut would gain by changing to this one.
+    """
+    ends, counts = np.cumsum(lengths), np.maximum(lengths - _CUT_REACH, 0) // _WORDS_PER_CUT
+    cuts = np.repeat(ends - lengths, counts) + _WORDS_PER_CUT * ranges(np.ones_like(counts), counts)
+    outwards = np.array([-1 - np.arange(_CUT_REACH), np.arange(_CUT_REACH)])
+    near = scores[:, cuts[:, None, None] + outwards]
+    leads = np.arange(len(scores))[:, None] == near.sum(axis=(2, 3)).argmax(axis=0)
+    own, rival = (
+        near.max(axis=0, where=among[..., None, None], initial=-np.inf) for among in (leads, ~leads)
+    )
+    ahead = np.cumsum(own - rival, axis=2)
+    certain = ((ahead.min(axis=2) > -penalty) & (ahead[..., -1] > penalty)).all(axis=1)
+    cuts, pinned = cuts[certain], scores.copy()
+    pinned[:, cuts - 1] = pinned[:, cuts] = np.where(leads[:, certain], 0, -np.inf)
+    return pinned, np.diff(np.sort(np.append(ends, cuts)), prepend=0)
+
+
 def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
     """The labels with the best total score, less `penalty` per switch, for texts laid end to end.
 
-    All texts advance together, a word at a time. Ties keep the language, or take the first one.
+    All texts, and the independent parts of long ones, advance together, a word at a time. Ties keep
+    the language, or take the first one.
     """
+    scores, lengths = _cut_where_certain(scores, lengths, penalty)
     starts = np.cumsum(lengths) - lengths
     longest_first = np.argsort(-lengths, kind="stable")
     active = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))

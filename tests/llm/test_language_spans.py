@@ -75,3 +75,19 @@ def test_the_size_of_the_model_is_checked(spark, monkeypatch):
     monkeypatch.setattr(language_spans, "MAX_LANGUAGES", 2)
     with pytest.raises(ValueError, match="more than 2"):
         fit_languages(documents(spark, [(1, "word", name) for name in "abc"]))
+
+
+@pytest.mark.parametrize("lead", [0.0, 1.0, 3.0, 8.0])
+def test_cutting_long_texts_loses_nothing_of_the_best_score(lead):
+    random, lengths, penalty = np.random.default_rng(3), np.array([6000, 0, 267, 268, 700]), 4.0
+    spoken = np.repeat(random.integers(3, size=2000), random.integers(1, 60, 2000))[: lengths.sum()]
+    scores = random.normal(0, 2, (3, len(spoken))) + lead * (np.arange(3)[:, None] == spoken)
+    bounds = np.cumsum(lengths)[:-1]
+    labelled = np.split(viterbi(scores, lengths, penalty), bounds)
+    for words, labels in zip(np.split(scores.T, bounds), labelled):
+        best = np.zeros(3)
+        for word in words:
+            best = word + np.maximum(best, best.max() - penalty)
+        switches = np.count_nonzero(np.diff(labels))
+        reached = words[np.arange(len(words)), labels].sum() - penalty * switches
+        assert reached == pytest.approx(best.max(), abs=1e-6)
