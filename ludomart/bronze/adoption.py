@@ -10,6 +10,7 @@ from ludomart.functions.documents import member, parse_object, read_as, unmark
 from ludomart.operators.dedupe import keep_last
 from ludomart.operators.series import distinct_days
 from ludomart.operators.shaping import evaluate_once
+from ludomart.session import temporary_tables
 from ludomart.sources import flat_files
 from ludomart.sources.arrival import number_arrivals
 from ludomart.sources.locations import Location
@@ -75,6 +76,7 @@ def adopt_catalog(files: Location, catalog: Snapshots) -> None:
     catalog.replace_partitions(scan.where(~F.col("snapshot_date").isin(*stored)))
 
 
+@temporary_tables()
 def adopt_files(files: Location, warehouse: Warehouse, table: str) -> None:
     """Bring one raw table up to date from a file or a folder of files."""
     match getattr(warehouse.raw, table):

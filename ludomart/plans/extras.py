@@ -11,7 +11,7 @@ from ludomart.gold.featured import fact_featured
 from ludomart.history import changes, dimensions
 from ludomart.plans.status import TableLoad, skipped
 from ludomart.quality.losses import quarantined_rows
-from ludomart.session import run_together
+from ludomart.session import run_together, temporary_tables
 from ludomart.silver.achievements import rescale_runs
 from ludomart.silver.owners import clean_owner_estimates
 from ludomart.silver.reviews import review_texts
@@ -58,6 +58,7 @@ def _updates(warehouse: Warehouse) -> dict[str, Update]:
     }
 
 
+@temporary_tables()
 def _update_or_skip(warehouse: Warehouse, name: str, update: Update) -> TableLoad:
     layer = TABLES[name].layer
     try:

@@ -8,10 +8,12 @@ from ludomart.bronze.load import load_bronze
 from ludomart.bronze.targets import TARGET_COUNT
 from ludomart.gold.load import load_gold
 from ludomart.plans.status import TableLoad
+from ludomart.session import temporary_tables
 from ludomart.silver.load import load_silver
 from ludomart.sources.warehouse import RawTables, Warehouse
 
 
+@temporary_tables()
 def rebuild(raw: RawTables, warehouse: Warehouse, today: date) -> list[TableLoad]:
     """Rebuild the 4 silver and 13 gold tables, skipping those whose input does not exist."""
     return load_silver(raw, warehouse) + load_gold(warehouse, today)
@@ -28,5 +30,6 @@ def refresh(
 
     Running it twice, or again after a stop at any stage, leaves the same tables.
     """
-    load_bronze(api_responses, list_responses, warehouse, target_count)
+    with temporary_tables():
+        load_bronze(api_responses, list_responses, warehouse, target_count)
     return rebuild(warehouse.raw, warehouse, today)

@@ -3,8 +3,10 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -28,6 +30,7 @@ SETTINGS = {
 Result = TypeVar("Result")
 
 _scratch_tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def build_session(
@@ -75,8 +78,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     real size and broadcasts it only if it is small. If not, both sides are freshly shuffled, which
     adaptive execution needs in order to split a skewed partition; it cannot split one that meets
     an aggregate in the same stage.
+
+    The table lasts until the enclosing `temporary_tables` block ends, or else the application.
     """
     folder = scratch_folder(rows.sparkSession, "table")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.discard)
     rows.write.mode("append").parquet(str(folder))
     stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
     _scratch_tables[stored] = folder
@@ -92,11 +99,30 @@ def release(rows: DataFrame) -> None:
         folder.discard()
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Free all that a block or a decorated function materializes, when it ends or fails.
+
+    No frame that reads one of those tables may be used afterwards.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free the scratch tables that it needed on the way."""
+    outside = copy_context()
+    with temporary_tables():
+        return outside.run(materialize, build())
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs side by side so that small ones do not leave the cluster idle.
 
     Results come in the order of the jobs. An error is raised once all jobs have ended.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = (inheritable_thread_target(spark)(job) for job in jobs)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

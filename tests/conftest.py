@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ludomart.session import shared_folder
 from ludomart.sources.locations import Location
 from ludomart.sources.warehouse import Warehouse
 from tests.compare import physical_plan, recording_writes
@@ -50,6 +51,14 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def new_scratch_tables(spark):
+    """Count the scratch tables that the test has made and not freed."""
+    shared = Location(spark, shared_folder(spark))
+    before = set(shared.glob("ludomart-table-*"))
+    return lambda: len(set(shared.glob("ludomart-table-*")) - before)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -126,11 +126,12 @@ def test_targets_are_chosen_from_a_warehouse(spark, refreshed):
     )
 
 
-def test_a_first_refresh_needs_only_responses(spark, warehouse, tmp_path, capsys):
+def test_a_first_refresh_needs_only_responses(warehouse, tmp_path, capsys, new_scratch_tables):
     landed = write_export(tmp_path / "landed", api_responses=[count_response(1, 5)])
     assert run("refresh", warehouse.root, landed) == 0
     assert_rows(warehouse["fact_player_count"].select("appid", "player_count"), [(1, 5)])
     assert capsys.readouterr().out.count("skipped") == 15
+    assert new_scratch_tables() == 0
 
 
 def test_single_tables_can_be_built_and_queried(spark, warehouse, tmp_path, capsys):

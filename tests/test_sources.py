@@ -62,6 +62,24 @@ def test_only_a_scratch_table_can_be_released(spark):
     assert not file.exists()
 
 
+def test_a_block_frees_the_tables_of_its_threads_and_failed_writes(spark, new_scratch_tables):
+    lasting = session.materialize(spark.range(2))
+    doomed = lasting.where(F.raise_error("stopped on purpose").isNull())
+    jobs = [partial(session.materialize, rows) for rows in (lasting, doomed)]
+    with pytest.raises(Exception, match="stopped on purpose"), session.temporary_tables():
+        session.run_together(spark, jobs)
+    assert new_scratch_tables() == 1
+    assert_rows(lasting, [(0,), (1,)])
+
+
+def test_a_result_outlives_its_steps_but_not_the_block_around_it(spark, new_scratch_tables):
+    with session.temporary_tables():
+        odd = session.materialize_alone(lambda: session.materialize(spark.range(3)).where("id = 1"))
+        assert new_scratch_tables() == 1
+        assert_rows(odd, [(1,)])
+    assert new_scratch_tables() == 0
+
+
 @pytest.mark.parametrize("name", ["catalog", "details", "player_counts", "featured"])
 def test_a_missing_source_is_named(warehouse, name):
     with pytest.raises(MissingSourceError, match=f"bronze/{name}"):
