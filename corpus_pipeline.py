@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 last return the columns of `documents`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from ludomart.llm.near_duplicates import drop_near_duplicates
 from ludomart.llm.personal_data import find_personal_data, redact
 from ludomart.llm.quality_ledger import keep_passing
 from ludomart.llm.queries import SOURCE_WEIGHTS, pack_documents, read_table
-from ludomart.session import materialize
+from ludomart.session import materialize_alone, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a folder, storing each result in shared space."""
+    """Apply all stages to the `documents` of a folder, storing each result in shared space.
+
+    Only the running stage's input, scratch tables and result take up space at any time.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        spent, docs = docs, materialize_alone(partial(stage, spark, docs, sf_dir))
+        release(spent)
     return docs

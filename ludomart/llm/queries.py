@@ -57,6 +57,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quality policy and rule, the documents and words that doing without it would regain."""
+    return quality_ledger.ablations(quality_ledger.ledger(read_table(spark, data_dir, "documents")))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language and language spans of every document, learned from three folds of four."""
     docs = read_table(spark, data_dir, "documents")

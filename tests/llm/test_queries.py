@@ -79,6 +79,15 @@ def test_quality_verdicts_agree_with_the_labels(spark, sample_dir, texts):
         assert row.kept == (not row.base_failed and labels.get(row.doc_id, row.kept))
 
 
+def test_ablations_count_the_documents_that_one_rule_alone_rejects(spark, sample_dir, texts):
+    sizes = [(words, repeated) for words, *_, repeated in map(measured, texts.values())]
+    short = [2 * repeated <= words for words, repeated in sizes if words < 50]
+    found = queries.rule_ablations(spark, sample_dir).where("policy_version = 1")
+    assert_rows(
+        found.where("rule = 'too_short'").select("failing", "regained"), [(len(short), sum(short))]
+    )
+
+
 def test_held_out_languages_are_predicted(spark, sample_dir):
     languages = column(sample_dir, "documents", "lang")
     rows = queries.document_languages(spark, sample_dir).collect()
@@ -156,6 +165,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     assert Counter(p.doc_id for p in packed if not p.start) == Counter(row.doc_id for row in mixed)
 
 
+def test_the_pipeline_leaves_only_its_input_and_its_result(spark, tmp_path, new_scratch_tables):
+    rows = [(n, prose(n % 3, 100), "en", "a", 0) for n in range(6)]
+    frame(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert new_scratch_tables() == 1
+    assert_rows(pieces.select("doc_id"), zip(range(3)))
+    assert_rows(queries.read_table(spark, str(tmp_path), "documents"), rows)
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
