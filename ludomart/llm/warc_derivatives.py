@@ -5,7 +5,9 @@ Records travel as rows with one binary column, so reading, deriving and writing
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,8 +17,12 @@ from pyspark.sql import functions as F
 from ludomart.llm import warc_format as warc
 from ludomart.llm.markup import BLOCK_TAGS, block_text, parse_attributes, scan
 from ludomart.llm.tasks import Batches, map_batches, slices
+from ludomart.session import materialize, temporary_tables
 
 _SLICE_BYTES = 1 << 22
+_FOLDERS = {"metadata": "wat", "conversion": "wet"}
+# Spark cuts a gzipped file here only to bound its rows. Records are found by their lengths.
+_CUT = b"\nWARC/"
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src"}
 _LINE_BREAKS = BLOCK_TAGS | {f"/{tag}" for tag in BLOCK_TAGS}
@@ -188,31 +194,50 @@ def derive_records(records: DataFrame, key: str = "path", record: str = "record"
     return map_batches(rows, derive, schema).withColumnRenamed("key", key)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every `record` of the plain or gzipped WARC files under a path, with its file's `path`.
+def _uncut(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    for place, piece in enumerate(pieces):
+        yield _CUT + piece if place else piece
 
-    A task holds one stored file, which Spark limits to 2 GB. A file that cannot be cut into
-    records fails the job.
-    """
 
-    def split(batches: Batches) -> Batches:
-        for batch in batches:
-            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
+def _split_files(batches: Batches) -> Batches:
+    """The records of files whose pieces come together and in order, as a scan gives them."""
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["piece"]))
+    for file, pieces in groupby(rows, itemgetter(0)):
+        held, size = [], 0
+        for record in warc.split_archive(_uncut(piece.as_py() for _, piece in pieces)):
+            if size > _SLICE_BYTES:
+                yield pa.record_batch({"path": [file] * len(held), "record": held})
                 held, size = [], 0
-                for record in warc.split_archive(content.as_py()):
-                    if size > _SLICE_BYTES:
-                        yield pa.record_batch({"path": [file] * len(held), "record": held})
-                        held, size = [], 0
-                    held.append(record)
-                    size += len(record)
-                if held:
-                    yield pa.record_batch({"path": [file] * len(held), "record": held})
+            held.append(record)
+            size += len(record)
+        if held:
+            yield pa.record_batch({"path": [file] * len(held), "record": held})
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Every `record` of the plain or gzipped WARC files under a path, with its file's `path`.
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return map_batches(files, split, "path string, record binary")
+    A `.gz` file of any size streams through one task, a batch of records at a time. Any other file
+    is held whole, which Spark limits to 2 GB. An empty file gives no rows, and one that cannot be
+    cut into records fails the job.
+    """
+    file, is_zipped = F.col("_metadata.file_path"), F.col("_metadata.file_name").endswith(".gz")
+    streamed = spark.read.text(path, lineSep=_CUT.decode()).where(is_zipped)
+    whole = spark.read.format("binaryFile").load(path).where(~is_zipped)
+    pieces = whole.select(file, "content").union(streamed.select(file, F.expr("binary(value)")))
+    return map_batches(pieces.toDF("path", "piece"), _split_files, "path string, record binary")
 
 
 def write_archives(records: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write the non-null `record`s to a new folder of WARC files, through Spark's own committer."""
     lines = records.where("record IS NOT NULL").select(F.col("record").cast("string"))
     lines.write.text(path, compression=compression, lineSep=warc.RECORD_END)
+
+
+@temporary_tables()
+def derive_archives(spark: SparkSession, source: str, target: str) -> None:
+    """Turn WARC files into `wat` and `wet` archives and an `index` of ids, digests and problems."""
+    derived = materialize(derive_records(read_archives(spark, source)))
+    for kind, folder in _FOLDERS.items():
+        write_archives(derived.where(F.col("record_type") == kind), f"{target}/{folder}")
+    derived.drop("record").write.parquet(f"{target}/index")

@@ -6,7 +6,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 RECORD_END = "\r\n\r\n"
@@ -68,10 +68,26 @@ def declared_length(record: Message) -> int:
     return int(length)
 
 
-def split_archive(content: bytes) -> Iterator[bytes]:
-    """The records of a plain or gzipped file, inflated one at a time. Raises if it is broken."""
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+class _ChunkStream(io.RawIOBase):
+    """Chunks of bytes as one file, of which only the current chunk is held."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._rest = filter(None, chunks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._chunks, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
+def split_archive(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The records of a plain or gzipped file that comes in any chunks. Raises if it is broken."""
+    stream = io.BufferedReader(_ChunkStream(chunks))
+    if stream.peek().startswith(b"\x1f"):
         stream = gzip.GzipFile(fileobj=stream)
     head = b""
     while line := stream.readline():

@@ -4,10 +4,12 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 
 import pytest
 
 from ludomart.llm import warc_format as warc
+from ludomart.llm.__main__ import main
 from ludomart.llm.warc_derivatives import (
     derive_from_record,
     derive_records,
@@ -121,3 +123,41 @@ def test_archives_make_an_exact_round_trip(spark, tmp_path):
     write_archives(everything, str(tmp_path / "out"))
     expected = sources + [row.record for source in sources for row in derive_from_record(source)]
     assert_rows(read_archives(spark, str(tmp_path / "out")).select("record"), zip(expected))
+
+
+def archive(records):
+    return b"".join(gzip.compress(record + b"\r\n\r\n") for record in records)
+
+
+def test_records_do_not_depend_on_the_chunks_of_their_file():
+    sources = [response(b"\nWARC/" * n, number=n) for n in range(4)]
+    for content in (archive(sources), gzip.decompress(archive(sources))):
+        chunks = (chunk for byte in content for chunk in (b"", bytes([byte])))
+        assert list(warc.split_archive(chunks)) == sources
+
+
+def test_a_zipped_archive_is_never_held_whole(spark, tmp_path, configure):
+    configure(
+        {
+            "spark.sql.sources.binaryFile.maxLength": 1000,
+            "spark.sql.files.maxPartitionBytes": 1000,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+        }
+    )
+    noise = random.Random(0).randbytes
+    sources = [response(b"\nWARC/\nWARC/".join([noise(5000)] * n), number=n) for n in range(12)]
+    (tmp_path / "large.warc.gz").write_bytes(archive(sources))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    assert_rows(read_archives(spark, str(tmp_path)).select("record"), zip(sources))
+
+
+def test_archives_are_derived_from_the_command_line(spark, tmp_path, new_scratch_tables):
+    sources = [response(b"a"), response(b"b", number=2, payload=b"other")]
+    (tmp_path / "crawl.warc.gz").write_bytes(archive(sources))
+    main(["derive_archives", str(tmp_path / "crawl.warc.gz"), str(tmp_path / "out")])
+    for folder, derived in zip(("wet", "wat"), zip(*map(derive_from_record, sources))):
+        stored = read_archives(spark, str(tmp_path / "out" / folder))
+        assert_rows(stored.select("record"), [(row.record,) for row in derived])
+    index = spark.read.parquet(str(tmp_path / "out/index")).select("refers_to", "problem")
+    assert_rows(index, [("<urn:test:1>", None), ("<urn:test:2>", "payload digest differs")] * 2)
+    assert new_scratch_tables() == 0
