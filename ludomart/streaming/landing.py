@@ -78,11 +78,12 @@ def read_landing(feed: Feed, folder: Location, files_per_batch: int | None = Non
 
 def _write_batches(rows: DataFrame, feed: Feed, folder: Location, batches: int) -> list[str]:
     """Write rows into folders of about equal size by order of arrival, and name them in order."""
-    cuts = rows.approxQuantile("ingest_seq", [n / batches for n in range(1, batches)], 0.01)
-    batch = sum(((F.col("ingest_seq") > cut).cast("int") for cut in cuts), F.lit(0))
+    shares = [n / batches for n in range(1, batches + 1)]
+    count, ends = rows.agg(F.count("*"), F.percentile_approx("ingest_seq", shares, 100)).first()
+    batch = sum(((F.col("ingest_seq") > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
     # A file is read by one task, so a batch needs a file for each core.
     files = batches * folder.spark.sparkContext.defaultParallelism
-    rows_per_file = min(max(rows.count() // files, _ROWS_WORTH_A_TASK), ROWS_PER_LANDING_FILE)
+    rows_per_file = min(max(count // files, _ROWS_WORTH_A_TASK), ROWS_PER_LANDING_FILE)
     writer = rows.select(*feed.schema, batch.alias("batch")).write.format(feed.file_format)
     writer = writer.options(**feed.write_options).option("maxRecordsPerFile", rows_per_file)
     writer.partitionBy("batch").mode("append").save(str(folder))
