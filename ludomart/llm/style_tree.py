@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.llm.columns import or_empty
+from ludomart.llm.lookups import lookup_side
 from ludomart.llm.page_outline import SUBHEADINGS, Block, Node, Outline, Role, stable_hash
 from ludomart.llm.tasks import Batches, map_batches, slices
-from ludomart.session import materialize
+from ludomart.session import materialize, materialize_alone
 
 NOISE_RATIO = 0.5
-TEMPLATE_SHARE = 0.01
+BROADCAST_NODES = 250_000
 
 _ATTENUATION = 0.9
 _LINK_LIST_SHARE = 0.7
@@ -238,29 +239,37 @@ def _site(url: str) -> Column:
     return F.when(host != "", F.shiftrightunsigned(F.xxhash64(host), 1)).alias("site")
 
 
-def site_nodes(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """The merged trees: per `site` and `node` on two or more `pages`, its importance.
+def _keyed(pages: DataFrame, url: str, html: str, *carried: Column) -> DataFrame:
+    """Each row's `site` and `html`, and a hash of the latter as its `page`."""
+    page = F.xxhash64(or_empty(html)).alias("page")
+    return pages.select(*carried, _site(url), page, or_empty(html).alias("html"))
 
-    `presentation` is the entropy of the node's layouts. `content` is one less the mean entropy, by
-    characters, of its text blocks over the pages, with numbers masked. Both aggregates combine
-    before they shuffle, and no key is as coarse as a host.
-    """
+
+def _features(pages: DataFrame, url: str, html: str) -> DataFrame:
+    """The `_page_features` of every `page` that has a host."""
+    names = ["page", "site", "node", "feature", "chars"]
 
     def features(batches: Batches) -> Batches:
         for batch in slices(batches, "html", _SLICE_BYTES):
-            pairs = zip(batch["html"].to_pylist(), batch["site"].to_pylist())
-            rows = [row for page, site in pairs for row in _page_features(page, site)]
-            yield pa.record_batch(list(map(list, zip(*rows))), ["site", "node", "feature", "chars"])
+            rows = [
+                (row["page"], *feature)
+                for row in batch.to_pylist()
+                for feature in _page_features(row["html"], row["site"])
+            ]
+            yield pa.record_batch(list(map(list, zip(*rows))), names)
+
+    hosted = _keyed(pages, url, html).where("site IS NOT NULL")
+    return map_batches(hosted, features, ", ".join(f"{name} long" for name in names))
+
 
-    hosted = pages.select(_site(url), or_empty(html).alias("html")).where("site IS NOT NULL")
+def _merged(features: DataFrame) -> DataFrame:
     seen, size, is_layout = F.col("seen"), F.col("size"), F.col("size") == 0
     count = F.sum(F.when(is_layout, seen))
     sameness = F.try_divide(F.sum(F.when(is_layout, seen * F.log(seen))), count * F.log(count))
     # One page more in the base keeps two pages from proving a template beyond doubt.
     spread = F.try_divide(F.sum(size * F.log(seen)), F.sum(size) * F.log(count + 1))
     return (
-        map_batches(hosted, features, "site long, node long, feature long, chars long")
-        .groupBy("site", "node", "feature")
+        features.groupBy("site", "node", "feature")
         .agg(F.count("*").alias("seen"), F.sum("chars").alias("size"))
         .groupBy("site", "node")
         .agg(
@@ -273,26 +282,44 @@ def site_nodes(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     )
 
 
-def site_trees(
-    nodes: DataFrame, noise_ratio: float = NOISE_RATIO, template_share: float = TEMPLATE_SHARE
-) -> DataFrame:
-    """One row per `site`, with its template's `nodes` and its noise `threshold`.
+def site_nodes(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """The merged trees: per `site` and `node` on two or more `pages`, its importance.
 
-    The template is what occurs on `template_share` of the pages, so it has at most a hundred times
-    the nodes of a mean page by default. The threshold is `noise_ratio` of the importance of the
-    node with the most changing text, so that a site of copies of one page keeps its article.
+    `presentation` is the entropy of the node's layouts. `content` is one less the mean entropy, by
+    characters, of its text blocks over the pages, with numbers masked. Both aggregates combine
+    before they shuffle, and no key is as coarse as a host.
+    """
+    return _merged(_features(pages, url, html))
+
+
+def site_trees(nodes: DataFrame, noise_ratio: float = NOISE_RATIO) -> DataFrame:
+    """All of the `site_nodes`, one per row, each with the noise `threshold` of its site.
+
+    The threshold is `noise_ratio` of the importance of the node with the most changing text, so
+    that a site of copies of one page keeps its article.
     """
     nodes = materialize(nodes)
-    roots = materialize(nodes.where("node = site").selectExpr("site", "pages AS all_pages"))
     changing_text = F.col("chars") * F.col("pages") * F.col("content")
     yardstick = F.max(F.struct(changing_text, "content"))["content"]
+    thresholds = nodes.groupBy("site").agg((noise_ratio * yardstick).alias("threshold"))
+    return nodes.join(lookup_side(thresholds), "site")
+
+
+def _page_trees(pages: DataFrame, trees: DataFrame | None, url: str, html: str) -> DataFrame:
+    """Per `site` and `page`, the `threshold` and those `nodes` of the tree that the page has.
+
+    Pages with the same hash share a row that holds the nodes of them all.
+    """
+    features = materialize(_features(pages, url, html))
+    trees = site_trees(_merged(features)) if trees is None else trees
     return (
-        nodes.join(roots, "site")
-        .where(F.col("pages") >= template_share * F.col("all_pages"))
-        .groupBy("site")
+        features.where("chars = 0")
+        .select("site", "page", "node")
+        .join(lookup_side(trees), ["site", "node"])
+        .groupBy("site", "page")
         .agg(
-            F.collect_list(F.struct("node", "presentation", "content", "chars")).alias("nodes"),
-            (noise_ratio * yardstick).alias("threshold"),
+            F.collect_set(F.struct("node", *SiteNode._fields)).alias("nodes"),
+            F.max("threshold").alias("threshold"),
         )
     )
 
@@ -311,23 +338,25 @@ def extract_main_text(
     is null or has no main text gives an empty text. Pages of any length and depth are read whole.
     One without a host is judged by its markup alone. Of two equally heavy branches the later wins.
 
-    The trees are broadcast only if their measured size allows it. Otherwise they meet the pages in
-    a shuffle, where adaptive execution splits a hot host.
+    A page is given only its own nodes, so no row grows with the tree of its host. Both lookups are
+    broadcast only if their measured size allows it. Otherwise they meet the pages in a shuffle,
+    where adaptive execution splits a hot node or a much copied page.
     """
-    trees = materialize(site_trees(site_nodes(pages, url, html))) if trees is None else trees
-    rows = pages.select(key, url, or_empty(html), _site(url)).toDF("key", "url", "html", "site")
+    own = materialize_alone(lambda: _page_trees(pages, trees, url, html))
+    # Lists that repeat take almost no stored space, so it is their elements that are counted.
+    is_small = own.select(F.explode("nodes.node")).count() <= BROADCAST_NODES
+    rows = _keyed(pages, url, html, F.col(key).alias("key"), F.col(url).alias("url"))
+    joined = rows.join(own.hint("broadcast" if is_small else "merge"), ["site", "page"], "left")
+
+    def text_of(row: dict) -> str:
+        nodes = {node.pop("node"): SiteNode(**node) for node in row["nodes"] or []}
+        return main_text(row["html"], row["site"] or 0, SiteTree(nodes, row["threshold"] or 0.0))
 
     def extract(batches: Batches) -> Batches:
         for batch in slices(batches, "html", _SLICE_BYTES):
-            sites, by_site = batch["site"].fill_null(0).to_pylist(), {}
-            for site, row in {site: row for row, site in enumerate(sites)}.items():
-                listed = batch["nodes"][row].as_py() or []
-                nodes = {node.pop("node"): SiteNode(**node) for node in listed}
-                by_site[site] = SiteTree(nodes, batch["threshold"][row].as_py() or 0.0)
-            pairs = zip(batch["html"].to_pylist(), sites)
-            texts = pa.array([main_text(page, site, by_site[site]) for page, site in pairs])
+            needed = batch.select(["html", "site", "nodes", "threshold"])
+            texts = pa.array([text_of(row) for row in needed.to_pylist()])
             yield batch.select(["key", "url"]).append_column("text", texts)
 
     schema = f"key {rows.dtypes[0][1]}, url string, text string"
-    extracted = map_batches(rows.join(trees, "site", "left"), extract, schema)
-    return extracted.withColumnRenamed("key", key)
+    return map_batches(joined, extract, schema).withColumnRenamed("key", key)

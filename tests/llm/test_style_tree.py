@@ -5,7 +5,8 @@ from itertools import product
 
 import pytest
 
-from ludomart.llm.style_tree import extract_main_text, main_text, site_nodes
+from ludomart.llm import lookups, style_tree
+from ludomart.llm.style_tree import extract_main_text, main_text, site_nodes, site_trees
 from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpus import prose, with_clashes
@@ -86,6 +87,26 @@ def test_the_site_tree_removes_template_that_the_markup_does_not_declare(spark):
     )
 
 
+def test_a_rare_layout_on_a_large_host_loses_its_template(spark):
+    htmls = {n: hintless_page(n) for n in range(1, 25)}
+    htmls |= {n: f"<article>{article(n)[0]}</article>" for n in range(25, 2600)}
+    rows = [(n, f"https://site.example/{n}", html) for n, html in htmls.items()]
+    assert_rows(
+        extract_main_text(pages(spark, rows)), [(n, url, article(n)[1]) for n, url, _ in rows]
+    )
+
+
+def test_stored_trees_prune_unseen_pages_without_a_broadcast(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(style_tree, "BROADCAST_NODES", -1)
+    rows = [(1, "//site.example", hintless_page(n), article(n)[1]) for n in range(1, 28)]
+    trees = site_trees(site_nodes(pages(spark, rows[:24])))
+    unseen = [*rows[24:], rows[-1], (None, None, *article(1))]
+    extracted = extract_main_text(pages(spark, unseen), trees)
+    assert_rows(extracted, [(key, url, wanted) for key, url, _, wanted in unseen])
+
+
 FRAMES = [
     "<header>{name}</header><nav>{menu}</nav><div role=alert>{notice}</div><main><article>{body}"
     "</article><section id=comments>{thread}</section></main><aside>{teaser}</aside>",
