@@ -21,6 +21,7 @@ BROADCAST_PATTERNS = 1_000_000
 
 # Contexts consist of words and of the signs that introduce a value.
 _CONTEXT_TOKEN = r"[\p{L}\p{N}]++|[:=#]"
+_NO_TOKEN = r"^[^\p{L}\p{N}:=#]*+"
 _SIGNS = (":", "=", "#")
 _CONTEXT_CHARS = 200
 
@@ -121,10 +122,17 @@ def _patterns(gap: Column) -> Column:
     return bind(_tokens(F.right(gap, F.lit(_CONTEXT_CHARS))), tails)
 
 
+def _padding(gap: Column) -> Column:
+    """How many characters stand between a match and the last token before it."""
+    backwards = F.reverse(F.right(gap, F.lit(_CONTEXT_CHARS)))
+    return F.length(F.regexp_extract(backwards, _NO_TOKEN, 0))
+
+
 def _matches(text: Column, recogniser: Recogniser) -> Column:
     """The accepted matches with their places and patterns, or null if there are none.
 
     Splitting at the matches gives the gaps between them, and the lengths of both give the places.
+    A match's `slot` is where its context ends.
     """
 
     def located(parts: Column) -> Column:
@@ -132,12 +140,13 @@ def _matches(text: Column, recogniser: Recogniser) -> Column:
 
         def mention(end: Column, i: Column) -> Column:
             fields = {
+                "slot": end - F.length(found[i]) - _padding(gaps[i]),
                 "kind": F.lit(recogniser.kind).cast("string"),
                 "conclusive": F.lit(recogniser.conclusive),
                 "start": end - F.length(found[i]),
                 "end": end,
                 "instance": F.xxhash64(found[i]),
-                "patterns": _patterns(gaps[i]) if recogniser is _IDENTIFIER else F.array(),
+                "patterns": _patterns(gaps[i]),
             }
             row = F.struct(*(value.alias(name) for name, value in fields.items()))
             return F.when(recogniser.accept(found[i]), row)
@@ -153,6 +162,30 @@ def _matches(text: Column, recogniser: Recogniser) -> Column:
     return F.when(text.contains(recogniser.hint), bind(found, if_any))
 
 
+def _counted_once(mentions: Column) -> Column:
+    """Mark one mention of each slot as `counted`: a seed if there is one, a conclusive one first.
+
+    Another match there keeps its patterns, which may still vouch for it, unless it is a mere part
+    of a conclusive match.
+    """
+
+    def ranked(mention: Column) -> Column:
+        order = (mention["slot"], ~mention["conclusive"], mention["kind"].isNull())
+        return F.struct(*order, mention["start"], mention.alias("mention"))
+
+    def marked(ordered: Column) -> Column:
+        def mark(mention: Column, i: Column) -> Column:
+            before = F.get(ordered, i - 1)
+            is_taken = before["slot"].eqNullSafe(mention["slot"])
+            is_part = is_taken & before["conclusive"] & (mention["end"] <= before["end"])
+            patterns = F.when(is_part, F.array()).otherwise(mention["patterns"])
+            return mention.withField("patterns", patterns).withField("counted", ~is_taken)
+
+        return F.transform(ordered, mark)
+
+    return bind(F.sort_array(F.transform(mentions, ranked))["mention"], marked)
+
+
 def find_mentions(texts: DataFrame, recognisers: Sequence[Recogniser] = RECOGNISERS) -> DataFrame:
     """The seeds, and the identifiers of null `kind`, in the rows of (`key`, `text`).
 
@@ -161,7 +194,7 @@ def find_mentions(texts: DataFrame, recognisers: Sequence[Recogniser] = RECOGNIS
     """
     text = F.col("text")
     each = F.array(*(_matches(text, recogniser) for recogniser in (*recognisers, _IDENTIFIER)))
-    mentions = F.inline(F.flatten(F.array_compact(each)))
+    mentions = F.inline(_counted_once(F.flatten(F.array_compact(each))))
     searched = texts.where(text.rlike("[0-9@]")).withColumn("digest", F.xxhash64(text))
     return searched.select("key", "digest", mentions)
 
@@ -189,7 +222,8 @@ def _count_uses(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
 def _trusted_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
     votes = (
-        edges.join(known, "instance")
+        edges.where("count > 0")
+        .join(known, "instance")
         .groupBy("pattern", "context", "fillers", "kind")
         .agg(F.sum("confidence").alias("votes"), F.count("*").alias("support"))
     )
@@ -228,11 +262,13 @@ def bootstrap(
     Each iteration scores the patterns by the known instances and the instances by the trusted
     patterns. Trust only grows, so the search ends when an iteration adds no pattern.
     """
-    contexts = mentions.select("instance", F.explode("patterns").alias("tokens"))
+    contexts = mentions.select("instance", "counted", F.explode("patterns").alias("tokens"))
     pattern, context = F.xxhash64("tokens").alias("pattern"), F.array_join("tokens", " ")
-    pairs = materialize(contexts.groupBy(pattern, context.alias("context"), "instance").count())
+    count = F.count_if("counted").alias("count")
+    pairs = materialize(contexts.groupBy(pattern, context.alias("context"), "instance").agg(count))
     candidates = materialize(
-        pairs.groupBy("pattern")
+        pairs.where("count > 0")
+        .groupBy("pattern")
         .agg(F.count("*").alias("instances"), F.sum("count").alias("mentions"))
         .where(F.col("instances") >= settings.support)
     )

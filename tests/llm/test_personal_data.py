@@ -83,6 +83,29 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers(spark, monkeypatch, br
     assert sorted(found) == [("phone", number) for number in sorted([*local, "0800/12345"] * 2)]
 
 
+def test_every_form_of_seed_votes_once_for_its_context(spark):
+    cases = [
+        ("call me on", "+1 (415) 555-010{}", "555-0199", "phone"),
+        ("dial", "+1 41{}-555-0100", "555-0198", "phone"),
+        ("fax", "+44 20 7946 000{}", "555-0197", "phone"),
+        ("server", "//10.0.0.{}", "node-0196", "ip"),
+        ("token", "0123456789abcdef{}", "0123456789abcdef0-v2", "secret"),
+    ]
+    texts = [f"{context} {seed.format(n)}" for context, seed, _, _ in cases for n in range(6)]
+    texts += [f"{context} {unseen}" for context, _, unseen, _ in cases] + ["won +1 410 points"]
+    spans = find_personal_data(documents(spark, enumerate(texts))).where("discovered").collect()
+    found = [(texts[row.doc_id][row.start : row.end], row.kind, row.confidence) for row in spans]
+    expected = [(f"0123456789abcdef{n}", "secret", 6 / 7) for n in range(6)]
+    # The longer token starts with a known seed, so its place adds no further filler.
+    expected += [("0123456789abcdef0-v2", "secret", 6 / 7)]
+    # Elsewhere six of seven fillers are seeds, and the seventh votes too once it is found.
+    for context, _, unseen, kind in cases[:-1]:
+        patterns = len(context.split())
+        own_vote = 1 - (1 - 6 / 8) ** patterns
+        expected.append((unseen, kind, 1 - (1 - (6 + own_vote) / 8) ** patterns))
+    assert_rows(found, expected)
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     rows = [
         (1, "🎲 0123456789 end"), (1, "🎲 0123456789 end"), (2, "clean"), (3, None), (None, "abcd")
