@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ludomart.llm.columns import bind, or_empty, running_totals
 from ludomart.llm.lookups import lookup_side
-from ludomart.session import materialize
+from ludomart.session import materialize, release
 
 CONTEXT_WIDTHS = (1, 2, 3)
 BROADCAST_PATTERNS = 1_000_000
@@ -105,7 +105,6 @@ class Bootstrap:
 
     confidence: float = 0.5
     support: int = 3
-    iterations: int = 4
 
 
 def _tokens(text: Column) -> Column:
@@ -260,7 +259,8 @@ def bootstrap(
     """The trusted patterns and the instances that they vouch for, with `kind` and `confidence`.
 
     Each iteration scores the patterns by the known instances and the instances by the trusted
-    patterns. Trust only grows, so the search ends when an iteration adds no pattern.
+    patterns. The search goes on until an iteration adds no pattern, which must happen since trust
+    only grows and the patterns are finite.
     """
     contexts = mentions.select("instance", "counted", F.explode("patterns").alias("tokens"))
     pattern, context = F.xxhash64("tokens").alias("pattern"), F.array_join("tokens", " ")
@@ -281,14 +281,17 @@ def bootstrap(
     seeds = mentions.where("kind IS NOT NULL").groupBy("instance").agg(F.min("kind").alias("kind"))
     seeds = materialize(seeds.withColumn("confidence", _exact(F.lit(1))))
     known, patterns_before = seeds, 0
-    for _ in range(max(settings.iterations, 1)):
+    while True:
         trusted = materialize(_trusted_patterns(edges, known, settings))
         vouched = materialize(_vouched_instances(edges, trusted))
+        if known is not seeds:
+            release(known)
         if (patterns := trusted.count()) == patterns_before:
-            break
+            return trusted, vouched
         known = materialize(seeds.unionByName(vouched.join(seeds, "instance", "left_anti")))
         patterns_before = patterns
-    return trusted, vouched
+        release(trusted)
+        release(vouched)
 
 
 def find_personal_data(

@@ -106,6 +106,19 @@ def test_every_form_of_seed_votes_once_for_its_context(spark):
     assert_rows(found, expected)
 
 
+def test_a_long_chain_of_contexts_is_followed_to_its_end(spark):
+    contexts = "alpha bravo charlie delta echo".split()
+    known, rows = [f"user{n}@mail.example" for n in range(3)], []
+    # Each context has two seeds, and reaches its support by the find of the one before it.
+    for step, context in enumerate(contexts):
+        unseen = f"handle-{step}"
+        rows += [(step, f"{context} {value}") for value in (*known, unseen)]
+        known[-1] = unseen
+    docs = documents(spark, rows)
+    redacted = redact(docs, find_personal_data(docs)).select("doc_id", "text")
+    assert_rows(redacted, [(step, f"{contexts[step]} [EMAIL]") for step, _ in rows])
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     rows = [
         (1, "🎲 0123456789 end"), (1, "🎲 0123456789 end"), (2, "clean"), (3, None), (None, "abcd")
