@@ -15,6 +15,7 @@ from ludomart.sources import flat_files
 from ludomart.sources.arrival import number_arrivals
 from ludomart.sources.locations import Location
 from ludomart.sources.logs import CsvLog
+from ludomart.sources.records import CSV_ROWS, split_records, whole_bytes
 from ludomart.sources.snapshots import JsonSnapshots, MinuteDocuments, Snapshots
 from ludomart.sources.warehouse import Warehouse
 
@@ -33,9 +34,10 @@ def follow_log(files: Location, log: CsvLog, declared: schemas.Schema) -> None:
             raise ValueError(f"{file} is shorter than what has been loaded from it")
     grown = [file for file, size in sizes.items() if size > progress.get(file.name, 0)]
     if grown:
-        rows = flat_files.read_csv_rows(grown, schemas.without(declared, "ingest_seq"), progress)
-        if reached := dict(rows.groupBy("file_name").agg(F.max("file_end")).collect()):
-            log.append(rows, flat_files.FILE_ORDER, progress | reached)
+        loaded = {file.name: progress[file.name] for file in grown if file.name in progress}
+        records = split_records(grown, CSV_ROWS, loaded)
+        rows = flat_files.read_csv_rows(records, schemas.without(declared, "ingest_seq"))
+        log.append(rows, flat_files.FILE_ORDER, progress | whole_bytes(records))
 
 
 def adopt_snapshots(files: Location, snapshots: JsonSnapshots, declared: schemas.Schema) -> None:

@@ -4,24 +4,78 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludomart.session import checkpoint
+from ludomart.session import checkpoint, materialize
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33
 
+# The keys that occur are noted as bits: 64 to a word, and 64 words to a page.
+_WORD_BITS, _PAGE_BITS = 6, 12
+# The largest bitmap that is broadcast, about 100 MB. It holds up to 500 million keys.
+MOST_WORDS, MOST_PAGES = 8_000_000, 250_000
+
+
+def _number_in_place(
+    rows: DataFrame, key: str, name: str, start: int
+) -> tuple[DataFrame, int] | None:
+    """Number each row by how many smaller keys a bitmap of all keys holds.
+
+    None if a key is null or repeated, or if the keys are too scattered for a small bitmap.
+    """
+    page = F.shiftright(key, _PAGE_BITS).alias("_page")
+    word = F.shiftright(F.col(key).bitwiseAND(2**_PAGE_BITS - 1), _WORD_BITS).cast("tinyint")
+    bit = F.col(key).bitwiseAND(2**_WORD_BITS - 1).cast("int")
+    own_bit, from_own_bit = (
+        F.call_function("shiftleft", F.lit(bits).cast("bigint"), bit) for bits in (1, -1)
+    )
+    words = rows.groupBy(page, word.alias("_words")).agg(
+        F.bit_or(own_bit).alias("_bits"), F.count("*").alias("rows")
+    )
+    keys = F.bit_count("_bits")
+    in_page = F.sum(keys).over(Window.partitionBy("_page").orderBy("_words")) - keys
+    lists = ["_words", "_bits", "_in_page"]
+    entries = F.sort_array(F.collect_list(F.struct(*lists)))
+    pages = materialize(
+        words.withColumn("_in_page", in_page.cast("smallint"))
+        .groupBy("_page")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum(keys).alias("keys"),
+            *(entries[field].alias(field) for field in lists),
+        )
+    )
+    totals = pages.agg(F.sum("rows"), F.sum("keys"), F.sum(F.size("_words")), F.count("*")).first()
+    count, key_count, word_count, page_count = (total or 0 for total in totals)
+    if count != key_count or word_count > MOST_WORDS or page_count > MOST_PAGES:
+        return None
+
+    first = F.sum("keys").over(Window.orderBy("_page")) - F.col("keys") + start
+    bitmap = F.broadcast(pages.select("_page", first.alias("_first"), *lists))
+    at = (F.array_position("_words", word) - 1).cast("int")
+    in_word = F.bit_count(F.get("_bits", at).bitwiseAND(F.bitwise_not(from_own_bit)))
+    number = F.col("_first") + F.get("_in_page", at) + in_word
+    placed = rows.select("*", page).join(bitmap, "_page")
+    return placed.select(number.alias(name), *rows.columns), count
+
 
 def number_and_count(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, stored: bool = False
 ) -> tuple[DataFrame, int]:
     """Number rows without gaps along `order`, which should be unique, and count them.
 
     A window would pull all rows into one task. Here they are sorted into range partitions, which
     are checkpointed so that their bounds cannot move, and each partition counts on from the sizes
-    of those before it. Only one count per partition is collected.
+    of those before it. Only one count per partition is collected. The result keeps that order.
+
+    Rows are `stored` if reading them again is cheap and gives the same rows. If such rows are
+    ordered by one bigint column whose values lie close together, they stay where they are.
     """
+    if stored and [dict(rows.dtypes).get(str(column)) for column in order] == ["bigint"]:
+        if numbered := _number_in_place(rows, order[0], name, start):
+            return numbered
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = checkpoint(ranged.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
@@ -33,7 +87,7 @@ def number_and_count(
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, stored: bool = False
 ) -> DataFrame:
     """The numbered rows of `number_and_count`."""
-    return number_and_count(rows, order, name, start)[0]
+    return number_and_count(rows, order, name, start, stored)[0]

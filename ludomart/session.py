@@ -71,8 +71,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table.
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute rows once into a scratch table, by default with the session's Parquet compression.
 
     Prefer this to `checkpoint` for the lookup side of a join with hot keys. Spark then knows its
     real size and broadcasts it only if it is small. If not, both sides are freshly shuffled, which
@@ -84,7 +84,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "table")
     if cleanup := _cleanup.get():
         cleanup.callback(folder.discard)
-    rows.write.mode("append").parquet(str(folder))
+    rows.write.mode("append").parquet(str(folder), compression=compression)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
     _scratch_tables[stored] = folder
     return stored

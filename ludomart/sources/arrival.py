@@ -26,16 +26,19 @@ def note_arrivals(folder: Location, rows: DataFrame) -> None:
     (folder / _MARKS / str(_highest(rows))).touch()
 
 
-def number_arrivals(dataset: Dataset, rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
+def number_arrivals(
+    dataset: Dataset, rows: DataFrame, order: Sequence[str], stored: bool = False
+) -> DataFrame | None:
     """Number new rows after all of the dataset's rows; None if there are no new rows.
 
     The numbers are reserved before anything is written. A stop leaves a gap, never a clash.
+    For `stored`, see `number_and_count`.
     """
     marks = dataset.location / _MARKS
     taken = [int(name) for name in marks.names()]
     if not taken:
         taken = [_highest(dataset.read()) if dataset.exists() else 0]
-    numbered, count = number_and_count(rows, order, "ingest_seq", start=max(taken) + 1)
+    numbered, count = number_and_count(rows, order, "ingest_seq", max(taken) + 1, stored)
     if not count:
         return None
     (marks / str(max(taken) + count)).touch()

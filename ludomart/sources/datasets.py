@@ -8,6 +8,9 @@ from ludomart.operators.shaping import literal_rows, project
 from ludomart.schemas import Schema, ddl
 from ludomart.sources.locations import SUCCESS_MARKER, Location, MissingSourceError
 
+# Raw text shrinks to a fifth or less. Readers go by the file name, so plain files may lie beside.
+COMPRESSED_TEXT = {"compression": "gzip"}
+
 
 class Dataset:
     """A folder of files, split into `column=value` folders if `partition_by` is given."""

@@ -5,7 +5,6 @@ place in the file.
 """
 
 import math
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from ludomart.sources.logs import CSV_WRITE_OPTIONS
 from ludomart.sources.records import ARRAY_ELEMENTS, CSV_ROWS, split_records
 
 RECORDS_PER_JSON_ARRAY = 2_000
-FILE_ORDER = ("file_name", "file_end")
+FILE_ORDER = ("file_place",)
 
 # A snapshot's day: either ".../snapshot_date=2026-02-01/part.json" or ".../name_20260201.json".
 _DAY_IN_PATH = r"(\d{4}-\d{2}-\d{2}(?=/[^/]*$)|\d{8}(?=\.\w+$))"
@@ -50,30 +49,30 @@ def visible_files(location: Location) -> list[Location]:
     return [location / name for name in location.names() if not name.startswith(("_", "."))]
 
 
-def read_csv_rows(
-    files: Sequence[Location], schema: Schema, skip: Mapping[str, int] | None = None
-) -> DataFrame:
-    """The whole records of CSV files beyond the bytes in `skip`, with their `FILE_ORDER`.
+def read_csv_rows(records: DataFrame, schema: Schema) -> DataFrame:
+    """The whole rows among the `split_records` of CSV files, with their `FILE_ORDER`.
 
-    LF and CRLF both end a record, and a large file is read by many tasks. A header that is not
-    the schema's raises `ValueError`.
+    LF and CRLF both end a record. A header that is not the schema's raises `ValueError`.
     """
-    records, expected = split_records(files, CSV_ROWS, skip).where("whole"), ",".join(schema)
-    headers = records.where("start = 0").select("file", csv_header(F.col("text")).alias("header"))
-    if misfit := headers.where(F.col("header") != expected).first():
+    records, expected = records.where("whole"), ",".join(schema)
+    headers = evaluate_once(records.where("is_first"), header=csv_header(F.col("text")))
+    if misfit := headers.select("file", "header").where(F.col("header") != expected).first():
         raise ValueError(f"The header of {misfit.file} is {misfit.header!r}, not {expected!r}")
-    rows = records.where((F.col("start") > 0) & (without_return(F.col("text")) != ""))
+    rows = records.where(~F.col("is_first") & (without_return(F.col("text")) != ""))
     return evaluate_once(rows, fields=csv_fields(F.col("text"), schema)).select(
         *(F.col("fields")[name].try_cast(kind).alias(name) for name, kind in schema.items()),
-        F.col("name").alias("file_name"),
-        F.col("end").alias("file_end"),
+        F.col("place").alias("file_place"),
     )
 
 
 def read_plain_csv(location: Location, schema: Schema, number: str) -> DataFrame:
-    """A CSV file, or a folder of them, with its rows numbered 1 to N in file order."""
+    """A CSV file, or a folder of them, with its rows numbered 1 to N in file order.
+
+    A large file is read by many tasks.
+    """
     _require(location)
-    return number_rows(read_csv_rows([location], schema), FILE_ORDER, number).drop(*FILE_ORDER)
+    rows = read_csv_rows(split_records([location], CSV_ROWS), schema)
+    return number_rows(rows, FILE_ORDER, number, stored=True).drop(*FILE_ORDER)
 
 
 def write_plain_csv(log: DataFrame, location: Location) -> None:
@@ -101,7 +100,7 @@ def read_minute_files(location: Location) -> DataFrame:
 
 
 def _array_elements(location: Location) -> DataFrame:
-    """Each `marked` object of dated files that hold one JSON array, by `file`, `start` and `index`.
+    """Each `marked` object of dated files that hold one JSON array, by `file`, `place` and `index`.
 
     A damaged file fails the read, since skipping it would silently lose all of its records.
     """
@@ -109,7 +108,7 @@ def _array_elements(location: Location) -> DataFrame:
     text = F.col("text")
     runs = split_records([location], ARRAY_ELEMENTS).where(text.rlike(r"\S"))
     shapes = runs.groupBy("file").agg(
-        (F.min_by(text.rlike(r"^\s*\["), "end") & (F.max_by("depth", "end") == 0)).alias("is_array")
+        (F.min_by(text.rlike(r"^\s*\["), "place") & (F.max("file_depth") == 0)).alias("is_array")
     )
     if damaged := shapes.where("NOT is_array").first():
         raise ValueError(f"There is no whole JSON array in {damaged.file}")
@@ -118,7 +117,7 @@ def _array_elements(location: Location) -> DataFrame:
     checked = F.when(F.forall(values, is_object), values)
     objects = checked.otherwise(_fail("There is no whole JSON array of objects in", F.col("file")))
     return evaluate_once(listed, values=parse_values(text)).select(
-        *("file", F.col("name").alias("source_file"), "start"),
+        *("file", F.col("name").alias("source_file"), "place"),
         _snapshot_date(F.col("file")).alias("snapshot_date"),
         F.posexplode(objects).alias("index", "marked"),
     )
@@ -129,7 +128,7 @@ def read_array_elements(location: Location) -> DataFrame:
 
     An array that is spread over lines is read by many tasks.
     """
-    numbered = number_rows(materialize(_array_elements(location)), ["file", "start", "index"], "n")
+    numbered = number_rows(materialize(_array_elements(location)), ["file", "place", "index"], "n")
     firsts = materialize(numbered.groupBy("file").agg(F.min("n").alias("first")))
     return numbered.join(firsts, "file").selectExpr(
         "snapshot_date", "source_file", "n - first + 1 AS record_no", "marked"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ludomart.functions.delimited import CSV_DIALECT
 from ludomart.sources.arrival import note_arrivals, number_arrivals
-from ludomart.sources.datasets import Dataset
+from ludomart.sources.datasets import COMPRESSED_TEXT, Dataset
 
 _DIALECT = {**CSV_DIALECT, "header": True, "lineSep": "\n"}
 CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True}
@@ -24,17 +24,23 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": "",
     "maxRecordsPerFile": ROWS_PER_CSV_FILE,
 }
+# Spark fills a task by bytes on disk and by files, so short files keep its rows few.
+ROWS_PER_COMPRESSED_FILE = 250_000
 
 _BATCH_NAME = re.compile(r"responses_(-?\d+)_(-?\d+)_\w+")
 _FOLLOWED, _PROGRESS_FILE = "followed_", "_progress.json"
 
 
 class CsvLog(Dataset):
-    """A log with one folder per append, named after where its rows came from."""
+    """A gzipped log with one folder per append, named after where its rows came from."""
 
     file_format = "csv"
     read_options = {**CSV_READ_OPTIONS, "recursiveFileLookup": True}
-    write_options = CSV_WRITE_OPTIONS
+    write_options = {
+        **CSV_WRITE_OPTIONS,
+        **COMPRESSED_TEXT,
+        "maxRecordsPerFile": ROWS_PER_COMPRESSED_FILE,
+    }
 
     def exists(self) -> bool:
         return any(not name.startswith(("_", ".")) for name in self.location.names())
@@ -67,8 +73,9 @@ class CsvLog(Dataset):
         """Add rows after all stored ones and return them. A stopped append adds none of them.
 
         Rows from a collector's files come with the `progress` that holds once they are added.
+        They are read twice, and so must come from a stored copy, as those of `split_records` do.
         """
-        numbered = number_arrivals(self, rows, order)
+        numbered = number_arrivals(self, rows, order, stored=bool(progress))
         if numbered is None:
             return self._load([])
         if progress:

@@ -1,15 +1,16 @@
 """Cut text files into records that may span lines, with many tasks for one large file.
 
 Spark's multi-line readers give each file to a single task, because a line does not show whether it
-starts a record. Here the lines are read in blocks. A first pass sums up each block, and those sums
-tell every block at which byte, and how deep inside a record, it begins.
+starts a record. Here the lines are read in blocks and stored once, so a file may go on growing.
+Sums over the blocks tell each at which line, and how deep inside a record, it begins. Most lines
+are whole records and stay where they are; only the others are shuffled to be joined.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ludomart.session import materialize
@@ -17,6 +18,11 @@ from ludomart.sources.locations import Location
 
 _BYTE_ORDER_MARK_SIZE = 3
 
+# The lines to be joined are listed by pages of 4,096 lines.
+_PAGE_BITS = 12
+# The longest such list that is broadcast, about 50 MB. Beyond it all lines are shuffled.
+MOST_LISTED_LINES, MOST_LISTED_PAGES = 16_000_000, 250_000
+
 
 class Nesting(NamedTuple):
     """By how much a line changes the depth, and at which depths no record is open."""
@@ -34,12 +40,12 @@ def _brackets_opened(line: Column) -> Column:
     return _occurrences(brackets, "[{") - _occurrences(brackets, "]}")
 
 
-CSV_ROWS = Nesting(lambda line: _occurrences(line, '"'), lambda quotes: quotes % 2 == 0)
+CSV_ROWS = Nesting(lambda line: _occurrences(line, '"') % 2, lambda quotes: quotes % 2 == 0)
 ARRAY_ELEMENTS = Nesting(_brackets_opened, lambda depth: depth <= 1)
 
 
-def _joined(order: str) -> list[Column]:
-    pieces = F.sort_array(F.collect_list(F.struct(order, "text")))["text"]
+def _joined() -> list[Column]:
+    pieces = F.sort_array(F.collect_list(F.struct("end", "text")))["text"]
     return [
         F.array_join(pieces, "\n").alias("text"),
         F.max("end").alias("end"),
@@ -47,65 +53,140 @@ def _joined(order: str) -> list[Column]:
     ]
 
 
-def split_records(
-    files: Sequence[Location], nesting: Nesting, skip: Mapping[str, int] | None = None
-) -> DataFrame:
-    """The shortest runs of lines that leave no record open, from files or folders of files.
+def _file_name(path: str) -> Column:
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
 
-    A row has its `file` and that file's `name`, its `start` and `end` in bytes, its `text`, the
-    `depth` after it and whether it is `whole`: closed, and followed by a line feed within the size
-    that the file had when it was listed. `skip` gives, by file name, an `end` to go on from.
-    """
+
+def _lines(files: Sequence[Location], nesting: Nesting, skip: Mapping[str, int]) -> DataFrame:
+    """Every line, with a `line` id that counts up in its block. A skipped block has no texts."""
+    ends = F.from_json(F.lit(json.dumps(skip)), "map<string,long>")
+    listed = F.try_element_at(ends, _file_name("_metadata.file_path"))
+    skipped = F.coalesce(listed, F.lit(0)) if skip else F.lit(0)
+    block = F.col("_metadata.file_block_start")
+    is_wanted = block + F.col("_metadata.file_block_length") >= skipped
     reader = files[0].spark.read.option("recursiveFileLookup", True)
-    lines = reader.text([str(file) for file in files], lineSep="\n").select(
+    return reader.text([str(file) for file in files], lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("size"),
-        F.col("_metadata.file_block_start").alias("block"),
+        skipped.alias("skipped"),
+        block.alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
+        F.when(is_wanted, F.col("value")).alias("text"),
         (F.octet_length("value") + 1).alias("bytes"),
         nesting.step(F.col("value")).alias("step"),
     )
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Where each block with wanted lines begins. Its `shift` turns a line id into a place."""
     in_file = Window.partitionBy("file")
-    name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
-    skipped = F.try_element_at(F.from_json(F.lit(json.dumps(skip or {})), "map<string,long>"), name)
+
+    def before(column: str, order: WindowSpec) -> Column:
+        return (F.sum(column).over(order) - F.col(column)).alias(f"{column}_before")
+
+    sums = lines.groupBy("file", "size", "skipped", "block").agg(
+        *(F.sum(column).alias(column) for column in ("bytes", "step")),
+        F.count("*").alias("lines"),
+        F.min("line").alias("first"),
+        F.max("line").alias("last"),
+    )
+    placed = sums.withColumn("name", _file_name("file")).select(
+        "*",
+        before("lines", Window.orderBy("name", "file", "block")),
+        *(before(column, in_file.orderBy("block")) for column in ("bytes", "step")),
+        F.sum("bytes").over(in_file).alias("file_bytes"),
+        F.sum("step").over(in_file).alias("file_depth"),
+    )
     # The reader drops a byte order mark, which leaves the lines short of the file's size.
-    dropped = F.when(F.sum("bytes").over(in_file) < F.col("size"), _BYTE_ORDER_MARK_SIZE)
-    blocks = (
-        lines.groupBy("file", "size", "block")
-        .agg(F.sum("bytes").alias("bytes"), F.sum("step").alias("step"))
-        .select(
-            *("file", "block", "bytes", name.alias("name")),
-            F.coalesce(skipped, F.lit(0)).alias("skipped"),
-            (F.col("size") - dropped.otherwise(0)).alias("limit"),
-            (F.sum("bytes").over(in_file.orderBy("block")) - F.col("bytes")).alias("bytes_before"),
-            (F.sum("step").over(in_file.orderBy("block")) - F.col("step")).alias("depth_before"),
-        )
-        .where("bytes_before + bytes > skipped")
-        .drop("bytes")
+    dropped = F.when(F.col("file_bytes") < F.col("size"), _BYTE_ORDER_MARK_SIZE).otherwise(0)
+    is_cut = F.col("file_bytes") > F.col("size") - dropped
+    return placed.select(
+        *("file", "block", "name", "first", "last", "file_bytes", "file_depth", "step_before"),
+        (F.col("skipped") - F.col("bytes_before")).alias("to_skip"),
+        F.col("bytes").alias("block_bytes"),
+        (F.col("lines_before") - F.col("first")).alias("shift"),
+        F.min("lines_before").over(in_file).alias("file_start"),
+        F.when(is_cut, F.max(F.expr("lines_before + lines - 1")).over(in_file)).alias("cut_line"),
+    ).where("block_bytes > to_skip")
+
+
+def _depth() -> Column:
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    return F.col("step_before") + F.sum("step").over(in_block)
+
+
+def _with_plain(lines: DataFrame, nesting: Nesting) -> DataFrame:
+    """Add `plain`, which only a wanted line that is a whole record has.
+
+    The depth is known at the bounds of a block, and only the few lines with a step change it.
+    """
+    line = F.col("line")
+    turns = lines.where("step != 0 OR line = first OR line = last")
+    next_turn = F.lead(line).over(Window.partitionBy("file", "block").orderBy(line))
+    until = F.coalesce(F.when(~nesting.is_outside(_depth()), next_turn - 1), line)
+    spans = turns.select(line, until.alias("until"))
+    page = F.shiftright(line, _PAGE_BITS).alias("page")
+    in_page = line.bitwiseAND(2**_PAGE_BITS - 1).cast("smallint")
+    pages = materialize(
+        spans.select(F.explode(F.sequence(line, "until")).alias("line"))
+        .groupBy(page)
+        .agg(F.collect_list(in_page).alias("listed"))
     )
+    listed, page_count = pages.agg(F.sum(F.size("listed")), F.count("*")).first()
+    if (listed or 0) > MOST_LISTED_LINES or page_count > MOST_LISTED_PAGES:
+        return lines.withColumn("plain", F.lit(False))
+    is_listed = F.array_contains("listed", in_page).eqNullSafe(True)
+    paged = lines.select("*", page).join(F.broadcast(pages), "page", "left")
+    return paged.select(*lines.columns, (~is_listed & (F.col("to_skip") <= 0)).alias("plain"))
+
+
+def split_records(
+    files: Sequence[Location], nesting: Nesting, skip: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The shortest runs of lines that leave no record open, from files or folders of files.
+
+    A row has its `text`, its `place` among all lines by file name, whether it `is_first` in its
+    file and whether it is `whole`: closed, and followed by a line feed within the size that the
+    file had when it was listed. Of its `file` it has the `name`, the `file_bytes` of all lines and
+    the `file_depth` after them. `skip` gives, by file name, the `whole_bytes` to go on from.
+    """
+    stored = materialize(_lines(files, nesting, skip or {}), compression="zstd")
+    blocks = F.broadcast(materialize(_blocks(stored)))
+    lines = _with_plain(stored.join(blocks, ["file", "block"]), nesting)
+    lines = lines.withColumn("end", F.col("line") + F.col("shift"))
 
+    file = ["file", "name", "file_bytes", "file_depth", "file_start", "cut_line"]
     in_block = Window.partitionBy("file", "block").orderBy("line")
     opens = nesting.is_outside(F.col("depth") - F.col("step"))
-    start = F.max(F.when(opens, F.col("end") - F.col("bytes"))).over(in_block)
     parts = materialize(
-        lines.join(materialize(blocks), ["file", "block"])
-        .withColumn("end", F.col("bytes_before") + F.sum("bytes").over(in_block))
-        .withColumn("depth", F.col("depth_before") + F.sum("step").over(in_block))
-        .where("end > skipped")
-        .withColumn("start", start)
-        .groupBy("file", "block", "name", "limit", "start")
-        .agg(*_joined("line"))
+        lines.where("NOT plain")
+        .withColumns({"depth": _depth(), "reached": F.sum("bytes").over(in_block)})
+        .where("reached > to_skip")
+        .withColumn("place", F.max(F.when(opens, F.col("end"))).over(in_block))
+        .groupBy(*file, "block", "place")
+        .agg(*_joined()),
+        compression="zstd",
     )
 
     # At most two parts of a block belong to a record that crosses its bounds.
     is_closed = nesting.is_outside(F.col("depth"))
-    is_inner = F.col("start").isNotNull() & is_closed
+    is_inner = F.col("place").isNotNull() & is_closed
     crossing = (
         parts.where(~is_inner)
-        .withColumn("start", F.max("start").over(in_file.orderBy("end")))
-        .groupBy("file", "name", "limit", "start")
-        .agg(*_joined("end"))
+        .withColumn("place", F.max("place").over(Window.partitionBy("file").orderBy("end")))
+        .groupBy(*file, "place")
+        .agg(*_joined())
     )
-    records = parts.where(is_inner).drop("block").unionByName(crossing)
-    return records.withColumn("whole", is_closed & (F.col("end") <= F.col("limit"))).drop("limit")
+    joined = parts.where(is_inner).drop("block").unionByName(crossing)
+    is_whole = is_closed & ~F.col("end").eqNullSafe(F.col("cut_line"))
+    records = joined.select(*file, "place", "text", is_whole.alias("whole")).union(
+        lines.where("plain").select(*file, "end", "text", F.lit(True))
+    )
+    is_first = F.col("place") == F.col("file_start")
+    return records.withColumn("is_first", is_first).drop("file_start", "cut_line")
+
+
+def whole_bytes(records: DataFrame) -> dict[str, int]:
+    """By file name, the bytes up to the end of the last whole record."""
+    waiting = F.when(F.col("whole"), 0).otherwise(F.octet_length("text") + 1)
+    return dict(records.groupBy("name").agg(F.max("file_bytes") - F.sum(waiting)).collect())

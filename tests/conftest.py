@@ -83,3 +83,20 @@ def written_plans(spark):
     plans = []
     with recording_writes(lambda rows: plans.append(physical_plan(rows))):
         yield plans
+
+
+@pytest.fixture
+def stages(spark, request):
+    """The metrics of every stage that the test has run so far."""
+    context, group = spark.sparkContext, request.node.nodeid
+    context.setLocalProperty("spark.jobGroup.id", group)
+
+    def finished():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        ids = {stage for job in jobs for stage in job.stageIds}
+        return [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+
+    yield finished
+    context.setLocalProperty("spark.jobGroup.id", None)

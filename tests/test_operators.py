@@ -4,10 +4,11 @@ from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from ludomart import schemas
-from ludomart.operators import dedupe, dimensions, medians, ranking
+from ludomart.operators import dedupe, dimensions, medians, numbering, ranking
 from ludomart.operators.numbering import number_rows
 from ludomart.operators.series import summarize_steps
 from ludomart.operators.shaping import literal_rows, project
@@ -45,6 +46,16 @@ def test_numbers_are_dense_across_partitions(spark, configure):
     assert_rows(numbered, enumerate(sorted(names), 2**40))
 
 
+@pytest.mark.parametrize("odd_keys, most_words", [([], 99), ([None], 99), ([63], 99), ([], 1)])
+def test_stored_rows_get_the_numbers_of_a_sort(spark, monkeypatch, odd_keys, most_words):
+    monkeypatch.setattr(numbering, "MOST_WORDS", most_words)
+    keys = [*odd_keys, -(2**63), *range(-70, 130), *range(4000, 4300, 7), 2**63 - 1]
+    rows = frame(spark, "key bigint", zip(keys)).repartition(5)
+    numbered, count = numbering.number_and_count(rows, ["key"], "id", start=2**40, stored=True)
+    assert count == len(keys)
+    assert_rows(numbered, enumerate(sorted(keys, key=lambda key: (key is not None, key)), 2**40))
+
+
 def test_a_long_top_list_agrees_with_a_short_one(spark):
     rows, count = spark.range(30_000), ranking.SHORT_LIST_ROWS + 5
     expected = [(pos, 30_000 - pos) for pos in range(1, count + 1)]

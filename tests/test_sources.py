@@ -258,6 +258,35 @@ def test_a_growing_file_is_followed_through_cuts_and_stops(
         deliver(50)
 
 
+def bytes_under(location):
+    return sum(path.stat().st_size for path in files_under(location))
+
+
+def test_a_followed_log_is_stored_small_and_hardly_shuffled(warehouse, folder, tmp_path, stages):
+    names = ["two\nlines" if n % 200 == 0 else "one line" for n in range(20_000)]
+    size, log = (tmp_path / "log.csv").write_bytes(csv_bytes(names)), warehouse.raw.player_counts
+    adopt_files(folder / "log.csv", warehouse, "player_counts")
+    assert sum(stage.shuffleWriteRecords() for stage in stages()) < len(names) / 10
+    assert bytes_under(log.location) < size / 2
+    expected = [(n + 1, n, name) for n, name in enumerate(names)]
+    assert_rows(log.read().select("ingest_seq", "appid", "name"), expected)
+
+
+@pytest.mark.parametrize("most_listed", [0, 10_000])
+def test_a_file_is_resumed_inside_a_block(
+    warehouse, folder, tmp_path, configure, monkeypatch, most_listed
+):
+    configure({"spark.sql.files.maxPartitionBytes": 1500})
+    monkeypatch.setattr("ludomart.sources.records.MOST_LISTED_LINES", most_listed)
+    names = [*awkward_texts(200), "many\n" * 400, *awkward_texts(100)]
+    content = codecs.BOM_UTF8 + csv_bytes(names)
+    for size in (2500, 7000, len(content)):
+        (tmp_path / "log.csv").write_bytes(content[:size])
+        adopt_files(folder / "log.csv", warehouse, "player_counts")
+    stored = warehouse.raw.player_counts.read().select("ingest_seq", "name")
+    assert_rows(stored, enumerate(names, 1))
+
+
 def test_a_csv_with_other_columns_is_refused(warehouse, folder, tmp_path):
     (tmp_path / "log.csv").write_text("name,appid,player_count,fetched_at\na,1,2,t\n")
     with pytest.raises(Exception, match="header"):
