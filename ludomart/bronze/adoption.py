@@ -10,7 +10,7 @@ from ludomart.functions.documents import member, parse_object, read_as, unmark
 from ludomart.operators.dedupe import keep_last
 from ludomart.operators.series import distinct_days
 from ludomart.operators.shaping import evaluate_once
-from ludomart.session import temporary_tables
+from ludomart.session import materialize, temporary_tables
 from ludomart.sources import flat_files
 from ludomart.sources.arrival import number_arrivals
 from ludomart.sources.locations import Location
@@ -49,8 +49,11 @@ def adopt_snapshots(files: Location, snapshots: JsonSnapshots, declared: schemas
     elements = flat_files.read_array_elements(files)
     place = ["snapshot_date", "source_file", "record_no"]
     adopted = snapshots.read_days(distinct_days(elements, "snapshot_date")).select(*place)
-    new = elements.join(adopted.dropna(), place, "left_anti")
-    if (numbered := number_arrivals(snapshots, new, place)) is not None:
+    new = elements
+    if adopted.inputFiles():
+        new = materialize(elements.join(adopted.dropna(), place, "left_anti"), compression="zstd")
+    numbered = number_arrivals(snapshots, new, flat_files.FILE_ORDER, stored=True)
+    if numbered is not None:
         members = schemas.without(declared, "ingest_seq", "snapshot_date")
         typed = evaluate_once(numbered, typed=read_as(F.col("marked"), schemas.ddl(members)))
         payload = unmark(F.col("marked")).alias("payload")

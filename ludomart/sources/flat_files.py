@@ -6,7 +6,7 @@ place in the file.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.functions.delimited import csv_fields, csv_header, without_return
@@ -126,12 +126,20 @@ def _array_elements(location: Location) -> DataFrame:
 def read_array_elements(location: Location) -> DataFrame:
     """Each `marked` object of dated JSON arrays, with its day, `source_file` and `record_no`.
 
-    An array that is spread over lines is read by many tasks.
+    `FILE_ORDER` sorts them by those three. An array that is spread over lines is read by many
+    tasks, and its elements are numbered where they lie.
     """
-    numbered = number_rows(materialize(_array_elements(location)), ["file", "place", "index"], "n")
-    firsts = materialize(numbered.groupBy("file").agg(F.min("n").alias("first")))
-    return numbered.join(firsts, "file").selectExpr(
-        "snapshot_date", "source_file", "n - first + 1 AS record_no", "marked"
+    elements = materialize(_array_elements(location), compression="zstd")
+    per_run = (elements.agg(F.max("index")).first()[0] or 0) + 1
+    placed = elements.withColumn("place", F.col("place") * per_run + F.col("index"))
+    numbered = number_rows(placed, ["place"], "n", stored=True)
+    order = ("snapshot_date", "source_file", "file")
+    sizes = numbered.groupBy(*order).agg(F.min("n").alias("first"), F.count("*").alias("records"))
+    before = F.sum("records").over(Window.orderBy(*order)) - F.col("records")
+    files = materialize(sizes.select("file", "first", before.alias("before")))
+    return numbered.join(F.broadcast(files), "file").selectExpr(
+        *("snapshot_date", "source_file", "n - first + 1 AS record_no", "marked"),
+        "before + n - first AS file_place",
     )
 
 

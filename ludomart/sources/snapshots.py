@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from ludomart.operators.shaping import project
 from ludomart.schemas import Schema
 from ludomart.sources.arrival import note_arrivals
-from ludomart.sources.datasets import Dataset
+from ludomart.sources.datasets import COMPRESSED_TEXT, Dataset
 from ludomart.sources.locations import Location
 
 _WITHDRAWN_MARKER = "_WITHDRAWN"
 
+# A gzipped file is read by one task, so files are kept short.
+RECORDS_PER_JSON_FILE = 10_000
+
 
 class Snapshots(Dataset):
     """Parquet snapshots, each of which is written whole."""
@@ -63,9 +66,10 @@ class Snapshots(Dataset):
 
 
 class JsonSnapshots(Snapshots):
-    """UTF-8 JSON Lines snapshots, which grow while their day is being collected."""
+    """Gzipped UTF-8 JSON Lines snapshots, which grow while their day is being collected."""
 
     file_format = "json"
+    write_options = {**COMPRESSED_TEXT, "maxRecordsPerFile": RECORDS_PER_JSON_FILE}
 
     def append(self, records: DataFrame) -> None:
         """Add records, numbered by `number_arrivals`, to the snapshots of their days.

@@ -327,6 +327,23 @@ def test_adopted_records_stay_whole_and_are_added_once(warehouse, folder, tmp_pa
     )
 
 
+def test_adopted_arrays_are_stored_small_and_hardly_shuffled(warehouse, folder, tmp_path, stages):
+    records = [json.dumps({"source_appid": n, "name": "a game"}) for n in range(10_000)]
+    pairs = map(", ".join, zip(records[6000::2], records[6001::2]))
+    (tmp_path / "pages").mkdir()
+    size = sum(
+        (tmp_path / "pages" / name).write_text("[" + ",\n".join(lines) + "]")
+        for name, lines in {"b_20260101.json": records[:6000], "a_20260102.json": pairs}.items()
+    )
+    adopt_files(folder / "pages", warehouse, "details")
+    assert sum(stage.shuffleWriteRecords() for stage in stages()) < len(records) / 10
+    assert bytes_under(warehouse.raw.details.location) < size
+    assert_rows(
+        warehouse.raw.details.read().select("ingest_seq", "record_no", "source_appid"),
+        [(n + 1, n % 6000 + 1, n) for n in range(10_000)],
+    )
+
+
 def test_featured_files_are_adopted_by_their_minute(warehouse, folder, tmp_path):
     content = json.dumps({"specials": {"items": []}, "extracted_timestamp": str(NOON)}, indent=2)
     (tmp_path / "featured_20260101_1200.json").write_text(content)
