@@ -9,22 +9,35 @@ from collections import Counter
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart import schemas
 from ludomart.bronze.targets import TARGET_COUNT
 from ludomart.operators.dedupe import keep_last
-from ludomart.operators.shaping import literal_rows
+from ludomart.operators.shaping import evaluate_once, literal_rows
 from ludomart.plans.refresh import refresh
 from ludomart.session import run_together
 from ludomart.sources.warehouse import TABLES, Warehouse
 
+# A day's digest is its row count and the sums of 32-bit pieces drawn from their SHA-256 hashes.
+_DIGEST_PIECES = 5
 
-def table_as_of(warehouse: Warehouse, name: str, batch_id: int) -> DataFrame:
-    """A gold table as it stood after a batch: all its published changes up to there, applied."""
+
+def _published(warehouse: Warehouse, name: str, batch_id: int) -> DataFrame:
     log = warehouse.change_log(name)
-    changes = log.read_partitions(batch for batch in log.partitions() if int(batch) <= batch_id)
+    return log.read_partitions(batch for batch in log.partitions() if int(batch) <= batch_id)
+
+
+def table_as_of(
+    warehouse: Warehouse, name: str, batch_id: int, part: Column | None = None
+) -> DataFrame:
+    """A gold table as it stood after a batch: all its published changes up to there, applied.
+
+    `part` narrows it to the rows that pass a test, which must depend on their key alone.
+    """
+    changes = _published(warehouse, name, batch_id)
+    changes = changes if part is None else changes.where(part)
     latest = keep_last(changes, schemas.GOLD_KEYS[name], ["dwh_batch_id"])
     return latest.where(F.col("action") != "delete").select(*TABLES[name].schema)
 
@@ -47,11 +60,37 @@ def changed_rows(before: DataFrame, after: DataFrame, key: list[str]) -> DataFra
     )
 
 
+def _day_digests(rows: DataFrame, day: str) -> set[tuple]:
+    """Each day with a digest of all values of its rows, whatever their order."""
+    # JSON would round instants to milliseconds and repair text that is not UTF-8.
+    exact = {"timestamp": F.unix_micros, "string": lambda name: F.col(name).cast("binary")}
+    values = F.struct(*(exact.get(kind, F.col)(name).alias(name) for name, kind in rows.dtypes))
+    hashed = evaluate_once(rows, _hash=F.sha2(F.to_json(values), 256))
+    pieces = (F.shiftright(F.xxhash64(F.lit(n), "_hash"), 32) for n in range(_DIGEST_PIECES))
+    return set(map(tuple, hashed.groupBy(day).agg(F.count("*"), *map(F.sum, pieces)).collect()))
+
+
+def _may_differ(warehouse: Warehouse, name: str, batch_id: int, after: DataFrame) -> Column:
+    """A test that leaves out the days of a fact that hold just the rows inserted up to a batch.
+
+    Facts grow at their end, so most days are settled by reading them, without a shuffle. Any other
+    day, also one that has ever had an update or a delete, is matched row by row.
+    """
+    day, changes = TABLES[name].partition_by, _published(warehouse, name, batch_id)
+    if not day or not changes.inputFiles():
+        return F.lit(True)
+    as_inserts = after.withColumn("action", F.lit("insert"))
+    alike = _day_digests(changes.select(as_inserts.columns), day) & _day_digests(as_inserts, day)
+    days = [digest[0] for digest in alike if digest[0] is not None]
+    return F.isnull(day) | ~F.col(day).isin(days)
+
+
 def _publish_table(warehouse: Warehouse, batch_id: int, loaded_at: datetime, name: str) -> tuple:
     """Write one table's changes in place of any from an earlier try, and give its audit row."""
     log, after = warehouse.change_log(name), warehouse.table(name).read_or_empty()
-    before = table_as_of(warehouse, name, batch_id - 1)
-    changes = changed_rows(before, after, schemas.GOLD_KEYS[name])
+    may_differ = _may_differ(warehouse, name, batch_id - 1, after)
+    before = table_as_of(warehouse, name, batch_id - 1, may_differ)
+    changes = changed_rows(before, after.where(may_differ), schemas.GOLD_KEYS[name])
     stamps = {"dwh_batch_id": F.lit(batch_id), "dwh_load_timestamp": F.lit(loaded_at)}
     log.overwrite(changes.withColumns(stamps), [batch_id])
     tally = log.read_partitions([batch_id]).select("action").union(after.select(F.lit("row")))

@@ -138,3 +138,10 @@ class Table(Dataset):
         if self.sort_by:
             return rows.orderBy(*self.levels, self.sort_by)
         return rows.hint("rebalance", *self.levels) if self.partition_by or self.bucket_by else rows
+
+
+class BatchTable(Table):
+    """A table that is written one partition at a time, so that rows need no grouping first."""
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return project(rows, self.schema)

@@ -10,7 +10,7 @@ from ludomart.sources.export import Export
 from ludomart.sources.locations import Location
 from ludomart.sources.logs import CsvLog
 from ludomart.sources.snapshots import JsonSnapshots, MinuteDocuments, Snapshots
-from ludomart.sources.tables import Table
+from ludomart.sources.tables import BatchTable, Table
 
 
 class Layout(NamedTuple):
@@ -107,7 +107,7 @@ class Warehouse:
     def change_log(self, name: str) -> Table:
         """The published changes of a gold table, one partition per batch."""
         schema = schemas.CHANGE | TABLES[name].schema
-        return Table(self.root / "changes" / name, schema, "dwh_batch_id")
+        return BatchTable(self.root / "changes" / name, schema, "dwh_batch_id")
 
     def __getitem__(self, name: str) -> DataFrame:
         """The rows of a stored table."""

@@ -3,7 +3,7 @@ from datetime import timedelta
 import pytest
 
 from ludomart import schemas
-from ludomart.plans.change_feed import changed_rows, refresh_batch, table_as_of
+from ludomart.plans.change_feed import _publish_table, changed_rows, refresh_batch, table_as_of
 from ludomart.sources.tables import Table
 from tests.builders import DAY_1, DAY_2, NOON, count_response, details_response, frame
 from tests.compare import assert_rows
@@ -43,3 +43,25 @@ def test_a_stopped_and_repeated_batch_publishes_each_change_once(spark, warehous
         assert_rows(table_as_of(warehouse, name, 2), warehouse[name])
     with pytest.raises(ValueError, match="higher id"):
         load(0, DAY_1)
+
+
+def test_only_the_days_that_changed_are_shuffled(spark, warehouse, stages):
+    def publish(batch_id, rows):
+        fact = warehouse.table("fact_player_count")
+        fact.overwrite(frame(spark, fact.schema, rows))
+        before = sum(stage.shuffleWriteRecords() for stage in stages())
+        counts = _publish_table(warehouse, batch_id, NOON, "fact_player_count")[2:7]
+        assert sum(stage.shuffleWriteRecords() for stage in stages()) - before < 500
+        assert_rows(table_as_of(warehouse, "fact_player_count", batch_id), rows)
+        return counts
+
+    def polled(day, count, appid=1, micros=0):
+        return appid, 20260101 + day, NOON + timedelta(days=day, microseconds=micros), count
+
+    quiet = [polled(0, 5, appid) for appid in range(5000)]
+    first = [*quiet, polled(1, None), polled(2, 7), polled(3, 7)]
+    second = [*quiet, polled(1, 0), polled(2, 7, micros=1), polled(4, 7)]
+    assert publish(1, first) == (5003, 0, 0, 0, 5003)
+    assert publish(2, second) == (2, 1, 2, 5000, 5003)
+    assert publish(3, first) == (2, 1, 2, 5000, 5003)
+    assert publish(4, first) == (0, 0, 0, 5003, 5003)
