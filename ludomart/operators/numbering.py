@@ -62,13 +62,19 @@ def _number_in_place(
 
 
 def number_and_count(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, stored: bool = False
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    stored: bool = False,
+    tasks: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Number rows without gaps along `order`, which should be unique, and count them.
 
     A window would pull all rows into one task. Here they are sorted into range partitions, which
     are checkpointed so that their bounds cannot move, and each partition counts on from the sizes
     of those before it. Only one count per partition is collected. The result keeps that order.
+    There are `tasks` partitions, or else as many as Spark chooses.
 
     Rows are `stored` if reading them again is cheap and gives the same rows. If such rows are
     ordered by one bigint column whose values lie close together, they stay where they are.
@@ -76,7 +82,8 @@ def number_and_count(
     if stored and [dict(rows.dtypes).get(str(column)) for column in order] == ["bigint"]:
         if numbered := _number_in_place(rows, order[0], name, start):
             return numbered
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    dealt = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    ranged = dealt.sortWithinPartitions(*order)
     placed = checkpoint(ranged.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())

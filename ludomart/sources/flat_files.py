@@ -20,6 +20,7 @@ from ludomart.sources.logs import CSV_WRITE_OPTIONS
 from ludomart.sources.records import ARRAY_ELEMENTS, CSV_ROWS, split_records
 
 RECORDS_PER_JSON_ARRAY = 2_000
+ROWS_PER_SORT_TASK = 500_000
 FILE_ORDER = ("file_place",)
 
 # A snapshot's day: either ".../snapshot_date=2026-02-01/part.json" or ".../name_20260201.json".
@@ -75,9 +76,16 @@ def read_plain_csv(location: Location, schema: Schema, number: str) -> DataFrame
     return number_rows(rows, FILE_ORDER, number, stored=True).drop(*FILE_ORDER)
 
 
+def sorting_tasks(log: DataFrame) -> int:
+    """How many tasks should sort a log, so that a longer one needs no larger tasks."""
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(log.count() / ROWS_PER_SORT_TASK))
+
+
 def write_plain_csv(log: DataFrame, location: Location) -> None:
     """Write a log to a new folder without `ingest_seq`, in files that keep its order."""
-    ordered = log.orderBy("ingest_seq").drop("ingest_seq")
+    ranged = log.repartitionByRange(sorting_tasks(log), "ingest_seq")
+    ordered = ranged.sortWithinPartitions("ingest_seq").drop("ingest_seq")
     ordered.write.options(**CSV_WRITE_OPTIONS).csv(str(location))
 
 

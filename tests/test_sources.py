@@ -287,6 +287,16 @@ def test_a_file_is_resumed_inside_a_block(
     assert_rows(stored, enumerate(names, 1))
 
 
+def test_a_longer_log_is_sorted_by_more_tasks_and_read_unsorted(spark, folder, monkeypatch, stages):
+    monkeypatch.setattr(flat_files, "ROWS_PER_SORT_TASK", 500, raising=False)
+    log = spark.range(20_000).selectExpr("-3 * id AS ingest_seq", "id AS appid")
+    flat_files.write_plain_csv(log, folder / "log")
+    assert max(len(path.read_text().splitlines()) for path in files_under(folder / "log")) < 1000
+    rows = flat_files.read_plain_csv(folder / "log", {"appid": "bigint"}, "n")
+    assert_rows(rows, [(20_000 - n, n) for n in range(20_000)])
+    assert sum(stage.shuffleWriteRecords() for stage in stages()) < 22_000
+
+
 def test_a_csv_with_other_columns_is_refused(warehouse, folder, tmp_path):
     (tmp_path / "log.csv").write_text("name,appid,player_count,fetched_at\na,1,2,t\n")
     with pytest.raises(Exception, match="header"):
