@@ -31,6 +31,8 @@ FolderTest = Callable[[str], bool]
 class Table(Dataset):
     """A Parquet table, optionally partitioned by day, hashed into buckets or sorted by a column."""
 
+    write_options = {"compression": "zstd"}
+
     def __init__(
         self,
         location: Location,
@@ -71,7 +73,8 @@ class Table(Dataset):
         if self.partition_by or self.bucket_by:
             raise ValueError("A partitioned table takes new rows through merge()")
         with (self.location / f"bucket=added-{uuid.uuid4().hex}").created_at_once() as draft:
-            project(rows, self.schema).write.mode("append").parquet(str(draft))
+            writer = project(rows, self.schema).write.options(**self.write_options)
+            writer.mode("append").parquet(str(draft))
             (self.location / SUCCESS_MARKER).touch()
 
     def merge(self, rows: DataFrame, combine: Change) -> list:

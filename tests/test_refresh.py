@@ -169,3 +169,16 @@ def test_a_damaged_source_fails_the_rebuild(spark, warehouse, tmp_path):
     with pytest.raises(Exception, match="player_count_log.parquet"):
         rebuild(Export(spark, export), warehouse, TODAY)
     assert not (warehouse.root / "gold").exists()
+
+
+def test_every_layer_is_stored_compactly(spark, warehouse, tmp_path):
+    pages = [page(n, short_description="The same words again. " * 10) for n in range(2000)]
+    polls = [poll(n, "5", name="A game with a long name") for n in range(2000)]
+    export = write_export(tmp_path / "export", app_details=pages, player_count_log=polls)
+    import_export(Export(spark, export), warehouse, ["details", "player_counts"])
+    rebuild(warehouse.raw, warehouse, TODAY)
+    assert warehouse["dim_game"].count() == warehouse["fact_player_count"].count() == 2000
+    root = Path(str(warehouse.root))
+    assert sum(file.stat().st_size for file in root.glob("bronze/**/part-*")) < 100_000
+    tables = (pq.read_metadata(file) for file in root.rglob("part-*.parquet"))
+    assert {t.row_group(0).column(0).compression for t in tables if t.num_rows} == {"ZSTD"}
