@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ludomart import schemas
 from ludomart.functions.times import utc_day
 from ludomart.operators.dedupe import keep_last
+from ludomart.operators.spreading import spread_by
 
 _MORE_THAN_ANY_MICROS = 10**18
 
@@ -34,13 +35,15 @@ def player_measures(fact_player_count: DataFrame, *key: str) -> DataFrame:
 
 def daily_player_stats(fact_player_count: DataFrame) -> DataFrame:
     """One row per app and day with polls: the grain that dashboards join to the calendar."""
-    days = player_measures(fact_player_count, "appid", "date_id")
+    key = ("appid", "date_id")
+    days = player_measures(spread_by(fact_player_count, *key), *key)
     return days.withColumnRenamed("latest_players", "last_players")
 
 
 def daily_peaks(fact_player_count: DataFrame) -> DataFrame:
     """Per app and UTC day with polls (`stat_date`), its `peak_players`."""
-    days = fact_player_count.groupBy("appid", utc_day(F.col("fetched_at")).alias("stat_date"))
+    dated = fact_player_count.withColumn("stat_date", utc_day(F.col("fetched_at")))
+    days = spread_by(dated, "appid", "stat_date").groupBy("appid", "stat_date")
     return days.agg(F.max("player_count").alias("peak_players"))
 
 

@@ -1,6 +1,10 @@
+from collections import Counter
 from datetime import date
 
-from ludomart.gold import star
+import pytest
+from pyspark.sql import functions as F
+
+from ludomart.gold import measures, star
 from ludomart.gold.featured import fact_featured
 from tests.builders import NOON, frame
 from tests.compare import assert_rows
@@ -32,3 +36,19 @@ def test_featured_items_keep_their_places_and_the_last_of_a_repeated_section_cou
         fact.select("section", "pos", "appid", "discount_percent", "price_final"),
         [("a", 3, 9, None, 7.49), ("a", 4, 9, None, None)],
     )
+
+
+@pytest.mark.parametrize("roll_up", [measures.daily_player_stats, measures.daily_peaks])
+def test_more_polls_are_rolled_up_by_more_tasks(spark, tmp_path, monkeypatch, roll_up):
+    monkeypatch.setattr("ludomart.operators.spreading.FILE_BYTES_PER_TASK", 4000)
+    stored = str(tmp_path / "polls 100%+")
+    spark.range(20_000).select(
+        F.col("id").alias("appid"),
+        F.lit(20260101).alias("date_id"),
+        F.lit(NOON).alias("fetched_at"),
+        F.col("id").alias("player_count"),
+    ).write.parquet(stored)
+    days = roll_up(spark.read.parquet(stored))
+    placed = days.select("appid", "peak_players", F.spark_partition_id()).collect()
+    assert_rows([row[:2] for row in placed], [(n, n) for n in range(20_000)])
+    assert max(Counter(row[2] for row in placed).values()) < 1000
